@@ -14,12 +14,15 @@ from tallyhour.plans import (
     books,
     calls,
     depositors,
+    diagnosis,
     estimates,
     holders,
     hourly,
     loading,
     method,
+    models,
     network,
+    outlook,
     partners,
     quality,
     reports,
@@ -31,6 +34,7 @@ MODULES = (
     reports,
     hourly,
     backtest,
+    diagnosis,
     method,
     quality,
     calls,
@@ -39,6 +43,8 @@ MODULES = (
     holders,
     network,
     estimates,
+    models,
+    outlook,
     loading,
     books,
     aggregates,

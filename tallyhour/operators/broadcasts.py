@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.periods import Period
+from tallyhour.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_BROADCAST_ROWS = 500_000
@@ -30,6 +31,16 @@ def if_few(frame: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(frame) if max_rows <= MAX_BROADCAST_ROWS else frame
 
 
+def counted(lookup: DataFrame) -> DataFrame:
+    """Compute a lookup whose size depends on the data, and broadcast it if it turns out to have few rows.
+
+    Storing it also matters when it is large: adaptive execution splits a hot join key only where both
+    sides come straight from a shuffle, which an aggregate on that key does not.
+    """
+    table = materialize(lookup)
+    return if_few(table, table.count())
+
+
 def per_hour(frame: DataFrame, period: Period) -> DataFrame:
     """Broadcast a frame that has at most one row for each hour of ``period``."""
     return if_few(frame, period.hours)

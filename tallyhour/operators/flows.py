@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhour.functions.money import exact_sum, or_zero
+from tallyhour.functions.utc import hour_floor
 from tallyhour.operators import broadcasts
 from tallyhour.periods import DAY, start_of_day
 
@@ -78,6 +80,27 @@ def with_both_partners(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     return transfers
 
 
+def hourly_activity(transfers: DataFrame, registry: DataFrame) -> DataFrame:
+    """``partner, hr, n_transfers, inflow, outflow, net_flow`` for each clock hour with any.
+
+    Moves within one partner are left out, and those between two partners count for both.
+    """
+    sides = "stack(2, to_partner, amount, 0D, from_partner, 0D, amount) AS (partner, received, sent)"
+    return (
+        with_both_partners(transfers, registry)
+        .where("from_partner IS DISTINCT FROM to_partner")
+        .selectExpr("block_time", sides)
+        .where("partner IS NOT NULL")
+        .groupBy("partner", hour_floor("block_time").alias("hr"))
+        .agg(
+            F.count("*").alias("n_transfers"),
+            or_zero(exact_sum("received")).alias("inflow"),
+            or_zero(exact_sum("sent")).alias("outflow"),
+        )
+        .withColumn("net_flow", F.expr("inflow - outflow"))
+    )
+
+
 def counterparty_flows(
     transfers: DataFrame, registry: DataFrame, keep: Sequence[str] = ("block_time",)
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhour.sources.scratch import materialize, materialize_counting
+from tallyhour.sources.scratch import materialize
 
 _RANK_STEPS_PER_WRITE = 6
 
@@ -28,14 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = F.min(F.least(_ticket("node", seed), _ticket("neighbour", seed)))
         merged = materialize(links.groupBy("node").agg(lowest["holder"].alias("component")))
         merges.append(merged)
-        links, remaining = materialize_counting(
+        links = materialize(
             links.join(merged, "node")
             .join(merged.toDF("neighbour", "other"), "neighbour")
             .where("component != other")
             .selectExpr("component AS node", "other AS neighbour")
             .distinct()
         )
-        if not remaining:
+        if links.isEmpty():
             break
 
     components = merges.pop()
@@ -62,7 +62,8 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     while unfinished != 0:
         above = known.toDF("root", "further", "more", "finished")
         jumped = known.where("NOT done").join(above, "root").selectExpr("node", "further", "depth + more", "finished")
-        known, still_open = materialize_counting(known.where("done").union(jumped), ~F.col("done"))
+        known = materialize(known.where("done").union(jumped))
+        still_open = known.where("NOT done").count()
         if still_open == unfinished:
             raise ValueError("the parents form a cycle")
         unfinished = still_open
@@ -85,7 +86,7 @@ def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
             .select("origin", "next", "at", F.lit(hops))
         )
         before = F.min(F.when(F.col("hops") < hops, F.col("reached_at")))
-        best, improved = materialize_counting(
+        best = materialize(
             best.drop("improved")
             .union(onward)
             .groupBy("origin", "node")
@@ -93,10 +94,9 @@ def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
                 F.min("reached_at").alias("reached_at"),
                 F.min("hops").alias("hops"),
                 (~before.eqNullSafe(F.min("reached_at"))).alias("improved"),
-            ),
-            F.col("improved"),
+            )
         )
-        if not improved:
+        if best.where("improved").isEmpty():
             return best.where("hops > 0").drop("improved")
 
 
@@ -110,7 +110,8 @@ def page_rank(
     no global sum. If a step changes every value by between ``low`` and ``high``, each was between
     ``1 - high`` and ``1 - low`` times its limit, which proves when all are within ``tolerance``.
     """
-    shares, hub_edges = materialize_counting(_edge_shares(edges, edges_per_shard), F.col("shard") > 0)
+    shares = materialize(_edge_shares(edges, edges_per_shard))
+    has_hubs = not shares.where("shard > 0").isEmpty()
     scores = shares.where("source = target").select("source", "shards", F.lit(1 / (1 - damping)).alias("score"))
     step = [
         (1 + damping * F.expr("sum(score * share)")).alias("score"),
@@ -120,7 +121,7 @@ def page_rank(
     shares = shares.drop("shards")
     while True:
         for _ in range(_RANK_STEPS_PER_WRITE):
-            if hub_edges:
+            if has_hubs:
                 copies = scores.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
                 passed = shares.join(copies, ["source", "shard"])
             else:

@@ -109,7 +109,7 @@ def double_payments(payments: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("paid_at", "payment_id"))["payment_id"].alias("original_id"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    repeats = sent.join(originals, twin_key).where("payment_id != original_id")
+    repeats = sent.join(broadcasts.counted(originals), twin_key).where("payment_id != original_id")
     return repeats.select("payment_id", "original_id", *twin_key)
 
 

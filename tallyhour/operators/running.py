@@ -2,11 +2,11 @@
 
 A window partitioned by a key sorts all of that key's rows in one task, and one address can hold a
 third of the ledger. Here each key's rows are cut into ordered slices. The slices are summarised
-with a partial aggregation, a window over the few summaries finds what each slice starts from, and a
-second window runs inside the slices, in parallel.
+with a partial aggregation, and a window over the few summaries gives each slice a header row that
+stands for everything before it. A second window then runs inside the slices, in parallel.
 
 ``slice_by`` must never decrease along ``order``, and must take a bounded number of values, as a
-time slot does. Keys and slices must not be null, and ``order`` must be unique within a key.
+time slot does. ``order`` must be unique within a key.
 """
 
 from __future__ import annotations
@@ -54,21 +54,21 @@ def running_sums(
     """
     totals = totals or {}
     sliced = rows.withColumn("slice", slice_by)
-    slice_keys = [*keys, "slice"]
     summed = dict.fromkeys([*sums.values(), *totals.values()])
     earlier_slices, whole_key = rows_before(keys, "slice"), Window.partitionBy(*keys)
-    carried = (
-        sliced.groupBy(slice_keys)
+    headers = (
+        sliced.groupBy(*keys, "slice")
         .agg(*(F.sum(column).alias(column) for column in summed))
         .select(
-            *slice_keys,
-            *(or_zero(F.sum(column).over(earlier_slices)).alias(name) for name, column in sums.items()),
+            *keys,
+            "slice",
+            *(F.sum(column).over(earlier_slices).alias(column) for column in summed),
             *(F.sum(column).over(whole_key).alias(name) for name, column in totals.items()),
         )
     )
-    in_slice = rows_so_far(slice_keys, *order)
-    running = {name: F.col(name) + or_zero(F.sum(column).over(in_slice)) for name, column in sums.items()}
-    return sliced.join(carried, slice_keys).withColumns(running).drop("slice")
+    in_slice = rows_so_far([*keys, "slice"], "is_row", *order)
+    running = {name: or_zero(F.sum(column).over(in_slice)) for name, column in sums.items()}
+    return _below_headers(sliced, headers, running | {name: F.first(name).over(in_slice) for name in totals})
 
 
 def greatest_before(
@@ -80,15 +80,21 @@ def greatest_before(
     name: str,
 ) -> DataFrame:
     """Add the column ``name``: the greatest ``value`` among the key's earlier rows, null if none."""
-    sliced = rows.withColumn("slice", slice_by)
-    slice_keys = [*keys, "slice"]
-    carried = (
-        sliced.groupBy(slice_keys)
-        .agg(F.max(value).alias(name))
+    sliced = rows.withColumns({"slice": slice_by, name: value})
+    headers = (
+        sliced.groupBy(*keys, "slice")
+        .agg(F.max(name).alias(name))
         .withColumn(name, F.max(name).over(rows_before(keys, "slice")))
     )
-    in_slice = F.max(value).over(rows_before(slice_keys, *order))
-    return sliced.join(carried, slice_keys).withColumn(name, F.greatest(name, in_slice)).drop("slice")
+    in_slice = rows_before([*keys, "slice"], "is_row", *order)
+    return _below_headers(sliced, headers, {name: F.max(name).over(in_slice)})
+
+
+def _below_headers(sliced: DataFrame, headers: DataFrame, windows: dict[str, Column]) -> DataFrame:
+    """Evaluate ``windows`` with each slice's header sorted before its rows, where ``is_row`` is null."""
+    rows = sliced.withColumn("is_row", F.lit(True)).unionByName(headers, allowMissingColumns=True)
+    kept = [name for name in sliced.columns if name != "slice" and name not in windows]
+    return rows.withColumns(windows).where("is_row").select(*kept, *windows)
 
 
 def previous_value(

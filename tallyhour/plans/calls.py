@@ -15,8 +15,10 @@ from tallyhour.functions.calldata import (
     word_to_name,
 )
 from tallyhour.functions.utc import hour_floor
+from tallyhour.operators import broadcasts
 from tallyhour.operators.running import previous_value
 from tallyhour.sources.inputs import Inputs, Source
+from tallyhour.sources.scratch import materialize
 from tallyhour.terms import DEFAULT_TERMS, Terms
 
 __all__ = ["decode_parameter_calls", "rate_call_audit"]
@@ -29,7 +31,7 @@ def decode_parameter_calls(spark: SparkSession, source: Source, terms: Terms = D
     text, and ``changed`` is false when the call repeats the parameter's previous value.
     """
     traces = Inputs.of(spark, source).traces
-    settings = (
+    settings = materialize(
         traces.where("success AND to_address IS NOT NULL")
         .where(has_selector("input", terms.selector) & has_words("input", 2))
         .select(
@@ -68,7 +70,7 @@ def rate_call_audit(spark: SparkSession, source: Source, terms: Terms = DEFAULT_
         .when(word_at("input", 0) != F.lit(name_word(terms.rate_key)), "other_key")
         .when(F.col("block_date") < terms.start_date, "before_start")
     )
-    calls = (
+    calls = materialize(
         traces.where((F.col("to_address") == F.lit(terms.vault)) & has_selector("input", terms.selector))
         .select("trace_id", "block_time", "block_date", word_at("input", 1).alias("value"), fault.alias("fault"))
         .distinct()
@@ -77,7 +79,7 @@ def rate_call_audit(spark: SparkSession, source: Source, terms: Terms = DEFAULT_
     rank = F.when(F.col("fault").isNull(), F.struct("block_time", "value", "trace_id"))
     winners = calls.groupBy("block_date").agg(F.max(rank)["trace_id"].alias("winner"))
     superseded = F.expr("fault IS NULL AND trace_id != winner")
-    return calls.join(winners, "block_date").select(
+    return calls.join(broadcasts.counted(winners), "block_date").select(
         "trace_id",
         "block_time",
         F.coalesce("fault", F.when(superseded, "superseded").otherwise("effective")).alias("status"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhour.functions.utc import utc_date
-from tallyhour.operators import flows, graph
+from tallyhour.operators import broadcasts, flows, graph
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scans import scan_transfers
 from tallyhour.sources.scratch import materialize
@@ -43,7 +43,7 @@ def wallet_clusters(
     personal = links.join(services, "node", "left_anti").join(services.toDF("neighbour"), "neighbour", "left_anti")
     members = materialize(graph.connected_components(materialize(personal)))
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return members.join(clusters, "component").selectExpr("node AS address", "cluster_id", "cluster_size")
+    return members.join(broadcasts.counted(clusters), "component").selectExpr("node AS address", "cluster_id", "cluster_size")
 
 
 def dropped_partner_fund_trace(spark: SparkSession, source: Source, terms: Terms = DEFAULT_TERMS) -> DataFrame:

@@ -66,6 +66,7 @@ class Vintages:
         closing = rates.last_change_per_day(seen_calls, keys=["for_week"])
         steps = rates.rate_steps(closing, accrual.terms, ["for_week"])
         return self._with(
+            hourly_flows=on_time,
             partner_hourly=ledger.hourly_balances(opening, on_time, accrual.grid, restart_weekly=True),
             daily_supply=_added_up(self._supply.where(F.col("vintage") <= week_of_day("day"))),
             rates=rates.asof_rates_by_week(accrual.calendar, steps),

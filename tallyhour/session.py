@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages, so compiled code is worth keeping from one to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Each re-planning step renders the plan for listeners, which is slow in the default format.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

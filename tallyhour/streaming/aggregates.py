@@ -8,8 +8,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhour.functions.money import exact_sum, or_zero, with_cents, with_doubles
-from tallyhour.functions.utc import hour_floor, midnight
+from tallyhour.functions.money import exact_sum, with_cents, with_doubles
+from tallyhour.functions.utc import midnight
 from tallyhour.operators import calendars, flows, ledger, merges, payouts, rates, supply
 from tallyhour.periods import start_of_week
 from tallyhour.plans.accrual import CurrentAccrual
@@ -62,21 +62,7 @@ def stream_hourly_flows(
     """Keep each partner's inflow and outflow per hour of event time, leaving out moves within a partner."""
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
     transfers = scan_transfers(inputs.stream("transfers", pace.max_files_per_batch), terms.token)
-    totals = (
-        flows.with_both_partners(transfers, inputs.registry)
-        .where("from_partner IS DISTINCT FROM to_partner")
-        .selectExpr(
-            "block_time", "stack(2, to_partner, amount, 0D, from_partner, 0D, amount) AS (partner, received, sent)"
-        )
-        .where("partner IS NOT NULL")
-        .groupBy("partner", hour_floor("block_time").alias("hr"))
-        .agg(
-            F.count("*").alias("n_transfers"),
-            or_zero(exact_sum("received")).alias("inflow"),
-            or_zero(exact_sum("sent")).alias("outflow"),
-        )
-        .withColumn("net_flow", F.expr("inflow - outflow"))
-    )
+    totals = flows.hourly_activity(transfers, inputs.registry)
 
     def apply_batch(changed: DataFrame) -> None:
         merges.upsert(store, HOURLY_FLOWS, changed, ["partner", "hr"])

@@ -10,7 +10,7 @@ from tallyhour.operators import deliveries, flows, merges, supply
 from tallyhour.periods import DAY
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scans import scan_balances, scan_transfers
-from tallyhour.sources.scratch import materialize, materialize_counting
+from tallyhour.sources.scratch import materialize
 from tallyhour.sources.store import Store
 from tallyhour.streaming.runner import CATCH_UP, Pace, run_stream
 from tallyhour.terms import DEFAULT_TERMS, Terms
@@ -106,8 +106,8 @@ def _changed_balances(store: Store, applied: DataFrame, undone: DataFrame, terms
         "coalesce(n_rows, 0) + n AS n_rows",
         "(undone_at = last_transfer AND (added_at IS NULL OR added_at < undone_at)) IS TRUE AS lost_last",
     )
-    updated, n_lost = materialize_counting(updated, F.col("lost_last"))
-    if n_lost:
+    updated = materialize(updated)
+    if not updated.where("lost_last").isEmpty():
         # A maximum cannot be undone. When a correction takes away an address's last transfer, which
         # only one of time, token or owner can, the one before it has to be found in the log.
         in_effect = _counted_flows(deliveries.latest_transfers(store.read(APPLIED)), terms)

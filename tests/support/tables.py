@@ -104,10 +104,12 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
 
 
 def deliver(folder: str | Path, name: str, rows: Iterable[dict | tuple]) -> None:
-    """Add one more file of rows to a table."""
+    """Add one more file of rows to a table. A running stream sees the file whole or not at all."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(exist_ok=True)
-    pq.write_table(to_arrow(name, rows), table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    file_name = f"part-{len(list(table.iterdir())):04d}.parquet"
+    pq.write_table(to_arrow(name, rows), table / "_incoming")
+    (table / "_incoming").rename(table / file_name)
 
 
 def read_rows(folder: str | Path, name: str) -> list[dict]:
