@@ -7,7 +7,8 @@ DataFrames into DataFrames, and ``plans`` and ``streaming`` assemble them into r
 from tallyhour.periods import Period
 from tallyhour.sources.inputs import Inputs
 from tallyhour.sources.schemas import InputError
+from tallyhour.sources.scratch import scratch_scope
 from tallyhour.sources.store import Store
 from tallyhour.terms import Terms
 
-__all__ = ["InputError", "Inputs", "Period", "Store", "Terms"]
+__all__ = ["InputError", "Inputs", "Period", "Store", "Terms", "scratch_scope"]

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from tallyhour import catalog
 from tallyhour.periods import in_utc
 from tallyhour.session import build_session
+from tallyhour.sources.scratch import scratch_scope
 from tallyhour.streaming.runner import Pace
 from tallyhour.terms import Terms
 
@@ -107,11 +108,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyhour").setLevel(logging.INFO)
     try:
-        result = catalog.JOBS[name](build_session(), source, **options)
-        if save:
-            result.write.format(file_format).option("header", True).save(save)
-        else:
-            result.show(rows, truncate=False)
+        with scratch_scope():
+            result = catalog.JOBS[name](build_session(), source, **options)
+            if save:
+                result.write.format(file_format).option("header", True).save(save)
+            else:
+                result.show(rows, truncate=False)
     except (ValueError, AnalysisException) as error:
         print(f"tallyhour {name}: {error}", file=sys.stderr)
         return 1

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.functions import ColumnOrName
@@ -53,23 +50,19 @@ def word_to_name(word: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A[\x20-\x7e]*\x00*\z"), F.regexp_replace(text, r"\x00", ""))
 
 
-def word_to_digits(word: ColumnOrName) -> Column:
-    """The exact decimal digits of an unsigned big-endian word, without leading zeros."""
-    limbs = F.array(
-        *(F.conv(F.hex(F.substring(word, 4 * n + 1, 4)), 16, 10).cast("long") for n in range(_LIMBS))
-    )
-    place_values = [2 ** (32 * n) for n in reversed(range(_LIMBS))]
-    weights = [[value // _GROUP_BASE**n % _GROUP_BASE for value in place_values] for n in range(_GROUPS)]
-
-    def state(limbs: Column, carry: Column, digits: Column) -> Column:
-        return F.struct(limbs.alias("limbs"), carry.alias("carry"), digits.alias("digits"))
-
-    def prepend_group(done: Column, weight: Column) -> Column:
-        total = reduce(add, (done["limbs"][n] * weight[n] for n in range(_LIMBS)), done["carry"])
-        group = F.lpad((total % _GROUP_BASE).cast("string"), _GROUP_DIGITS, "0")
-        carry = F.call_function("div", total, F.lit(_GROUP_BASE))
-        return state(done["limbs"], carry, F.concat(group, done["digits"]))
+def with_word_digits(frame: DataFrame, word: str, name: str) -> DataFrame:
+    """Add the column ``name``: the exact decimal digits of an unsigned big-endian word, without padding.
 
-    empty = state(limbs, F.lit(0).cast("long"), F.lit(""))
-    padded = F.aggregate(F.lit(weights), empty, prepend_group, lambda done: done["digits"])
-    return F.regexp_replace(padded, "^0+(?=.)", "")
+    The limbs and the carries get columns of their own, so that each is computed only once.
+    """
+    limbs = [f"bigint(conv(hex(substring({word}, {4 * n + 1}, 4)), 16, 10)) AS limb_{n}" for n in range(_LIMBS)]
+    place_values = [2 ** (32 * n) for n in reversed(range(_LIMBS))]
+    totals = []
+    for group in range(_GROUPS):
+        weights = [value // _GROUP_BASE**group % _GROUP_BASE for value in place_values]
+        products = [f"limb_{n} * {weight}" for n, weight in enumerate(weights) if weight]
+        carry = f"total_{group - 1} div {_GROUP_BASE}" if group else "0"
+        totals.append(" + ".join([carry, *products]) + f" AS total_{group}")
+    groups = [f"lpad(total_{group} % {_GROUP_BASE}, {_GROUP_DIGITS}, '0')" for group in reversed(range(_GROUPS))]
+    digits = F.regexp_extract(F.expr(" || ".join(groups)), "^0*(.+)", 1)
+    return frame.selectExpr("*", *limbs).selectExpr("*", *totals).select(*frame.columns, digits.alias(name))

@@ -75,6 +75,5 @@ def within(time: ColumnOrName, start: Column | datetime, end: Column | datetime)
 
 def each_week(first: ColumnOrName, last: ColumnOrName) -> Column:
     """Generate one row per Monday from ``first`` through ``last``; none if ``first`` is the later one."""
-    first, last = F.unix_date(first), F.unix_date(last)
-    days = F.when(first <= last, F.sequence(first, last, F.lit(7)))
-    return F.explode(F.transform(days, F.date_from_unix_date))
+    in_order = as_column(first) <= as_column(last)
+    return F.explode(F.when(in_order, F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))))

@@ -12,14 +12,14 @@ SNAPSHOT_KEY = ("day", "account_id")
 ACCEPTED = "accepted"
 
 
-def latest_delivery(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
-    """For each ``key``, the whole row that arrived last, nulls included.
+def latest_delivery(rows: DataFrame, key: Sequence[str], by: str = "ingested_at", **aggregates: Column) -> DataFrame:
+    """For each ``key``, the whole row that is last ``by`` its arrival, nulls included.
 
     Columns named in ``aggregates`` are instead computed over all of the key's deliveries. As an
     aggregation this shrinks each input partition before the shuffle, however often a row was resent.
     """
     others = [name for name in rows.columns if name not in key and name not in aggregates]
-    latest = F.max_by(F.struct(others), "ingested_at").alias("latest")
+    latest = F.max_by(F.struct(others), by).alias("latest")
     kept = rows.groupBy(*key).agg(latest, *(value.alias(name) for name, value in aggregates.items()))
     return kept.select([f"latest.{name}" if name in others else name for name in rows.columns])
 

@@ -36,15 +36,10 @@ def signed_flows(transfers: DataFrame, keep: Sequence[str] = ("block_time",)) ->
     The sender loses the amount and the receiver gains it. A mint or burn has only one side, and a
     self-transfer gives a single row of zero.
     """
-    sender, receiver, amount = F.col("from_owner"), F.col("to_owner"), F.col("amount")
-    to_self = sender.eqNullSafe(receiver)
-    sides = transfers.withColumn("receiving", F.explode(F.lit([False, True])))
-    receiving = F.col("receiving")
-    return sides.select(
-        F.when(receiving, receiver).when(~to_self, sender).alias("address"),
-        *keep,
-        F.when(to_self, 0.0).when(receiving, amount).otherwise(-amount).alias("delta"),
-    ).where("address IS NOT NULL")
+    received = "to_owner, if(from_owner = to_owner, 0, amount)"
+    sent = "nullif(from_owner, to_owner), -amount"
+    sides = transfers.selectExpr(*keep, f"stack(2, {received}, {sent}) AS (address, delta)")
+    return sides.where("address IS NOT NULL").select("address", *keep, "delta")
 
 
 def flows_from_snapshot(

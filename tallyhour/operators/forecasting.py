@@ -55,7 +55,8 @@ def forecast_drift(series: DataFrame, keys: Sequence[str], value: str, horizons:
     past_error = F.abs(F.col("yy") - 2 * strength * F.col("xy") + strength * strength * F.col("xx"))
     # Neighbouring trials overlap, so only a few are independent, and a fit to so few flatters itself.
     optimism = 1 + F.try_divide(2 * for_own_week(lambda hours: hours.stop), "trials")
-    return moments.select(*group, (strength * F.col("pull")).alias("drift"), F.sqrt(past_error * optimism).alias("spread"))
+    drift, spread = strength * F.col("pull"), F.sqrt(past_error * optimism)
+    return moments.select(*group, drift.alias("drift"), spread.alias("spread"))
 
 
 def size_score(amount: Column, min_spread: float = 0.25) -> Column:

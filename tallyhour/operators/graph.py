@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhour.operators.running import rows_before
 from tallyhour.sources.scratch import materialize
 
 _RANK_STEPS_PER_WRITE = 6
@@ -52,56 +53,81 @@ def _ticket(node: str, seed: int) -> Column:
 def forest_roots(parents: DataFrame) -> DataFrame:
     """``node, root, depth`` for a forest given as ``node, parent``, with a null parent at each root.
 
-    Every parent must be a node too. Each step replaces a node's furthest known ancestor by that
-    ancestor's, so a chain of any length takes a logarithmic number of steps.
+    Each step replaces a node's furthest known ancestor by that ancestor's, so a chain of any length
+    takes a logarithmic number of steps. Nodes that lead into a cycle have no root, and get no row.
     """
     known = parents.selectExpr(
         "node", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS done"
     )
     unfinished = None
-    while unfinished != 0:
+    while True:
         above = known.toDF("root", "further", "more", "finished")
         jumped = known.where("NOT done").join(above, "root").selectExpr("node", "further", "depth + more", "finished")
         known = materialize(known.where("done").union(jumped))
-        still_open = known.where("NOT done").count()
-        if still_open == unfinished:
-            raise ValueError("the parents form a cycle")
-        unfinished = still_open
-    return known.drop("done")
+        before, unfinished = unfinished, known.where("NOT done").count()
+        if unfinished in (0, before):
+            return known.where("done").drop("done")
 
 
 def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """``origin, node, reached_at, hops``: where each origin can get by edges that never go back in time.
 
-    ``origins`` has ``origin, node, reached_at``, and ``edges`` has ``node, next, at``. ``hops`` is the
-    fewest edges on any such path, which need not be the earliest one. Each step follows only the nodes
-    that the step before reached sooner than ever.
+    ``origins`` has ``origin, node, reached_at`` for nodes that no edge leads to, and ``edges`` has ``node,
+    next, at``. ``hops`` is the fewest edges on any such path, which need not be the earliest one. So a
+    node keeps every arrival that no other beats in both, and each step follows only the new ones.
     """
-    best = origins.selectExpr("origin", "node", "reached_at", "0 AS hops", "true AS improved")
-    for hops in count(1):
+    routes = edges.selectExpr("node", "at AS departs", "next", "at AS arrives", "1 AS length")
+    routes = routes.union(materialize(_relay_shortcuts(edges)))
+    arrivals = origins.selectExpr("origin", "node", "0 AS hops", "reached_at", "true AS new")
+    by_fewer_hops = F.min("reached_at").over(rows_before(["origin", "node"], "hops"))
+    earliest = [
+        F.expr("min(reached_at) AS reached_at"),
+        F.expr("min(reached_at) IS DISTINCT FROM min(reached_at) FILTER (WHERE NOT new) AS new"),
+    ]
+    while not arrivals.where("new").isEmpty():
         onward = (
-            best.where("improved")
-            .join(edges, "node")
-            .where("at >= reached_at")
-            .select("origin", "next", "at", F.lit(hops))
+            arrivals.where("new")
+            .join(routes, "node")
+            .where("departs >= reached_at")
+            .selectExpr("origin", "next", "hops + length", "arrives", "true")
         )
-        before = F.min(F.when(F.col("hops") < hops, F.col("reached_at")))
-        best = materialize(
-            best.drop("improved")
+        arrivals = materialize(
+            arrivals.withColumn("new", F.lit(False))
             .union(onward)
-            .groupBy("origin", "node")
-            .agg(
-                F.min("reached_at").alias("reached_at"),
-                F.min("hops").alias("hops"),
-                (~before.eqNullSafe(F.min("reached_at"))).alias("improved"),
-            )
+            .groupBy("origin", "node", "hops")
+            .agg(*earliest)
+            .withColumn("to_beat", by_fewer_hops)
+            .where("to_beat IS NULL OR reached_at < to_beat")
+            .drop("to_beat")
         )
-        if best.where("improved").isEmpty():
-            return best.where("hops > 0").drop("improved")
+    reached = arrivals.where("hops > 0").groupBy("origin", "node")
+    return reached.agg(F.min("reached_at").alias("reached_at"), F.min("hops").alias("hops"))
+
+
+def _relay_shortcuts(edges: DataFrame) -> DataFrame:
+    """``node, departs, next, arrives, length``: routes that cross a whole chain of relays in one step.
+
+    A relay is a node with a single way in, such as a wallet made to pass funds on once. Chains of
+    them are what makes paths long.
+    """
+    relays = materialize(
+        edges.groupBy(F.col("next").alias("relay"))
+        .agg(F.expr("min(struct(node, at)) AS way_in"), F.expr("max(struct(node, at)) AS other_way"))
+        .where("way_in = other_way")
+        .selectExpr("relay", "way_in.node AS sender", "way_in.at")
+    )
+    senders = relays.selectExpr("relay AS parent", "at AS parent_at")
+    chained = relays.join(senders, F.expr("sender = parent AND parent_at <= at"), "left")
+    chains = forest_roots(materialize(chained.selectExpr("relay AS node", "parent"))).where("depth > 0")
+    return (
+        chains.join(relays.selectExpr("relay AS node", "at AS arrives"), "node")
+        .join(relays.selectExpr("relay AS root", "sender", "at AS departs"), "root")
+        .selectExpr("sender AS node", "departs", "node AS next", "arrives", "depth + 1 AS length")
+    )
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, edges_per_shard: int = 1_000_000
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, edges_per_shard: int = 100_000
 ) -> DataFrame:
     """``node, score`` for ``source, target, weight`` edges between different nodes. Scores add up to 1.
 
@@ -110,15 +136,16 @@ def page_rank(
     no global sum. If a step changes every value by between ``low`` and ``high``, each was between
     ``1 - high`` and ``1 - low`` times its limit, which proves when all are within ``tolerance``.
     """
-    shares = materialize(_edge_shares(edges, edges_per_shard))
-    has_hubs = not shares.where("shard > 0").isEmpty()
-    scores = shares.where("source = target").select("source", "shards", F.lit(1 / (1 - damping)).alias("score"))
+    nodes, shares = _numbered_shares(materialize(edges), edges_per_shard)
+    has_hubs = not nodes.where("shards > 1").isEmpty()
+    scores = nodes.select(F.col("id").alias("source"), "shards", F.lit(1 / (1 - damping)).alias("score"))
     step = [
         (1 + damping * F.expr("sum(score * share)")).alias("score"),
         F.expr("max(score) FILTER (WHERE source = target) AS previous"),
         F.expr("max(shards) FILTER (WHERE source = target) AS shards"),
     ]
-    shares = shares.drop("shards")
+    # In a merge join, all steps of a plan share one shuffle of the edges, and the scores are already in place.
+    shares = shares.hint("merge")
     while True:
         for _ in range(_RANK_STEPS_PER_WRITE):
             if has_hubs:
@@ -130,24 +157,27 @@ def page_rank(
         scores = materialize(scores)
         low, high, total = scores.selectExpr("min(score - previous)", "max(score - previous)", "sum(score)").first()
         if total is None or high - low < tolerance * (1 - high):
-            return scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score"))
+            named = scores.join(nodes, F.col("source") == F.col("id"))
+            return named.select("node", (F.col("score") / total).alias("score"))
 
 
-def _edge_shares(edges: DataFrame, edges_per_shard: int) -> DataFrame:
-    """``source, shard, shards, target, share``: each edge's part of its source's outgoing weight.
+def _numbered_shares(edges: DataFrame, edges_per_shard: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes as ``node, id, shards``, and the edges between their ids as ``source, shard, target, share``.
 
-    A hub's edges are dealt among several ``shards``, so that no task gets them all. Every node also
-    has an empty edge to itself, which carries it through a step even if nothing flows into it.
+    ``share`` is an edge's part of its source's outgoing weight. A hub's edges are dealt among several
+    shards, so that no task gets them all. Every node also has an empty edge to itself, which carries it
+    through a step even if nothing flows into it.
     """
-    edges = materialize(edges)
-    loops = edges.selectExpr("explode(array(source, target)) AS source").distinct()
-    looped = edges.union(loops.selectExpr("source", "source AS target", "0D"))
-    shards = F.ceil(F.count("*") / edges_per_shard).alias("shards")
-    outgoing = materialize(looped.groupBy("source").agg(F.sum("weight").alias("sent"), shards))
-    return looped.join(outgoing, "source").selectExpr(
-        "source",
-        "pmod(xxhash64(target), shards) AS shard",
-        "shards",
-        "target",
-        "coalesce(try_divide(weight, sent), 0) AS share",
+    nodes = materialize(
+        edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("sent"), (F.floor(F.count("weight") / edges_per_shard) + 1).alias("shards"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    shares = (
+        edges.join(nodes.toDF("source", "sent", "shards", "source_id"), "source")
+        .join(nodes.selectExpr("node AS target", "id"), "target")
+        .selectExpr("source_id", "pmod(xxhash64(id), shards)", "id", "weight / sent")
+        .toDF("source", "shard", "target", "share")
     )
+    return nodes, materialize(shares.union(nodes.selectExpr("id", "0", "id", "0D")))

@@ -33,33 +33,38 @@ _LOG_OF_ZERO = -1e12
 
 
 def continuous_hourly_interest(
-    sampled: DataFrame, flows: DataFrame, calls: DataFrame, period: Period, terms: Terms
+    flows: DataFrame, grid: DataFrame, calls: DataFrame, period: Period, terms: Terms
 ) -> DataFrame:
-    """``partner, hr, boost_hour``: the integral of balance times APY over each hour, as simple interest.
+    """``partner, hr, boost_hour``: the integral of balance times APY over each hour of ``grid``.
 
-    ``sampled`` holds the hour-start balances and ``flows`` the signed transfers. Every one of the rate
+    ``flows`` has ``partner, block_time, delta``, opening balances included. Every one of the rate
     ``calls`` takes effect at its own instant. An hour wholly without a rate gives null.
     """
-    inside_hour = F.col("block_time") != hour_floor("block_time")
     money = (
-        flows.where(inside_hour)
-        .groupBy("partner", F.col("block_time").alias("t"))
+        flows.groupBy("partner", F.col("block_time").alias("t"))
         .agg(exact_sum("delta").alias("delta"))
-        .union(sampled.select("partner", "hr", "balance"))
+        .union(grid.select("partner", "hr", F.lit(0)))
     )
     timeline = money.unionByName(_rates_by_instant(calls, period, terms), allowMissingColumns=True)
 
     forward = Window.partitionBy("hr").orderBy("t", "partner")
     backward = Window.partitionBy("hr").orderBy(F.desc("t"))
     until_next = seconds_between("t", F.coalesce(F.lead("t").over(forward), shifted("hr", HOUR)))
-    return (
+    hours = (
         timeline.withColumn("hr", hour_floor("t"))
         .withColumn("apy_seconds", F.last("ssr_apy", ignorenulls=True).over(forward) * until_next)
-        .withColumn("earned", F.col("delta") * F.sum("apy_seconds").over(backward))
+        .withColumn("rest_of_hour", F.sum("apy_seconds").over(backward) / terms.seconds_per_year)
         .where("partner IS NOT NULL")
         .groupBy("partner", "hr")
-        .agg((F.sum("earned") / terms.seconds_per_year).alias("boost_hour"))
+        .agg(
+            F.sum("delta").alias("net"),
+            F.expr("sum(delta * rest_of_hour) AS earned_by_flows"),
+            F.min_by("rest_of_hour", "t").alias("whole_hour"),
+        )
     )
+    brought_forward = or_zero(F.sum("net").over(rows_before(["partner"], "hr")))
+    earned = brought_forward * F.col("whole_hour") + F.col("earned_by_flows")
+    return hours.select("partner", "hr", earned.alias("boost_hour"))
 
 
 def _rates_by_instant(calls: DataFrame, period: Period, terms: Terms) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhour.functions.money import exact_sum, or_zero
 from tallyhour.functions.utc import shifted
 from tallyhour.operators.flows import amount_in, amount_out
-from tallyhour.operators.running import greatest_before, running_sums, time_slice
+from tallyhour.operators.running import greatest_before, hot_time_slice, running_sums, with_hot_keys
 from tallyhour.sources.scratch import materialize
 
 LONGER, UNMATCHED, OPEN = "longer", "unmatched", "open"
@@ -39,7 +39,7 @@ def holding_times(
 
     # What has gone unmatched so far is the most by which withdrawals have ever run ahead of deposits.
     shortfall = F.expr("withdrawn - deposited")
-    steps = greatest_before(totals, account, time_slice("t"), ["t"], shortfall, "unmatched")
+    steps = greatest_before(totals, account, hot_time_slice("t"), ["t"], shortfall, "unmatched")
     ranges = steps.withColumn("first", F.expr("withdrawn - withdrawal - greatest(unmatched, 0)")).withColumn(
         "last", F.expr("least(first + withdrawal, deposited)")
     )
@@ -61,15 +61,26 @@ def _totals_at_each_step(flows: DataFrame, account: Sequence[str], ages: Sequenc
     """For each instant ``t`` at which an account moves: its ``deposit`` and ``withdrawal``, their running
     totals ``deposited`` and ``withdrawn``, and ``aged_<n>``, the total deposited at least ``ages[n]`` ago.
     """
+    steps = flows.groupBy(*account, "block_time").agg(
+        exact_sum(amount_in()).alias("deposit"), exact_sum(amount_out()).alias("withdrawal")
+    )
     # Each deposit comes up again, in a column of its own, at the moment that it reaches each age.
     moments = F.array("block_time", *(shifted("block_time", age) for age in ages))
-    echoes = flows.select("*", F.posexplode(moments).alias("echo", "t")).where("echo = 0 OR delta > 0")
-    steps = echoes.groupBy(*account, "t").agg(
-        or_zero(exact_sum(F.when(F.col("echo") == 0, amount_in()))).alias("deposit"),
-        or_zero(exact_sum(amount_out())).alias("withdrawal"),
-        *(exact_sum(F.when(F.col("echo") == n + 1, amount_in())).alias(f"ages_{n}") for n in range(len(ages))),
+    echoes = (
+        with_hot_keys(steps, account)
+        .select("*", F.posexplode(moments).alias("echo", "t"))
+        .where("echo = 0 OR deposit IS NOT NULL")
+        .selectExpr(
+            *account,
+            "hot",
+            "t",
+            "echo",
+            "if(echo = 0, withdrawal, NULL) AS withdrawal",
+            *(f"if(echo = {n}, deposit, NULL) AS deposit_{n}" for n in range(len(ages) + 1)),
+        )
     )
-    sums = {"deposited": "deposit", "withdrawn": "withdrawal"}
-    sums |= {f"aged_{n}": f"ages_{n}" for n in range(len(ages))}
-    totals = running_sums(steps, account, time_slice("t"), ["t"], sums)
-    return materialize(totals.where("deposit > 0 OR withdrawal > 0").select(*account, "t", "deposit", "withdrawal", *sums))
+    sums = {"deposited": "deposit_0", "withdrawn": "withdrawal"}
+    sums |= {f"aged_{n}": f"deposit_{n + 1}" for n in range(len(ages))}
+    totals = running_sums(echoes, account, hot_time_slice("t"), ["t", F.desc("echo")], sums)
+    amounts = or_zero("deposit_0").alias("deposit"), or_zero("withdrawal").alias("withdrawal")
+    return materialize(totals.where("echo = 0").select(*account, "hot", "t", *amounts, *sums))

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.operators.deliveries import SNAPSHOT_KEY, latest_delivery, latest_transfers
+from tallyhour.sources.scratch import materialize
 from tallyhour.sources.store import Store, partitions_of
 
 LEDGER, SNAPSHOTS = "ledger", "snapshots"
+_MONTH = "month"
 
 
 def clustered_by(rows: DataFrame, partition_column: str) -> DataFrame:
@@ -24,16 +26,25 @@ def clustered_by(rows: DataFrame, partition_column: str) -> DataFrame:
 
 
 def merge_transfers(store: Store, batch: DataFrame) -> None:
-    """Merge deliveries into the stored ledger, which keeps the latest of each transfer."""
+    """Merge deliveries into the stored ledger, which keeps the latest of each transfer.
+
+    New transfers are appended. A month is rewritten only if it holds a row that the batch supersedes.
+    """
     if LEDGER not in store:
         store.replace(LEDGER, latest_transfers(batch), "block_month")
         return
+    fresh = materialize(latest_transfers(batch))
     # A correction may move a transfer to another month, so its old row can be in any partition.
-    # Finding it reads only the ledger's ids.
-    superseded = store.read(LEDGER).join(batch.select("transfer_id").distinct(), "transfer_id", "left_semi")
-    months = partitions_of(batch.unionByName(superseded), "block_month")
-    merged = latest_transfers(store.read(LEDGER, months).unionByName(batch))
-    store.replace_partitions(LEDGER, merged, "block_month", months)
+    # Finding it reads only the ledger's ids and arrival times.
+    repeated = materialize(
+        store.read(LEDGER)
+        .join(fresh.selectExpr("transfer_id", "ingested_at AS arrived"), "transfer_id")
+        .selectExpr("transfer_id", "block_month", "ingested_at < arrived AS superseded")
+    )
+    months = partitions_of(repeated.where("superseded"), "block_month")
+    kept = store.read(LEDGER, months).join(repeated.where("superseded"), "transfer_id", "left_anti")
+    added = fresh.join(repeated.where("NOT superseded"), "transfer_id", "left_anti")
+    store.replace_partitions(LEDGER, kept.unionByName(added), "block_month", months)
 
 
 def merge_snapshots(store: Store, batch: DataFrame) -> list[date]:
@@ -50,19 +61,31 @@ def merge_snapshots(store: Store, batch: DataFrame) -> list[date]:
     return days
 
 
-def replace_days(store: Store, table: str, rows: DataFrame, days: Sequence[date]) -> None:
-    """Make ``rows`` all that a summary table holds for ``days``."""
-    if table in store:
-        rows = store.read(table).where(~F.col("day").isin(list(days))).unionByName(rows)
-    store.replace(table, rows.hint("rebalance"))
-
-
-def upsert(store: Store, table: str, changed: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
+def upsert(
+    store: Store, table: str, changed: DataFrame, key: Sequence[str], day: Column, keep: Column | None = None
+) -> None:
     """Replace the rows of a summary table that share a ``key`` with ``changed``, and add the new ones.
 
-    A changed row that fails ``keep`` only removes its key.
+    The table is partitioned by the month of ``day``, which must follow from the key. A changed row that
+    fails ``keep`` only removes its key. ``changed`` is read several times.
     """
+    changed = changed.withColumn(_MONTH, F.trunc(day, "month"))
+    months = partitions_of(changed, _MONTH)
     rows = changed if keep is None else changed.where(keep)
     if table in store:
-        rows = rows.unionByName(store.read(table).join(changed, list(key), "left_anti"))
-    store.replace(table, rows.hint("rebalance"))
+        rows = rows.unionByName(store.read(table, months).join(changed, list(key), "left_anti"))
+    store.replace_partitions(table, clustered_by(rows, _MONTH), _MONTH, months)
+
+
+def replace_days(store: Store, table: str, rows: DataFrame, days: Sequence[date]) -> None:
+    """Make ``rows`` all that a summary table holds for ``days``."""
+    months = {day.replace(day=1) for day in days}
+    rows = rows.withColumn(_MONTH, F.trunc("day", "month"))
+    if table in store:
+        rows = rows.unionByName(store.read(table, months).where(~F.col("day").isin(list(days))))
+    store.replace_partitions(table, clustered_by(rows, _MONTH), _MONTH, months)
+
+
+def read_summary(store: Store, table: str) -> DataFrame:
+    """A table that is kept by ``upsert`` or ``replace_days``."""
+    return store.read(table).drop(_MONTH)

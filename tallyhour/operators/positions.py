@@ -105,7 +105,7 @@ def weekly_swings(opening: DataFrame, flows: DataFrame, weeks: DataFrame) -> Dat
     the slices of a week exactly.
     """
     steps = flows.groupBy("partner", "block_time").agg(or_zero(exact_sum("delta")).alias("delta"))
-    in_slice = rows_so_far(["partner", "slice"], "block_time")
+    in_slice = rows_so_far(["slice", "partner"], "block_time")
     slices = (
         steps.union(weeks.select("partner", midnight("week_start"), F.lit(0)))
         .withColumn("slice", time_slice("block_time"))

@@ -1,12 +1,12 @@
 """Running totals and maxima for keys of any size.
 
 A window partitioned by a key sorts all of that key's rows in one task, and one address can hold a
-third of the ledger. Here each key's rows are cut into ordered slices. The slices are summarised
-with a partial aggregation, and a window over the few summaries gives each slice a header row that
-stands for everything before it. A second window then runs inside the slices, in parallel.
+third of the ledger. Here a key's rows are cut into ordered slices. The slices are summarised with a
+partial aggregation, and a window over the few summaries gives each slice a header row that stands
+for everything before it. A second window then runs inside the slices, in parallel.
 
-``slice_by`` must never decrease along ``order``, and must take a bounded number of values, as a
-time slot does. ``order`` must be unique within a key.
+``order`` must be unique within a key. ``slice_by`` must never decrease along it, and must take a
+bounded number of values, as a time slot does. It may instead be null for all rows of a small key.
 """
 
 from __future__ import annotations
@@ -20,16 +20,37 @@ from pyspark.sql import functions as F
 from tallyhour.functions import ColumnOrName
 from tallyhour.functions.money import or_zero
 from tallyhour.functions.utc import time_floor
+from tallyhour.operators import broadcasts
+from tallyhour.sources.scratch import materialize
 
 # About a thousand slices a week: few enough to sort per key, and enough to spread one key over a cluster.
 SLICE_WIDTH = timedelta(minutes=10)
 
+MIN_ROWS_OF_HOT_KEY = 10_000
+MAX_HOT_KEYS = 100_000
+
 
 def time_slice(time: ColumnOrName) -> Column:
     """The usual slice for rows ordered by time. It never straddles an hour start."""
     return time_floor(time, SLICE_WIDTH)
 
 
+def with_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Compute ``rows`` and add ``hot``: true for the keys that are large enough to be worth slicing.
+
+    Where most keys are small, slicing them all would make about as many headers as there are rows.
+    """
+    rows = materialize(rows)
+    limit = max(MIN_ROWS_OF_HOT_KEY, rows.count() // MAX_HOT_KEYS)
+    hot = rows.groupBy(*keys).agg((F.count("*") > limit).alias("hot")).where("hot")
+    return rows.join(broadcasts.if_few(hot, MAX_HOT_KEYS), list(keys), "left")
+
+
+def hot_time_slice(time: ColumnOrName) -> Column:
+    """The slice for rows from ``with_hot_keys``: by time for a hot key, and none for the others."""
+    return F.when(F.col("hot"), time_slice(time))
+
+
 def rows_so_far(keys: Sequence[ColumnOrName], *order: ColumnOrName) -> WindowSpec:
     """The frame from a key's first row through the current one."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -56,17 +77,14 @@ def running_sums(
     sliced = rows.withColumn("slice", slice_by)
     summed = dict.fromkeys([*sums.values(), *totals.values()])
     earlier_slices, whole_key = rows_before(keys, "slice"), Window.partitionBy(*keys)
-    headers = (
-        sliced.groupBy(*keys, "slice")
-        .agg(*(F.sum(column).alias(column) for column in summed))
-        .select(
-            *keys,
-            "slice",
-            *(F.sum(column).over(earlier_slices).alias(column) for column in summed),
-            *(F.sum(column).over(whole_key).alias(name) for name, column in totals.items()),
-        )
+    summaries = sliced.groupBy(*keys, "slice").agg(*(F.sum(column).alias(column) for column in summed))
+    headers = summaries.select(
+        *keys,
+        "slice",
+        *(F.sum(column).over(earlier_slices).alias(column) for column in summed),
+        *(F.sum(column).over(whole_key).alias(name) for name, column in totals.items()),
     )
-    in_slice = rows_so_far([*keys, "slice"], "is_row", *order)
+    in_slice = rows_so_far(["slice", *keys], "is_row", *order)
     running = {name: or_zero(F.sum(column).over(in_slice)) for name, column in sums.items()}
     return _below_headers(sliced, headers, running | {name: F.first(name).over(in_slice) for name in totals})
 
@@ -81,25 +99,22 @@ def greatest_before(
 ) -> DataFrame:
     """Add the column ``name``: the greatest ``value`` among the key's earlier rows, null if none."""
     sliced = rows.withColumns({"slice": slice_by, name: value})
-    headers = (
-        sliced.groupBy(*keys, "slice")
-        .agg(F.max(name).alias(name))
-        .withColumn(name, F.max(name).over(rows_before(keys, "slice")))
-    )
-    in_slice = rows_before([*keys, "slice"], "is_row", *order)
+    maxima = sliced.groupBy(*keys, "slice").agg(F.max(name).alias(name))
+    headers = maxima.withColumn(name, F.max(name).over(rows_before(keys, "slice")))
+    in_slice = rows_before(["slice", *keys], "is_row", *order)
     return _below_headers(sliced, headers, {name: F.max(name).over(in_slice)})
 
 
-def _below_headers(sliced: DataFrame, headers: DataFrame, windows: dict[str, Column]) -> DataFrame:
-    """Evaluate ``windows`` with each slice's header sorted before its rows, where ``is_row`` is null."""
-    rows = sliced.withColumn("is_row", F.lit(True)).unionByName(headers, allowMissingColumns=True)
-    kept = [name for name in sliced.columns if name != "slice" and name not in windows]
-    return rows.withColumns(windows).where("is_row").select(*kept, *windows)
-
-
 def previous_value(
     rows: DataFrame, keys: Sequence[str], slice_by: Column, order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Add the column ``name``: ``column`` of the key's previous row, as ``lag`` would give it."""
     previous_row = greatest_before(rows, keys, slice_by, order, F.struct(*order, column), name)
     return previous_row.withColumn(name, F.col(name)[column])
+
+
+def _below_headers(sliced: DataFrame, headers: DataFrame, windows: dict[str, Column]) -> DataFrame:
+    """Evaluate ``windows`` with each slice's header sorted before its rows, as its ``is_row`` is null."""
+    rows = sliced.withColumn("is_row", F.lit(True)).unionByName(headers, allowMissingColumns=True)
+    kept = [name for name in sliced.columns if name != "slice" and name not in windows]
+    return rows.withColumns(windows).where("is_row").select(*kept, *windows)

@@ -9,8 +9,8 @@ from tallyhour.functions.calldata import (
     has_selector,
     has_words,
     name_word,
+    with_word_digits,
     word_at,
-    word_to_digits,
     word_to_double,
     word_to_name,
 )
@@ -46,12 +46,12 @@ def decode_parameter_calls(spark: SparkSession, source: Source, terms: Terms = D
     history = previous_value(
         settings, ["to_address", "key"], hour_floor("block_time"), ["block_time", "trace_id"], "value", "old"
     )
-    return history.select(
+    return with_word_digits(history, "value", "value_text").select(
         "trace_id",
         "block_time",
         F.lower(F.hex("to_address")).alias("contract"),
         word_to_name("key").alias("parameter_name"),
-        word_to_digits("value").alias("value_text"),
+        "value_text",
         word_to_double("value").alias("value_double"),
         F.expr("value IS DISTINCT FROM old").alias("changed"),
     )

@@ -90,7 +90,8 @@ def _settled(inputs: Inputs) -> Inputs:
 
 def _balances_by_step(raw: Accrual, clean: Accrual, on_time: Accrual) -> DataFrame:
     """``partner, hr, step, balance``, without the hours that a step does not pay the partner for."""
-    swings = clean.hourly_flows.groupBy("partner", shifted("hr", -HOUR).alias("hr")).agg(F.sum("unsampled").alias("swing"))
+    hour_moved_in = shifted("hr", -HOUR).alias("hr")
+    swings = clean.hourly_flows.groupBy("partner", hour_moved_in).agg(F.sum("unsampled").alias("swing"))
     members = ledger.active_partner_balances(raw.grid, raw.inputs.memberships).withColumn("member", F.lit(True))
     hours = (
         raw.partner_hourly.withColumnRenamed("balance", "raw")

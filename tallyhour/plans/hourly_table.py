@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import exact_sum, or_zero, with_doubles
-from tallyhour.functions.utc import hour_ceiling
+from tallyhour.functions.utc import hour_ceiling, utc_date
 from tallyhour.operators import calendars, flows, merges
 from tallyhour.operators.running import rows_so_far
 from tallyhour.periods import MICROSECOND, Period
@@ -69,7 +69,8 @@ class HourlyBalanceTable:
         if newest is None and period == stored:
             return
 
-        merges.upsert(self._store, HOURLY_BALANCES, self._changed_hours(inputs, period, missing), _KEY)
+        changed = materialize(self._changed_hours(inputs, period, missing))
+        merges.upsert(self._store, HOURLY_BALANCES, changed, _KEY, utc_date("hr"))
         times = {"start": period.start, "end": period.end}
         if period != stored:
             times["added_from"] = period.start if stored is None else stored.end

@@ -94,7 +94,7 @@ def upsert_snapshots(
         )
         merges.replace_days(store, SUPPLY, totals, days)
         store.publish()
-    return store.read(SUPPLY)
+    return merges.read_summary(store, SUPPLY)
 
 
 def _arrival_batches(rows: DataFrame, as_of: datetime, cuts: Sequence[datetime] | None) -> Iterator[DataFrame]:

@@ -51,9 +51,8 @@ def continuous_accrual(
     """Each partner's weekly boost if every transfer and every rate call took effect at its own instant."""
     accrual = Accrual.at(spark, source, as_of, terms)
     calls = materialize(rates.rate_calls(accrual.inputs.traces, terms))
-    hours = interest.continuous_hourly_interest(
-        accrual.partner_hourly, accrual.partner_flows(), calls, accrual.period, terms
-    )
+    moves = flows.tracked(accrual.holder_flows, accrual.inputs.registry)
+    hours = interest.continuous_hourly_interest(moves, accrual.grid, calls, accrual.period, terms)
     weeks = hours.groupBy(week_of_time("hr").alias("week_start"), "partner")
     return weeks.agg(round_cents(F.sum("boost_hour")).alias("boost"))
 

@@ -43,7 +43,8 @@ def wallet_clusters(
     personal = links.join(services, "node", "left_anti").join(services.toDF("neighbour"), "neighbour", "left_anti")
     members = materialize(graph.connected_components(materialize(personal)))
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return members.join(broadcasts.counted(clusters), "component").selectExpr("node AS address", "cluster_id", "cluster_size")
+    named = members.join(broadcasts.counted(clusters), "component")
+    return named.selectExpr("node AS address", "cluster_id", "cluster_size")
 
 
 def dropped_partner_fund_trace(spark: SparkSession, source: Source, terms: Terms = DEFAULT_TERMS) -> DataFrame:
@@ -63,8 +64,9 @@ def dropped_partner_fund_trace(spark: SparkSession, source: Source, terms: Terms
     first_exit = origins.select(utc_date(F.min("reached_at"))).first()[0]
     since = scan_transfers(_real_transfers(inputs, terms), None, first_exit or date.max)
     receipts = since.where("from_owner != to_owner").withColumnRenamed("to_owner", "address")
-    edges = flows.untracked(receipts, inputs.registry).selectExpr("from_owner AS node", "address AS next", "block_time AS at")
-    return graph.earliest_arrivals(origins, materialize(edges)).toDF("partner", "address", "reached_at", "hops")
+    edges = flows.untracked(receipts, inputs.registry).select("from_owner", "address", "block_time")
+    arrivals = graph.earliest_arrivals(origins, materialize(edges.toDF("node", "next", "at")))
+    return arrivals.toDF("partner", "address", "reached_at", "hops")
 
 
 def funding_roots(spark: SparkSession, source: Source, terms: Terms = DEFAULT_TERMS) -> DataFrame:

@@ -139,14 +139,12 @@ def registry_coverage(
     """
     inputs = Inputs.of(spark, source)
     registry = inputs.registry
-    spellings = broadcasts.if_small(registry).select("lookup_address", ascii_lower("lookup_address").alias("folded"))
     same = F.col("address") == F.col("lookup_address")
     in_ledger = (
         flows.signed_flows(scan_transfers(inputs.transfers, terms.token))
-        .join(spellings, F.lower("address") == F.lower("lookup_address"))
-        .groupBy("lookup_address", "folded", "address")
+        .groupBy("address")
         .agg(F.count("*").alias("n"), F.min("block_time").alias("first"), F.max("block_time").alias("last"))
-        .where(ascii_lower("address") == F.col("folded"))
+        .join(broadcasts.if_small(registry), ascii_lower("address") == ascii_lower("lookup_address"))
         .groupBy("lookup_address")
         .agg(
             F.max(F.when(same, F.col("n"))).alias("n_transfers"),

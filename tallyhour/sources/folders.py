@@ -40,3 +40,7 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def remove(self) -> None:
+        """Delete the folder. The library does this only to scratch tables that it has just written."""
+        self._files.delete(self._path, True)

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhour.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[Folder] | None] = ContextVar("written_in_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that the session names in ``spark.checkpoint.dir``.
@@ -35,4 +42,23 @@ def materialize(frame: DataFrame, into: SparkSession | None = None) -> DataFrame
     spark = into or frame.sparkSession
     path = scratch_folder(spark, "table")
     frame.write.parquet(path)
+    if (written := _written_in_scope.get()) is not None:
+        written.append(Folder(spark, path))
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, remove the tables that ``materialize`` wrote inside it, and nothing else.
+
+    A job's result may still read them, so it must be used up inside the block. Outside any scope,
+    scratch tables stay until the checkpoint folder is cleaned, as Spark's own checkpoints do.
+    """
+    written: list[Folder] = []
+    outer = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer)
+        for table in written:
+            table.remove()

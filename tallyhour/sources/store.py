@@ -72,7 +72,7 @@ class Store:
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, partitions: Iterable[date]
     ) -> None:
-        """Make ``rows`` the content of the given partitions, emptying those that it has no row for."""
+        """Empty the given partitions and append ``rows``, which may also add to other partitions."""
         replaced = set(_holding(self._folders(table), partitions))
         self._write(table, rows, partition_by, keep=[f for f in self._folders(table) if f not in replaced])
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import exact_sum, with_cents, with_doubles
-from tallyhour.functions.utc import midnight
+from tallyhour.functions.utc import midnight, utc_date
 from tallyhour.operators import calendars, flows, ledger, merges, payouts, rates, supply
 from tallyhour.periods import start_of_week
 from tallyhour.plans.accrual import CurrentAccrual
@@ -46,10 +46,10 @@ def stream_rate_history(
     )
 
     def apply_batch(changed: DataFrame) -> None:
-        merges.upsert(store, RATE_HISTORY, changed, ["effective_date"])
+        merges.upsert(store, RATE_HISTORY, changed, ["effective_date"], F.col("effective_date"))
 
     run_stream(rates.rate_steps(closing, terms, ["effective_date"]), store, apply_batch, pace, "update")
-    return store.read(RATE_HISTORY)
+    return merges.read_summary(store, RATE_HISTORY)
 
 
 def stream_hourly_flows(
@@ -65,10 +65,10 @@ def stream_hourly_flows(
     totals = flows.hourly_activity(transfers, inputs.registry)
 
     def apply_batch(changed: DataFrame) -> None:
-        merges.upsert(store, HOURLY_FLOWS, changed, ["partner", "hr"])
+        merges.upsert(store, HOURLY_FLOWS, changed, ["partner", "hr"], utc_date("hr"))
 
     run_stream(with_doubles(totals), store, apply_batch, pace, "update")
-    return store.read(HOURLY_FLOWS)
+    return merges.read_summary(store, HOURLY_FLOWS)
 
 
 def stream_week_to_date(
@@ -101,7 +101,7 @@ def stream_week_to_date(
         store.replace(WEEK_TO_DATE, with_cents(everyone.fillna(0, ["hours_counted"]), *payouts.AMOUNTS))
 
     def apply_batch(changed: DataFrame) -> None:
-        merges.upsert(store, NET_FLOWS, changed, key)
+        merges.upsert(store, NET_FLOWS, changed, key, F.col("block_date"))
         write_report()
 
     version = store.version
@@ -145,12 +145,12 @@ def stream_outflow_alerts(
     is_alert = (F.col("base_balance") > 0) & (F.col("net_outflow") * 100 > limit)
 
     def apply_batch(changed: DataFrame) -> None:
-        windows = (
+        windows = materialize(
             changed.unionByName(known_balances, allowMissingColumns=True)
             .select(*changed.columns, last_known.alias("base_balance"))
             .where("net_outflow IS NOT NULL")
         )
-        merges.upsert(store, ALERTS, windows, ["partner", "window_start"], keep=is_alert)
+        merges.upsert(store, ALERTS, windows, ["partner", "window_start"], utc_date("window_start"), keep=is_alert)
 
     run_stream(outflows, store, apply_batch, pace, "update")
-    return with_doubles(store.read(ALERTS))
+    return with_doubles(merges.read_summary(store, ALERTS))

@@ -21,6 +21,8 @@ APPLIED = "applied_deliveries"
 HOLDER_BALANCES = "holder_balances"
 DAILY_SUPPLY = "daily_supply"
 
+COMPACT_EVERY = 20
+
 
 def stream_holder_balances(
     spark: SparkSession,
@@ -36,16 +38,30 @@ def stream_holder_balances(
     """
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
     if HOLDER_BALANCES not in store:
-        store.replace(HOLDER_BALANCES, _opening_balances(inputs, terms))
+        _save_balances(store, _opening_balances(inputs, terms))
         store.publish()
 
     def apply_batch(batch: DataFrame) -> None:
         applied, undone = _log_newer_deliveries(store, batch)
-        changed = _changed_balances(store, applied, undone, terms)
-        merges.upsert(store, HOLDER_BALANCES, changed, ["address"], keep=F.col("n_rows") > 0)
+        _save_balances(store, _changed_balances(store, applied, undone, terms))
 
     run_stream(inputs.stream("transfers", pace.max_files_per_batch), store, apply_batch, pace)
-    return with_doubles(store.read(HOLDER_BALANCES).drop("n_rows"))
+    return with_doubles(_current(store.read(HOLDER_BALANCES)).select("address", "balance", "last_transfer"))
+
+
+def _save_balances(store: Store, changed: DataFrame) -> None:
+    """Upsert balances as new versions, and now and then drop the old ones.
+
+    A batch's addresses are scattered over the whole table, so replacing them would rewrite all of it.
+    """
+    store.append(HOLDER_BALANCES, changed.withColumn("version", F.lit(store.version)))
+    if (store.version + 1) % COMPACT_EVERY == 0:
+        store.replace(HOLDER_BALANCES, _current(store.read(HOLDER_BALANCES)))
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """Each address's newest stored row, unless corrections have taken away all that named it."""
+    return deliveries.latest_delivery(versions, ["address"], by="version").where("n_rows > 0")
 
 
 def _opening_balances(inputs: Inputs, terms: Terms) -> DataFrame:
@@ -89,7 +105,7 @@ def _changed_balances(store: Store, applied: DataFrame, undone: DataFrame, terms
     """The new stored row of every address that ``applied`` or ``undone`` transfers touch."""
     added = _counted_flows(applied, terms).selectExpr("address", "delta", "1 AS n", "block_time", "NULL AS undone_at")
     removed = _counted_flows(undone, terms).selectExpr("address", "-delta", "-1", "NULL", "block_time")
-    changes = (
+    changes = materialize(
         added.union(removed)
         .groupBy("address")
         .agg(
@@ -99,7 +115,8 @@ def _changed_balances(store: Store, applied: DataFrame, undone: DataFrame, terms
             F.max("undone_at").alias("undone_at"),
         )
     )
-    updated = changes.join(store.read(HOLDER_BALANCES), "address", "left").selectExpr(
+    stored = _current(store.read(HOLDER_BALANCES).join(changes, "address", "left_semi"))
+    updated = changes.join(stored, "address", "left").selectExpr(
         "address",
         "coalesce(balance, 0) + coalesce(delta, 0) AS balance",
         "greatest(last_transfer, added_at) AS last_transfer",
@@ -143,4 +160,4 @@ def stream_daily_supply(
         merges.replace_days(store, DAILY_SUPPLY, with_doubles(totals), days)
 
     run_stream(inputs.stream("balances", pace.max_files_per_batch), store, apply_batch, pace)
-    return store.read(DAILY_SUPPLY)
+    return merges.read_summary(store, DAILY_SUPPLY)

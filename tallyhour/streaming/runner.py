@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tallyhour.sources.scratch import materialize
+from tallyhour.sources.scratch import materialize, scratch_scope
 from tallyhour.sources.store import Store
 
 
@@ -43,6 +43,7 @@ def run_stream(
     store, so that the two cannot be mismatched.
     """
 
+    @scratch_scope()
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A stateful batch saves its state as it is computed, so it must be computed whole and only once.
         if output_mode != "append":

@@ -48,7 +48,9 @@ def test_planted_causes_are_found(spark, tmp_path):
         balances=balances,
         registry=[(name, name) for name in names],
         memberships=[(name, at("2026-01-01"), leave.get(name)) for name in names],
-        payments=[payment("2026-03-30", name, round(paid * MILLION_FOR_AN_HOUR, 2)) for name, (paid, _) in cases.items()],
+        payments=[
+            payment("2026-03-30", name, round(paid * MILLION_FOR_AN_HOUR, 2)) for name, (paid, _) in cases.items()
+        ],
     )
     found = {row.partner: row for row in diagnosis.payout_gap_diagnosis(spark, folder, terms=Terms(weeks=1)).collect()}
     for name, (_, excess) in cases.items():

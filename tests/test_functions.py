@@ -16,7 +16,7 @@ def test_words_decode_exactly(frame):
     values = [0, 1, 2**64, 2**256 - 1, HIGH, *halfway, *(10**n - k for n in range(1, 78) for k in (0, 1))]
     values += [rng.getrandbits(rng.randint(1, 256)) for _ in range(500)]
     words = frame("word binary", [(value.to_bytes(32, "big"),) for value in values])
-    decoded = words.select(calldata.word_to_digits("word").alias("text"), calldata.word_to_double("word"))
+    decoded = calldata.with_word_digits(words, "word", "text").select("text", calldata.word_to_double("word"))
     assert rows_of(decoded) == [(str(value), float(value)) for value in values]
 
 

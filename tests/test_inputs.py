@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -89,3 +91,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 def test_a_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert scratch.scratch_folder(stand_in_session("local[2]", {}), "table").startswith(str(tmp_path))
+
+
+def test_a_scope_removes_only_the_scratch_tables_written_in_it(spark):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    before = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope():
+        inside = scratch.materialize(before)
+        assert exists(inside)
+    assert exists(before) and not exists(inside)

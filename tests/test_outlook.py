@@ -2,6 +2,7 @@ import random
 from datetime import timedelta
 
 from tallyhour import catalog
+from tallyhour.periods import HOUR
 from tallyhour.plans import outlook
 from tests.support.compare import rows_of, run_sql
 from tests.support.tables import LOW, at, call, on, snapshot, transfer, write_tables
@@ -41,10 +42,10 @@ def test_planted_oddities_are_flagged_and_little_else(spark, tmp_path):
 
     def routine(hour, count):
         parties = (rng.sample(["A", "x"], 2) for _ in range(count))
-        return [transfer(hour + timedelta(hours=rng.random()), *pair, round(rng.lognormvariate(6, 0.4))) for pair in parties]
+        return [transfer(hour + rng.random() * HOUR, *pair, round(rng.lognormvariate(6, 0.4))) for pair in parties]
 
     hours = [at("2026-01-12") + timedelta(hours=n) for n in range(2079)]
-    rows = [row for hour in hours for row in routine(hour, rng.randint(12, 16) if hour.hour == 9 else rng.randint(0, 3))]
+    rows = [row for hour in hours for row in routine(hour, rng.randint(*((12, 16) if hour.hour == 9 else (0, 3))))]
     rows += [
         transfer("2026-02-03 14:10", "x", "A", 400_000),
         transfer("2026-03-05 02:59", "A", None, 300_000),
@@ -56,7 +57,8 @@ def test_planted_oddities_are_flagged_and_little_else(spark, tmp_path):
         *routine(at("2026-03-18 03:00"), 15),
     ]
     balances = [snapshot("2026-01-11", address, 1e6) for address in "AQ"]
-    folder = write_tables(tmp_path, transfers=rows, balances=balances, registry=[("A", "busy"), ("Q", "quiet"), ("Z", "idle")])
+    registry = [("A", "busy"), ("Q", "quiet"), ("Z", "idle")]
+    folder = write_tables(tmp_path, transfers=rows, balances=balances, registry=registry)
     flagged = {(row[0], row[1]): row[-1] for row in rows_of(outlook.unusual_partner_hours(spark, folder))}
     assert flagged == {
         ("busy", at("2026-02-03 14:00")): "large_inflow",

@@ -55,7 +55,9 @@ def test_completed_weeks_calendar(spark):
     assert hours == [(at("2026-01-12") + n * HOUR,) for n in range(2016)]
 
 
-@pytest.mark.parametrize(("as_of", "current"), [("2026-04-06 00:59", 0), ("2026-04-06 01:00", 1), ("2026-04-12 23:59", 167)])
+@pytest.mark.parametrize(
+    ("as_of", "current"), [("2026-04-06 00:59", 0), ("2026-04-06 01:00", 1), ("2026-04-12 23:59", 167)]
+)
 def test_week_to_date_calendar(spark, as_of, current):
     labels = [calendars.PAST_WEEK] * 168 + [calendars.CURRENT_WEEK] * current
     expected = [(at("2026-03-30") + n * HOUR, label) for n, label in enumerate(labels)]

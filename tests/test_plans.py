@@ -50,20 +50,29 @@ def test_partitioned_sources_are_pruned(spark, sample, tmp_path, settings):
         (reports.membership_payouts, "amount"),
         (partners.partner_statement, "amount"),
         (partners.balance_swings, "amount"),
-        (quality.negative_balance_spells, "amount"),
         (quality.transfer_audit_sample, "amount"),
         (holders.holder_weekly_boost, "amount"),
         (holders.holder_compounded_yield, "amount"),
         (holders.holder_concentration, "balance"),
         (holders.residual_top_holders, "address"),
-        (calls.decode_parameter_calls, "input"),
-        (calls.rate_call_audit, "input"),
     ],
 )
 def test_a_frame_that_is_used_twice_is_scanned_once(spark, sample, job, column):
     assert len(scans(plan_of(job(spark, sample)), column)) == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        (quality.negative_balance_spells, "amount"),
+        (calls.decode_parameter_calls, "input"),
+        (calls.rate_call_audit, "input"),
+    ],
+)
+def test_a_job_that_stores_its_first_pass_does_not_go_back_to_the_source(spark, sample, job, column):
+    assert scans(plan_of(job(spark, sample)), column) == []
+
+
 @pytest.mark.parametrize("job", [holders.residual_top_holders, depositors.partner_top_counterparties])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample, job):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(job(spark, sample)).splitlines())

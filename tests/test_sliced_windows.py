@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhour.operators import ranking, running
-from tallyhour.plans import depositors
-from tests.support.compare import assert_same_rows, rows_of
+from tallyhour.plans import depositors, quality
+from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.ledger import deposits_and_withdrawals
 from tests.support.tables import at, on, transfer, write_tables
 
@@ -75,12 +75,22 @@ def holding_times_by_queue(folder):
     return [(*key, float(amount)) for key, amount in totals.items() if amount]
 
 
+@pytest.fixture
+def low_hot_key_limit(monkeypatch):
+    """Makes the busier half of a small ledger's keys hot, so that both kinds are exercised."""
+    monkeypatch.setattr(running, "MIN_ROWS_OF_HOT_KEY", 20)
+
+
 @pytest.mark.parametrize("data", ["awkward", "sample"])
-def test_holding_times_match_a_queue(spark, request, data):
+def test_holding_times_match_a_queue(spark, request, low_hot_key_limit, data):
     folder = request.getfixturevalue(data)
     assert_same_rows(rows_of(depositors.deposit_holding_times(spark, folder)), holding_times_by_queue(folder))
 
 
+def test_negative_spells_are_joined_up_across_slices(spark, awkward, low_hot_key_limit):
+    assert_as_defined(quality.negative_balance_spells(spark, awkward), "negative_balance_spells", awkward)
+
+
 def test_holding_time_limits_are_strict_and_shortfalls_are_not_carried(spark, tmp_path):
     start, tick = at("2026-02-02"), timedelta(microseconds=1)
     stays = [timedelta(0), timedelta(hours=1) - tick, timedelta(hours=1), timedelta(days=1), timedelta(days=7)]

@@ -51,7 +51,8 @@ def test_an_interrupted_stream_ends_with_the_batch_answer(interrupted_runs, job)
     assert_as_defined(result, job, folder)
 
 
-def test_a_correction_undoes_a_transfer_completely(spark, tmp_path):
+def test_a_correction_undoes_a_transfer_completely(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(balances, "COMPACT_EVERY", 3)
     mistaken = transfer("2026-02-02", "a", "typo", 30, transfer_id=1)
     rows = [transfer("2026-01-10", "a", "b", 5), mistaken]
     folder = write_tables(tmp_path / "raw", transfers=rows, balances=[snapshot("2026-01-04", "a", 100)])
@@ -60,7 +61,11 @@ def test_a_correction_undoes_a_transfer_completely(spark, tmp_path):
     deliver(folder, "transfers", [transfer("2026-01-08", "a", "c", 3, transfer_id=1, arrived="2026-02-03")])
     deliver(folder, "transfers", [mistaken])
     result = balances.stream_holder_balances(spark, folder, tmp_path / "store", pace=FILE_BY_FILE)
-    assert sorted(rows_of(result)) == [("a", 92, at("2026-01-10")), ("b", 5, at("2026-01-10")), ("c", 3, at("2026-01-08"))]
+    assert sorted(rows_of(result)) == [
+        ("a", 92, at("2026-01-10")),
+        ("b", 5, at("2026-01-10")),
+        ("c", 3, at("2026-01-08")),
+    ]
 
 
 def test_the_running_week_follows_the_clock_without_new_rows(spark, awkward, tmp_path):
@@ -72,7 +77,8 @@ def test_the_running_week_follows_the_clock_without_new_rows(spark, awkward, tmp
 def test_a_polling_stream_picks_up_new_files(spark, pool, tmp_path):
     session, output = spark.newSession(), tmp_path / "store"
     folder = write_tables(tmp_path / "raw", transfers=[transfer("2026-02-02", "a", "b", 1)])
-    running = pool.submit(logs.stream_unique_transfers, session, folder, output, Pace(poll_every=timedelta(seconds=0.5)))
+    polling = Pace(poll_every=timedelta(seconds=0.5))
+    running = pool.submit(logs.stream_unique_transfers, session, folder, output, polling)
 
     def wait_for_batch(number):
         deadline = time.monotonic() + 300
