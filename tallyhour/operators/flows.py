@@ -75,6 +75,20 @@ def with_both_partners(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     return transfers
 
 
+def blank_untracked(rows: DataFrame, registry: DataFrame, *columns: str) -> DataFrame:
+    """Set the untracked addresses in ``columns`` to null, keeping every row.
+
+    Addresses are most of a row's bytes, so a job that must shuffle all rows but looks only at partners
+    does this first.
+    """
+    names = rows.columns
+    addresses = broadcasts.if_small(registry).select("lookup_address")
+    for column in columns:
+        matched = rows.join(addresses, F.col(column) == F.col("lookup_address"), "left")
+        rows = matched.drop(column).withColumnRenamed("lookup_address", column)
+    return rows.select(names)
+
+
 def hourly_activity(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     """``partner, hr, n_transfers, inflow, outflow, net_flow`` for each clock hour with any.
 

@@ -103,14 +103,15 @@ def double_payments(payments: DataFrame) -> DataFrame:
     and joined back, so a large group of twins is never sorted in one task.
     """
     twin_key = [*PAYOUT_KEY, "recipient", "paid"]
-    sent = _instalments(payments.where("recipient IS NOT NULL AND paid > 0"), "recipient", "paid_at")
+    sent = payments.where("recipient IS NOT NULL AND paid > 0")
+    earliest = F.min(F.struct("paid_at", "payment_id"))["payment_id"]
     originals = (
         sent.groupBy(twin_key)
-        .agg(F.min(F.struct("paid_at", "payment_id"))["payment_id"].alias("original_id"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(earliest.alias("original_id"), F.expr("min(payment_id) < max(payment_id) AS has_twins"))
+        .where("has_twins")
     )
     repeats = sent.join(broadcasts.counted(originals), twin_key).where("payment_id != original_id")
-    return repeats.select("payment_id", "original_id", *twin_key)
+    return repeats.select("payment_id", "original_id", *twin_key).distinct()
 
 
 def ineligible_payments(

@@ -14,8 +14,8 @@ from tallyhour.operators import broadcasts, deliveries, flows, ledger, payments,
 from tallyhour.operators.payments import PAYOUT_KEY
 from tallyhour.periods import HOUR, WEEK
 from tallyhour.plans.accrual import Accrual
-from tallyhour.plans.vintages import REPORTING_DELAY, Vintages
-from tallyhour.sources.inputs import Inputs, Source
+from tallyhour.plans.vintages import REPORTING_DELAY, Vintages, without_redeliveries
+from tallyhour.sources.inputs import Source
 from tallyhour.sources.scans import scan_balances, scan_transfers
 from tallyhour.sources.scratch import materialize
 from tallyhour.terms import DEFAULT_AS_OF, DEFAULT_TERMS, Terms
@@ -52,7 +52,7 @@ def payout_gap_diagnosis(
     What is left between that figure and the payment is ``payer_error``. ``main_cause`` names the largest part.
     """
     raw = Accrual.at(spark, source, as_of, terms)
-    vintages = Vintages(Accrual(_settled(raw.inputs), raw.period, terms), reporting_delay)
+    vintages = Vintages(Accrual(without_redeliveries(raw.inputs), raw.period, terms), reporting_delay)
     clean, on_time = vintages.final(), vintages.first_reported()
 
     held = materialize(_balances_by_step(raw, clean, on_time))
@@ -79,15 +79,6 @@ def payout_gap_diagnosis(
     return _split_gap(totals.join(payments.weekly_paid(raw.inputs.payments), PAYOUT_KEY, "full"))
 
 
-def _settled(inputs: Inputs) -> Inputs:
-    """The latest delivery of each row, dated by its first, so that a resend does not make it look late."""
-    first_arrival = F.min("ingested_at")
-    return inputs.replace(
-        transfers=deliveries.latest_delivery(inputs.transfers, deliveries.TRANSFER_KEY, ingested_at=first_arrival),
-        balances=deliveries.latest_delivery(inputs.balances, deliveries.SNAPSHOT_KEY, ingested_at=first_arrival),
-    )
-
-
 def _balances_by_step(raw: Accrual, clean: Accrual, on_time: Accrual) -> DataFrame:
     """``partner, hr, step, balance``, without the hours that a step does not pay the partner for."""
     hour_moved_in = shifted("hr", -HOUR).alias("hr")

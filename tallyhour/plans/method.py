@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhour.functions.money import cents_difference, cents_percent, exact_sum, or_zero, round_cents
 from tallyhour.functions.utc import week_of_day, week_of_time
-from tallyhour.operators import calendars, deliveries, flows, interest, ledger, rates
+from tallyhour.operators import calendars, flows, interest, ledger, rates
 from tallyhour.operators.payments import PAYOUT_KEY
 from tallyhour.plans.accrual import Accrual
-from tallyhour.plans.vintages import REPORTING_DELAY, Vintages
+from tallyhour.plans.vintages import REPORTING_DELAY, Vintages, without_redeliveries
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scratch import materialize
 from tallyhour.terms import DEFAULT_AS_OF, DEFAULT_TERMS, Terms
@@ -90,14 +90,6 @@ def snapshot_only_boost(
     )
 
 
-def without_redeliveries(inputs: Inputs) -> Inputs:
-    """The same inputs with only the latest delivery of each transfer and each snapshot."""
-    return inputs.replace(
-        transfers=deliveries.latest_transfers(inputs.transfers),
-        balances=deliveries.latest_snapshots(inputs.balances),
-    )
-
-
 def redelivery_impact(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, terms: Terms = DEFAULT_TERMS
 ) -> DataFrame:

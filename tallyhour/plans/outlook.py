@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhour.functions.money import or_zero, with_cents, with_doubles
 from tallyhour.functions.utc import SECONDS_PER_DAY, utc_date
 from tallyhour.operators import flows, forecasting, payouts
+from tallyhour.operators.running import rows_before
 from tallyhour.periods import HOUR, HOURS_PER_WEEK, WEEK, start_of_hour, start_of_week, weeks_to_date
 from tallyhour.plans.accrual import Accrual, CurrentAccrual
 from tallyhour.sources.inputs import Inputs, Source
@@ -105,7 +106,13 @@ def unusual_partner_hours(
     """
     accrual = Accrual(Inputs.of(spark, source), weeks_to_date(as_of, terms.weeks), terms)
     activity = flows.hourly_activity(accrual.transfers, accrual.inputs.registry)
-    hours = with_doubles(accrual.partner_hourly.join(activity, ["partner", "hr"], "left")).fillna(0)
+    brought_forward = F.col("anchor_balance") + or_zero(F.sum("net_flow").over(rows_before(["partner"], "hr")))
+    hours = with_doubles(
+        accrual.grid.join(activity, ["partner", "hr"], "left")
+        .join(accrual.opening, "partner")
+        .select(*activity.columns, brought_forward.alias("balance"))
+        .fillna(0)
+    )
 
     def finding(reason: str, score: Column, amount: Column | None = None) -> Column:
         material = F.lit(True) if amount is None else amount > min_balance_share * F.abs("balance")

@@ -241,8 +241,8 @@ def transfer_audit_sample(
     Only the latest delivery of a transfer counts. Each week and partner has ``points`` hits in all.
     """
     inputs, period = Inputs.of(spark, source), completed_weeks(as_of, terms.weeks)
-    latest = deliveries.latest_transfers(inputs.transfers)
-    transfers = scan_transfers(latest, terms.token, period.first_day, period.end_day)
+    delivered = flows.blank_untracked(inputs.transfers, inputs.registry, "from_owner", "to_owner")
+    transfers = scan_transfers(deliveries.latest_transfers(delivered), terms.token, period.first_day, period.end_day)
     partners = F.array_distinct(F.array("from_partner", "to_partner"))
     population = (
         flows.with_both_partners(transfers, inputs.registry)

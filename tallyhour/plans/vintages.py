@@ -1,4 +1,4 @@
-"""The payout method as each week's first report saw it, before the late rows came."""
+"""The payout method on other readings of the deliveries: without the repeats, or without the late rows."""
 
 from __future__ import annotations
 
@@ -8,15 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.functions.utc import each_week, midnight, shifted, week_of_day, week_of_time
-from tallyhour.operators import flows, ledger, rates, supply
+from tallyhour.operators import deliveries, flows, ledger, rates, supply
 from tallyhour.periods import HOUR
 from tallyhour.plans.accrual import Accrual
+from tallyhour.sources.inputs import Inputs
 from tallyhour.sources.scratch import materialize
 
 # How long after a week's end its payout is first reported.
 REPORTING_DELAY = 6 * HOUR
 
 
+def without_redeliveries(inputs: Inputs) -> Inputs:
+    """Inputs for partner payouts that hold only the latest delivery of each transfer and snapshot.
+
+    A row is dated by its first delivery, so that a resend does not make it look late. Untracked
+    addresses are blank.
+    """
+    transfers = flows.blank_untracked(inputs.transfers, inputs.registry, "from_owner", "to_owner")
+    balances = flows.blank_untracked(inputs.balances, inputs.registry, "address")
+    first_arrival = F.min("ingested_at")
+    return inputs.replace(
+        transfers=deliveries.latest_delivery(transfers, deliveries.TRANSFER_KEY, ingested_at=first_arrival),
+        balances=deliveries.latest_delivery(balances, deliveries.SNAPSHOT_KEY, ingested_at=first_arrival),
+    )
+
+
 class Vintages:
     """The three large sources, each read once and reduced with a ``vintage``.
 

@@ -16,9 +16,13 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether the path is a folder, as opposed to a file or nothing."""
+        return self._files.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The folder's entries in sorted order; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhour.sources.schemas import LOOKUP_KEYS, SCHEMAS, InputError, check_columns, check_unique_key
+from tallyhour.sources.folders import Folder
+from tallyhour.sources.schemas import LOOKUP_KEYS, SCHEMAS, InputError, check_columns, checked_lookup
 
 
 def _table(name: str, description: str) -> property:
@@ -55,12 +56,14 @@ class Inputs:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A table's files as a stream, which also picks up those added later."""
-        folder, _, leaf = self._checked_path(name).rpartition("/")
+        path = self._checked_path(name)
+        if not Folder(self.spark, path).exists():
+            # The file source refuses the path of a single file, but accepts a pattern that matches one.
+            path = f"{self.folder}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # The file source refuses the path of a single file, but accepts a pattern that matches one.
-        return reader.parquet(f"{folder}/{{{leaf}}}").select(SCHEMAS[name].names)
+        return reader.parquet(path).select(SCHEMAS[name].names)
 
     def _checked_path(self, name: str) -> str:
         if self.folder is None:
@@ -78,7 +81,6 @@ def _adopt(name: str, frame: DataFrame) -> DataFrame:
     if name not in SCHEMAS:
         raise InputError(f"{name}: not an input table; expected one of {', '.join(SCHEMAS)}")
     check_columns(name, frame.schema)
-    if name in LOOKUP_KEYS:
-        check_unique_key(name, frame)
-    declared = SCHEMAS[name].names
-    return frame if frame.columns == declared else frame.select(declared)
+    if frame.columns != SCHEMAS[name].names:
+        frame = frame.select(SCHEMAS[name].names)
+    return checked_lookup(name, frame) if name in LOOKUP_KEYS else frame

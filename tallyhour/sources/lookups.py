@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhour.sources.schemas import SCHEMAS, check_unique_key
+from tallyhour.sources.schemas import SCHEMAS, checked_lookup
 
 
 def partner_registry(spark: SparkSession, rows: Iterable[tuple[str, str]]) -> DataFrame:
@@ -20,6 +20,4 @@ def bonus_schedule(spark: SparkSession, rows: Iterable[tuple[str, float]]) -> Da
 
 
 def _inline(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
-    frame = spark.createDataFrame(rows, SCHEMAS[table])
-    check_unique_key(table, frame)
-    return frame
+    return checked_lookup(table, spark.createDataFrame(rows, SCHEMAS[table]))

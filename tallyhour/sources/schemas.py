@@ -95,9 +95,15 @@ def check_columns(table: str, found: StructType, *, allow_zoneless: bool = False
         raise InputError(f"{table}: {'; '.join(faults)}")
 
 
-def check_unique_key(table: str, frame: DataFrame) -> None:
-    """Raise ``InputError`` if a lookup table repeats its key."""
+def checked_lookup(table: str, frame: DataFrame) -> DataFrame:
+    """Raise ``InputError`` if a lookup table repeats its key, or lacks a key or a partner in any row."""
     key = LOOKUP_KEYS[table]
-    repeated = frame.groupBy(key).count().where(F.col("count") > 1).first()
-    if repeated is not None:
-        raise InputError(f"{table}: {key} {repeated[key]!r} appears {repeated['count']} times")
+    complete = f"{key} IS NOT NULL AND partner IS NOT NULL"
+    keys = frame.groupBy(key).agg(F.count("*").alias("n"), F.expr(f"bool_and({complete}) AS complete"))
+    fault = keys.where("n > 1 OR NOT complete").first()
+    if fault is not None:
+        problem = f"appears {fault.n} times" if fault.complete else "is in a row with a null"
+        raise InputError(f"{table}: {key} {fault[key]!r} {problem}")
+    # This drops nothing. Left unsaid, the optimizer infers it for some uses of a frame but not for
+    # others, and then no longer shares their scan of the ledger.
+    return frame.where(complete)

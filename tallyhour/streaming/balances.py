@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import exact_sum, or_zero, with_doubles
-from tallyhour.operators import deliveries, flows, merges, supply
+from tallyhour.operators import broadcasts, deliveries, flows, merges, supply
 from tallyhour.periods import DAY
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scans import scan_balances, scan_transfers
@@ -124,15 +124,25 @@ def _changed_balances(store: Store, applied: DataFrame, undone: DataFrame, terms
         "(undone_at = last_transfer AND (added_at IS NULL OR added_at < undone_at)) IS TRUE AS lost_last",
     )
     updated = materialize(updated)
-    if not updated.where("lost_last").isEmpty():
-        # A maximum cannot be undone. When a correction takes away an address's last transfer, which
-        # only one of time, token or owner can, the one before it has to be found in the log.
-        in_effect = _counted_flows(deliveries.latest_transfers(store.read(APPLIED)), terms)
-        found = in_effect.groupBy("address").agg(F.max("block_time").alias("last_transfer"))
-        updated = updated.drop("last_transfer").join(found, "address", "left")
+    lost = updated.where("lost_last").select("address")
+    if not lost.isEmpty():
+        found = updated.join(_last_transfers(store.read(APPLIED), lost, terms), "address", "left")
+        updated = found.withColumn("last_transfer", F.expr("if(lost_last, in_log, last_transfer)"))
     return updated.select("address", "balance", "last_transfer", "n_rows")
 
 
+def _last_transfers(log: DataFrame, addresses: DataFrame, terms: Terms) -> DataFrame:
+    """``address, in_log``: the time of the last transfer that is in effect for each of ``addresses``.
+
+    A maximum cannot be undone like a sum. When a correction of time, token or owner takes away an
+    address's last transfer, the one before it has to be found in the log.
+    """
+    touching = flows.signed_flows(log, ["transfer_id"]).join(broadcasts.counted(addresses), "address")
+    versions = log.join(broadcasts.counted(touching.select("transfer_id")), "transfer_id", "left_semi")
+    in_effect = _counted_flows(deliveries.latest_transfers(versions), terms)
+    return in_effect.groupBy("address").agg(F.max("block_time").alias("in_log"))
+
+
 def stream_daily_supply(
     spark: SparkSession,
     source: Source,

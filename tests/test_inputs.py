@@ -52,6 +52,8 @@ def test_tables_given_as_frames_are_checked(spark, frame):
         Inputs(spark, partners=frame("registry", []))
     with pytest.raises(InputError, match="partner is missing"):
         Inputs(spark, registry=frame("lookup_address string", []))
+    with pytest.raises(InputError, match="'A' is in a row with a null"):
+        Inputs(spark, registry=frame("registry", [("A", None)]))
     with pytest.raises(InputError, match="no folder"):
         Inputs(spark).table("traces")
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhour import Store, catalog
+from tallyhour import Inputs, Store, catalog
 from tallyhour.streaming import aggregates, balances, logs
 from tallyhour.streaming.runner import Pace
 from tests.support.compare import assert_as_defined, rows_of
@@ -51,6 +51,13 @@ def test_an_interrupted_stream_ends_with_the_batch_answer(interrupted_runs, job)
     assert_as_defined(result, job, folder)
 
 
+def test_a_partitioned_ledger_can_be_streamed(spark, awkward, tmp_path):
+    flat = Inputs(spark, awkward)
+    flat.transfers.write.partitionBy("block_month").parquet(str(tmp_path / "transfers.parquet"))
+    partitioned = Inputs(spark, tmp_path, balances=flat.balances)
+    assert_as_defined(balances.stream_holder_balances(spark, partitioned), "stream_holder_balances", awkward)
+
+
 def test_a_correction_undoes_a_transfer_completely(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(balances, "COMPACT_EVERY", 3)
     mistaken = transfer("2026-02-02", "a", "typo", 30, transfer_id=1)
