@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhour.functions.utc import SECONDS_PER_HOUR, each_week
+from tallyhour.functions.utc import SECONDS_PER_HOUR, each_week, midnight
 from tallyhour.periods import Period, completed_weeks, start_of_week, weeks_to_date
 
 PAST_WEEK = "past_week"
@@ -43,9 +43,9 @@ def partner_names(registry: DataFrame) -> DataFrame:
 
 def partner_hour_grid(registry: DataFrame, period: Period) -> DataFrame:
     """``partner, hr``: every partner at every hour start, generated from the partner's row without a join."""
-    offsets = _for_each_partner(registry, F.explode(F.sequence(F.lit(0), F.lit(period.hours - 1))), "offset")
-    seconds = F.col("offset").cast("long") * SECONDS_PER_HOUR + int(period.start.timestamp())
-    return offsets.select("partner", F.timestamp_seconds(seconds).alias("hr"))
+    hours = partner_day_grid(registry, period).selectExpr("*", "explode(sequence(0, 23)) AS hour")
+    start = F.timestamp_seconds(F.unix_seconds(midnight("day")) + F.col("hour") * SECONDS_PER_HOUR)
+    return hours.select("partner", start.alias("hr")).where(F.col("hr") < period.end)
 
 
 def partner_day_grid(registry: DataFrame, period: Period) -> DataFrame:

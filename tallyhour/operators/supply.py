@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhour.functions import ColumnOrName, as_column
 from tallyhour.functions.money import at_least_zero, exact_sum, or_zero
 from tallyhour.functions.utc import utc_date
 
@@ -50,22 +51,25 @@ def tracked_total(partner_hourly: DataFrame) -> DataFrame:
     return partner_hourly.groupBy("hr").agg(F.sum("balance").alias("tracked_total"))
 
 
-def with_tracked_total(supply: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Add ``tracked_total`` to an hourly supply; it is 0 for an hour in which nobody is tracked."""
-    return supply.join(tracked, "hr", "left").withColumn("tracked_total", or_zero("tracked_total"))
+def untracked_part(total: ColumnOrName, tracked: ColumnOrName) -> Column:
+    """What is left of a supply after the tracked part, if any: never negative, null if the supply is unknown."""
+    return at_least_zero(as_column(total) - or_zero(tracked))
 
 
-def untracked_part(total: Column, tracked: str = "tracked_total") -> Column:
-    """What is left of a supply after the tracked part: never negative, and null if the supply is unknown."""
-    return at_least_zero(total - F.col(tracked))
+def all_balances(partner_hourly: DataFrame, supply: DataFrame, label: str, keys: Sequence[str] = ("hr",)) -> DataFrame:
+    """``partner, *keys, balance`` for everyone who earns: the partners, and the residual under ``label``.
 
-
-def residual_balance(supply: DataFrame, tracked: DataFrame, label: str) -> DataFrame:
-    """``partner, hr, balance``: the untracked supply as one more partner, named ``label``."""
-    balance = untracked_part(F.col("total_supply")).alias("balance")
-    return with_tracked_total(supply, tracked).select(F.lit(label).alias("partner"), "hr", balance)
+    The residual's rows join the partners' before the tracked total is taken, so that the partners'
+    balances, and the ledger scan behind them, appear in the plan only once.
+    """
+    residual = supply.select(F.lit(label).alias("partner"), *keys, "total_supply")
+    return (
+        partner_hourly.unionByName(residual, allowMissingColumns=True)
+        .withColumn("tracked", F.sum("balance").over(Window.partitionBy(*keys)))
+        .select("partner", *keys, F.coalesce("balance", untracked_part("total_supply", "tracked")).alias("balance"))
+    )
 
 
-def all_balances(partner_hourly: DataFrame, residual: DataFrame) -> DataFrame:
-    """``partner, hr, balance`` for everyone who earns: the partners and the residual."""
-    return partner_hourly.unionByName(residual)
+def residual_balance(partner_hourly: DataFrame, supply: DataFrame, label: str) -> DataFrame:
+    """``partner, hr, balance``: only the residual's rows of ``all_balances``."""
+    return all_balances(partner_hourly, supply, label).where(F.col("partner") == label)

@@ -107,18 +107,9 @@ class Accrual:
     def hourly_supply(self) -> DataFrame:
         return supply.hourly_supply(self.calendar, broadcasts.per_hour(self.daily_supply, self.period))
 
-    @cached_property
-    def tracked_total(self) -> DataFrame:
-        return supply.tracked_total(self.partner_hourly)
-
-    @cached_property
-    def residual(self) -> DataFrame:
-        tracked = broadcasts.per_hour(self.tracked_total, self.period)
-        return supply.residual_balance(self.hourly_supply, tracked, self.terms.residual_label)
-
     @cached_property
     def balances(self) -> DataFrame:
-        return supply.all_balances(self.partner_hourly, self.residual)
+        return supply.all_balances(self.partner_hourly, self.hourly_supply, self.terms.residual_label)
 
     @cached_property
     def accruals(self) -> DataFrame:

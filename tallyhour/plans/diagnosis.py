@@ -55,17 +55,9 @@ def payout_gap_diagnosis(
     vintages = Vintages(Accrual(without_redeliveries(raw.inputs), raw.period, terms), reporting_delay)
     clean, on_time = vintages.final(), vintages.first_reported()
 
-    held = materialize(_balances_by_step(raw, clean, on_time))
-    market = materialize(_supply_and_rate_by_step(raw, clean, on_time))
-    step_hour = ["step", "hr"]
-    tracked = held.groupBy(step_hour).agg(F.sum("balance").alias("tracked_total"))
-    residual = (
-        market.join(tracked, step_hour, "left")
-        .fillna(0, ["tracked_total"])
-        .select(F.lit(terms.residual_label), "hr", "step", supply.untracked_part(F.col("total_supply")))
-    )
+    market, step_hour = materialize(_supply_and_rate_by_step(raw, clean, on_time)), ["step", "hr"]
     accruals = (
-        held.union(residual)
+        supply.all_balances(_balances_by_step(raw, clean, on_time), market, terms.residual_label, step_hour)
         .join(market, step_hour)
         .withColumn("boost_hour", F.col("balance") * F.col("ssr_apy") / terms.hours_per_year)
     )

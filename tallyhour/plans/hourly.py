@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhour.functions.money import with_doubles
+from tallyhour.functions.money import or_zero, with_doubles
 from tallyhour.functions.utc import week_of_time
 from tallyhour.operators import ledger, supply
 from tallyhour.operators.running import rows_so_far
@@ -48,12 +48,14 @@ def hourly_residual(
     inputs, period = Inputs.of(spark, source), completed_weeks(as_of, terms.weeks)
     accrual = Accrual(inputs, period, terms, snapshots=snapshots_to_date(inputs, period, terms, as_of))
     newest = supply.latest_supply(accrual.daily_supply).select("supply").scalar()
-    hours = supply.with_tracked_total(accrual.hourly_supply, accrual.tracked_total)
-    residuals = {
-        "residual": supply.untracked_part(F.col("total_supply")),
-        "fallback_residual": supply.untracked_part(F.coalesce("total_supply", newest)),
-    }
-    return with_doubles(hours.withColumns(residuals))
+    hours = accrual.hourly_supply.join(supply.tracked_total(accrual.partner_hourly), "hr", "left").select(
+        "hr",
+        "total_supply",
+        or_zero("tracked_total").alias("tracked_total"),
+        supply.untracked_part("total_supply", "tracked_total").alias("residual"),
+        supply.untracked_part(F.coalesce("total_supply", newest), "tracked_total").alias("fallback_residual"),
+    )
+    return with_doubles(hours)
 
 
 def hourly_accruals(

@@ -1 +1 @@
-SELECT hr, tracked_total FROM ${hourly_residual}
+SELECT hr, sum(balance) AS tracked_total FROM ${hourly_balances} GROUP BY hr

@@ -140,7 +140,7 @@ def tracked_total(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, terms: Terms = DEFAULT_TERMS
 ) -> DataFrame:
     """What all partners hold together at each hour start."""
-    return with_doubles(Accrual.at(spark, source, as_of, terms).tracked_total)
+    return with_doubles(supply.tracked_total(Accrual.at(spark, source, as_of, terms).partner_hourly))
 
 
 def latest_supply(
@@ -168,7 +168,8 @@ def residual_balance(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, terms: Terms = DEFAULT_TERMS
 ) -> DataFrame:
     """The hourly balance on which the residual earns."""
-    return with_doubles(Accrual.at(spark, source, as_of, terms).residual)
+    accrual = Accrual.at(spark, source, as_of, terms)
+    return with_doubles(supply.residual_balance(accrual.partner_hourly, accrual.hourly_supply, terms.residual_label))
 
 
 def all_balances(

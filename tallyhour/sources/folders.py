@@ -17,8 +17,11 @@ class Folder:
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        """Whether the path is a folder, as opposed to a file or nothing."""
-        return self._files.isDirectory(self._path)
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether the path turns out to be a single file, as a small table may be."""
+        return self._files.getFileStatus(self._path).isFile()
 
     def names(self) -> list[str]:
         """The folder's entries in sorted order; none if it does not exist."""

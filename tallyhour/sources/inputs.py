@@ -50,14 +50,14 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            frame = self.spark.read.schema(SCHEMAS[name]).parquet(self._checked_path(name))
-            self._opened[name] = _adopt(name, frame)
+            self._opened[name] = _adopt(name, self._read(name))
         return self._opened[name]
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A table's files as a stream, which also picks up those added later."""
-        path = self._checked_path(name)
-        if not Folder(self.spark, path).exists():
+        self._read(name)
+        path = self._path(name)
+        if Folder(self.spark, path).is_file():
             # The file source refuses the path of a single file, but accepts a pattern that matches one.
             path = f"{self.folder}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])
@@ -65,14 +65,23 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(path).select(SCHEMAS[name].names)
 
-    def _checked_path(self, name: str) -> str:
+    def _path(self, name: str) -> str:
         if self.folder is None:
             raise InputError(f"{name}: no folder was given to read it from")
         path = f"{self.folder}/{name}.parquet"
-        # Reading with the declared schema alone would turn a missing column into nulls.
-        check_columns(name, self.spark.read.parquet(path).schema, allow_zoneless=True)
+        if not Folder(self.spark, path).exists():
+            raise InputError(f"{name}: {path} does not exist")
         return path
 
+    def _read(self, name: str) -> DataFrame:
+        path = self._path(name)
+        # The files' own schema is checked, since imposing the declared one would turn a missing column into nulls.
+        found = self.spark.read.parquet(path)
+        check_columns(name, found.schema, allow_zoneless=True)
+        if "timestamp_ntz" in dict(found.dtypes).values():
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return found
+
 
 Source = str | os.PathLike | Inputs
 

@@ -165,7 +165,7 @@ def stream_daily_supply(
                 exact_sum("balance").alias("total_supply"),
                 exact_sum(F.expr("nvl2(partner, balance, 0)")).alias("tracked_supply"),
             )
-            .withColumn("residual_supply", supply.untracked_part(F.col("total_supply"), "tracked_supply"))
+            .withColumn("residual_supply", supply.untracked_part("total_supply", "tracked_supply"))
         )
         merges.replace_days(store, DAILY_SUPPLY, with_doubles(totals), days)
 

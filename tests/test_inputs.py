@@ -25,6 +25,11 @@ def test_a_missing_column_is_refused(spark, tmp_path):
         inputs_with(spark, tmp_path, ONE_TRANSFER.drop_columns("amount")).table("transfers")
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(InputError, match="traces.parquet does not exist"):
+        reports.rate_history(spark, tmp_path)
+
+
 def test_a_wrong_type_is_refused_in_a_stream_too(spark, tmp_path):
     as_text = ONE_TRANSFER.set_column(7, "amount", pa.array(["1"]))
     with pytest.raises(InputError, match="amount is string, not double"):
