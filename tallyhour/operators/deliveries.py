@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhour.operators import broadcasts
+
 TRANSFER_KEY = ("transfer_id",)
 SNAPSHOT_KEY = ("day", "account_id")
 ACCEPTED = "accepted"
@@ -34,6 +36,21 @@ def latest_snapshots(balances: DataFrame) -> DataFrame:
     return latest_delivery(balances, SNAPSHOT_KEY)
 
 
+def earlier_deliveries(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ``stored`` rows of the transfers in ``fresh``, each with ``superseded``: whether the fresh row is newer.
+
+    ``fresh`` has one row per transfer and is read twice. Where ids grow with time, their range lets the
+    scan skip all but the recent stored rows.
+    """
+    n_fresh, lowest, highest = fresh.selectExpr("count(*)", "min(transfer_id)", "max(transfer_id)").first()
+    arrivals = broadcasts.if_few(fresh.selectExpr("transfer_id", "ingested_at AS arrived"), n_fresh)
+    return (
+        stored.where(F.col("transfer_id").between(lowest, highest))
+        .join(arrivals, "transfer_id")
+        .selectExpr(*stored.columns, "ingested_at < arrived AS superseded")
+    )
+
+
 def transfer_status() -> Column:
     """Why a transfer row is unusable, or ``accepted``. Mints, burns, zeros and self-transfers are fine."""
     return (

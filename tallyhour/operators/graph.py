@@ -11,12 +11,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhour.operators import broadcasts
 from tallyhour.operators.running import rows_before
-from tallyhour.sources.scratch import materialize
+from tallyhour.sources.scratch import keeps_only_result, materialize
 
 _RANK_STEPS_PER_WRITE = 6
 
 
+@keeps_only_result
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links``, which lists each ``node, neighbour`` both ways.
 
@@ -24,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself and its neighbours hashes lowest, which shrinks the graph by a constant factor whatever its
     shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges = []
+    links, merges = materialize(links), []
     for seed in count():
         lowest = F.min(F.least(_ticket("node", seed), _ticket("neighbour", seed)))
         merged = materialize(links.groupBy("node").agg(lowest["holder"].alias("component")))
@@ -50,6 +52,7 @@ def _ticket(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("number"), F.col(node).alias("holder"))
 
 
+@keeps_only_result
 def forest_roots(parents: DataFrame) -> DataFrame:
     """``node, root, depth`` for a forest given as ``node, parent``, with a null parent at each root.
 
@@ -69,6 +72,7 @@ def forest_roots(parents: DataFrame) -> DataFrame:
             return known.where("done").drop("done")
 
 
+@keeps_only_result
 def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """``origin, node, reached_at, hops``: where each origin can get by edges that never go back in time.
 
@@ -76,6 +80,7 @@ def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
     next, at``. ``hops`` is the fewest edges on any such path, which need not be the earliest one. So a
     node keeps every arrival that no other beats in both, and each step follows only the new ones.
     """
+    edges = materialize(edges)
     routes = edges.selectExpr("node", "at AS departs", "next", "at AS arrives", "1 AS length")
     routes = routes.union(materialize(_relay_shortcuts(edges)))
     arrivals = origins.selectExpr("origin", "node", "0 AS hops", "reached_at", "true AS new")
@@ -84,10 +89,9 @@ def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
         F.expr("min(reached_at) AS reached_at"),
         F.expr("min(reached_at) IS DISTINCT FROM min(reached_at) FILTER (WHERE NOT new) AS new"),
     ]
-    while not arrivals.where("new").isEmpty():
+    while n_new := arrivals.where("new").count():
         onward = (
-            arrivals.where("new")
-            .join(routes, "node")
+            routes.join(broadcasts.if_few(arrivals.where("new"), n_new), "node")
             .where("departs >= reached_at")
             .selectExpr("origin", "next", "hops + length", "arrives", "true")
         )
@@ -126,6 +130,7 @@ def _relay_shortcuts(edges: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, edges_per_shard: int = 100_000
 ) -> DataFrame:

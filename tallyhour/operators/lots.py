@@ -19,11 +19,12 @@ from tallyhour.functions.money import exact_sum, or_zero
 from tallyhour.functions.utc import shifted
 from tallyhour.operators.flows import amount_in, amount_out
 from tallyhour.operators.running import greatest_before, hot_time_slice, running_sums, with_hot_keys
-from tallyhour.sources.scratch import materialize
+from tallyhour.sources.scratch import keeps_only_result, materialize
 
 LONGER, UNMATCHED, OPEN = "longer", "unmatched", "open"
 
 
+@keeps_only_result
 def holding_times(
     flows: DataFrame, account: Sequence[str], report_by: Sequence[str], limits: Mapping[str, timedelta]
 ) -> DataFrame:

@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhour.operators.deliveries import SNAPSHOT_KEY, latest_delivery, latest_transfers
-from tallyhour.sources.scratch import materialize
+from tallyhour.operators.deliveries import SNAPSHOT_KEY, earlier_deliveries, latest_delivery, latest_transfers
+from tallyhour.sources.scratch import materialize, scratch_scope
 from tallyhour.sources.store import Store, partitions_of
 
 LEDGER, SNAPSHOTS = "ledger", "snapshots"
@@ -25,6 +25,7 @@ def clustered_by(rows: DataFrame, partition_column: str) -> DataFrame:
     return rows.hint("rebalance", partition_column)
 
 
+@scratch_scope()
 def merge_transfers(store: Store, batch: DataFrame) -> None:
     """Merge deliveries into the stored ledger, which keeps the latest of each transfer.
 
@@ -36,11 +37,8 @@ def merge_transfers(store: Store, batch: DataFrame) -> None:
     fresh = materialize(latest_transfers(batch))
     # A correction may move a transfer to another month, so its old row can be in any partition.
     # Finding it reads only the ledger's ids and arrival times.
-    repeated = materialize(
-        store.read(LEDGER)
-        .join(fresh.selectExpr("transfer_id", "ingested_at AS arrived"), "transfer_id")
-        .selectExpr("transfer_id", "block_month", "ingested_at < arrived AS superseded")
-    )
+    earlier = earlier_deliveries(store.read(LEDGER), fresh)
+    repeated = materialize(earlier.select("transfer_id", "block_month", "superseded"))
     months = partitions_of(repeated.where("superseded"), "block_month")
     kept = store.read(LEDGER, months).join(repeated.where("superseded"), "transfer_id", "left_anti")
     added = fresh.join(repeated.where("NOT superseded"), "transfer_id", "left_anti")

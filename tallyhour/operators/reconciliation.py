@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhour.functions.money import exact_sum, or_zero
 from tallyhour.operators.running import hot_time_slice, rows_so_far, running_sums, with_hot_keys
+from tallyhour.sources.scratch import keeps_only_result
 
 
 def between_snapshots(snapshots: DataFrame, moves: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
@@ -41,6 +42,7 @@ def between_snapshots(snapshots: DataFrame, moves: DataFrame, key: str, amounts:
     )
 
 
+@keeps_only_result
 def negative_spells(flows: DataFrame) -> DataFrame:
     """``address, started_at, ended_at, lowest_balance``: each unbroken period with a balance below zero.
 

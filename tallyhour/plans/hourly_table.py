@@ -15,8 +15,7 @@ from tallyhour.periods import MICROSECOND, Period
 from tallyhour.plans.accrual import Accrual
 from tallyhour.sources.inputs import Inputs
 from tallyhour.sources.scans import arrived_between
-from tallyhour.sources.schemas import InputError
-from tallyhour.sources.scratch import materialize
+from tallyhour.sources.scratch import materialize, scratch_scope
 from tallyhour.sources.store import Store
 from tallyhour.terms import Terms
 
@@ -51,16 +50,16 @@ class HourlyBalanceTable:
         correction = F.when(F.col("hr") < self._saved("added_from"), F.expr("balance - first_balance"))
         return with_doubles(self._store.read(HOURLY_BALANCES).select(*_KEY, "balance", correction.alias("correction")))
 
+    @scratch_scope()
     def refresh(self, inputs: Inputs, period: Period, arrived_before: datetime | None = None) -> None:
         """Cover the hours up to the end of ``period``, with the rows that came before ``arrived_before``.
 
         A table that exists keeps its start, and never shrinks.
         """
-        stored, registry = self.period, self._registry_digest(inputs)
+        self._store.pin(token=self._terms.token, registry=inputs.digest("registry"))
+        stored = self.period
         if stored is not None:
             period = Period(stored.start, max(stored.end, period.end))
-            if registry != self._store.progress["registry"]:
-                raise InputError("registry: changed since the hourly balances were stored; start a new table")
             if arrived_before and self.arrived_through and arrived_before <= self.arrived_through:
                 raise ValueError(f"the table already holds rows that arrived at {self.arrived_through}")
 
@@ -77,7 +76,7 @@ class HourlyBalanceTable:
         if newest is not None:
             arrived = _EPOCH + newest * MICROSECOND
             times["arrived_through"] = max(arrived, self.arrived_through or arrived)
-        self._store.publish(registry=registry, **{name: time.isoformat() for name, time in times.items()})
+        self._store.publish(**{name: time.isoformat() for name, time in times.items()})
 
     def _missing_flows(self, inputs: Inputs, period: Period, arrived_before: datetime | None) -> DataFrame:
         """``partner, hr, delta, arrived``: the flows of ``period`` that the stored balances do not include."""
@@ -115,7 +114,3 @@ class HourlyBalanceTable:
     def _saved(self, name: str) -> datetime | None:
         text = self._store.progress.get(name)
         return None if text is None else datetime.fromisoformat(text)
-
-    @staticmethod
-    def _registry_digest(inputs: Inputs) -> int | None:
-        return inputs.registry.select(F.bit_xor(F.xxhash64("lookup_address", "partner"))).first()[0]

@@ -41,7 +41,7 @@ def wallet_clusters(
     )
     services = links.groupBy("node").count().where(F.col("count") > max_links).select("node")
     personal = links.join(services, "node", "left_anti").join(services.toDF("neighbour"), "neighbour", "left_anti")
-    members = materialize(graph.connected_components(materialize(personal)))
+    members = graph.connected_components(personal)
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     named = members.join(broadcasts.counted(clusters), "component")
     return named.selectExpr("node AS address", "cluster_id", "cluster_size")
@@ -65,7 +65,7 @@ def dropped_partner_fund_trace(spark: SparkSession, source: Source, terms: Terms
     since = scan_transfers(_real_transfers(inputs, terms), None, first_exit or date.max)
     receipts = since.where("from_owner != to_owner").withColumnRenamed("to_owner", "address")
     edges = flows.untracked(receipts, inputs.registry).select("from_owner", "address", "block_time")
-    arrivals = graph.earliest_arrivals(origins, materialize(edges.toDF("node", "next", "at")))
+    arrivals = graph.earliest_arrivals(origins, edges.toDF("node", "next", "at"))
     return arrivals.toDF("partner", "address", "reached_at", "hops")
 
 

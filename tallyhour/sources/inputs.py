@@ -53,6 +53,10 @@ class Inputs:
             self._opened[name] = _adopt(name, self._read(name))
         return self._opened[name]
 
+    def digest(self, name: str) -> int | None:
+        """A number that changes with any row of a lookup table, but not with their order."""
+        return self.table(name).selectExpr("bit_xor(xxhash64(*))").first()[0]
+
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A table's files as a stream, which also picks up those added later."""
         self._read(name)

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhour.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_Arguments = ParamSpec("_Arguments")
 _written_in_scope: ContextVar[list[Folder] | None] = ContextVar("written_in_scope", default=None)
 
 
@@ -42,9 +46,13 @@ def materialize(frame: DataFrame, into: SparkSession | None = None) -> DataFrame
     spark = into or frame.sparkSession
     path = scratch_folder(spark, "table")
     frame.write.parquet(path)
+    return _open_in_scope(spark, path, frame.schema)
+
+
+def _open_in_scope(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if (written := _written_in_scope.get()) is not None:
         written.append(Folder(spark, path))
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 @contextmanager
@@ -62,3 +70,17 @@ def scratch_scope() -> Iterator[None]:
         _written_in_scope.reset(outer)
         for table in written:
             table.remove()
+
+
+def keeps_only_result(operator: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Decorate an operator with large or many scratch tables: materialize its result and remove the rest."""
+
+    @wraps(operator)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        with scratch_scope():
+            result = operator(*args, **kwargs)
+            path = scratch_folder(result.sparkSession, "table")
+            result.write.parquet(path)
+        return _open_in_scope(result.sparkSession, path, result.schema)
+
+    return run

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhour.sources.folders import Folder
+from tallyhour.sources.schemas import InputError
 from tallyhour.sources.scratch import scratch_folder
 
 _WRITE_COLUMN = "write_id"
@@ -40,6 +41,7 @@ class Store:
         manifest = json.loads(self._manifests.read_text(newest)) if newest else {}
         self.version: int = manifest.get("version", 0)
         self.progress: dict[str, Any] = manifest.get("progress", {})
+        self._pinned: dict[str, str] = manifest.get("pinned", {})
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
 
     @classmethod
@@ -50,6 +52,12 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def pin(self, **settings: object) -> None:
+        """Record what running totals are built from, and refuse to add to them from anything else."""
+        for name, value in settings.items():
+            if self._pinned.setdefault(name, str(value)) != str(value):
+                raise InputError(f"{name}: changed since {self.root} was started; use a new output folder")
+
     def read(self, table: str, partitions: Iterable[date] | None = None) -> DataFrame:
         """A table, or only the given partitions of it."""
         entry = self._tables[table]
@@ -79,7 +87,7 @@ class Store:
     def publish(self, **progress: Any) -> None:
         """Make all writes so far visible to other readers, together with notes on the job's progress."""
         version, progress = self.version + 1, self.progress | progress
-        manifest = {"version": version, "progress": progress, "tables": self._tables}
+        manifest = {"version": version, "progress": progress, "pinned": self._pinned, "tables": self._tables}
         self._manifests.publish_text(f"{version:010d}.json", json.dumps(manifest))
         self.version, self.progress = version, progress
 

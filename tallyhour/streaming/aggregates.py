@@ -38,6 +38,7 @@ def stream_rate_history(
 ) -> DataFrame:
     """Keep each day's closing rate current as calls arrive, revising a day when a later call turns up."""
     store = Store.open(spark, output)
+    store.pin(stream="rate_history", rate_calls=(terms.vault, terms.selector, terms.rate_key, terms.start_date))
     calls = rates.rate_calls(Inputs.of(spark, source).stream("traces", pace.max_files_per_batch), terms)
     closing = (
         calls.groupBy(F.col("block_date").alias("effective_date"))
@@ -61,6 +62,7 @@ def stream_hourly_flows(
 ) -> DataFrame:
     """Keep each partner's inflow and outflow per hour of event time, leaving out moves within a partner."""
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
+    store.pin(stream="hourly_flows", token=terms.token, registry=inputs.digest("registry"))
     transfers = scan_transfers(inputs.stream("transfers", pace.max_files_per_batch), terms.token)
     totals = flows.hourly_activity(transfers, inputs.registry)
 
@@ -85,6 +87,7 @@ def stream_week_to_date(
     flow per hour, which does not depend on the clock, so a later run may carry on with a later ``as_of``.
     """
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
+    store.pin(stream="week_to_date", token=terms.token, registry=inputs.digest("registry"))
     static = CurrentAccrual.at(spark, inputs, as_of, terms).keeping("opening", "rates")
     transfers = scan_transfers(inputs.stream("transfers", pace.max_files_per_batch), terms.token)
     # Sunday's last transfers share an hour start with Monday's first, but are already in Sunday's snapshot.
@@ -127,6 +130,7 @@ def stream_outflow_alerts(
     date. An alert is withdrawn when late rows bring the net outflow back under the limit.
     """
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
+    store.pin(stream="outflow_alerts", token=terms.token, registry=inputs.digest("registry"), limit=max_outflow_pct)
     snapshots = flows.tracked(scan_balances(inputs.balances, terms.token), inputs.registry)
     known_balances = materialize(
         supply.daily_holdings(snapshots, ["partner"]).select(

@@ -37,6 +37,7 @@ def stream_holder_balances(
     applied is logged, so that a correction can undo its effect.
     """
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
+    store.pin(stream="holder_balances", token=terms.token, ledger_start=terms.ledger_start)
     if HOLDER_BALANCES not in store:
         _save_balances(store, _opening_balances(inputs, terms))
         store.publish()
@@ -87,14 +88,10 @@ def _log_newer_deliveries(store: Store, batch: DataFrame) -> tuple[DataFrame, Da
         return store.read(APPLIED), fresh.limit(0)
 
     fresh = materialize(fresh)
-    # Where ids grow with time, this range lets the scan skip all but the log's recent files.
-    lowest, highest = fresh.agg(F.min("transfer_id"), F.max("transfer_id")).first()
-    logged = store.read(APPLIED).where(F.col("transfer_id").between(lowest, highest))
-    arrivals = fresh.selectExpr("transfer_id", "ingested_at AS arrived")
-    in_effect = materialize(deliveries.latest_transfers(logged.join(arrivals, "transfer_id")))
-    newer = fresh.join(in_effect.where("ingested_at >= arrived"), "transfer_id", "left_anti")
+    in_effect = materialize(deliveries.latest_transfers(deliveries.earlier_deliveries(store.read(APPLIED), fresh)))
+    newer = fresh.join(in_effect.where("NOT superseded"), "transfer_id", "left_anti")
     store.append(APPLIED, newer)
-    return newer, in_effect.where("ingested_at < arrived")
+    return newer, in_effect.where("superseded")
 
 
 def _counted_flows(transfers: DataFrame, terms: Terms) -> DataFrame:
@@ -152,6 +149,7 @@ def stream_daily_supply(
 ) -> DataFrame:
     """Keep each day's supply, split into tracked and residual, as snapshots land late or are restated."""
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
+    store.pin(stream="daily_supply", token=terms.token, registry=inputs.digest("registry"))
     registry = inputs.registry
 
     def apply_batch(batch: DataFrame) -> None:

@@ -37,6 +37,7 @@ def stream_unique_transfers(
 ) -> DataFrame:
     """Turn the at-least-once transfer feed into a log that drops resends but passes corrections on."""
     store = Store.open(spark, output)
+    store.pin(stream="unique_transfers")
     versions = Inputs.of(spark, source).stream("transfers", pace.max_files_per_batch)
 
     def apply_batch(batch: DataFrame) -> None:
@@ -59,6 +60,7 @@ def stream_quick_returns(
     and so earned a whole hour; otherwise it earned nothing.
     """
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
+    store.pin(stream="quick_returns", token=terms.token, registry=inputs.digest("registry"))
     transfers = scan_transfers(inputs.stream("transfers", pace.max_files_per_batch), terms.token)
     moves = flows.depositor_flows(transfers, inputs.registry, ["transfer_id", "block_time", "block_date"])
 

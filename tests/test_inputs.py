@@ -100,12 +100,27 @@ def test_a_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
     assert scratch.scratch_folder(stand_in_session("local[2]", {}), "table").startswith(str(tmp_path))
 
 
-def test_a_scope_removes_only_the_scratch_tables_written_in_it(spark):
-    def exists(table):
-        return Path(urlparse(table.inputFiles()[0]).path).exists()
+def exists(table):
+    return Path(urlparse(table.inputFiles()[0]).path).exists()
+
 
+def test_a_scope_removes_only_the_scratch_tables_written_in_it(spark):
     before = scratch.materialize(spark.range(1))
     with scratch.scratch_scope():
         inside = scratch.materialize(before)
         assert exists(inside)
     assert exists(before) and not exists(inside)
+
+
+def test_an_operator_can_leave_only_its_result_behind(spark):
+    steps = []
+
+    @scratch.keeps_only_result
+    def doubled(numbers):
+        steps.append(scratch.materialize(numbers))
+        return steps[0].selectExpr("2 * id AS id")
+
+    with scratch.scratch_scope():
+        result = doubled(spark.range(1, 3))
+        assert sorted(rows_of(result)) == [(2,), (4,)] and not exists(steps[0])
+    assert not exists(result)

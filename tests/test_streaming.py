@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhour import Inputs, Store, catalog
+from tallyhour import InputError, Inputs, Store, Terms, catalog
 from tallyhour.streaming import aggregates, balances, logs
 from tallyhour.streaming.runner import Pace
 from tests.support.compare import assert_as_defined, rows_of
@@ -81,6 +81,17 @@ def test_the_running_week_follows_the_clock_without_new_rows(spark, awkward, tmp
     assert_as_defined(aggregates.stream_week_to_date(spark, awkward, tmp_path), "stream_week_to_date", awkward)
 
 
+def test_a_stream_does_not_resume_with_other_settings(spark, frame, tmp_path):
+    inputs, output = Inputs(spark, write_tables(tmp_path / "raw", registry=[("A", "alpha")])), tmp_path / "store"
+    aggregates.stream_hourly_flows(spark, inputs, output)
+    with pytest.raises(InputError, match="stream: changed"):
+        logs.stream_unique_transfers(spark, inputs, output)
+    with pytest.raises(InputError, match="token: changed"):
+        aggregates.stream_hourly_flows(spark, inputs, output, Terms(token="PEGE"))
+    with pytest.raises(InputError, match="registry: changed"):
+        aggregates.stream_hourly_flows(spark, inputs.replace(registry=frame("registry", [("A", "beta")])), output)
+
+
 def test_a_polling_stream_picks_up_new_files(spark, pool, tmp_path):
     session, output = spark.newSession(), tmp_path / "store"
     folder = write_tables(tmp_path / "raw", transfers=[transfer("2026-02-02", "a", "b", 1)])
