@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import cents_difference, exact_sum, or_zero, round_cents
-from tallyhour.functions.utc import midnight, shifted, week_of_day, week_of_time
-from tallyhour.operators import broadcasts, deliveries, flows, ledger, payments, payouts, rates, supply
+from tallyhour.functions.utc import shifted, utc_date, week_of_time
+from tallyhour.operators import broadcasts, deliveries, flows, ledger, payments, payouts, supply
 from tallyhour.operators.payments import PAYOUT_KEY
+from tallyhour.operators.running import rows_so_far
 from tallyhour.periods import HOUR, WEEK
 from tallyhour.plans.accrual import Accrual
 from tallyhour.plans.vintages import REPORTING_DELAY, Vintages, without_redeliveries
@@ -27,7 +30,7 @@ __all__ = ["payout_gap_diagnosis"]
 FLAWS = ("repeated_rows", "missing_snapshots", "sub_hour_swings", "late_rows", "membership")
 PAYER_ERROR = "payer_error"
 
-_HOUR_KEY = ["partner", "hr"]
+_STEPS = range(len(FLAWS) + 1)
 
 
 def payout_gap_diagnosis(
@@ -49,57 +52,86 @@ def payout_gap_diagnosis(
     - ``membership``: pay a partner only for the hours in which it was a member. Where that would lead
       away from the payment, the payer ignored membership too, and it is no cause of the difference.
 
-    What is left between that figure and the payment is ``payer_error``. ``main_cause`` names the largest part.
+    What is left between that figure and the payment is ``payer_error``. ``main_cause`` names the
+    part that does most to widen the gap.
     """
     raw = Accrual.at(spark, source, as_of, terms)
     vintages = Vintages(Accrual(without_redeliveries(raw.inputs), raw.period, terms), reporting_delay)
     clean, on_time = vintages.final(), vintages.first_reported()
 
-    market, step_hour = materialize(_supply_and_rate_by_step(raw, clean, on_time)), ["step", "hr"]
+    market = materialize(
+        _supply_and_rates(
+            _by_step(raw.daily_supply, {"repeated_rows": clean.daily_supply, "late_rows": on_time.daily_supply}),
+            _by_step(clean.rates, {"late_rows": on_time.rates}),
+        )
+    )
+    sampled = _by_step(raw.partner_hourly, {"repeated_rows": clean.partner_hourly, "late_rows": on_time.partner_hourly})
+    held = _adjusted_balances(materialize(sampled), clean.hourly_flows, raw)
     accruals = (
-        supply.all_balances(_balances_by_step(raw, clean, on_time), market, terms.residual_label, step_hour)
-        .join(market, step_hour)
+        supply.all_balances(held, market, terms.residual_label, ["step", "hr"])
+        .join(market, ["step", "hr"])
         .withColumn("boost_hour", F.col("balance") * F.col("ssr_apy") / terms.hours_per_year)
     )
     weekly = payouts.rollup(accruals, week_of_time("hr").alias("week_start"), "partner", "step")
     totals = (
         payouts.prorate_bonus(weekly, raw.inputs.bonuses)
         .groupBy(PAYOUT_KEY)
-        .pivot("step", list(range(len(FLAWS) + 1)))
+        .pivot("step", list(_STEPS))
         .agg(round_cents(F.max("total_boost")))
     )
     return _split_gap(totals.join(payments.weekly_paid(raw.inputs.payments), PAYOUT_KEY, "full"))
 
 
-def _balances_by_step(raw: Accrual, clean: Accrual, on_time: Accrual) -> DataFrame:
+def _removed(flaw: str) -> Column:
+    """Whether a row's ``step`` is free of ``flaw``."""
+    return F.col("step") > FLAWS.index(flaw)
+
+
+def _by_step(reported: DataFrame, without: Mapping[str, DataFrame]) -> DataFrame:
+    """One table's rows for every ``step``: as ``reported``, until a flaw's removal brings another version."""
+    bounds = [0, *(FLAWS.index(flaw) + 1 for flaw in without), _STEPS.stop]
+    versions = [
+        rows.withColumn("step", F.expr(f"explode(sequence({first}, {end - 1}))"))
+        for rows, (first, end) in zip([reported, *without.values()], pairwise(bounds))
+    ]
+    return reduce(DataFrame.unionByName, versions)
+
+
+def _supply_and_rates(daily_supply: DataFrame, hourly_rates: DataFrame) -> DataFrame:
+    """``step, hr, total_supply, ssr_apy``. A supply under half of its week's median counts as missing."""
+    usual = F.median("total_supply").over(Window.partitionBy("step", week_of_time("hr")))
+    sound = F.when(F.col("total_supply") >= usual / 2, F.col("total_supply"))
+    carried = F.last("sound", ignorenulls=True).over(rows_so_far(["step"], "hr"))
+    bridged = F.when(_removed("missing_snapshots"), carried).otherwise(F.col("total_supply"))
+    return (
+        hourly_rates.withColumn("day", utc_date("hr"))
+        .join(daily_supply, ["step", "day"], "left")
+        .withColumn("sound", sound)
+        .select("step", "hr", bridged.alias("total_supply"), "ssr_apy")
+    )
+
+
+def _adjusted_balances(sampled: DataFrame, hourly_flows: DataFrame, accrual: Accrual) -> DataFrame:
     """``partner, hr, step, balance``, without the hours that a step does not pay the partner for."""
     hour_moved_in = shifted("hr", -HOUR).alias("hr")
-    swings = clean.hourly_flows.groupBy("partner", hour_moved_in).agg(F.sum("unsampled").alias("swing"))
-    members = ledger.active_partner_balances(raw.grid, raw.inputs.memberships).withColumn("member", F.lit(True))
-    hours = (
-        raw.partner_hourly.withColumnRenamed("balance", "raw")
-        .join(clean.partner_hourly.withColumnRenamed("balance", "clean"), _HOUR_KEY)
-        .join(on_time.partner_hourly.withColumnRenamed("balance", "on_time"), _HOUR_KEY)
-        .join(swings, _HOUR_KEY, "left")
-        .join(members, _HOUR_KEY, "left")
-        .join(_missing_openings(raw), "partner", "left")
-        .fillna(0, ["swing", "bridged"])
+    swings = hourly_flows.groupBy("partner", hour_moved_in).agg(F.sum("unsampled").alias("swing"))
+    members_only = ledger.active_partner_balances(sampled.where(_removed("membership")), accrual.inputs.memberships)
+    balance = (
+        F.col("balance")
+        + or_zero(F.when(_removed("missing_snapshots"), F.col("missing_opening")))
+        + or_zero(F.when(_removed("sub_hour_swings"), F.col("swing")))
     )
-    steps = F.expr(
-        """array(
-            raw,
-            clean,
-            clean + bridged,
-            clean + bridged + swing,
-            on_time + bridged + swing,
-            if(member, on_time + bridged + swing, NULL)
-        )"""
+    return (
+        sampled.where(~_removed("membership"))
+        .union(members_only)
+        .join(swings, ["partner", "hr"], "left")
+        .join(materialize(_missing_openings(accrual)), "partner", "left")
+        .select("partner", "hr", "step", balance.alias("balance"))
     )
-    return hours.select(*_HOUR_KEY, F.posexplode(steps).alias("step", "balance")).where("balance IS NOT NULL")
 
 
 def _missing_openings(accrual: Accrual) -> DataFrame:
-    """``partner, bridged``: what its addresses without an opening snapshot held, going by the week before."""
+    """``partner, missing_opening``: what its addresses without an opening snapshot held, by the week before."""
     inputs, token, first_day = accrual.inputs, accrual.terms.token, accrual.period.first_day
     snapshots = flows.tracked(scan_balances(inputs.balances, token, first_day - WEEK, first_day), inputs.registry)
     last_seen = (
@@ -108,46 +140,20 @@ def _missing_openings(accrual: Accrual) -> DataFrame:
         .agg(F.max("day").alias("day"), F.max_by("balance", "day").alias("balance"))
         .where(F.col("day") < accrual.period.anchor_day)
     )
-    transfers = deliveries.latest_transfers(scan_transfers(inputs.transfers, token, first_day - WEEK, first_day))
+    transfers = scan_transfers(inputs.transfers, token, first_day - WEEK, first_day)
     since = (
-        flows.signed_flows(transfers, ["block_date"])
+        flows.signed_flows(transfers, ["transfer_id", "block_date", "ingested_at"])
         .join(broadcasts.per_partner(last_seen, inputs.registry, 1), "address")
         .where("block_date > day")
-        .groupBy("partner")
-        .agg(exact_sum("delta").alias("balance"))
-    )
-    return since.union(last_seen.select("partner", "balance")).groupBy("partner").agg(F.sum("balance").alias("bridged"))
-
-
-def _supply_and_rate_by_step(raw: Accrual, clean: Accrual, on_time: Accrual) -> DataFrame:
-    """``hr, total_supply, ssr_apy, step``."""
-
-    def for_steps(steps: list[int], hourly_supply: DataFrame, hourly_rates: DataFrame) -> DataFrame:
-        hours = hourly_supply.select("hr", "total_supply").join(hourly_rates.select("hr", "ssr_apy"), "hr")
-        return hours.withColumn("step", F.explode(F.lit(steps)))
-
-    return (
-        for_steps([0], raw.hourly_supply, clean.rates)
-        .union(for_steps([1], clean.hourly_supply, clean.rates))
-        .union(for_steps([2, 3], _bridged_supply(clean), clean.rates))
-        .union(for_steps([4, 5], _bridged_supply(on_time), on_time.rates))
-    )
-
-
-def _bridged_supply(accrual: Accrual) -> DataFrame:
-    """The hourly supply, carried over the days that are missing or have under half of their week's median."""
-    usual = F.median("total_supply").over(Window.partitionBy(week_of_day("day")))
-    sound_days = (
-        accrual.daily_supply.withColumn("usual", usual)
-        .where("total_supply >= usual / 2")
-        .select(midnight("day").alias("effective_time"), "total_supply")
     )
-    return rates.asof_rates(accrual.calendar, sound_days, accrual.period)
+    moved = deliveries.latest_delivery(since, ["transfer_id", "address"]).groupBy("partner").agg(exact_sum("delta"))
+    parts = last_seen.select("partner", "balance").union(moved)
+    return parts.groupBy("partner").agg(F.sum("balance").alias("missing_opening"))
 
 
 def _split_gap(totals: DataFrame) -> DataFrame:
     """Turn the payout at each step, in columns named by its number, and ``paid`` into their differences."""
-    *figures, members_only = (or_zero(str(step)) for step in range(len(FLAWS) + 1))
+    *figures, members_only = (or_zero(str(step)) for step in _STEPS)
     paid = or_zero("paid")
     payer_checked_membership = F.abs(members_only - paid) < F.abs(figures[-1] - paid)
     figures += [F.when(payer_checked_membership, members_only).otherwise(figures[-1]), paid]
@@ -156,8 +162,8 @@ def _split_gap(totals: DataFrame) -> DataFrame:
         *PAYOUT_KEY,
         F.col("0").alias("computed"),
         "paid",
-        cents_difference(figures[0], figures[-1]).alias("gap"),
+        cents_difference(figures[0], paid).alias("gap"),
         *(cents_difference(*pair).alias(cause) for cause, pair in zip(causes, pairwise(figures))),
     )
-    largest = F.greatest(*(F.struct(F.abs(cause).alias("size"), F.lit(cause).alias("name")) for cause in causes))
-    return parts.withColumn("main_cause", F.when(largest["size"] > 0, largest["name"]))
+    toward_gap = (F.expr(f"struct({cause} * sign(gap) AS size, '{cause}' AS name)") for cause in causes)
+    return parts.withColumn("main_cause", F.when(F.col("gap") != 0, F.greatest(*toward_gap)["name"]))

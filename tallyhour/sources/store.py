@@ -13,6 +13,7 @@ A store has one writer at a time. Nothing is deleted; ``unused_folders`` lists w
 from __future__ import annotations
 
 import json
+import logging
 import os
 import uuid
 from collections.abc import Iterable
@@ -27,6 +28,8 @@ from tallyhour.sources.folders import Folder
 from tallyhour.sources.schemas import InputError
 from tallyhour.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 _WRITE_COLUMN = "write_id"
 
 
@@ -90,6 +93,7 @@ class Store:
         manifest = {"version": version, "progress": progress, "pinned": self._pinned, "tables": self._tables}
         self._manifests.publish_text(f"{version:010d}.json", json.dumps(manifest))
         self.version, self.progress = version, progress
+        log.info("published version %d of %s %s", version, self.root, progress)
 
     def unused_folders(self) -> list[str]:
         """Writes that have been wholly replaced or were never published.
