@@ -23,7 +23,7 @@ from tallyhour.functions.utc import (
 )
 from tallyhour.operators import broadcasts
 from tallyhour.operators.flows import tracked
-from tallyhour.operators.running import rows_so_far, running_sums, time_slice
+from tallyhour.operators.running import rows_so_far, running_sums, sliced_by_time
 from tallyhour.periods import DAY, HOUR
 
 # Kinds of ledger event, in the order in which they apply when they share an instant.
@@ -67,7 +67,7 @@ def running_balance(events: DataFrame) -> DataFrame:
     Events of one kind at one instant have no order among them, so they make a single step.
     """
     steps = events.groupBy("partner", "t", "kind").agg(or_zero(F.sum("delta")).alias("delta"))
-    return running_sums(steps, ["partner"], time_slice("t"), ["t", "kind"], {"balance": "delta"})
+    return running_sums(sliced_by_time(steps, "t"), ["partner"], ["t", "kind"], {"balance": "delta"}).drop("slice")
 
 
 def hourly_flows(flows: DataFrame, keys: Sequence[str] = ("partner",)) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhour.functions.money import exact_sum, or_zero
 from tallyhour.functions.utc import shifted
 from tallyhour.operators.flows import amount_in, amount_out
-from tallyhour.operators.running import greatest_before, hot_time_slice, running_sums, with_hot_keys
+from tallyhour.operators.running import greatest_before, running_sums, sliced_evenly
 from tallyhour.sources.scratch import keeps_only_result, materialize
 
 LONGER, UNMATCHED, OPEN = "longer", "unmatched", "open"
@@ -40,7 +40,7 @@ def holding_times(
 
     # What has gone unmatched so far is the most by which withdrawals have ever run ahead of deposits.
     shortfall = F.expr("withdrawn - deposited")
-    steps = greatest_before(totals, account, hot_time_slice("t"), ["t"], shortfall, "unmatched")
+    steps = greatest_before(totals, account, ["t"], shortfall, "unmatched")
     ranges = steps.withColumn("first", F.expr("withdrawn - withdrawal - greatest(unmatched, 0)")).withColumn(
         "last", F.expr("least(first + withdrawal, deposited)")
     )
@@ -68,12 +68,10 @@ def _totals_at_each_step(flows: DataFrame, account: Sequence[str], ages: Sequenc
     # Each deposit comes up again, in a column of its own, at the moment that it reaches each age.
     moments = F.array("block_time", *(shifted("block_time", age) for age in ages))
     echoes = (
-        with_hot_keys(steps, account)
-        .select("*", F.posexplode(moments).alias("echo", "t"))
+        steps.select("*", F.posexplode(moments).alias("echo", "t"))
         .where("echo = 0 OR deposit IS NOT NULL")
         .selectExpr(
             *account,
-            "hot",
             "t",
             "echo",
             "if(echo = 0, withdrawal, NULL) AS withdrawal",
@@ -82,6 +80,7 @@ def _totals_at_each_step(flows: DataFrame, account: Sequence[str], ages: Sequenc
     )
     sums = {"deposited": "deposit_0", "withdrawn": "withdrawal"}
     sums |= {f"aged_{n}": f"deposit_{n + 1}" for n in range(len(ages))}
-    totals = running_sums(echoes, account, hot_time_slice("t"), ["t", F.desc("echo")], sums)
+    order = ["t", F.desc("echo")]
+    totals = running_sums(sliced_evenly(echoes, account, order), account, order, sums)
     amounts = or_zero("deposit_0").alias("deposit"), or_zero("withdrawal").alias("withdrawal")
-    return materialize(totals.where("echo = 0").select(*account, "hot", "t", *amounts, *sums))
+    return materialize(totals.where("echo = 0").select(*account, "slice", "t", *amounts, *sums))

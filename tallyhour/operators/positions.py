@@ -12,7 +12,7 @@ from tallyhour.functions.money import exact_sum, or_zero
 from tallyhour.functions.utc import each_week, hour_ceiling, hours_between, midnight, shifted, utc_date, week_of_time
 from tallyhour.operators import broadcasts
 from tallyhour.operators.ledger import hourly_flows
-from tallyhour.operators.running import rows_before, rows_so_far, time_slice
+from tallyhour.operators.running import rows_before, rows_so_far, sliced_by_time
 from tallyhour.periods import HOUR, HOURS_PER_WEEK, WEEK, Period
 
 
@@ -107,8 +107,7 @@ def weekly_swings(opening: DataFrame, flows: DataFrame, weeks: DataFrame) -> Dat
     steps = flows.groupBy("partner", "block_time").agg(or_zero(exact_sum("delta")).alias("delta"))
     in_slice = rows_so_far(["slice", "partner"], "block_time")
     slices = (
-        steps.union(weeks.select("partner", midnight("week_start"), F.lit(0)))
-        .withColumn("slice", time_slice("block_time"))
+        sliced_by_time(steps.union(weeks.select("partner", midnight("week_start"), F.lit(0))), "block_time")
         .withColumn("level", F.sum("delta").over(in_slice))
         .withColumn("fall", F.max("level").over(in_slice) - F.col("level"))
         .groupBy("partner", "slice")

@@ -35,12 +35,11 @@ def concentration(holdings: DataFrame, top: int) -> DataFrame:
     tiers = (
         holdings.groupBy("day", "balance")
         .agg(F.count("*").alias("holders"))
-        .withColumn("held", F.expr("balance * holders"))
+        .withColumns({"held": F.expr("balance * holders"), "slice": -F.floor(F.log("balance") * _BANDS_PER_LOG_UNIT)})
     )
     ranked = running_sums(
         tiers,
         ["day"],
-        -F.floor(F.log("balance") * _BANDS_PER_LOG_UNIT),
         [F.desc("balance")],
         sums={"holders_through": "holders", "held_through": "held"},
         totals={"n_holders": "holders", "total_held": "held"},

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import exact_sum, or_zero
-from tallyhour.operators.running import hot_time_slice, rows_so_far, running_sums, with_hot_keys
+from tallyhour.operators.running import rows_so_far, running_sums, sliced_evenly
 from tallyhour.sources.scratch import keeps_only_result
 
 
@@ -47,19 +47,18 @@ def negative_spells(flows: DataFrame) -> DataFrame:
     """``address, started_at, ended_at, lowest_balance``: each unbroken period with a balance below zero.
 
     ``flows`` has ``address, block_time, delta``, and those at one instant apply together. ``ended_at``
-    is null for a spell that is still open. A busy address's spells are cut at the edges of time slices, and
+    is null for a spell that is still open. A busy address's spells are cut at the edges of its slices, and
     only the pieces that touch an edge, at most two a slice, are brought together by address.
     """
     steps = flows.groupBy("address", "block_time").agg(exact_sum("delta").alias("delta")).where("delta != 0")
-    steps, slice_by = with_hot_keys(steps, ["address"]), hot_time_slice("block_time")
-    balances = running_sums(steps, ["address"], slice_by, ["block_time"], {"balance": "delta"})
+    sliced = sliced_evenly(steps, ["address"], ["block_time"])
+    balances = running_sums(sliced, ["address"], ["block_time"], {"balance": "delta"})
 
     is_negative, was_negative = F.expr("balance < 0"), F.expr("balance - delta < 0")
     start = F.when(~was_negative, F.col("block_time"))
     in_slice = rows_so_far(["slice", "address"], "block_time")
     pieces = (
         balances.where(is_negative | was_negative)
-        .withColumn("slice", slice_by)
         .withColumn("started_at", F.last(start, ignorenulls=True).over(in_slice))
         .groupBy("address", "slice", "started_at")
         .agg(

@@ -5,8 +5,8 @@ third of the ledger. Here a key's rows are cut into ordered slices. The slices a
 partial aggregation, and a window over the few summaries gives each slice a header row that stands
 for everything before it. A second window then runs inside the slices, in parallel.
 
-``order`` must be unique within a key. ``slice_by`` must never decrease along it, and must take a
-bounded number of values, as a time slot does. It may instead be null for all rows of a small key.
+Rows come with a ``slice`` column, usually from ``sliced_by_time`` or ``sliced_evenly``. It must take
+a bounded number of values, and never decrease along ``order``, which must be unique within a key.
 """
 
 from __future__ import annotations
@@ -20,51 +20,61 @@ from pyspark.sql import functions as F
 from tallyhour.functions import ColumnOrName
 from tallyhour.functions.money import or_zero
 from tallyhour.functions.utc import time_floor
-from tallyhour.operators import broadcasts
 from tallyhour.sources.scratch import materialize
 
-# About a thousand slices a week: few enough to sort per key, and enough to spread one key over a cluster.
-SLICE_WIDTH = timedelta(minutes=10)
+# About a thousand slots a week: few enough to sort per key, and enough to spread one key over a cluster.
+TIME_SLOT = timedelta(minutes=10)
 
-MIN_ROWS_OF_HOT_KEY = 10_000
-MAX_HOT_KEYS = 100_000
+# A time slot is a burst, too full for one task, when it has both this many rows and this share of all.
+BURST_ROWS = 10_000
+BURST_SHARE = 0.002
 
+TRANSFER_ORDER = ("block_time", "transfer_id")
 
-def time_slice(time: ColumnOrName) -> Column:
-    """The usual slice for rows ordered by time. It never straddles an hour start."""
-    return time_floor(time, SLICE_WIDTH)
 
+def rows_so_far(keys: Sequence[ColumnOrName], *order: ColumnOrName) -> WindowSpec:
+    """The frame from a key's first row through the current one."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def rows_before(keys: Sequence[ColumnOrName], *order: ColumnOrName) -> WindowSpec:
+    """The frame from a key's first row up to, but without, the current one."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-def with_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Compute ``rows`` and add ``hot``: true for the keys that are large enough to be worth slicing.
 
-    Where most keys are small, slicing them all would make about as many headers as there are rows.
+def sliced_by_time(rows: DataFrame, time: str) -> DataFrame:
+    """Slice by time slots, which cost nothing and never straddle an hour start.
+
+    This suits rows that are netted per instant, of which a slot holds at most one for each block.
     """
-    rows = materialize(rows)
-    limit = max(MIN_ROWS_OF_HOT_KEY, rows.count() // MAX_HOT_KEYS)
-    hot = rows.groupBy(*keys).agg((F.count("*") > limit).alias("hot")).where("hot")
-    return rows.join(broadcasts.if_few(hot, MAX_HOT_KEYS), list(keys), "left")
+    return rows.withColumn("slice", time_floor(time, TIME_SLOT))
 
 
-def hot_time_slice(time: ColumnOrName) -> Column:
-    """The slice for rows from ``with_hot_keys``: by time for a hot key, and none for the others."""
-    return F.when(F.col("hot"), time_slice(time))
+def sliced_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Slice into ranges of equal size, whatever the skew, at the price of a shuffle and a scratch table.
 
+    A small key stays in one slice, so this also suits rows with very many keys. The ranges come from a
+    sample, and are written down so that every later use and retry sees the same ones.
+    """
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
 
-def rows_so_far(keys: Sequence[ColumnOrName], *order: ColumnOrName) -> WindowSpec:
-    """The frame from a key's first row through the current one."""
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
+def sliced_transfers(rows: DataFrame, keys: Sequence[str], ledger: DataFrame) -> DataFrame:
+    """Slice rows that stand for single transfers of ``ledger``, and are in ``TRANSFER_ORDER``.
 
-def rows_before(keys: Sequence[ColumnOrName], *order: ColumnOrName) -> WindowSpec:
-    """The frame from a key's first row up to, but without, the current one."""
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    Any number of them may share a time slot. So the ledger's times are counted first, and the cheap
+    slices are used only if there is no burst.
+    """
+    slots = sliced_by_time(ledger, "block_time").groupBy("slice").count()
+    fullest, total = slots.agg(F.max("count"), F.sum("count")).first()
+    if total and fullest >= max(BURST_ROWS, BURST_SHARE * total):
+        return sliced_evenly(rows, keys, TRANSFER_ORDER)
+    return sliced_by_time(rows, "block_time")
 
 
 def running_sums(
-    rows: DataFrame,
+    sliced: DataFrame,
     keys: Sequence[str],
-    slice_by: Column,
     order: Sequence[ColumnOrName],
     sums: Mapping[str, str],
     totals: Mapping[str, str] | None = None,
@@ -74,7 +84,6 @@ def running_sums(
     The columns named in ``totals`` get the sum over all of the key's rows instead.
     """
     totals = totals or {}
-    sliced = rows.withColumn("slice", slice_by)
     summed = dict.fromkeys([*sums.values(), *totals.values()])
     earlier_slices, whole_key = rows_before(keys, "slice"), Window.partitionBy(*keys)
     summaries = sliced.groupBy(*keys, "slice").agg(*(F.sum(column).alias(column) for column in summed))
@@ -90,31 +99,23 @@ def running_sums(
 
 
 def greatest_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slice_by: Column,
-    order: Sequence[ColumnOrName],
-    value: Column,
-    name: str,
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: Column, name: str
 ) -> DataFrame:
     """Add the column ``name``: the greatest ``value`` among the key's earlier rows, null if none."""
-    sliced = rows.withColumns({"slice": slice_by, name: value})
+    sliced = sliced.withColumn(name, value)
     maxima = sliced.groupBy(*keys, "slice").agg(F.max(name).alias(name))
     headers = maxima.withColumn(name, F.max(name).over(rows_before(keys, "slice")))
     in_slice = rows_before(["slice", *keys], "is_row", *order)
     return _below_headers(sliced, headers, {name: F.max(name).over(in_slice)})
 
 
-def previous_value(
-    rows: DataFrame, keys: Sequence[str], slice_by: Column, order: Sequence[str], column: str, name: str
-) -> DataFrame:
+def previous_value(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the column ``name``: ``column`` of the key's previous row, as ``lag`` would give it."""
-    previous_row = greatest_before(rows, keys, slice_by, order, F.struct(*order, column), name)
+    previous_row = greatest_before(sliced, keys, order, F.struct(*order, column), name)
     return previous_row.withColumn(name, F.col(name)[column])
 
 
 def _below_headers(sliced: DataFrame, headers: DataFrame, windows: dict[str, Column]) -> DataFrame:
     """Evaluate ``windows`` with each slice's header sorted before its rows, as its ``is_row`` is null."""
     rows = sliced.withColumn("is_row", F.lit(True)).unionByName(headers, allowMissingColumns=True)
-    kept = [name for name in sliced.columns if name != "slice" and name not in windows]
-    return rows.withColumns(windows).where("is_row").select(*kept, *windows)
+    return rows.withColumns(windows).where("is_row").drop("is_row")

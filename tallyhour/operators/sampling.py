@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import as_money
-from tallyhour.operators.running import running_sums, time_slice
+from tallyhour.operators.running import TRANSFER_ORDER, running_sums, sliced_transfers
+from tallyhour.sources.scratch import keeps_only_result, materialize
 
 
+@keeps_only_result
 def monetary_unit_sample(transfers: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
     """The transfers that hold one of ``points`` evenly spaced tokens of their group, with their ``hits``.
 
@@ -18,9 +20,9 @@ def monetary_unit_sample(transfers: DataFrame, keys: Sequence[str], points: int)
     each of ``points`` equal parts. A transfer is thus chosen in proportion to its size, and the same
     rows always give the same sample.
     """
-    sized = transfers.withColumn("size", as_money("amount")).where("size > 0")
-    order = ["block_time", "transfer_id"]
-    laid_out = running_sums(sized, keys, time_slice("block_time"), order, {"upto": "size"}, {"total": "size"})
+    population = materialize(transfers.where("amount > 0"))
+    sized = sliced_transfers(population, keys, ledger=population).withColumn("size", as_money("amount"))
+    laid_out = running_sums(sized, keys, TRANSFER_ORDER, {"upto": "size"}, {"total": "size"})
 
     def points_through(position: str) -> Column:
         return F.expr(f"({2 * points} * ({position}) + total) div (2 * total)")

@@ -14,9 +14,8 @@ from tallyhour.functions.calldata import (
     word_to_double,
     word_to_name,
 )
-from tallyhour.functions.utc import hour_floor
 from tallyhour.operators import broadcasts
-from tallyhour.operators.running import previous_value
+from tallyhour.operators.running import previous_value, sliced_evenly
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scratch import materialize
 from tallyhour.terms import DEFAULT_TERMS, Terms
@@ -31,7 +30,7 @@ def decode_parameter_calls(spark: SparkSession, source: Source, terms: Terms = D
     text, and ``changed`` is false when the call repeats the parameter's previous value.
     """
     traces = Inputs.of(spark, source).traces
-    settings = materialize(
+    settings = (
         traces.where("success AND to_address IS NOT NULL")
         .where(has_selector("input", terms.selector) & has_words("input", 2))
         .select(
@@ -43,9 +42,8 @@ def decode_parameter_calls(spark: SparkSession, source: Source, terms: Terms = D
         )
         .distinct()
     )
-    history = previous_value(
-        settings, ["to_address", "key"], hour_floor("block_time"), ["block_time", "trace_id"], "value", "old"
-    )
+    parameter, order = ["to_address", "key"], ["block_time", "trace_id"]
+    history = previous_value(sliced_evenly(settings, parameter, order), parameter, order, "value", "old")
     return with_word_digits(history, "value", "value_text").select(
         "trace_id",
         "block_time",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhour.functions.money import exact_sum, or_zero, with_doubles
 from tallyhour.functions.utc import shifted, utc_date, week_of_day, within
 from tallyhour.operators import broadcasts, calendars, flows, positions, rates
-from tallyhour.operators.running import running_sums, time_slice
+from tallyhour.operators.running import TRANSFER_ORDER, running_sums, sliced_transfers
 from tallyhour.periods import DAY, HOUR, completed_weeks
 from tallyhour.plans.accrual import Accrual
 from tallyhour.sources.inputs import Inputs, Source
@@ -35,12 +35,16 @@ def partner_statement(
     Lines are ordered by time and then by transfer id. A move between a partner's own addresses shows as 0.
     """
     accrual = Accrual.at(spark, source, as_of, terms)
-    order = ["block_time", "transfer_id"]
-    lines = accrual.partner_flows(order).groupBy("partner", *order).agg(or_zero(exact_sum("delta")).alias("delta"))
+    lines = (
+        accrual.partner_flows(TRANSFER_ORDER)
+        .groupBy("partner", *TRANSFER_ORDER)
+        .agg(or_zero(exact_sum("delta")).alias("delta"))
+    )
+    sliced = sliced_transfers(lines, ["partner"], accrual.transfers)
     statement = (
-        running_sums(lines, ["partner"], time_slice("block_time"), order, {"moved": "delta"})
+        running_sums(sliced, ["partner"], TRANSFER_ORDER, {"moved": "delta"})
         .join(broadcasts.per_partner(accrual.opening, accrual.inputs.registry, 1), "partner")
-        .selectExpr("partner", *order, "delta", "anchor_balance + moved AS balance")
+        .selectExpr("partner", *TRANSFER_ORDER, "delta", "anchor_balance + moved AS balance")
     )
     return with_doubles(statement)
 

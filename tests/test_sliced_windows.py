@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhour import catalog
 from tallyhour.operators import ranking, running
-from tallyhour.plans import depositors, quality
+from tallyhour.plans import depositors
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.ledger import deposits_and_withdrawals
 from tests.support.tables import at, on, transfer, write_tables
@@ -25,11 +26,11 @@ def series():
 
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_running_values_do_not_depend_on_the_slices(frame, series, width):
-    by_slice = (["key"], F.floor(F.col("n") / width), ["n"])
-    rows = frame(SCHEMA, series).repartition(3)
-    rows = running.running_sums(rows, *by_slice, sums={"upto": "x"}, totals={"total": "x"})
-    rows = running.greatest_before(rows, *by_slice, F.col("x"), "peak")
-    previous = running.previous_value(frame(SCHEMA, series), *by_slice, "x", "previous")
+    sliced = frame(SCHEMA, series).repartition(3).withColumn("slice", F.floor(F.col("n") / width))
+    rows = running.running_sums(sliced, ["key"], ["n"], sums={"upto": "x"}, totals={"total": "x"})
+    rows = running.greatest_before(rows, ["key"], ["n"], F.col("x"), "peak")
+    rows = rows.select("key", "n", "x", "upto", "total", "peak")
+    previous = running.previous_value(sliced, ["key"], ["n"], "x", "previous").drop("slice")
 
     expected, expected_previous = [], []
     for key, n, x in series:
@@ -75,20 +76,38 @@ def holding_times_by_queue(folder):
     return [(*key, float(amount)) for key, amount in totals.items() if amount]
 
 
-@pytest.fixture
-def low_hot_key_limit(monkeypatch):
-    """Makes the busier half of a small ledger's keys hot, so that both kinds are exercised."""
-    monkeypatch.setattr(running, "MIN_ROWS_OF_HOT_KEY", 20)
+@pytest.fixture(scope="module")
+def many_slices(spark):
+    """A session that cuts even a small table into many ranges, so that most keys straddle an edge."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
 
 
 @pytest.mark.parametrize("data", ["awkward", "sample"])
-def test_holding_times_match_a_queue(spark, request, low_hot_key_limit, data):
+def test_holding_times_match_a_queue(many_slices, request, data):
     folder = request.getfixturevalue(data)
-    assert_same_rows(rows_of(depositors.deposit_holding_times(spark, folder)), holding_times_by_queue(folder))
+    assert_same_rows(rows_of(depositors.deposit_holding_times(many_slices, folder)), holding_times_by_queue(folder))
+
+
+@pytest.mark.parametrize(
+    "job", ["negative_balance_spells", "decode_parameter_calls", "partner_statement", "transfer_audit_sample"]
+)
+def test_even_slices_give_the_defined_result(many_slices, awkward, monkeypatch, job):
+    monkeypatch.setattr(running, "BURST_ROWS", 1)
+    assert_as_defined(catalog.JOBS[job](many_slices, awkward), job, awkward)
+
 
+def test_a_burst_in_one_instant_is_spread_over_slices(many_slices):
+    def fullest_slice(second):
+        columns = ["'p' AS partner", f"timestamp_seconds({second}) AS block_time", "id AS transfer_id"]
+        ledger = many_slices.range(60_000).selectExpr(*columns)
+        sizes = running.sliced_transfers(ledger, ["partner"], ledger).groupBy("slice").count()
+        return sizes.agg(F.max("count")).first()[0]
 
-def test_negative_spells_are_joined_up_across_slices(spark, awkward, low_hot_key_limit):
-    assert_as_defined(quality.negative_balance_spells(spark, awkward), "negative_balance_spells", awkward)
+    assert fullest_slice("id * 60") == 10
+    assert fullest_slice("if(id % 3 = 0, 0, id * 60)") < 3_000
 
 
 def test_holding_time_limits_are_strict_and_shortfalls_are_not_carried(spark, tmp_path):
