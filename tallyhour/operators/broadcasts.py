@@ -32,11 +32,7 @@ def if_few(frame: DataFrame, max_rows: int) -> DataFrame:
 
 
 def counted(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup whose size depends on the data, and broadcast it if it turns out to have few rows.
-
-    Storing it also matters when it is large: adaptive execution splits a hot join key only where both
-    sides come straight from a shuffle, which an aggregate on that key does not.
-    """
+    """Compute a lookup whose size depends on the data, and broadcast it if it turns out to have few rows."""
     table = materialize(lookup)
     return if_few(table, table.count())
 

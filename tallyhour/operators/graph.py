@@ -1,7 +1,7 @@
 """Graph algorithms as loops of joins and aggregations.
 
-Each loop runs until its result is complete, with no limit on the number of steps. Every step is
-written to shared storage, so that plans stay short and a lost executor costs one step at most.
+Each loop runs until its result is complete, with no limit on the number of steps. Progress is written
+to shared storage as it goes, so that plans stay short and a lost executor costs a few steps at most.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhour.operators import broadcasts
 from tallyhour.operators.running import rows_before
+from tallyhour.operators.skew import join_lookup
 from tallyhour.sources.scratch import keeps_only_result, materialize
 
-_RANK_STEPS_PER_WRITE = 6
+# How many steps may pile up in one plan before it is cut.
+_STEPS_PER_PLAN = 6
 
 
 @keeps_only_result
@@ -54,7 +55,7 @@ def _ticket(node: str, seed: int) -> Column:
 
 @keeps_only_result
 def forest_roots(parents: DataFrame) -> DataFrame:
-    """``node, root, depth`` for a forest given as ``node, parent``, with a null parent at each root.
+    """``node, root, depth`` for a forest stored as ``node, parent``, with a null parent at each root.
 
     Each step replaces a node's furthest known ancestor by that ancestor's, so a chain of any length
     takes a logarithmic number of steps. Nodes that lead into a cycle have no root, and get no row.
@@ -62,11 +63,11 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     known = parents.selectExpr(
         "node", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS done"
     )
-    unfinished = None
+    n_nodes, unfinished = parents.count(), None
     while True:
         above = known.toDF("root", "further", "more", "finished")
-        jumped = known.where("NOT done").join(above, "root").selectExpr("node", "further", "depth + more", "finished")
-        known = materialize(known.where("done").union(jumped))
+        jumped = join_lookup(known.where("NOT done"), above, ["root"], n_nodes)
+        known = materialize(known.where("done").union(jumped.selectExpr("node", "further", "depth + more", "finished")))
         before, unfinished = unfinished, known.where("NOT done").count()
         if unfinished in (0, before):
             return known.where("done").drop("done")
@@ -77,33 +78,31 @@ def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """``origin, node, reached_at, hops``: where each origin can get by edges that never go back in time.
 
     ``origins`` has ``origin, node, reached_at`` for nodes that no edge leads to, and ``edges`` has ``node,
-    next, at``. ``hops`` is the fewest edges on any such path, which need not be the earliest one. So a
-    node keeps every arrival that no other beats in both, and each step follows only the new ones.
+    next, at``. ``hops`` is the fewest edges on any such path, which need not be the earliest one. So each
+    step follows the arrivals that the step before found, unless another one is as good in both.
     """
     edges = materialize(edges)
     routes = edges.selectExpr("node", "at AS departs", "next", "at AS arrives", "1 AS length")
     routes = routes.union(materialize(_relay_shortcuts(edges)))
-    arrivals = origins.selectExpr("origin", "node", "0 AS hops", "reached_at", "true AS new")
-    by_fewer_hops = F.min("reached_at").over(rows_before(["origin", "node"], "hops"))
-    earliest = [
-        F.expr("min(reached_at) AS reached_at"),
-        F.expr("min(reached_at) IS DISTINCT FROM min(reached_at) FILTER (WHERE NOT new) AS new"),
-    ]
-    while n_new := arrivals.where("new").count():
-        onward = (
-            routes.join(broadcasts.if_few(arrivals.where("new"), n_new), "node")
+    arrivals = new = origins.selectExpr("origin", "node", "0 AS hops", "reached_at")
+    by_fewer_hops = F.min("at").over(rows_before(["start", "next"], "steps"))
+    known_already = F.expr("origin = start AND node = next AND hops <= steps AND reached_at <= at")
+    for step in count(1):
+        if not (n_new := new.count()):
+            break
+        new = materialize(
+            join_lookup(routes, new, ["node"], n_new)
             .where("departs >= reached_at")
-            .selectExpr("origin", "next", "hops + length", "arrives", "true")
-        )
-        arrivals = materialize(
-            arrivals.withColumn("new", F.lit(False))
-            .union(onward)
-            .groupBy("origin", "node", "hops")
-            .agg(*earliest)
+            .groupBy(F.col("origin").alias("start"), "next", F.expr("hops + length AS steps"))
+            .agg(F.min("arrives").alias("at"))
             .withColumn("to_beat", by_fewer_hops)
-            .where("to_beat IS NULL OR reached_at < to_beat")
-            .drop("to_beat")
+            .where("to_beat IS NULL OR at < to_beat")
+            .join(arrivals, known_already, "left_anti")
+            .selectExpr("start AS origin", "next AS node", "steps AS hops", "at AS reached_at")
         )
+        arrivals = arrivals.union(new)
+        if step % _STEPS_PER_PLAN == 0:
+            arrivals = materialize(arrivals)
     reached = arrivals.where("hops > 0").groupBy("origin", "node")
     return reached.agg(F.min("reached_at").alias("reached_at"), F.min("hops").alias("hops"))
 
@@ -120,12 +119,14 @@ def _relay_shortcuts(edges: DataFrame) -> DataFrame:
         .where("way_in = other_way")
         .selectExpr("relay", "way_in.node AS sender", "way_in.at")
     )
-    senders = relays.selectExpr("relay AS parent", "at AS parent_at")
-    chained = relays.join(senders, F.expr("sender = parent AND parent_at <= at"), "left")
-    chains = forest_roots(materialize(chained.selectExpr("relay AS node", "parent"))).where("depth > 0")
+    n_relays = relays.count()
+    senders = relays.selectExpr("relay AS sender", "at AS sender_reached_at")
+    chained = join_lookup(relays, senders, ["sender"], n_relays).where("sender_reached_at <= at")
+    parents = relays.join(chained.selectExpr("relay", "sender AS parent"), "relay", "left")
+    chains = forest_roots(materialize(parents.selectExpr("relay AS node", "parent"))).where("depth > 0")
     return (
-        chains.join(relays.selectExpr("relay AS node", "at AS arrives"), "node")
-        .join(relays.selectExpr("relay AS root", "sender", "at AS departs"), "root")
+        join_lookup(chains, relays.selectExpr("relay AS root", "sender", "at AS departs"), ["root"], n_relays)
+        .join(relays.selectExpr("relay AS node", "at AS arrives"), "node")
         .selectExpr("sender AS node", "departs", "node AS next", "arrives", "depth + 1 AS length")
     )
 
@@ -152,7 +153,7 @@ def page_rank(
     # In a merge join, all steps of a plan share one shuffle of the edges, and the scores are already in place.
     shares = shares.hint("merge")
     while True:
-        for _ in range(_RANK_STEPS_PER_WRITE):
+        for _ in range(_STEPS_PER_PLAN):
             if has_hubs:
                 copies = scores.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
                 passed = shares.join(copies, ["source", "shard"])
@@ -179,9 +180,9 @@ def _numbered_shares(edges: DataFrame, edges_per_shard: int) -> tuple[DataFrame,
         .agg(F.sum("weight").alias("sent"), (F.floor(F.count("weight") / edges_per_shard) + 1).alias("shards"))
         .withColumn("id", F.monotonically_increasing_id())
     )
+    outgoing = materialize(join_lookup(edges, nodes.toDF("source", "sent", "shards", "source_id"), ["source"]))
     shares = (
-        edges.join(nodes.toDF("source", "sent", "shards", "source_id"), "source")
-        .join(nodes.selectExpr("node AS target", "id"), "target")
+        join_lookup(outgoing, nodes.selectExpr("node AS target", "id"), ["target"])
         .selectExpr("source_id", "pmod(xxhash64(id), shards)", "id", "weight / sent")
         .toDF("source", "shard", "target", "share")
     )

@@ -11,7 +11,9 @@ from tallyhour.functions.money import cents_difference, cents_percent, cents_sum
 from tallyhour.functions.utc import each_week, midnight, shifted, week_of_time
 from tallyhour.operators import broadcasts
 from tallyhour.operators.calendars import partner_names
+from tallyhour.operators.skew import join_lookup
 from tallyhour.periods import Period
+from tallyhour.sources.scratch import materialize
 
 PAYOUT_KEY = ["week_start", "partner"]
 
@@ -110,7 +112,7 @@ def double_payments(payments: DataFrame) -> DataFrame:
         .agg(earliest.alias("original_id"), F.expr("min(payment_id) < max(payment_id) AS has_twins"))
         .where("has_twins")
     )
-    repeats = sent.join(broadcasts.counted(originals), twin_key).where("payment_id != original_id")
+    repeats = join_lookup(sent, materialize(originals), twin_key).where("payment_id != original_id")
     return repeats.select("payment_id", "original_id", *twin_key).distinct()
 
 

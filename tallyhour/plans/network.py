@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhour.functions.utc import utc_date
-from tallyhour.operators import broadcasts, flows, graph
+from tallyhour.operators import flows, graph
+from tallyhour.operators.skew import join_lookup
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scans import scan_transfers
 from tallyhour.sources.scratch import materialize
@@ -43,7 +44,7 @@ def wallet_clusters(
     personal = links.join(services, "node", "left_anti").join(services.toDF("neighbour"), "neighbour", "left_anti")
     members = graph.connected_components(personal)
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    named = members.join(broadcasts.counted(clusters), "component")
+    named = join_lookup(members, materialize(clusters), ["component"])
     return named.selectExpr("node AS address", "cluster_id", "cluster_size")
 
 
@@ -91,9 +92,8 @@ def funding_roots(spark: SparkSession, source: Source, terms: Terms = DEFAULT_TE
     nodes = materialize(holders.union(inputs.registry.selectExpr("lookup_address", "NULL", "'partner'")))
     roots = nodes.where("parent IS NULL").selectExpr("node AS root", "kind AS root_kind")
     return (
-        nodes.where("kind != 'partner'")
-        .join(graph.forest_roots(nodes), "node")
-        .join(roots, "root")
+        join_lookup(graph.forest_roots(nodes), roots, ["root"])
+        .join(nodes.where("kind != 'partner'"), "node")
         .selectExpr("node AS address", "parent AS funder", "root AS root_address", "root_kind", "depth")
     )
 

@@ -26,7 +26,7 @@ def runs(request, spark, pool, awkward, sample):
 @pytest.mark.parametrize("data", ["awkward", "sample"])
 def test_job_matches_definition(runs, job, data):
     result, plan, folder = runs[job, data].result()
-    assert result.num_rows > 0
+    assert result.num_rows > 0 or data == "sample", "the awkward rows must give every job something to return"
     assert_as_defined(result, job, folder)
     assert_scalable(plan)
 

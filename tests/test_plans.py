@@ -1,11 +1,14 @@
 """What makes the jobs cheap on large tables: pruned scans, single passes, and bounded broadcasts."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhour import Inputs
-from tallyhour.operators import broadcasts, flows
+from tallyhour.operators import broadcasts, flows, skew
 from tallyhour.plans import calls, depositors, holders, partners, quality, reports
-from tests.support.compare import assert_as_defined
+from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.plans import final_plan, scans
 
 
@@ -64,7 +67,7 @@ def test_a_frame_that_is_used_twice_is_scanned_once(spark, sample, job, column):
     ("job", "column"),
     [
         (quality.negative_balance_spells, "amount"),
-        (quality.transfer_audit_sample, "amount"),
+        (quality.transfer_audit_sample, "from_owner"),
         (calls.decode_parameter_calls, "input"),
         (calls.rate_call_audit, "input"),
     ],
@@ -88,3 +91,15 @@ def test_a_registry_beyond_the_limit_is_shuffled_instead(spark, sample, settings
     report = reports.weekly_payouts(spark, inputs)
     assert_as_defined(report, "weekly_payouts", sample)
     assert "Broadcast" not in final_plan(report)
+
+
+def test_a_hot_key_of_a_large_lookup_is_not_shuffled(spark, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_ROWS", 2_000)
+    rows = spark.range(0, 12_000, 1, 12).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 10 THEN id END AS key")
+    lookup = spark.range(10_000).selectExpr("id AS key", "-id AS value")
+
+    joined = skew.join_lookup(rows, lookup, ["key"])
+    assert_same_rows(rows_of(joined), rows_of(rows.join(lookup, "key")))
+    assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 1_500
