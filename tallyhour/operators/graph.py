@@ -1,11 +1,12 @@
 """Graph algorithms as loops of joins and aggregations.
 
-Each loop runs until its result is complete, with no limit on the number of steps. Progress is written
+Each loop runs until its result is complete, however many steps that takes. Progress is written
 to shared storage as it goes, so that plans stay short and a lost executor costs a few steps at most.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -143,7 +144,7 @@ def page_rank(
     ``1 - high`` and ``1 - low`` times its limit, which proves when all are within ``tolerance``.
     """
     nodes, shares = _numbered_shares(materialize(edges), edges_per_shard)
-    has_hubs = not nodes.where("shards > 1").isEmpty()
+    n_nodes, has_hubs = nodes.selectExpr("count(*)", "bool_or(shards > 1)").first()
     scores = nodes.select(F.col("id").alias("source"), "shards", F.lit(1 / (1 - damping)).alias("score"))
     step = [
         (1 + damping * F.expr("sum(score * share)")).alias("score"),
@@ -152,7 +153,9 @@ def page_rank(
     ]
     # In a merge join, all steps of a plan share one shuffle of the edges, and the scores are already in place.
     shares = shares.hint("merge")
-    while True:
+    # The changes shrink by ``damping`` a step, so this many suffice even if rounding noise on a hub hides it.
+    enough = math.ceil(math.log(tolerance * (1 - damping) / (4 * max(n_nodes, 1)), damping))
+    for _ in range(0, enough, _STEPS_PER_PLAN):
         for _ in range(_STEPS_PER_PLAN):
             if has_hubs:
                 copies = scores.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
@@ -163,8 +166,9 @@ def page_rank(
         scores = materialize(scores)
         low, high, total = scores.selectExpr("min(score - previous)", "max(score - previous)", "sum(score)").first()
         if total is None or high - low < tolerance * (1 - high):
-            named = scores.join(nodes, F.col("source") == F.col("id"))
-            return named.select("node", (F.col("score") / total).alias("score"))
+            break
+    named = scores.join(nodes, F.col("source") == F.col("id"))
+    return named.select("node", (F.col("score") / total).alias("score"))
 
 
 def _numbered_shares(edges: DataFrame, edges_per_shard: int) -> tuple[DataFrame, DataFrame]:

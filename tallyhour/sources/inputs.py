@@ -35,7 +35,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str | os.PathLike | None = None, **tables: DataFrame):
         self.spark = spark
         self.folder = None if folder is None else os.fspath(folder).rstrip("/")
-        self._opened = {name: _adopt(name, frame) for name, frame in tables.items()}
+        self._given = {name: _adopt(name, frame) for name, frame in tables.items()}
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Inputs:
@@ -45,10 +46,13 @@ class Inputs:
     def replace(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables swapped."""
         swapped = Inputs(self.spark, self.folder, **tables)
-        swapped._opened = self._opened | swapped._opened
+        swapped._given, swapped._opened = self._given | swapped._given, self._opened
         return swapped
 
     def table(self, name: str) -> DataFrame:
+        """A table by name. Its files are listed once, so those that arrive later need a new ``Inputs``."""
+        if name in self._given:
+            return self._given[name]
         if name not in self._opened:
             self._opened[name] = _adopt(name, self._read(name))
         return self._opened[name]
@@ -59,12 +63,15 @@ class Inputs:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A table's files as a stream, which also picks up those added later."""
+        if name in self._given:
+            raise InputError(f"{name}: a stream follows files, and cannot be given as a DataFrame")
         self._read(name)
         path = self._path(name)
         if Folder(self.spark, path).is_file():
             # The file source refuses the path of a single file, but accepts a pattern that matches one.
             path = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default the source skips a new file whose modification time is a week behind the newest.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(path).select(SCHEMAS[name].names)

@@ -2,6 +2,7 @@
 
 Each follows the files of one source table, keeps its result in the ``Store`` at ``output``, and
 returns that result once the stream ends. Run again on the same store, it continues where it stopped.
+The other tables are read as they stand when a run starts.
 
 Rows can arrive weeks late and a payout must still count them, so nothing here uses a watermark.
 Spark's state store holds only aggregates whose keys are bounded by the calendar and the registry.

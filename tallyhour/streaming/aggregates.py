@@ -83,8 +83,8 @@ def stream_week_to_date(
 ) -> DataFrame:
     """Keep each partner's payout for the running week current as transfers arrive.
 
-    The figures are those of the current report at ``as_of``. The stream's state is every partner's net
-    flow per hour, which does not depend on the clock, so a later run may carry on with a later ``as_of``.
+    The figures are those of the current report at ``as_of``, which stands still during a run. The stream's
+    state is every partner's net flow per hour, so each later run may carry on with a later ``as_of``.
     """
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
     store.pin(stream="week_to_date", token=terms.token, registry=inputs.digest("registry"))

@@ -59,6 +59,8 @@ def test_tables_given_as_frames_are_checked(spark, frame):
         Inputs(spark, registry=frame("lookup_address string", []))
     with pytest.raises(InputError, match="'A' is in a row with a null"):
         Inputs(spark, registry=frame("registry", [("A", None)]))
+    with pytest.raises(InputError, match="a stream follows files"):
+        Inputs(spark, traces=frame("traces", [])).stream("traces")
     with pytest.raises(InputError, match="no folder"):
         Inputs(spark).table("traces")
 

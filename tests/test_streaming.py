@@ -1,7 +1,9 @@
 """A stream ends with the batch answer, however its rows are split, ordered and interrupted."""
 
+import os
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -92,6 +94,15 @@ def test_a_stream_does_not_resume_with_other_settings(spark, frame, tmp_path):
         aggregates.stream_hourly_flows(spark, inputs.replace(registry=frame("registry", [("A", "beta")])), output)
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken_in(spark, tmp_path):
+    folder, output = write_tables(tmp_path / "raw", transfers=[transfer("2026-02-02", "a", "b", 1)]), tmp_path / "store"
+    logs.stream_unique_transfers(spark, folder, output)
+    deliver(folder, "transfers", [transfer("2026-01-06", "b", "c", 2)])
+    last_year = time.time() - 365 * 86_400
+    os.utime(max(Path(folder, "transfers.parquet").iterdir()), (last_year, last_year))
+    assert logs.stream_unique_transfers(spark, folder, output).count() == 2
+
+
 def test_a_polling_stream_picks_up_new_files(spark, pool, tmp_path):
     session, output = spark.newSession(), tmp_path / "store"
     folder = write_tables(tmp_path / "raw", transfers=[transfer("2026-02-02", "a", "b", 1)])
