@@ -102,8 +102,10 @@ def approx_depositor_overlap(spark: SparkSession, source: Source, terms: Terms =
     names = inputs.registry.select(F.collect_set("partner")).scalar()
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _LOG_SKETCH_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    # The sketches are few enough to be read by one task, but their pairs are not.
     return (
         sketches.toDF("partner_a", "sketch_a")
+        .repartition(spark.sparkContext.defaultParallelism, "partner_a")
         .withColumn("names", names)
         .withColumn("partner_b", F.explode("names"))
         .where("partner_a < partner_b")

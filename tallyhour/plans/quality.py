@@ -46,7 +46,9 @@ def payout_precheck(
     """
     current = CurrentAccrual.at(spark, source, as_of, terms)
     current.keeping("boundaries", "daily_supply", "partner_hourly")
-    history = Accrual.at(spark, current.inputs, as_of, terms, boundaries=current.boundaries)
+    # Only the history's last week is used, and the current report's supply covers that.
+    shared = {"boundaries": current.boundaries, "daily_supply": current.daily_supply}
+    history = Accrual.at(spark, current.inputs, as_of, terms, **shared)
     week = Accrual(current.inputs, completed_weeks(as_of, 1), terms)
 
     in_history = history.report.where(F.col("week_start") == week.period.first_day)
