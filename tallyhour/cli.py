@@ -56,6 +56,7 @@ _OPTION_KINDS: dict[str, dict[str, Any]] = {
     "int": {"type": int, "metavar": "N"},
     "float": {"type": float, "metavar": "X"},
     "date": {"type": date.fromisoformat, "metavar": "DATE"},
+    "datetime": {"type": instant, "metavar": "TIME"},
     "timedelta": {"type": duration, "metavar": "DURATION"},
     "Sequence[datetime]": {"type": instant, "nargs": "*", "metavar": "TIME"},
 }

@@ -54,14 +54,16 @@ def upsert_transfers(
     output: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     cuts: Sequence[datetime] | None = None,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Merge deliveries into a ``ledger`` that holds the latest row of each transfer, and return it.
 
     They are merged in batches by arrival, divided at ``cuts``: by default the starts of the clock's
-    month and of the month before. An older delivery never replaces a newer one.
+    month and of the month before. A scheduled run passes ``since`` to read only what has arrived from
+    then on. It may overlap earlier runs, because an older delivery never replaces a newer one.
     """
     store = Store.open(spark, output)
-    for batch in _arrival_batches(Inputs.of(spark, source).transfers, as_of, cuts):
+    for batch in _arrival_batches(Inputs.of(spark, source).transfers, as_of, cuts, since):
         merges.merge_transfers(store, batch)
         store.publish()
     return store.read(LEDGER)
@@ -73,14 +75,15 @@ def upsert_snapshots(
     output: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     cuts: Sequence[datetime] | None = None,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Merge late and restated deliveries into stored ``snapshots``, and return the ``supply`` kept with them.
 
-    Batches are as in ``upsert_transfers``. The supply of every day that a batch touches is published
-    together with its snapshots. ``n_restated`` counts the accounts that were delivered more than once.
+    ``cuts`` and ``since`` are as in ``upsert_transfers``. The supply of every day that a batch touches is
+    published together with its snapshots. ``n_restated`` counts the accounts that a later delivery replaced.
     """
     store = Store.open(spark, output)
-    for batch in _arrival_batches(Inputs.of(spark, source).balances, as_of, cuts):
+    for batch in _arrival_batches(Inputs.of(spark, source).balances, as_of, cuts, since):
         days = merges.merge_snapshots(store, batch)
         totals = (
             store.read(SNAPSHOTS, days)
@@ -97,11 +100,14 @@ def upsert_snapshots(
     return merges.read_summary(store, SUPPLY)
 
 
-def _arrival_batches(rows: DataFrame, as_of: datetime, cuts: Sequence[datetime] | None) -> Iterator[DataFrame]:
+def _arrival_batches(
+    rows: DataFrame, as_of: datetime, cuts: Sequence[datetime] | None, since: datetime | None
+) -> Iterator[DataFrame]:
     if cuts is None:
         this_month = in_utc(as_of).date().replace(day=1)
         cuts = [start_of_day((this_month - DAY).replace(day=1)), start_of_day(this_month)]
-    for start, end in pairwise([None, *sorted(cuts), None]):
+    ahead = [cut for cut in sorted(map(in_utc, cuts)) if since is None or cut > in_utc(since)]
+    for start, end in pairwise([since, *ahead, None]):
         yield arrived_between(rows, start, end)
 
 

@@ -1,5 +1,6 @@
 """The reports on a worked example, and how each rule of the method shows when one thing is changed."""
 
+import math
 from datetime import timedelta
 
 import pytest
@@ -82,6 +83,12 @@ def test_without_a_rate_only_boost_and_total_are_null(run):
     assert run(reports.current_payouts, traces=[]) == sorted(expected)
 
 
+def test_an_absurd_rate_shows_in_the_report_instead_of_failing_it(run):
+    report = run(reports.current_payouts, traces=[*TABLES["traces"], call("2026-04-07 01:00", 2**256 - 1)])
+    assert [row[:5] for row in report] == [row[:5] for row in CURRENT_REPORT]
+    assert {row[8] for row in report} == {math.inf}
+
+
 def test_a_mint_raises_the_residual_from_midnight(run):
     residual = {hr: balance for _, hr, balance in run(stages.residual_balance)}
     hours = ["2026-04-02 23:00", "2026-04-03 00:00", "2026-04-03 11:00", "2026-04-03 12:00"]
@@ -139,3 +146,12 @@ def test_an_older_week_never_stands_in_for_the_week_before(frame):
     weeks = [(on("2026-03-02"), "p", -8.0, 1.0), (on("2026-03-09"), "p", -6.0, 1.1), (on("2026-03-23"), "p", 5.0, 2.0)]
     changes = trends.week_over_week(frame("week_start date, partner string, avg_balance double, boost double", weeks))
     assert [row[4:] for row in sorted(rows_of(changes))] == [(None,) * 3, (2.0, 0.1, 25.0), (None,) * 3]
+
+
+def test_other_terms_describe_another_programme(spark, frame, example):
+    terms = Terms(token="kPEGD", vault=b"\x11" * 20, days_per_year=360, weeks=1, residual_label="others")
+    report = rows_of(reports.weekly_payouts(spark, example.replace(bonuses=frame("bonuses", [])), AS_OF, terms))
+    # Alpha holds its 5 million shares for the week's last 87 hours, and that vault has a rate for the last 85.
+    boost = round(5e6 * 85 * ((HIGH / 1e27) ** (360 * 86_400) - 1) / (360 * 24), 2)
+    assert report[0][1:] == ("alpha", round(5e6 * 87 / 168, 2), boost, 0.0, boost)
+    assert report[-1][1] == "others"

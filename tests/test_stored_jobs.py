@@ -2,9 +2,9 @@
 
 import pytest
 
-from tallyhour import InputError, Inputs, Store
+from tallyhour import InputError, Inputs, Period, Store, Terms
 from tallyhour.plans import books, hourly, loading
-from tallyhour.sources.scans import arrived_between
+from tallyhour.plans.hourly_table import HourlyBalanceTable
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.failures import stopped_at_publish
 from tests.support.tables import at, deliver, on, transfer, write_tables
@@ -34,8 +34,8 @@ def test_reports_can_read_the_stored_ledger(spark, tmp_path):
 
 def test_transfer_merges_commute_and_survive_a_stop(spark, awkward, tmp_path):
     inputs = Inputs(spark, awkward)
-    newest_first = inputs.replace(transfers=arrived_between(inputs.transfers, MID_MARCH))
-    loading.upsert_transfers(spark, newest_first, tmp_path, cuts=[])
+    recent = loading.upsert_transfers(spark, inputs, tmp_path, since=MID_MARCH)
+    assert min(row[-1] for row in rows_of(recent)) >= MID_MARCH
     with stopped_at_publish(2):
         loading.upsert_transfers(spark, inputs, tmp_path)
     assert_as_defined(loading.upsert_transfers(spark, inputs, tmp_path), "upsert_transfers", awkward)
@@ -55,8 +55,7 @@ def test_a_correction_rewrites_only_the_months_that_it_leaves_and_enters(spark,
 def test_snapshot_merges_commute_and_survive_a_stop(spark, awkward_rows, tmp_path):
     rows = [row for row in awkward_rows["balances"] if on("2026-02-24") <= row["day"] <= on("2026-03-03")]
     inputs = Inputs(spark, write_tables(tmp_path / "raw", balances=rows))
-    newest_first = inputs.replace(balances=arrived_between(inputs.balances, MID_MARCH))
-    loading.upsert_snapshots(spark, newest_first, tmp_path / "store", cuts=[])
+    loading.upsert_snapshots(spark, inputs, tmp_path / "store", since=MID_MARCH)
     with stopped_at_publish(2):
         loading.upsert_snapshots(spark, inputs, tmp_path / "store")
     assert_as_defined(loading.upsert_snapshots(spark, inputs, tmp_path / "store"), "upsert_snapshots", inputs.folder)
@@ -113,3 +112,14 @@ def test_the_hourly_table_resumes_repeats_and_takes_late_rows(spark, frame, awkw
 
     with pytest.raises(InputError, match="registry: changed"):
         books.hourly_balance_refresh(spark, Inputs(spark, folder, registry=frame("registry", [("w0", "new")])), output)
+
+
+def test_an_hourly_table_that_grows_step_by_step_equals_one_built_at_once(spark, awkward, tmp_path):
+    inputs, start = Inputs(spark, awkward), at("2026-01-12")
+    table = HourlyBalanceTable(Store(spark, tmp_path), Terms())
+    for now in map(at, ["2026-01-12 01:00", "2026-02-02", "2026-03-01 01:00"]):
+        table.refresh(inputs, Period(start, now), arrived_before=now)
+    with pytest.raises(ValueError, match="already holds"):
+        table.refresh(inputs, Period(start, now), arrived_before=start)
+    table.refresh(inputs, Period(start, at("2026-04-06")))
+    assert_as_defined(table.read().drop("correction"), "hourly_balances", awkward)
