@@ -1,7 +1,7 @@
 """Merges of new rows into stored tables.
 
-Each rewrites only the partitions that the batch touches, and leaves publishing to the caller. The
-result depends on which rows have been merged, never on their order or on how often.
+Each rewrites only the partitions that the batch touches, and leaves publishing to the caller. Transfers
+and snapshots may be merged in any order and any number of times.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ def merge_transfers(store: Store, batch: DataFrame) -> None:
 
     New transfers are appended. A month is rewritten only if it holds a row that the batch supersedes.
     """
+    store.pin(ledger="latest deliveries")
     if LEDGER not in store:
         store.replace(LEDGER, latest_transfers(batch), "block_month")
         return

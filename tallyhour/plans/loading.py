@@ -34,6 +34,7 @@ def load_transfers(spark: SparkSession, source: Source, output: str | None = Non
     which add up to the input.
     """
     store = Store.open(spark, output)
+    store.pin(ledger="all deliveries")
     checked = Inputs.of(spark, source).transfers.withColumn("status", deliveries.transfer_status())
     accepted = F.col("status") == deliveries.ACCEPTED
     store.replace(LEDGER, checked.where(accepted).drop("status"), "block_month")

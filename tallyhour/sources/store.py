@@ -56,13 +56,15 @@ class Store:
         return table in self._tables
 
     def pin(self, **settings: object) -> None:
-        """Record what running totals are built from, and refuse to add to them from anything else."""
+        """Record what the tables are built from, and refuse to add to them from anything else."""
         for name, value in settings.items():
             if self._pinned.setdefault(name, str(value)) != str(value):
                 raise InputError(f"{name}: changed since {self.root} was started; use a new output folder")
 
     def read(self, table: str, partitions: Iterable[date] | None = None) -> DataFrame:
         """A table, or only the given partitions of it."""
+        if table not in self:
+            raise KeyError(f"{self.root} has no table {table!r}, only {sorted(self._tables)}")
         entry = self._tables[table]
         schema = StructType.fromJson(entry["schema"])
         columns = list(schema.names)
@@ -78,11 +80,10 @@ class Store:
         self._write(table, rows, partition_by, keep=[])
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add ``rows`` to a table, which need not exist yet."""
         self._write(table, rows, partition_by, keep=self._folders(table))
 
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, partitions: Iterable[date]
-    ) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, partitions: Iterable[date]) -> None:
         """Empty the given partitions and append ``rows``, which may also add to other partitions."""
         replaced = set(_holding(self._folders(table), partitions))
         self._write(table, rows, partition_by, keep=[f for f in self._folders(table) if f not in replaced])

@@ -22,6 +22,8 @@ def test_loading_twice_stores_each_row_once(spark, awkward, awkward_rows, tmp_pa
     stored = store.read("ledger").union(store.read("quarantine").drop("status"))
     assert_same_rows(rows_of(stored), [tuple(row.values()) for row in awkward_rows["transfers"]])
     assert all("/block_month=" in file for file in store.read("ledger").inputFiles())
+    with pytest.raises(InputError, match="ledger: changed"):
+        loading.upsert_transfers(spark, awkward, tmp_path)
 
 
 def test_reports_can_read_the_stored_ledger(spark, tmp_path):
