@@ -44,4 +44,4 @@ def unpack(frame: DataFrame, *added: str) -> DataFrame:
 
 def document_key() -> Column:
     """A 128-bit join key that is never null, and tells apart different texts that share a ``doc_id``."""
-    return F.struct(F.xxhash64("doc_id").alias("of_id"), F.xxhash64("text").alias("of_text"))
+    return F.concat_ws(":", F.hex(F.xxhash64("doc_id")), F.hex(F.xxhash64("text")))

@@ -12,7 +12,7 @@ from tallyhour.sources.scratch import keeps_only_result, materialize
 
 @keeps_only_result
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id`` to ``nodes``: the smallest ``first_id`` among the nodes that links lead to.
+    """Add ``component``, one of the nodes that links lead to, and ``component_id``, their smallest ``first_id``.
 
     A ``node`` stands for all exact copies of something, and ``links`` has ``node, neighbour`` in either order.
     """
@@ -20,4 +20,4 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     placed = nodes.join(connected_components(both_ways), "node", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return join_lookup(placed, materialize(names), ["component"]).drop("component")
+    return join_lookup(placed, materialize(names), ["component"])

@@ -84,7 +84,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, *carried: C
     rows = materialize(docs.select("doc_id", fingerprint(shingle_words).alias("node"), *carried))
     nodes = materialize(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     groups = with_component_ids(nodes, close_fingerprints(nodes, max_distance))
-    return join_lookup(rows, groups.select("node", "component_id"), ["node"])
+    return join_lookup(rows, groups.drop("first_id"), ["node"])
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -102,7 +102,7 @@ def drop_near_duplicates(
     """Exactly one row of each group, unchanged: one with the smallest ``doc_id``, where null counts as largest."""
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))["key"].alias("key")
     grouped = _grouped(docs, shingle_words, max_distance, document_key().alias("key"))
-    keepers = materialize(grouped.groupBy("component_id").agg(first).select("key"))
+    keepers = materialize(grouped.groupBy("component").agg(first).select("key"))
     # Repeats of a row collapse before the shuffle, whose partitioning the join then reuses.
     rows = docs.select(document_key().alias("key"), packed()).dropDuplicates(["key"])
     return unpack(rows.join(keepers, "key"))
