@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,15 @@ def list_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "length")
 
 
+def locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and name for a path as Spark writes it, which is not escaped like a URI."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path.replace("s3a://", "s3://"), safe=":/@"))
+
+
 def _find_separators(batches: Iterator[pa.RecordBatch], separator: int, dtype: np.dtype) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for n, block in enumerate(batch.to_pylist()):
-            files, path = FileSystem.from_uri(block["path"])
+            files, path = locate(block["path"])
             wanted = (block["stop"] - block["start"]) * dtype.itemsize
             with files.open_input_file(path) as file:
                 data = file.read_at(wanted, block["start"] * dtype.itemsize)
