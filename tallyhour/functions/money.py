@@ -19,13 +19,9 @@ MONEY = "decimal(38,6)"
 def exact_sum(amount: ColumnOrName) -> Column:
     """Aggregate source doubles into their exact decimal total, null if all are null.
 
-    Whole tokens and millionths are added as two integers and combined once per group, which is
-    several times faster than casting every row to a decimal. A group may reach 9e18 tokens.
+    Each double counts as the decimal that it prints as. Rows and totals must stay below 1e32 tokens.
     """
-    amount = as_column(amount)
-    tokens = amount.cast("long")
-    millionths = F.rint((amount - tokens) * 1e6).cast("long")
-    return (F.sum(tokens) + F.sum(millionths) * F.expr("0.000001BD")).cast(MONEY)
+    return F.sum(as_money(amount))
 
 
 def as_money(amount: ColumnOrName) -> Column:

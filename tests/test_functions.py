@@ -33,6 +33,9 @@ def test_sums_are_exact(frame):
         "cancels": ["0.1", "0.2", "-0.3"],
         "mixed": [str(Decimal(rng.randint(-(10**15), 10**15)).scaleb(-6)) for _ in range(1000)],
         "beyond 64-bit millionths": ["8000000000.000001"] * 2000,
+        "large rows that cancel": ["20000000000.01", "-10000000000", "-10000000000.01"],
+        "beyond 64-bit tokens": ["1e19", "0.000001"],
+        "near the limit": ["1e31", "3e31"],
     }
     rows = [(name, float(text)) for name, texts in groups.items() for text in texts] + [("nulls", None)]
     totals = frame("name string, x double", rows).repartition(5).groupBy("name").agg(money.exact_sum("x"))
