@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,13 +17,16 @@ from tallyhour.periods import HOURS_PER_WEEK
 _SIGMAS_TO_90TH = 1.2816
 
 
-def forecast_drift(series: DataFrame, keys: Sequence[str], value: str, horizons: Mapping[date, range]) -> DataFrame:
-    """``*keys, week_start, drift, spread``: how far the coming mean of ``value`` will lie from its latest.
+def forecast_drift(
+    series: DataFrame, keys: Sequence[str], value: str, horizons: Mapping[date, range], confidence: float
+) -> DataFrame:
+    """``*keys, week_start, drift, margin``: how far the coming mean of ``value`` will lie from its latest.
 
     ``series`` has a row for every ``hr`` so far. ``horizons`` gives each week's remaining hours, counted
     from the latest one. A value above or below its mean of the past week may tend to return to it; how
     strongly is fitted on the same forecast from every earlier hour. ``drift`` is that expected return,
-    and ``spread`` its standard error. An hour with a null value counts as 0, as it does in a payout.
+    and ``margin`` the error that it stays within with the given ``confidence``. An hour with a null value
+    counts as 0, as it does in a payout.
     """
     group = [*keys, "week_start"]
     so_far, by_hour = rows_so_far(group, "hr"), Window.partitionBy(group).orderBy("hr")
@@ -54,9 +58,15 @@ def forecast_drift(series: DataFrame, keys: Sequence[str], value: str, horizons:
     strength = F.least(F.greatest(F.try_divide("xy", "xx"), F.lit(0.0)), F.lit(1.0))
     past_error = F.abs(F.col("yy") - 2 * strength * F.col("xy") + strength * strength * F.col("xx"))
     # Neighbouring trials overlap, so only a few are independent, and a fit to so few flatters itself.
-    optimism = 1 + F.try_divide(2 * for_own_week(lambda hours: hours.stop), "trials")
-    drift, spread = strength * F.col("pull"), F.sqrt(past_error * optimism)
-    return moments.select(*group, drift.alias("drift"), spread.alias("spread"))
+    independent = F.greatest(F.col("trials") / for_own_week(lambda hours: hours.stop), F.lit(1))
+    margin = F.sqrt(past_error * (1 + 2 / independent)) * _student_t((1 + confidence) / 2, independent)
+    return moments.select(*group, (strength * F.col("pull")).alias("drift"), margin.alias("margin"))
+
+
+def _student_t(probability: float, degrees: Column) -> Column:
+    """A quantile of Student's t distribution, by the first terms of its expansion around the normal one."""
+    z = NormalDist().inv_cdf(probability)
+    return z + (z**3 + z) / (4 * degrees) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * degrees**2)
 
 
 def size_score(amount: Column, min_spread: float = 0.25) -> Column:

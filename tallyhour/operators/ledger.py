@@ -22,7 +22,7 @@ from tallyhour.functions.utc import (
     week_of_time,
 )
 from tallyhour.operators import broadcasts
-from tallyhour.operators.flows import tracked
+from tallyhour.operators.flows import signed_flows, tracked
 from tallyhour.operators.running import rows_so_far, running_sums, sliced_by_time
 from tallyhour.periods import DAY, HOUR
 
@@ -46,6 +46,31 @@ def opening_balances(registry: DataFrame, balances: DataFrame, starts: Sequence[
     )
 
 
+def carried_openings(
+    registry: DataFrame, balances: DataFrame, transfers: DataFrame, starts: Sequence[date]
+) -> DataFrame:
+    """Like ``opening_balances``, but an address that lacks the day before's snapshot is carried forward.
+
+    It then holds its latest earlier snapshot, however old, plus its transfers since. One that never had a
+    snapshot holds 0. Both tables are reduced to a row per tracked address and day before any shuffle.
+    """
+    anchor_days = [start - DAY for start in starts]
+    held = balances.select("address", "day", "balance", F.lit(None).alias("delta"))
+    moved = signed_flows(transfers, ["block_date"]).selectExpr("address", "block_date", "NULL", "delta")
+    probes = registry.select("lookup_address", F.explode(F.lit(anchor_days)), F.lit(None), F.lit(None))
+    so_far = rows_so_far(["address"], "day")
+    return (
+        tracked(held.union(moved).union(probes).where(F.col("day") <= max(anchor_days)), registry)
+        .groupBy("partner", "address", "day")
+        .agg(exact_sum("balance").alias("balance"), exact_sum("delta").alias("delta"))
+        .withColumn("moved", or_zero(F.sum("delta").over(so_far)))
+        .withColumn("carried", F.last(F.expr("balance - moved"), ignorenulls=True).over(so_far) + F.col("moved"))
+        .where(F.col("day").isin(anchor_days))
+        .groupBy("partner", midnight(F.date_add("day", 1)).alias("opened_at"))
+        .agg(or_zero(F.sum("carried")).alias("anchor_balance"))
+    )
+
+
 def ledger_events(opening: DataFrame, flows: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """``partner, t, kind, delta``: opening balances, flows and zero-valued probes on one time line.
 

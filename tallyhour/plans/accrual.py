@@ -179,6 +179,16 @@ class WeekByWeekAccrual(Accrual):
         return ledger.hourly_balances(self.opening, self.hourly_flows, self.grid, restart_weekly=True)
 
 
+class RunningAccrual(WeekByWeekAccrual):
+    """For weeks whose snapshots may still be on their way: each opens from the latest ones that there are."""
+
+    @cached_property
+    def opening(self) -> DataFrame:
+        inputs, token, end = self.inputs, self.terms.token, self.period.last_week
+        history = scan_balances(inputs.balances, token, end=end), scan_transfers(inputs.transfers, token, end=end)
+        return ledger.carried_openings(inputs.registry, *history, self.period.week_starts)
+
+
 class MembershipAccrual(Accrual):
     """A partner earns only while it is a member. At other hours its funds fall to the residual."""
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +12,13 @@ from tallyhour.functions.utc import SECONDS_PER_DAY, utc_date
 from tallyhour.operators import flows, forecasting, payouts
 from tallyhour.operators.running import rows_before
 from tallyhour.periods import HOUR, HOURS_PER_WEEK, WEEK, start_of_hour, start_of_week, weeks_to_date
-from tallyhour.plans.accrual import Accrual, CurrentAccrual
+from tallyhour.plans.accrual import Accrual, RunningAccrual
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scans import arrived_between
 from tallyhour.terms import DEFAULT_AS_OF, DEFAULT_TERMS, Terms
 
 __all__ = ["payout_forecast", "unusual_partner_hours"]
 
-# The rate changes only every few weeks, so it takes a longer past to tell how much it can move.
-_WEEKS_OF_RATES = 52
-
 
 def payout_forecast(
     spark: SparkSession,
@@ -33,11 +29,12 @@ def payout_forecast(
 ) -> DataFrame:
     """Each partner's likely payout for the running week and the next, with a range, to set funds aside.
 
-    Only rows that had arrived by ``as_of`` are used. ``accrued_boost`` is what the current report shows
-    so far. The ``hours_left`` earn the latest rate on the latest balance, adjusted for the partner's
-    tendency to return to its recent mean. The range from ``low_total`` to ``high_total`` is sized to hold
-    the payout with the given ``confidence``, going by how far the balance has strayed from such forecasts
-    in the reported weeks, and the rate in the last year.
+    Only rows that had arrived by ``as_of`` are used. The running week opens from each address's latest
+    snapshot before it, as it will when it is closed, and has earned ``accrued_boost`` so far. The
+    ``hours_left`` earn the latest rate on the latest balance, adjusted for the partner's tendency to return
+    to its recent mean. The range from ``low_total`` to ``high_total`` is sized to hold the payout with the
+    given ``confidence``, going by how far the balance has strayed from such forecasts in the reported
+    weeks, and the rate since its first call.
     """
     inputs = Inputs.of(spark, source)
     known = inputs.replace(
@@ -47,15 +44,15 @@ def payout_forecast(
     left = (monday + WEEK - start_of_hour(as_of)) // HOUR
     horizons = {monday.date(): range(left), (monday + WEEK).date(): range(left, left + HOURS_PER_WEEK)}
 
-    weeks_on_record = max(1, min(terms.weeks, (monday.date() - terms.ledger_start) // WEEK))
-    current = CurrentAccrual.at(spark, known, as_of, terms).keeping("boundaries")
-    past_balances = Accrual(known, weeks_to_date(as_of, weeks_on_record), terms).balances
-    past_rates = Accrual(known, weeks_to_date(as_of, _WEEKS_OF_RATES), terms, boundaries=current.boundaries).rates
-    balance_outlook = forecasting.forecast_drift(past_balances, ["partner"], "balance", horizons)
-    rate_outlook = forecasting.forecast_drift(past_rates, [], "ssr_apy", horizons)
-    standing = current.accruals.groupBy("partner").agg(
+    ledger_weeks = max(1, min(terms.weeks, (monday.date() - terms.ledger_start) // WEEK))
+    rate_weeks = max(1, (monday.date() - terms.start_date) // WEEK + 1)
+    past = RunningAccrual(known, weeks_to_date(as_of, ledger_weeks), terms).keeping("boundaries", "balances")
+    past_rates = Accrual(known, weeks_to_date(as_of, rate_weeks), terms, boundaries=past.boundaries).rates
+    balance_outlook = forecasting.forecast_drift(past.balances, ["partner"], "balance", horizons, confidence)
+    rate_outlook = forecasting.forecast_drift(past_rates, [], "ssr_apy", horizons, confidence)
+    standing = past.accruals.groupBy("partner").agg(
         F.sum(F.when(F.col("hr") >= monday, F.col("boost_hour"))).alias("accrued"),
-        F.max_by("balance", "hr").alias("balance"),
+        F.max_by("balance", F.expr("nvl2(balance, hr, NULL)")).alias("balance"),
         F.max_by("ssr_apy", "hr").alias("apy"),
     )
 
@@ -63,18 +60,18 @@ def payout_forecast(
     years_left = F.col("hours_left") / terms.hours_per_year
     expected = (
         standing.join(balance_outlook, "partner")
-        .join(rate_outlook.selectExpr("week_start", "spread AS apy_spread"), "week_start")
+        .join(rate_outlook.selectExpr("week_start", "margin AS apy_margin"), "week_start")
         .withColumns(
             {
                 "hours_left": F.when(running, left).otherwise(HOURS_PER_WEEK),
                 "accrued_boost": or_zero(F.when(running, F.col("accrued"))),
-                "balance": F.col("balance") + or_zero("drift"),
+                # No tendency takes a balance below zero.
+                "balance": F.greatest(F.col("balance") + or_zero("drift"), F.least("balance", F.lit(0))),
             }
         )
         .withColumn("boost", F.col("accrued_boost") + F.expr("balance * apy") * years_left)
     )
-    standard_error = F.expr("hypot(spread * apy, balance * apy_spread)") * years_left
-    margin = standard_error * NormalDist().inv_cdf((1 + confidence) / 2)
+    margin = F.expr("hypot(margin * apy, balance * apy_margin)") * years_left
     forecast = payouts.flat_bonus(expected, inputs.bonuses).select(
         "week_start",
         "partner",

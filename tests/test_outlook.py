@@ -23,6 +23,24 @@ def test_a_steady_balance_is_forecast_exactly_from_what_had_arrived(spark, tmp_p
     ]
 
 
+def test_a_forecast_opens_from_the_latest_snapshot_that_has_arrived(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        traces=[call("2026-01-01", LOW)],
+        transfers=[transfer("2026-04-01", address, "X", 1e6) for address in "AB"],
+        balances=[
+            snapshot("2026-03-28", "A", 1.9e6),
+            snapshot("2026-04-05", "A", 1e6),
+            snapshot("2026-03-18", "B", 2e6),
+            snapshot("2026-04-05", "B", 7e6, arrived="2026-04-09"),
+        ],
+        registry=[("A", "lacks the older Sunday"), ("B", "lacks both Sundays")],
+    )
+    forecasts = outlook.payout_forecast(spark, folder).where("partner != 'residual' AND hours_left = 105").collect()
+    assert [row.accrued_boost for row in forecasts] == [287.67] * 2
+    assert all(0 < row.forecast_total and row.low_total <= 767.12 <= row.high_total for row in forecasts)
+
+
 def test_past_forecasts_held_what_was_later_owed(spark, pool, data_root):
     folder = str(data_root / "sf0.01")
     owed = {row[:2]: row[-1] for row in rows_of(run_sql(folder, catalog.definition("weekly_close")))}
@@ -32,7 +50,7 @@ def test_past_forecasts_held_what_was_later_owed(spark, pool, data_root):
     assert len(forecasts) == 3 * 2 * 13
 
     assert all(row.low_total <= row.forecast_total <= row.high_total for row, _ in forecasts)
-    assert sum(row.low_total <= actual <= row.high_total for row, actual in forecasts) >= 0.8 * len(forecasts)
+    assert sum(row.low_total <= actual <= row.high_total for row, actual in forecasts) >= 0.92 * len(forecasts)
     error = sum(abs(row.forecast_total - actual) for row, actual in forecasts)
     assert error < 0.1 * sum(actual - row.bonus for row, actual in forecasts)
 
