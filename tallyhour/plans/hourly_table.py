@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhour.functions.money import exact_sum, or_zero, with_doubles
 from tallyhour.functions.utc import hour_ceiling, utc_date
-from tallyhour.operators import calendars, flows, merges
+from tallyhour.operators import flows, merges
 from tallyhour.operators.running import rows_so_far
 from tallyhour.periods import MICROSECOND, Period
 from tallyhour.plans.accrual import Accrual
@@ -19,17 +19,17 @@ from tallyhour.sources.scratch import materialize, scratch_scope
 from tallyhour.sources.store import Store
 from tallyhour.terms import Terms
 
-HOURLY_BALANCES = "hourly_balances"
+HOURLY_BALANCES, HOURLY_FLOWS = "hourly_balances", "hourly_flows"
 _KEY = ["partner", "hr"]
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 class HourlyBalanceTable:
-    """Hourly balances, stored with the period that they cover and the last arrival that they include.
+    """Hourly balances, stored with the hourly flows behind them and how many source rows each day had.
 
-    A balance is a sum of flows, so a refresh adds to the stored balances the running sum of just the
-    flows that they lack: those that have arrived since, and those after the last stored hour. This
-    relies on rows becoming visible in the order of their ``ingested_at``.
+    Sources only ever gain rows, so a day whose count has changed is a day with news, however late or out
+    of order that came. A refresh counts the rows, which reads no address or amount, and recomputes the flows
+    of just those days. It replaces them rather than adding to them, so no row can be missed or applied twice.
     """
 
     def __init__(self, store: Store, terms: Terms):
@@ -63,52 +63,51 @@ class HourlyBalanceTable:
             if arrived_before and self.arrived_through and arrived_before <= self.arrived_through:
                 raise ValueError(f"the table already holds rows that arrived at {self.arrived_through}")
 
-        missing = materialize(self._missing_flows(inputs, period, arrived_before))
-        newest = missing.select(F.unix_micros(F.max("arrived"))).first()[0]
-        if newest is None and period == stored:
+        arrived = inputs.replace(
+            transfers=arrived_between(inputs.transfers, end=arrived_before),
+            balances=arrived_between(inputs.balances, end=arrived_before),
+        )
+        sources = Accrual(arrived, period, self._terms)
+        # The opening snapshots belong to the day before the first transfer, so no day has rows of both.
+        opening = sources.snapshots.where(F.col("day") == period.anchor_day)
+        transfers = sources.transfers.withColumn("day", F.col("block_date"))
+        counts = dict(opening.select("day").union(transfers.select("day")).groupBy("day").count().collect())
+        applied = self._store.progress.get("rows_by_day", {})
+        stale = [day for day, n_rows in counts.items() if applied.get(day.isoformat()) != n_rows]
+        if not stale and period == stored:
             return
 
-        changed = materialize(self._changed_hours(inputs, period, missing))
+        moves = flows.flows_from_snapshot(opening, transfers, period.first_day, ["day", "ingested_at"])
+        renewed = (
+            flows.tracked(moves.where(F.col("day").isin(stale)), inputs.registry)
+            .groupBy("day", "partner", hour_ceiling("block_time").alias("hr"))
+            .agg(exact_sum("delta").alias("delta"), F.max("ingested_at").alias("arrived"))
+        )
+        merges.replace_days(self._store, HOURLY_FLOWS, renewed, stale)
+        hourly = self._store.read(HOURLY_FLOWS)
+        changed = materialize(self._changed_hours(sources.grid, hourly))
         merges.upsert(self._store, HOURLY_BALANCES, changed, _KEY, utc_date("hr"))
+
         times = {"start": period.start, "end": period.end}
         if period != stored:
             times["added_from"] = period.start if stored is None else stored.end
-        if newest is not None:
-            arrived = _EPOCH + newest * MICROSECOND
-            times["arrived_through"] = max(arrived, self.arrived_through or arrived)
-        self._store.publish(**{name: time.isoformat() for name, time in times.items()})
-
-    def _missing_flows(self, inputs: Inputs, period: Period, arrived_before: datetime | None) -> DataFrame:
-        """``partner, hr, delta, arrived``: the flows of ``period`` that the stored balances do not include."""
-        sources = Accrual(inputs, period, self._terms)
-        moves = flows.flows_from_snapshot(sources.snapshots, sources.transfers, period.first_day, ["ingested_at"])
-        moves = arrived_between(moves, end=arrived_before).where(F.col("block_time") <= period.last_hour)
-        if self.arrived_through is not None:
-            is_late = F.col("ingested_at") > self.arrived_through
-            moves = moves.where(is_late | (F.col("block_time") > self.period.last_hour))
-        return (
-            flows.tracked(moves, inputs.registry)
-            .groupBy("partner", hour_ceiling("block_time").alias("hr"))
-            .agg(exact_sum("delta").alias("delta"), F.max("ingested_at").alias("arrived"))
+        if (newest := hourly.select(F.unix_micros(F.max("arrived"))).first()[0]) is not None:
+            times["arrived_through"] = _EPOCH + newest * MICROSECOND
+        self._store.publish(
+            rows_by_day={day.isoformat(): n_rows for day, n_rows in counts.items()},
+            **{name: time.isoformat() for name, time in times.items()},
         )
 
-    def _changed_hours(self, inputs: Inputs, period: Period, missing: DataFrame) -> DataFrame:
-        """``partner, hr, balance, first_balance`` for the hours that are new or that ``missing`` moves."""
-        hours = calendars.partner_hour_grid(inputs.registry, period).join(missing, _KEY, "left")
-        if HOURLY_BALANCES in self._store:
-            hours = hours.join(self._store.read(HOURLY_BALANCES), _KEY, "left")
-        else:
-            hours = hours.withColumns({"balance": F.lit(0), "first_balance": F.lit(None)})
-        so_far = rows_so_far(["partner"], "hr")
+    def _changed_hours(self, grid: DataFrame, hourly: DataFrame) -> DataFrame:
+        """``partner, hr, balance, first_balance`` for the hours that are new or whose balance has moved."""
+        hours = grid.join(hourly.groupBy(_KEY).agg(F.sum("delta").alias("delta")), _KEY, "left")
+        hours = hours.select(*_KEY, or_zero(F.sum("delta").over(rows_so_far(["partner"], "hr"))).alias("balance"))
+        if HOURLY_BALANCES not in self._store:
+            return hours.withColumn("first_balance", F.col("balance"))
         return (
-            hours.withColumns(
-                {
-                    "stored": or_zero(F.last("balance", ignorenulls=True).over(so_far)),
-                    "shift": or_zero(F.sum("delta").over(so_far)),
-                }
-            )
-            .where("first_balance IS NULL OR shift != 0")
-            .selectExpr(*_KEY, "stored + shift AS balance", "coalesce(first_balance, stored + shift) AS first_balance")
+            hours.join(self._store.read(HOURLY_BALANCES).withColumnRenamed("balance", "stored"), _KEY, "left")
+            .where("balance IS DISTINCT FROM stored")
+            .selectExpr(*_KEY, "balance", "coalesce(first_balance, balance) AS first_balance")
         )
 
     def _saved(self, name: str) -> datetime | None:

@@ -7,7 +7,7 @@ from tallyhour.plans import books, hourly, loading
 from tallyhour.plans.hourly_table import HourlyBalanceTable
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.failures import stopped_at_publish
-from tests.support.tables import at, deliver, on, transfer, write_tables
+from tests.support.tables import at, deliver, on, snapshot, transfer, write_tables
 
 MID_MARCH = at("2026-03-15")
 
@@ -125,3 +125,15 @@ def test_an_hourly_table_that_grows_step_by_step_equals_one_built_at_once(spark,
         table.refresh(inputs, Period(start, now), arrived_before=start)
     table.refresh(inputs, Period(start, at("2026-04-06")))
     assert_as_defined(table.read().drop("correction"), "hourly_balances", awkward)
+
+
+def test_the_hourly_table_takes_rows_that_tie_with_or_lag_its_last_arrival(spark, tmp_path):
+    newest = transfer("2026-04-01", "x", "A", 5)
+    folder, output = write_tables(tmp_path / "raw", transfers=[newest], registry=[("A", "alpha")]), tmp_path / "store"
+    books.hourly_balance_refresh(spark, folder, output)
+    deliver(folder, "transfers", [newest, transfer("2026-03-31", "x", "A", 1e6, arrived=newest["ingested_at"])])
+    deliver(folder, "balances", [snapshot("2026-01-11", "A", 70)])
+    for _ in range(2):
+        refreshed = books.hourly_balance_refresh(spark, folder, output)
+        assert_as_defined(refreshed.drop("correction"), "hourly_balances", folder)
+    assert Store(spark, output).version == 3
