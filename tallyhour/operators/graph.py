@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.operators.running import rows_before
-from tallyhour.operators.skew import join_lookup
+from tallyhour.operators.skew import SkewedRows, join_lookup
 from tallyhour.sources.scratch import keeps_only_result, materialize
 
 # How many steps may pile up in one plan before it is cut.
@@ -61,17 +61,18 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     Each step replaces a node's furthest known ancestor by that ancestor's, so a chain of any length
     takes a logarithmic number of steps. Nodes that lead into a cycle have no root, and get no row.
     """
-    known = parents.selectExpr(
-        "node", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS done"
-    )
-    n_nodes, unfinished = parents.count(), None
+    done = parents.where("parent IS NULL").selectExpr("node", "node AS root", "0 AS depth", "true AS done")
+    climbing = parents.where("parent IS NOT NULL").selectExpr("node", "parent AS root", "1 AS depth", "false AS done")
+    n_nodes, n_climbing = parents.count(), None
     while True:
-        above = known.toDF("root", "further", "more", "finished")
-        jumped = join_lookup(known.where("NOT done"), above, ["root"], n_nodes)
-        known = materialize(known.where("done").union(jumped.selectExpr("node", "further", "depth + more", "finished")))
-        before, unfinished = unfinished, known.where("NOT done").count()
-        if unfinished in (0, before):
-            return known.where("done").drop("done")
+        above = done.union(climbing).toDF("root", "further", "more", "finished")
+        jumped = join_lookup(climbing, above, ["root"], n_nodes)
+        # Only the nodes that moved are written again.
+        moved = materialize(jumped.selectExpr("node", "further AS root", "depth + more AS depth", "finished AS done"))
+        done, climbing = done.union(moved.where("done")), moved.where("NOT done")
+        before, n_climbing = n_climbing, climbing.count()
+        if n_climbing in (0, before):
+            return done.drop("done")
 
 
 @keeps_only_result
@@ -84,15 +85,16 @@ def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     routes = edges.selectExpr("node", "at AS departs", "next", "at AS arrives", "1 AS length")
-    routes = routes.union(materialize(_relay_shortcuts(edges)))
+    routes = SkewedRows(routes.union(materialize(_relay_shortcuts(edges))), ["node"])
     arrivals = new = origins.selectExpr("origin", "node", "0 AS hops", "reached_at")
     by_fewer_hops = F.min("at").over(rows_before(["start", "next"], "steps"))
     known_already = F.expr("origin = start AND node = next AND hops <= steps AND reached_at <= at")
     for step in count(1):
-        if not (n_new := new.count()):
+        n_new, earliest = new.selectExpr("count(*)", "unix_micros(min(reached_at))").first()
+        if not n_new:
             break
         new = materialize(
-            join_lookup(routes, new, ["node"], n_new)
+            routes.join(new, n_new, only=F.col("departs") >= F.timestamp_micros(F.lit(earliest)))
             .where("departs >= reached_at")
             .groupBy(F.col("origin").alias("start"), "next", F.expr("hops + length AS steps"))
             .agg(F.min("arrives").alias("at"))

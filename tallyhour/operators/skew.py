@@ -1,10 +1,11 @@
-"""A join for lookups that grow with the data, on a key that may hold a large part of the rows."""
+"""Joins of two sides that both grow with the data, on a key that may hold a large part of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.operators import broadcasts
@@ -13,6 +14,26 @@ from tallyhour.operators import broadcasts
 HOT_ONE_IN = 1_000
 
 
+class SkewedRows:
+    """Stored rows that are to be joined with one lookup after another, and whose hot keys are found only once."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self._rows, self._key = rows, list(key)
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        counts = self._rows.groupBy(self._key).count()
+        return broadcasts.counted(counts.where(F.col("count") * HOT_ONE_IN > self._rows.count()))
+
+    def join(self, lookup: DataFrame, n_lookup: int, only: Column | None = None) -> DataFrame:
+        """Like ``join_lookup``, for the rows that meet the condition ``only``."""
+        rows, key = self._rows if only is None else self._rows.where(only), self._key
+        if n_lookup <= broadcasts.MAX_BROADCAST_ROWS:
+            return rows.join(broadcasts.if_few(lookup, n_lookup), key)
+        hot = rows.join(broadcasts.counted(lookup.join(self._hot_keys, key, "left_semi")), key)
+        return hot.union(rows.join(self._hot_keys, key, "left_anti").join(lookup, key))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], n_lookup: int | None = None) -> DataFrame:
     """The inner join of ``rows`` with a ``lookup`` that has one or a few rows per ``key``.
 
@@ -20,11 +41,28 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], n_lookup
     lie, and just the others are shuffled. Both sides are read several times and should be stored tables.
     ``n_lookup`` saves counting the lookup.
     """
+    return SkewedRows(rows, key).join(lookup, lookup.count() if n_lookup is None else n_lookup)
+
+
+def join_pairs(left: DataFrame, right: DataFrame, key: Sequence[str], left_id: str, pairs_per_task: int) -> DataFrame:
+    """The inner join of two stored tables that may both repeat a ``key`` many times.
+
+    Such a key's input is small beside its output, so adaptive execution neither splits it nor keeps it apart.
+    Here its left rows are salted by ``left_id``, its right rows are copied to every salt, and the number of
+    tasks is fixed. The key must not be floating-point, since Spark would normalise it and shuffle once more.
+    """
     key = list(key)
-    n_lookup = lookup.count() if n_lookup is None else n_lookup
-    if n_lookup <= broadcasts.MAX_BROADCAST_ROWS:
-        return rows.join(broadcasts.if_few(lookup, n_lookup), key)
+    n_pairs = left.groupBy(key).count().join(right.groupBy(key).count().withColumnRenamed("count", "others"), key)
+    salts = n_pairs.select(*key, F.expr(f"least(count, ceil(count * others / {pairs_per_task})) AS n_salts"))
+    hot = broadcasts.counted(salts.where("n_salts > 1"))
+    if (n_salts := hot.agg(F.sum("n_salts")).first()[0]) is None:
+        return left.join(right, key)
+
+    n_tasks = n_salts + int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.join(hot, key, "left").fillna(1, ["n_salts"]).selectExpr(*rows.columns, f"{salt} AS salt")
+        return marked.repartition(n_tasks, *key, "salt")
 
-    hot_keys = broadcasts.counted(rows.groupBy(key).count().where(F.col("count") * HOT_ONE_IN > rows.count()))
-    hot = rows.join(broadcasts.counted(lookup.join(hot_keys, key, "left_semi")), key)
-    return hot.union(rows.join(hot_keys, key, "left_anti").join(lookup, key))
+    copies = salted(right, "explode(sequence(0, n_salts - 1))").hint("merge")
+    return salted(left, f"pmod(xxhash64({left_id}), n_salts)").join(copies, [*key, "salt"]).drop("salt")
