@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhour.operators import broadcasts
@@ -26,29 +26,44 @@ def latest_delivery(rows: DataFrame, key: Sequence[str], by: str = "ingested_at"
     return kept.select([f"latest.{name}" if name in others else name for name in rows.columns])
 
 
+def _split_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` came once, and the others. Only the key columns are shuffled to tell them apart."""
+    repeated = broadcasts.counted(rows.groupBy(*key).count().where("count > 1").select(*key))
+    single, others = (rows.join(repeated, list(key), how).select(rows.columns) for how in ("left_anti", "left_semi"))
+    return single, others
+
+
+def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like ``latest_delivery``, but without sorting the great majority of rows that came only once."""
+    single, repeated = _split_repeats(rows, key)
+    return single.union(latest_delivery(repeated, key))
+
+
 def latest_transfers(transfers: DataFrame) -> DataFrame:
     """One row per movement. Filter afterwards: a correction may change the token, the owners or the time."""
-    return latest_delivery(transfers, TRANSFER_KEY)
+    return _latest(transfers, TRANSFER_KEY)
 
 
 def latest_snapshots(balances: DataFrame) -> DataFrame:
     """One row per day and account. Only filters on those two may be applied first."""
-    return latest_delivery(balances, SNAPSHOT_KEY)
+    return _latest(balances, SNAPSHOT_KEY)
 
 
-def earlier_deliveries(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The ``stored`` rows of the transfers in ``fresh``, each with ``superseded``: whether the fresh row is newer.
+def as_adjustments(rows: DataFrame, key: Sequence[str], amount: str) -> DataFrame:
+    """Each distinct delivery, and its reversal, with ``amount`` negated, at the arrival of the next one.
 
-    ``fresh`` has one row per transfer and is read twice. Where ids grow with time, their range lets the
-    scan skip all but the recent stored rows.
+    Whatever had arrived by any time then adds up to the deliveries that were the latest at that time.
     """
-    n_fresh, lowest, highest = fresh.selectExpr("count(*)", "min(transfer_id)", "max(transfer_id)").first()
-    arrivals = broadcasts.if_few(fresh.selectExpr("transfer_id", "ingested_at AS arrived"), n_fresh)
-    return (
-        stored.where(F.col("transfer_id").between(lowest, highest))
-        .join(arrivals, "transfer_id")
-        .selectExpr(*stored.columns, "ingested_at < arrived AS superseded")
+    single, repeated = _split_repeats(rows, key)
+    next_arrival = F.lead("ingested_at").over(Window.partitionBy(*key).orderBy("ingested_at"))
+    entries = (
+        repeated.distinct()
+        .withColumn("replaced_at", next_arrival)
+        .selectExpr("*", "stack(2, 1, ingested_at, -1, replaced_at) AS (sign, entered_at)")
+        .where("entered_at IS NOT NULL")
+        .withColumns({amount: F.col(amount) * F.col("sign"), "ingested_at": F.col("entered_at")})
     )
+    return single.union(entries.select(rows.columns))
 
 
 def transfer_status() -> Column:

@@ -6,58 +6,77 @@ and snapshots may be merged in any order and any number of times.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhour.operators.deliveries import SNAPSHOT_KEY, earlier_deliveries, latest_delivery, latest_transfers
-from tallyhour.sources.scratch import materialize, scratch_scope
-from tallyhour.sources.store import Store, partitions_of
+from tallyhour.operators import broadcasts, layout
+from tallyhour.operators.deliveries import SNAPSHOT_KEY, latest_delivery, latest_transfers
+from tallyhour.operators.layout import clustered_by
+from tallyhour.sources.scratch import materialize
+from tallyhour.sources.store import BUCKET, Store, partitions_of
 
 LEDGER, SNAPSHOTS = "ledger", "snapshots"
+LEDGER_PARTS, SNAPSHOT_PARTS = ("block_month", BUCKET), ("day", BUCKET)
 _MONTH = "month"
 
 
-def clustered_by(rows: DataFrame, partition_column: str) -> DataFrame:
-    """Arrange rows for a partitioned write: few files for a small partition, several tasks for a large one."""
-    return rows.hint("rebalance", partition_column)
-
-
-@scratch_scope()
-def merge_transfers(store: Store, batch: DataFrame) -> None:
+def merge_transfers(store: Store, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge deliveries into the stored ledger, which keeps the latest of each transfer.
 
-    New transfers are appended. A month is rewritten only if it holds a row that the batch supersedes.
+    Returns the rows that entered the ledger and those that they replaced. Only the buckets of the batch's
+    ids are read, and a month's bucket is rewritten only if it holds a row that the batch supersedes.
     """
-    store.pin(ledger="latest deliveries")
-    if LEDGER not in store:
-        store.replace(LEDGER, latest_transfers(batch), "block_month")
-        return
-    fresh = materialize(latest_transfers(batch))
-    # A correction may move a transfer to another month, so its old row can be in any partition.
-    # Finding it reads only the ledger's ids and arrival times.
-    earlier = earlier_deliveries(store.read(LEDGER), fresh)
-    repeated = materialize(earlier.select("transfer_id", "block_month", "superseded"))
-    months = partitions_of(repeated.where("superseded"), "block_month")
-    kept = store.read(LEDGER, months).join(repeated.where("superseded"), "transfer_id", "left_anti")
-    added = fresh.join(repeated.where("NOT superseded"), "transfer_id", "left_anti")
-    store.replace_partitions(LEDGER, kept.unionByName(added), "block_month", months)
 
+    def bucketed(rows: DataFrame) -> DataFrame:
+        return layout.with_id_bucket(rows, "transfer_id")
 
-def merge_snapshots(store: Store, batch: DataFrame) -> list[date]:
-    """Merge deliveries into the stored snapshots, and return the days that they touched.
+    store.pin(ledger="latest deliveries")
+    layout.pin_layout(store)
+    if LEDGER not in store:
+        store.replace(LEDGER, clustered_by(bucketed(latest_transfers(batch)), *LEDGER_PARTS), LEDGER_PARTS)
+        return store.read(LEDGER), store.read(LEDGER, [])
 
-    The table keeps the latest delivery for each day and account, and when the first one arrived.
+    fresh = materialize(latest_transfers(batch))
+    # A correction may move a transfer to another month, but never to another bucket.
+    stored = store.read(LEDGER, partitions_of(bucketed(fresh), BUCKET)).where(layout.near_ids(fresh, "transfer_id"))
+    arrivals = broadcasts.if_few(fresh.selectExpr("transfer_id", "ingested_at AS arrived"), fresh.count())
+    earlier = materialize(stored.join(arrivals, "transfer_id"))
+    replaced = earlier.where("ingested_at < arrived").drop("arrived")
+    added = fresh.join(earlier.where("ingested_at >= arrived"), "transfer_id", "left_anti")
+    parts = partitions_of(bucketed(replaced), *LEDGER_PARTS)
+    kept = store.read(LEDGER, parts).join(replaced, "transfer_id", "left_anti")
+    rows = clustered_by(bucketed(kept.unionByName(added)), *LEDGER_PARTS)
+    store.replace_partitions(LEDGER, rows, LEDGER_PARTS, parts)
+    return added, replaced
+
+
+def merge_snapshots(
+    store: Store, batch: DataFrame, summary: str, keys: Sequence[str], totals: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, list[date]]:
+    """Merge deliveries into the stored snapshots, rewriting only the buckets of accounts that they touch.
+
+    The table keeps the latest delivery for each day and account, and when the first one arrived. ``totals``
+    adds up snapshots by ``keys``, among them ``day``. Returns the touched days' new rows for the ``summary``
+    table, as its stored ones plus the totals of the new buckets less those of the old, and these days.
     """
-    days = partitions_of(batch, "day")
-    rows = batch.withColumn("first_ingested_at", F.col("ingested_at"))
-    if SNAPSHOTS in store:
-        rows = rows.unionByName(store.read(SNAPSHOTS, days))
-    merged = latest_delivery(rows, SNAPSHOT_KEY, first_ingested_at=F.min("first_ingested_at"))
-    store.replace_partitions(SNAPSHOTS, clustered_by(merged, "day"), "day", days)
-    return days
+    layout.pin_layout(store)
+    rows = layout.with_id_bucket(batch.withColumn("first_ingested_at", F.col("ingested_at")), "account_id")
+    parts = partitions_of(rows, *SNAPSHOT_PARTS)
+    days = sorted({day for day, _ in parts})
+    old = store.read(SNAPSHOTS, parts, with_bucket=True) if SNAPSHOTS in store else rows.limit(0)
+    merged = latest_delivery(rows.unionByName(old), SNAPSHOT_KEY, first_ingested_at=F.min("first_ingested_at"))
+    store.replace_partitions(SNAPSHOTS, clustered_by(merged, *SNAPSHOT_PARTS), SNAPSHOT_PARTS, parts)
+
+    terms = totals(store.read(SNAPSHOTS, parts))
+    sums = [name for name in terms.columns if name not in keys]
+    if summary in store:
+        undone = totals(old).withColumns({name: -F.col(name) for name in sums})
+        standing = store.read(summary, {day.replace(day=1) for day in days}).where(F.col("day").isin(days))
+        terms = terms.union(undone).union(standing.select(terms.columns))
+    return terms.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums)), days
 
 
 def upsert(

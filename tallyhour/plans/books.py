@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import cents_sum, or_zero
-from tallyhour.operators import merges, payments, payouts, rates
-from tallyhour.periods import WEEK, Period, completed_weeks, in_utc, week_range
-from tallyhour.plans.accrual import Accrual, CurrentAccrual, WeekByWeekAccrual, snapshots_to_date
+from tallyhour.operators import layout, ledger, payments, payouts, rates
+from tallyhour.periods import WEEK, Period, completed_weeks, in_utc, week_range, weeks_to_date
+from tallyhour.plans.accrual import Accrual, CurrentAccrual, WeekByWeekAccrual
 from tallyhour.plans.hourly_table import HourlyBalanceTable
 from tallyhour.sources.inputs import Inputs, Source
+from tallyhour.sources.scratch import materialize
 from tallyhour.sources.store import Store
 from tallyhour.terms import DEFAULT_AS_OF, DEFAULT_TERMS, Terms
 
@@ -37,21 +38,9 @@ def dashboard_refresh(
 
     Each view is a table named after its job. Returns every view's row count and a control total.
     """
-    inputs, store = Inputs.of(spark, source), Store.open(spark, output)
-    for table in ("traces", "transfers", "balances", "registry", "bonuses", "payments"):
-        inputs.table(table)
-
-    period = completed_weeks(as_of, terms.weeks)
-    weekly = Accrual(inputs, period, terms, snapshots=snapshots_to_date(inputs, period, terms, as_of))
-    weekly.keeping("boundaries", "daily_supply")
-    recent_supply = weekly.daily_supply.where(F.col("day") >= completed_weeks(as_of, 1).anchor_day)
-    current = CurrentAccrual.at(spark, inputs, as_of, terms, boundaries=weekly.boundaries, daily_supply=recent_supply)
-
-    store.replace("rate_history", rates.daily_history(weekly.boundaries))
-    store.replace("weekly_payouts", payouts.order_report(weekly.report, "week_start", "total_boost"))
-    store.replace("current_payouts", payouts.order_report(current.report, "past_week_total"))
-    store.replace("reconcile_payouts", payments.reconcile_payouts(store.read("weekly_payouts"), inputs.payments))
-    store.replace("weekly_totals", payments.weekly_totals(store.read("reconcile_payouts")))
+    store = Store.open(spark, output)
+    for name, view in dashboard_views(Inputs.of(spark, source), as_of, terms).items():
+        store.replace(name, view)
     store.publish(as_of=in_utc(as_of).isoformat())
 
     control_totals = {
@@ -70,6 +59,35 @@ def dashboard_refresh(
     return reduce(DataFrame.union, summaries)
 
 
+def dashboard_views(inputs: Inputs, as_of: datetime, terms: Terms) -> dict[str, DataFrame]:
+    """The dashboard's five views by name. All inputs are checked before any work is done."""
+    for table in ("traces", "transfers", "balances", "registry", "bonuses", "payments"):
+        inputs.table(table)
+
+    # Each large table is read once for both reports. A flow's own date says which opening snapshot holds it.
+    period, last_week = completed_weeks(as_of, terms.weeks), completed_weeks(as_of, 1)
+    both = CurrentAccrual(inputs, weeks_to_date(as_of, terms.weeks), terms).keeping("boundaries", "daily_supply")
+    dated = both.partner_flows(["block_date", "block_time"])
+    moves = materialize(ledger.hourly_flows(dated, ["partner", "block_date"]))
+    shared = {"boundaries": both.boundaries, "daily_supply": both.daily_supply, "hourly_flows": moves}
+    recent = {
+        "daily_supply": both.daily_supply.where(F.col("day") >= last_week.anchor_day),
+        "hourly_flows": moves.where(F.col("block_date") >= last_week.first_day),
+    }
+    weekly = Accrual(inputs, period, terms, **shared)
+    current = CurrentAccrual.at(inputs.spark, inputs, as_of, terms, **shared | recent)
+
+    report = materialize(weekly.report)
+    reconciled = materialize(payments.reconcile_payouts(report, inputs.payments))
+    return {
+        "rate_history": rates.daily_history(both.boundaries),
+        "weekly_payouts": payouts.order_report(report, "week_start", "total_boost"),
+        "current_payouts": payouts.order_report(current.report, "past_week_total"),
+        "reconcile_payouts": reconciled,
+        "weekly_totals": payments.weekly_totals(reconciled),
+    }
+
+
 def weekly_close(
     spark: SparkSession,
     source: Source,
@@ -98,7 +116,7 @@ def weekly_close(
     for offset in range(0, len(still_open), weeks_per_step):
         weeks = still_open[offset : offset + weeks_per_step]
         report = WeekByWeekAccrual(inputs, week_range(weeks[0], weeks[-1]), terms).report
-        rows = merges.clustered_by(report.where(F.col("week_start").isin(weeks)), "week_start")
+        rows = layout.clustered_by(report.where(F.col("week_start").isin(weeks)), "week_start")
         store.replace_partitions(PAYOUT_BOOK, rows, "week_start", weeks)
         closed.update(week.isoformat() for week in weeks)
         store.publish(closed_weeks=sorted(closed))

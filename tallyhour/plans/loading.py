@@ -6,6 +6,7 @@ returns what it reads back. A stopped run publishes nothing half-done, and can s
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
@@ -14,15 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import exact_sum, with_doubles
-from tallyhour.operators import deliveries, flows, merges, positions, supply
-from tallyhour.operators.merges import LEDGER, SNAPSHOTS
+from tallyhour.operators import deliveries, flows, layout, merges, positions, supply
+from tallyhour.operators.merges import LEDGER, LEDGER_PARTS
 from tallyhour.periods import DAY, in_utc, start_of_day
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scans import arrived_between, scan_balances, scan_transfers
+from tallyhour.sources.scratch import scratch_scope
 from tallyhour.sources.store import Store
 from tallyhour.terms import DEFAULT_AS_OF, DEFAULT_TERMS, Terms
 
-__all__ = ["load_transfers", "upsert_transfers", "upsert_snapshots", "rebuild_snapshots", "balance_intervals"]
+__all__ = [
+    "load_transfers",
+    "upsert_transfers",
+    "compact_ledger",
+    "upsert_snapshots",
+    "rebuild_snapshots",
+    "balance_intervals",
+]
+
+log = logging.getLogger(__name__)
 
 QUARANTINE, SUPPLY, REBUILT_SNAPSHOTS, INTERVALS = "quarantine", "supply", "rebuilt_snapshots", "intervals"
 
@@ -37,7 +48,7 @@ def load_transfers(spark: SparkSession, source: Source, output: str | None = Non
     store.pin(ledger="all deliveries")
     checked = Inputs.of(spark, source).transfers.withColumn("status", deliveries.transfer_status())
     accepted = F.col("status") == deliveries.ACCEPTED
-    store.replace(LEDGER, checked.where(accepted).drop("status"), "block_month")
+    store.replace(LEDGER, layout.clustered_by(checked.where(accepted).drop("status"), "block_month"), "block_month")
     store.replace(QUARANTINE, checked.where(~accepted).hint("rebalance"))
     store.publish()
 
@@ -65,11 +76,64 @@ def upsert_transfers(
     """
     store = Store.open(spark, output)
     for batch in _arrival_batches(Inputs.of(spark, source).transfers, as_of, cuts, since):
-        merges.merge_transfers(store, batch)
-        store.publish()
+        _merge_and_publish(store, batch)
     return store.read(LEDGER)
 
 
+@scratch_scope()
+def _merge_and_publish(store: Store, batch: DataFrame) -> None:
+    merges.merge_transfers(store, batch)
+    store.publish()
+
+
+def compact_ledger(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    since: datetime | None = None,
+    target_mb: float = 128,
+    maintain_only: bool = False,
+) -> DataFrame:
+    """Bring the merged ``ledger`` up to date, merge its small files, and return its rows and amount by day.
+
+    The newest batch is merged twice, as overlapping scheduled runs do; ``maintain_only`` merges none.
+    Partitions without two files that add up to under half of ``target_mb`` are left alone. Files that this
+    run wrote and replaced are removed, so that any Parquet reader sees each transfer of a new ledger once.
+    What earlier runs have left is only logged, for the folder's owner to remove.
+    """
+    store = Store.open(spark, output)
+    if not maintain_only:
+        batches = list(_arrival_batches(Inputs.of(spark, source).transfers, as_of, None, since))
+        for batch in [*batches, batches[-1]]:
+            _merge_and_publish(store, batch)
+    if LEDGER not in store:
+        raise ValueError(f"{store.root} holds no ledger")
+    store.pin(ledger="latest deliveries")
+
+    def extent() -> str:
+        sizes = [size for partition in layout.file_sizes(store, LEDGER).values() for size in partition]
+        return f"{len(sizes)} files of {sum(sizes)} bytes"
+
+    before = extent()
+    if layout.merge_small_files(store, LEDGER, LEDGER_PARTS, round(target_mb * 2**20)):
+        store.publish()
+    store.remove_own_replaced()
+    log.info("the ledger had %s, and has %s", before, extent())
+
+    ledger = store.read(LEDGER)
+    if leftovers := store.unused_folders():
+        log.warning("read the ledger through Store until these folders are removed: %s", " ".join(leftovers))
+    elif store.partitions(LEDGER):
+        ledger = spark.read.parquet(f"{store.root}/{LEDGER}")
+    return ledger.groupBy("block_date").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("transfer_id").alias("n_transfers"),
+        exact_sum("amount").cast("double").alias("amount"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )
+
+
 def upsert_snapshots(
     spark: SparkSession,
     source: Source,
@@ -83,22 +147,26 @@ def upsert_snapshots(
     ``cuts`` and ``since`` are as in ``upsert_transfers``. The supply of every day that a batch touches is
     published together with its snapshots. ``n_restated`` counts the accounts that a later delivery replaced.
     """
-    store = Store.open(spark, output)
-    for batch in _arrival_batches(Inputs.of(spark, source).balances, as_of, cuts, since):
-        days = merges.merge_snapshots(store, batch)
-        totals = (
-            store.read(SNAPSHOTS, days)
-            .where("token_symbol IS NOT NULL")
-            .groupBy("day", "token_symbol")
+    store, keys = Store.open(spark, output), ["day", "token_symbol"]
+
+    def totals(snapshots: DataFrame) -> DataFrame:
+        return (
+            snapshots.where("token_symbol IS NOT NULL")
+            .groupBy(keys)
             .agg(
                 F.count("*").alias("n_accounts"),
                 F.count_if(F.expr("first_ingested_at < ingested_at")).alias("n_restated"),
-                exact_sum("balance").cast("double").alias("total_supply"),
+                exact_sum("balance").alias("total_supply"),
+                F.count("balance").alias("n_balances"),
             )
         )
-        merges.replace_days(store, SUPPLY, totals, days)
+
+    for batch in _arrival_batches(Inputs.of(spark, source).balances, as_of, cuts, since):
+        rows, days = merges.merge_snapshots(store, batch, SUPPLY, keys, totals)
+        known = F.expr("if(n_balances > 0, total_supply, NULL)")
+        merges.replace_days(store, SUPPLY, rows.where("n_accounts > 0").withColumn("total_supply", known), days)
         store.publish()
-    return merges.read_summary(store, SUPPLY)
+    return with_doubles(merges.read_summary(store, SUPPLY).drop("n_balances"))
 
 
 def _arrival_batches(
@@ -132,7 +200,7 @@ def rebuild_snapshots(
         start,
     )
     rebuilt = positions.closing_balances(moves, last_day=today - DAY)
-    store.replace(REBUILT_SNAPSHOTS, merges.clustered_by(with_doubles(rebuilt), "day"), "day")
+    store.replace(REBUILT_SNAPSHOTS, layout.clustered_by(with_doubles(rebuilt), "day"), "day")
     store.publish()
     return store.read(REBUILT_SNAPSHOTS)
 

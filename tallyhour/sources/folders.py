@@ -29,6 +29,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def data_file_sizes(self) -> list[int]:
+        """The bytes of each Parquet file directly in the folder."""
+        entries = self._files.listStatus(self._path)
+        return [entry.getLen() for entry in entries if entry.getPath().getName().endswith(".parquet")]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_class(self._path, name))
         try:
@@ -49,5 +54,5 @@ class Folder:
             raise FileExistsError(target.toString())
 
     def remove(self) -> None:
-        """Delete the folder. The library does this only to scratch tables that it has just written."""
+        """Delete the folder. The library does this only to folders that it has written in the same run."""
         self._files.delete(self._path, True)

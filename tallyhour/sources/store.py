@@ -7,7 +7,8 @@ says which folders make up each table and how far the job has got::
     <root>/ledger/write_id=<id>/block_month=2026-01-01/*.parquet
     <root>/_manifests/0000000003.json
 
-A store has one writer at a time. Nothing is deleted; ``unused_folders`` lists what may be.
+A store has one writer at a time, which deletes nothing but replaced writes of its own, and only on request.
+``unused_folders`` lists what earlier runs have left.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ import json
 import logging
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from tallyhour.sources.folders import Folder
 from tallyhour.sources.schemas import InputError
@@ -31,6 +32,12 @@ from tallyhour.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 _WRITE_COLUMN = "write_id"
+# A partition column of this name only divides the files, and is not part of the table.
+BUCKET = "bucket"
+
+# The values of all of a table's partition columns, or of one of them for every partition that has it.
+Partition = tuple | date | int
+PartitionColumns = str | Sequence[str]
 
 
 class Store:
@@ -46,6 +53,8 @@ class Store:
         self.progress: dict[str, Any] = manifest.get("progress", {})
         self._pinned: dict[str, str] = manifest.get("pinned", {})
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
+        self.has_unpublished_writes = False
+        self._own_writes: dict[tuple[str, str], list[str]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | os.PathLike | None) -> Store:
@@ -61,12 +70,14 @@ class Store:
             if self._pinned.setdefault(name, str(value)) != str(value):
                 raise InputError(f"{name}: changed since {self.root} was started; use a new output folder")
 
-    def read(self, table: str, partitions: Iterable[date] | None = None) -> DataFrame:
+    def read(self, table: str, partitions: Iterable[Partition] | None = None, with_bucket: bool = False) -> DataFrame:
         """A table, or only the given partitions of it."""
         if table not in self:
             raise KeyError(f"{self.root} has no table {table!r}, only {sorted(self._tables)}")
         entry = self._tables[table]
         schema = StructType.fromJson(entry["schema"])
+        if with_bucket:
+            schema.add(BUCKET, IntegerType())
         columns = list(schema.names)
         folders = entry["folders"] if partitions is None else _holding(entry["folders"], partitions)
         if not folders:
@@ -75,15 +86,24 @@ class Store:
         reader = self.spark.read.schema(schema.add(_WRITE_COLUMN, StringType())).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(columns)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make ``rows`` the whole table, optionally partitioned by a date column."""
+    def partitions(self, table: str) -> dict[tuple, list[str]]:
+        """The folders that make up each partition of a table."""
+        found: dict[tuple, list[str]] = {}
+        for folder in self._folders(table):
+            found.setdefault(_values(folder), []).append(f"{self.root}/{table}/{folder}")
+        return found
+
+    def replace(self, table: str, rows: DataFrame, partition_by: PartitionColumns = ()) -> None:
+        """Make ``rows`` the whole table, optionally partitioned by a date, a ``BUCKET`` or both."""
         self._write(table, rows, partition_by, keep=[])
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def append(self, table: str, rows: DataFrame, partition_by: PartitionColumns = ()) -> None:
         """Add ``rows`` to a table, which need not exist yet."""
         self._write(table, rows, partition_by, keep=self._folders(table))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, partitions: Iterable[date]) -> None:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: PartitionColumns, partitions: Iterable[Partition]
+    ) -> None:
         """Empty the given partitions and append ``rows``, which may also add to other partitions."""
         replaced = set(_holding(self._folders(table), partitions))
         self._write(table, rows, partition_by, keep=[f for f in self._folders(table) if f not in replaced])
@@ -93,41 +113,59 @@ class Store:
         version, progress = self.version + 1, self.progress | progress
         manifest = {"version": version, "progress": progress, "pinned": self._pinned, "tables": self._tables}
         self._manifests.publish_text(f"{version:010d}.json", json.dumps(manifest))
-        self.version, self.progress = version, progress
+        self.version, self.progress, self.has_unpublished_writes = version, progress, False
         log.info("published version %d of %s %s", version, self.root, progress)
 
+    def remove_own_replaced(self) -> None:
+        """Delete the folders that this object wrote and that neither it nor the published version uses."""
+        published = Store(self.spark, self.root)
+        for (table, write), folders in self._own_writes.items():
+            unused = set(folders).difference(self._folders(table), published._folders(table))
+            for folder in [write] if unused == set(folders) else unused:
+                Folder(self.spark, f"{self.root}/{table}/{folder}").remove()
+
     def unused_folders(self) -> list[str]:
-        """Writes that have been wholly replaced or were never published.
+        """Writes, or partitions of them, that have been replaced or were never published.
 
         They can be removed once no job is writing to the store or reading an older version of it.
         """
         unused = []
         for table in self._tables:
-            used = {folder.partition("/")[0] for folder in self._folders(table)}
-            base = f"{self.root}/{table}"
-            unused += [f"{base}/{name}" for name in Folder(self.spark, base).names() if name not in used]
+            base, used = f"{self.root}/{table}", set(self._folders(table))
+            levels = {folder.partition("/")[0]: folder.count("/") for folder in used}
+            for write in self._subfolders(base, "", 1):
+                folders = self._subfolders(base, write, levels.get(write, 0))
+                unused += [f"{base}/{f}" for f in folders if f not in used and f.startswith(_WRITE_COLUMN)]
         return unused
 
     def _folders(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None, keep: list[str]) -> None:
-        write = f"{_WRITE_COLUMN}={self.version + 1}-{uuid.uuid4().hex}"
-        path = f"{self.root}/{table}/{write}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        if partition_by is None:
-            written = [write]
-        else:
-            names = Folder(self.spark, path).names()
-            written = [f"{write}/{name}" for name in names if name.startswith(f"{partition_by}=")]
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": keep + written}
+    def _subfolders(self, base: str, folder: str, levels: int) -> list[str]:
+        folders = [folder]
+        for _ in range(levels):
+            below = ((f, name) for f in folders for name in Folder(self.spark, f"{base}/{f}").names() if "=" in name)
+            folders = [f"{f}/{name}".lstrip("/") for f, name in below]
+        return folders
+
+    def _write(self, table: str, rows: DataFrame, partition_by: PartitionColumns, keep: list[str]) -> None:
+        columns = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        base, write = f"{self.root}/{table}", f"{_WRITE_COLUMN}={self.version + 1}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{base}/{write}", partitionBy=columns or None)
+        written = self._own_writes[table, write] = self._subfolders(base, write, len(columns))
+        self._tables[table] = {"schema": rows.drop(BUCKET).schema.jsonValue(), "folders": keep + written}
+        self.has_unpublished_writes = True
+
+
+def partitions_of(rows: DataFrame, *columns: str) -> list[Partition]:
+    """The distinct values of some partition columns: the partitions that a batch touches."""
+    return sorted(tuple(row) if len(row) > 1 else row[0] for row in rows.select(*columns).distinct().collect())
 
 
-def partitions_of(rows: DataFrame, column: str) -> list[date]:
-    """The distinct values of a date column: the partitions that a batch touches."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
+def _values(folder: str) -> tuple[str, ...]:
+    return tuple(level.partition("=")[2] for level in folder.split("/")[1:])
 
 
-def _holding(folders: list[str], partitions: Iterable[date]) -> list[str]:
-    wanted = {value.isoformat() for value in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+def _holding(folders: list[str], partitions: Iterable[Partition]) -> list[str]:
+    wanted = {tuple(map(str, values)) if isinstance(values, tuple) else str(values) for values in partitions}
+    return [folder for folder in folders if not wanted.isdisjoint([_values(folder), *_values(folder)])]

@@ -6,23 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import exact_sum, or_zero, with_doubles
-from tallyhour.operators import broadcasts, deliveries, flows, merges, supply
+from tallyhour.operators import broadcasts, deliveries, flows, layout, merges, supply
 from tallyhour.periods import DAY
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scans import scan_balances, scan_transfers
-from tallyhour.sources.scratch import materialize
-from tallyhour.sources.store import Store
+from tallyhour.sources.scratch import materialize, scratch_scope
+from tallyhour.sources.store import BUCKET, Store, partitions_of
 from tallyhour.streaming.runner import CATCH_UP, Pace, run_stream
 from tallyhour.terms import DEFAULT_TERMS, Terms
 
 __all__ = ["stream_holder_balances", "stream_daily_supply"]
 
-APPLIED = "applied_deliveries"
+ACTIVITY = "activity"
 HOLDER_BALANCES = "holder_balances"
 DAILY_SUPPLY = "daily_supply"
 
-COMPACT_EVERY = 20
-
 
 def stream_holder_balances(
     spark: SparkSession,
@@ -33,43 +31,40 @@ def stream_holder_balances(
 ) -> DataFrame:
     """Keep every address's current balance and last transfer, from the ledger's first snapshot and the feed.
 
-    Only the latest delivery of a transfer counts, in whatever order they are read. Each one that is
-    applied is logged, so that a correction can undo its effect.
+    Only the latest delivery of a transfer counts, in whatever order they are read. Those in effect are kept
+    in a ledger, so that a correction can undo one. A batch reads only the buckets of its ids and addresses.
     """
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
     store.pin(stream="holder_balances", token=terms.token, ledger_start=terms.ledger_start)
+    layout.pin_layout(store)
     if HOLDER_BALANCES not in store:
-        _save_balances(store, _opening_balances(inputs, terms))
+        with scratch_scope():
+            store.replace(HOLDER_BALANCES, _by_address(_opening_balances(inputs, terms)), BUCKET)
         store.publish()
 
     def apply_batch(batch: DataFrame) -> None:
-        applied, undone = _log_newer_deliveries(store, batch)
-        _save_balances(store, _changed_balances(store, applied, undone, terms))
+        applied, undone = (_counted_flows(rows, terms) for rows in merges.merge_transfers(store, batch))
+        changes = applied.withColumn("n", F.lit(1)).union(undone.selectExpr("address", "block_time", "-delta", "-1"))
+        layout.append_to_log(store, ACTIVITY, layout.with_address_bucket(changes.drop("delta")), BUCKET)
+        _update_balances(store, changes)
 
     run_stream(inputs.stream("transfers", pace.max_files_per_batch), store, apply_batch, pace)
-    return with_doubles(_current(store.read(HOLDER_BALANCES)).select("address", "balance", "last_transfer"))
-
+    return with_doubles(store.read(HOLDER_BALANCES).drop("n_rows"))
 
-def _save_balances(store: Store, changed: DataFrame) -> None:
-    """Upsert balances as new versions, and now and then drop the old ones.
 
-    A batch's addresses are scattered over the whole table, so replacing them would rewrite all of it.
-    """
-    store.append(HOLDER_BALANCES, changed.withColumn("version", F.lit(store.version)))
-    if (store.version + 1) % COMPACT_EVERY == 0:
-        store.replace(HOLDER_BALANCES, _current(store.read(HOLDER_BALANCES)))
+def _by_address(rows: DataFrame) -> DataFrame:
+    return layout.clustered_by(layout.with_address_bucket(rows), BUCKET)
 
 
-def _current(versions: DataFrame) -> DataFrame:
-    """Each address's newest stored row, unless corrections have taken away all that named it."""
-    return deliveries.latest_delivery(versions, ["address"], by="version").where("n_rows > 0")
+def _buckets_of(addresses: DataFrame) -> list[int]:
+    return partitions_of(layout.with_address_bucket(addresses), BUCKET)
 
 
 def _opening_balances(inputs: Inputs, terms: Terms) -> DataFrame:
     """``address, balance, last_transfer, n_rows``, where ``n_rows`` counts the rows that name the address."""
-    latest = deliveries.latest_snapshots(inputs.balances)
+    first_day = scan_balances(inputs.balances, None, terms.ledger_start - DAY, terms.ledger_start)
     return (
-        scan_balances(latest, terms.token, terms.ledger_start - DAY, terms.ledger_start)
+        scan_balances(deliveries.latest_snapshots(first_day), terms.token)
         .where("address IS NOT NULL")
         .groupBy("address")
         .agg(
@@ -80,64 +75,41 @@ def _opening_balances(inputs: Inputs, terms: Terms) -> DataFrame:
     )
 
 
-def _log_newer_deliveries(store: Store, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Log the deliveries that are newer than any applied before. Returns them and the ones they replace."""
-    fresh = deliveries.latest_transfers(batch)
-    if APPLIED not in store:
-        store.append(APPLIED, fresh)
-        return store.read(APPLIED), fresh.limit(0)
-
-    fresh = materialize(fresh)
-    in_effect = materialize(deliveries.latest_transfers(deliveries.earlier_deliveries(store.read(APPLIED), fresh)))
-    newer = fresh.join(in_effect.where("NOT superseded"), "transfer_id", "left_anti")
-    store.append(APPLIED, newer)
-    return newer, in_effect.where("superseded")
-
-
 def _counted_flows(transfers: DataFrame, terms: Terms) -> DataFrame:
     return flows.signed_flows(scan_transfers(transfers, terms.token, terms.ledger_start))
 
 
-def _changed_balances(store: Store, applied: DataFrame, undone: DataFrame, terms: Terms) -> DataFrame:
-    """The new stored row of every address that ``applied`` or ``undone`` transfers touch."""
-    added = _counted_flows(applied, terms).selectExpr("address", "delta", "1 AS n", "block_time", "NULL AS undone_at")
-    removed = _counted_flows(undone, terms).selectExpr("address", "-delta", "-1", "NULL", "block_time")
-    changes = materialize(
-        added.union(removed)
-        .groupBy("address")
-        .agg(
+def _update_balances(store: Store, changes: DataFrame) -> None:
+    """Apply flows to the stored balances. ``n`` is 1 for a flow that now counts, and -1 for one that is undone."""
+    net = materialize(
+        changes.groupBy("address").agg(
             exact_sum("delta").alias("delta"),
             F.sum("n").alias("n"),
-            F.max("block_time").alias("added_at"),
-            F.max("undone_at").alias("undone_at"),
+            F.expr("max(block_time) FILTER (WHERE n > 0) AS added_at"),
+            F.expr("max(block_time) FILTER (WHERE n < 0) AS undone_at"),
         )
     )
-    stored = _current(store.read(HOLDER_BALANCES).join(changes, "address", "left_semi"))
-    updated = changes.join(stored, "address", "left").selectExpr(
-        "address",
-        "coalesce(balance, 0) + coalesce(delta, 0) AS balance",
-        "greatest(last_transfer, added_at) AS last_transfer",
-        "coalesce(n_rows, 0) + n AS n_rows",
-        "(undone_at = last_transfer AND (added_at IS NULL OR added_at < undone_at)) IS TRUE AS lost_last",
+    buckets = _buckets_of(net)
+    updated = materialize(
+        net.join(store.read(HOLDER_BALANCES, buckets), "address", "full")
+        .selectExpr(
+            "address",
+            "coalesce(balance, 0) + coalesce(delta, 0) AS balance",
+            "greatest(last_transfer, added_at) AS last_transfer",
+            "coalesce(n_rows, 0) + coalesce(n, 0) AS n_rows",
+            "(undone_at = last_transfer AND (added_at IS NULL OR added_at < undone_at)) IS TRUE AS lost_last",
+        )
+        .where("n_rows > 0")
     )
-    updated = materialize(updated)
+    # A maximum cannot be undone like a sum, so an address that lost its last transfer looks up the one before.
     lost = updated.where("lost_last").select("address")
-    if not lost.isEmpty():
-        found = updated.join(_last_transfers(store.read(APPLIED), lost, terms), "address", "left")
+    if searched := _buckets_of(lost):
+        own = store.read(ACTIVITY, searched).join(broadcasts.counted(lost), "address")
+        in_effect = own.groupBy("address", "block_time").agg(F.sum("n").alias("n")).where("n > 0")
+        found = updated.join(in_effect.groupBy("address").agg(F.max("block_time").alias("in_log")), "address", "left")
         updated = found.withColumn("last_transfer", F.expr("if(lost_last, in_log, last_transfer)"))
-    return updated.select("address", "balance", "last_transfer", "n_rows")
-
-
-def _last_transfers(log: DataFrame, addresses: DataFrame, terms: Terms) -> DataFrame:
-    """``address, in_log``: the time of the last transfer that is in effect for each of ``addresses``.
-
-    A maximum cannot be undone like a sum. When a correction of time, token or owner takes away an
-    address's last transfer, the one before it has to be found in the log.
-    """
-    touching = flows.signed_flows(log, ["transfer_id"]).join(broadcasts.counted(addresses), "address")
-    versions = log.join(broadcasts.counted(touching.select("transfer_id")), "transfer_id", "left_semi")
-    in_effect = _counted_flows(deliveries.latest_transfers(versions), terms)
-    return in_effect.groupBy("address").agg(F.max("block_time").alias("in_log"))
+    rows = _by_address(updated.select("address", "balance", "last_transfer", "n_rows"))
+    store.replace_partitions(HOLDER_BALANCES, rows, BUCKET, buckets)
 
 
 def stream_daily_supply(
@@ -152,20 +124,21 @@ def stream_daily_supply(
     store.pin(stream="daily_supply", token=terms.token, registry=inputs.digest("registry"))
     registry = inputs.registry
 
-    def apply_batch(batch: DataFrame) -> None:
-        days = merges.merge_snapshots(store, batch)
-        kept = scan_balances(store.read(merges.SNAPSHOTS, days), terms.token).where("balance IS NOT NULL")
-        totals = (
-            flows.with_partner(kept, registry)
+    def totals(snapshots: DataFrame) -> DataFrame:
+        return (
+            flows.with_partner(scan_balances(snapshots, terms.token).where("balance IS NOT NULL"), registry)
             .groupBy("day")
             .agg(
                 F.count("*").alias("n_accounts"),
                 exact_sum("balance").alias("total_supply"),
                 exact_sum(F.expr("nvl2(partner, balance, 0)")).alias("tracked_supply"),
             )
-            .withColumn("residual_supply", supply.untracked_part("total_supply", "tracked_supply"))
         )
-        merges.replace_days(store, DAILY_SUPPLY, with_doubles(totals), days)
+
+    def apply_batch(batch: DataFrame) -> None:
+        rows, days = merges.merge_snapshots(store, batch, DAILY_SUPPLY, ["day"], totals)
+        residual = supply.untracked_part("total_supply", "tracked_supply").alias("residual_supply")
+        merges.replace_days(store, DAILY_SUPPLY, rows.where("n_accounts > 0").select("*", residual), days)
 
     run_stream(inputs.stream("balances", pace.max_files_per_batch), store, apply_batch, pace)
-    return merges.read_summary(store, DAILY_SUPPLY)
+    return with_doubles(merges.read_summary(store, DAILY_SUPPLY))

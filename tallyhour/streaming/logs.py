@@ -1,24 +1,22 @@
 """Append-only logs fed by the transfer stream.
 
 A resend can come at any time, so what has been seen is looked up in the log itself. Logs are
-partitioned by week, and a batch reads only the days that its own rows fall on.
+partitioned by week and by bucket of ids, and a batch reads only the parts that its own rows fall in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhour.functions.utc import hour_ceiling, hour_floor, shifted, week_of_day, within
-from tallyhour.operators import flows
-from tallyhour.periods import DAY, HOUR
+from tallyhour.functions.utc import SECONDS_PER_HOUR, hour_ceiling, hour_floor, shifted, week_of_time, within
+from tallyhour.operators import broadcasts, flows, layout
+from tallyhour.operators.skew import join_pairs
+from tallyhour.periods import HOUR
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scans import scan_transfers
 from tallyhour.sources.scratch import materialize
-from tallyhour.sources.store import Store, partitions_of
+from tallyhour.sources.store import BUCKET, Store, partitions_of
 from tallyhour.streaming.runner import CATCH_UP, Pace, run_stream
 from tallyhour.terms import DEFAULT_TERMS, Terms
 
@@ -31,6 +29,12 @@ QUICK_RETURNS = "quick_returns"
 # Two deliveries are the same version of a transfer when they agree in all of these.
 VERSION_COLUMNS = ["transfer_id", "block_time", "token_symbol", "from_owner", "to_owner", "amount"]
 
+# One account that repeats one amount makes pairs by the square. Beyond this many in an hour, it is split.
+PAIRS_PER_TASK = 1_000_000
+
+_LOG_PARTS = ("week_start", BUCKET)
+_PAIR_KEY = ["partner", "address", "digits", "hr"]
+
 
 def stream_unique_transfers(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
@@ -41,9 +45,9 @@ def stream_unique_transfers(
     versions = Inputs.of(spark, source).stream("transfers", pace.max_files_per_batch)
 
     def apply_batch(batch: DataFrame) -> None:
-        store.append(TRANSFER_LOG, _not_yet_logged(store, TRANSFER_LOG, batch), "week_start")
+        layout.append_to_log(store, TRANSFER_LOG, _not_yet_logged(store, TRANSFER_LOG, batch), *_LOG_PARTS)
 
-    run_stream(versions.select(*VERSION_COLUMNS, "block_date"), store, apply_batch, pace)
+    run_stream(versions.select(VERSION_COLUMNS), store, apply_batch, pace)
     return store.read(TRANSFER_LOG).select(VERSION_COLUMNS)
 
 
@@ -62,58 +66,69 @@ def stream_quick_returns(
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
     store.pin(stream="quick_returns", token=terms.token, registry=inputs.digest("registry"))
     transfers = scan_transfers(inputs.stream("transfers", pace.max_files_per_batch), terms.token)
-    moves = flows.depositor_flows(transfers, inputs.registry, ["transfer_id", "block_time", "block_date"])
+    moves = flows.depositor_flows(transfers, inputs.registry, ["transfer_id", "block_time"])
 
     def apply_batch(batch: DataFrame) -> None:
         new = materialize(_not_yet_logged(store, MOVE_LOG, batch))
-        pairs = _quick_returns(new, new)
-        if MOVE_LOG in store:
-            days = {day + shift * DAY for day in partitions_of(new, "block_date") for shift in (-1, 0, 1)}
-            old = _logged_on(store, MOVE_LOG, days)
-            pairs = _quick_returns(new, new.union(old)).union(_quick_returns(old, new))
-        store.append(QUICK_RETURNS, pairs.hint("rebalance"))
-        store.append(MOVE_LOG, new, "week_start")
-
-    run_stream(moves, store, apply_batch, pace)
-    return store.read(QUICK_RETURNS)
+        old = materialize(_logged_near(store, new)) if MOVE_LOG in store else new.limit(0)
+        pairs = _quick_returns(new.withColumn("is_new", F.lit(True)).unionByName(old, allowMissingColumns=True))
+        layout.append_to_log(store, QUICK_RETURNS, pairs.withColumn("week", week_of_time("deposited_at")), "week")
+        layout.append_to_log(store, MOVE_LOG, new, *_LOG_PARTS)
 
-
-def _logged_on(store: Store, log: str, days: Iterable[date]) -> DataFrame:
-    days = sorted(days)
-    return store.read(log, {day - day.weekday() * DAY for day in days}).where(F.col("block_date").isin(days))
+    run_stream(moves.withColumn("hour", F.unix_seconds(hour_floor("block_time"))), store, apply_batch, pace)
+    return store.read(QUICK_RETURNS).drop("week")
 
 
 def _not_yet_logged(store: Store, log: str, batch: DataFrame) -> DataFrame:
     """The batch's distinct rows that the log does not hold, where nulls equal nulls."""
-    rows = batch.distinct().withColumn("week_start", week_of_day("block_date"))
-    return rows.subtract(_logged_on(store, log, partitions_of(batch, "block_date"))) if log in store else rows
+    layout.pin_layout(store)
+    rows = layout.with_id_bucket(batch.distinct().withColumn("week_start", week_of_time("block_time")), "transfer_id")
+    if log not in store:
+        return rows
+    rows = materialize(rows)
+    near = store.read(log, partitions_of(rows, *_LOG_PARTS), with_bucket=True)
+    ids = broadcasts.if_few(rows.select("transfer_id"), rows.count())
+    seen = near.where(layout.near_ids(rows, "transfer_id")).join(ids, "transfer_id", "left_semi")
+    return rows.subtract(seen.select(rows.columns))
+
+
+def _logged_near(store: Store, moves: DataFrame) -> DataFrame:
+    """The logged moves of the same addresses as ``moves``, in the same or a neighbouring clock hour."""
+    around = F.explode(F.array(*(F.col("hour") + n * SECONDS_PER_HOUR for n in (-1, 0, 1)))).alias("hour")
+    hours = moves.select(around).withColumn("week", week_of_time(F.timestamp_seconds("hour"))).distinct().collect()
+    logged = store.read(MOVE_LOG, {row.week for row in hours}).where(F.col("hour").isin([row.hour for row in hours]))
+    return logged.join(broadcasts.counted(moves.select("address").distinct()), "address", "left_semi")
 
 
-def _quick_returns(deposits_from: DataFrame, withdrawals_from: DataFrame) -> DataFrame:
-    """Pair the deposits among some moves with the withdrawals among others.
+def _quick_returns(moves: DataFrame) -> DataFrame:
+    """Pair the deposits among ``moves`` with the withdrawals, where at least one of the two ``is_new``.
 
     A withdrawal falls in its deposit's clock hour or in the next, so the hour is part of the join key
     and an account that repeats one amount for weeks is not compared with all of itself.
     """
     own_hour = hour_floor("block_time")
-    deposits = deposits_from.where("delta > 0").select(
+    deposits = moves.where("delta > 0").select(
         "partner",
         "address",
         F.col("delta").alias("amount"),
+        F.expr("string(delta) AS digits"),
         F.explode(F.array(own_hour, shifted(own_hour, HOUR))).alias("hr"),
         F.col("transfer_id").alias("deposit_id"),
         F.col("block_time").alias("deposited_at"),
+        F.col("is_new").alias("new_deposit"),
     )
-    withdrawals = withdrawals_from.where("delta < 0").select(
+    withdrawals = moves.where("delta < 0").select(
         "partner",
         "address",
-        (-F.col("delta")).alias("amount"),
+        F.expr("string(-delta) AS digits"),
         own_hour.alias("hr"),
         F.col("transfer_id").alias("withdrawal_id"),
         F.col("block_time").alias("withdrawn_at"),
+        F.col("is_new").alias("new_withdrawal"),
     )
     return (
-        deposits.join(withdrawals, ["partner", "address", "amount", "hr"])
+        join_pairs(deposits, withdrawals, _PAIR_KEY, "deposit_id", PAIRS_PER_TASK)
+        .where("new_deposit OR new_withdrawal")
         .where(within("withdrawn_at", F.col("deposited_at"), shifted("deposited_at", HOUR)))
         .select("partner", "address", "deposit_id", "withdrawal_id", "deposited_at", "withdrawn_at", "amount")
         .withColumn("sampled", hour_ceiling("deposited_at") < F.col("withdrawn_at"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhour import Inputs
 from tallyhour.operators import broadcasts, flows, skew
 from tallyhour.plans import calls, depositors, holders, partners, quality, reports
+from tallyhour.sources.scratch import materialize
+from tallyhour.streaming import logs
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.plans import final_plan, scans
 
@@ -103,3 +105,28 @@ def test_a_hot_key_of_a_large_lookup_is_not_shuffled(spark, settings, monkeypatc
     joined = skew.join_lookup(rows, lookup, ["key"])
     assert_same_rows(rows_of(joined), rows_of(rows.join(lookup, "key")))
     assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 1_500
+
+
+def test_hot_keys_are_found_once_for_any_number_of_lookups(spark, monkeypatch):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_ROWS", 0)
+    counted, stored = broadcasts.counted, []
+    monkeypatch.setattr(broadcasts, "counted", lambda frame: stored.append(frame.columns) or counted(frame))
+    rows = skew.SkewedRows(spark.range(30).selectExpr("id % 3 AS key"), ["key"])
+    assert [rows.join(spark.range(n).toDF("key"), n).count() for n in (1, 2, 3)] == [10, 20, 30]
+    assert stored.count(["key", "count"]) == 1
+
+
+def test_the_pairs_of_one_bot_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(logs, "PAIRS_PER_TASK", 500)
+    moves = spark.range(200).selectExpr(
+        "'alpha' AS partner",
+        "'bot' AS address",
+        "id AS transfer_id",
+        "timestamp_seconds(id) AS block_time",
+        "if(id < 100, 5D, -5D) AS delta",
+        "true AS is_new",
+    )
+    returns = logs._quick_returns(materialize(moves))
+    pairs = rows_of(returns.select("deposit_id", "withdrawal_id", F.spark_partition_id()))
+    assert sorted(row[:2] for row in pairs) == [(one, other) for one in range(100) for other in range(100, 200)]
+    assert max(Counter(task for _, _, task in pairs).values()) < len(pairs) / 4
