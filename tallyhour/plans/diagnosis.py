@@ -10,16 +10,15 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhour.functions.money import cents_difference, exact_sum, or_zero, round_cents
+from tallyhour.functions.money import cents_difference, or_zero, round_cents
 from tallyhour.functions.utc import shifted, utc_date, week_of_time
-from tallyhour.operators import broadcasts, deliveries, flows, ledger, payments, payouts, supply
+from tallyhour.operators import ledger, payments, payouts, supply
 from tallyhour.operators.payments import PAYOUT_KEY
 from tallyhour.operators.running import rows_so_far
-from tallyhour.periods import HOUR, WEEK
-from tallyhour.plans.accrual import Accrual
-from tallyhour.plans.vintages import REPORTING_DELAY, Vintages, without_redeliveries
+from tallyhour.periods import HOUR, Period, week_range
+from tallyhour.plans.accrual import Accrual, RunningAccrual
+from tallyhour.plans.vintages import REPORTING_DELAY, Vintages, with_redeliveries_reversed
 from tallyhour.sources.inputs import Source
-from tallyhour.sources.scans import scan_balances, scan_transfers
 from tallyhour.sources.scratch import materialize
 from tallyhour.terms import DEFAULT_AS_OF, DEFAULT_TERMS, Terms
 
@@ -28,7 +27,7 @@ __all__ = ["payout_gap_diagnosis"]
 # The method's flaws, in the order in which they are removed. Step 0 is the payout as reported, and
 # step n is the payout without the first n flaws.
 FLAWS = ("repeated_rows", "missing_snapshots", "sub_hour_swings", "late_rows", "membership")
-PAYER_ERROR = "payer_error"
+CAUSES = (*FLAWS, "not_computed", "payer_error")
 
 _STEPS = range(len(FLAWS) + 1)
 
@@ -48,15 +47,16 @@ def payout_gap_diagnosis(
     - ``repeated_rows``: count only the latest delivery of each transfer and snapshot.
     - ``missing_snapshots``: bridge days with no or a thin supply, and missing opening snapshots.
     - ``sub_hour_swings``: use each hour's true mean balance instead of its first.
-    - ``late_rows``: leave out what had not arrived when the week was first reported.
+    - ``late_rows``: leave out the rows and corrections that had not arrived when the week was first reported.
     - ``membership``: pay a partner only for the hours in which it was a member. Where that would lead
       away from the payment, the payer ignored membership too, and it is no cause of the difference.
 
-    What is left between that figure and the payment is ``payer_error``. ``main_cause`` names the
-    part that does most to widen the gap.
+    What is left between that figure and the payment is ``payer_error``, unless no payout could be worked
+    out, as for a week outside the report: then it is ``not_computed``. ``main_cause`` names the part that
+    does most to widen the gap.
     """
     raw = Accrual.at(spark, source, as_of, terms)
-    vintages = Vintages(Accrual(without_redeliveries(raw.inputs), raw.period, terms), reporting_delay)
+    vintages = Vintages(Accrual(with_redeliveries_reversed(raw.inputs), raw.period, terms), reporting_delay)
     clean, on_time = vintages.final(), vintages.first_reported()
 
     market = materialize(
@@ -66,7 +66,7 @@ def payout_gap_diagnosis(
         )
     )
     sampled = _by_step(raw.partner_hourly, {"repeated_rows": clean.partner_hourly, "late_rows": on_time.partner_hourly})
-    held = _adjusted_balances(materialize(sampled), clean.hourly_flows, raw)
+    held = _adjusted_balances(materialize(sampled), clean)
     accruals = (
         supply.all_balances(held, market, terms.residual_label, ["step", "hr"])
         .join(market, ["step", "hr"])
@@ -79,7 +79,7 @@ def payout_gap_diagnosis(
         .pivot("step", list(_STEPS))
         .agg(round_cents(F.max("total_boost")))
     )
-    return _split_gap(totals.join(payments.weekly_paid(raw.inputs.payments), PAYOUT_KEY, "full"))
+    return _split_gap(totals, payments.weekly_paid(raw.inputs.payments), raw.period)
 
 
 def _removed(flaw: str) -> Column:
@@ -111,11 +111,11 @@ def _supply_and_rates(daily_supply: DataFrame, hourly_rates: DataFrame) -> DataF
     )
 
 
-def _adjusted_balances(sampled: DataFrame, hourly_flows: DataFrame, accrual: Accrual) -> DataFrame:
+def _adjusted_balances(sampled: DataFrame, clean: Accrual) -> DataFrame:
     """``partner, hr, step, balance``, without the hours that a step does not pay the partner for."""
     hour_moved_in = shifted("hr", -HOUR).alias("hr")
-    swings = hourly_flows.groupBy("partner", hour_moved_in).agg(F.sum("unsampled").alias("swing"))
-    members_only = ledger.active_partner_balances(sampled.where(_removed("membership")), accrual.inputs.memberships)
+    swings = clean.hourly_flows.groupBy("partner", hour_moved_in).agg(F.sum("unsampled").alias("swing"))
+    members_only = ledger.active_partner_balances(sampled.where(_removed("membership")), clean.inputs.memberships)
     balance = (
         F.col("balance")
         + or_zero(F.when(_removed("missing_snapshots"), F.col("missing_opening")))
@@ -125,45 +125,37 @@ def _adjusted_balances(sampled: DataFrame, hourly_flows: DataFrame, accrual: Acc
         sampled.where(~_removed("membership"))
         .union(members_only)
         .join(swings, ["partner", "hr"], "left")
-        .join(materialize(_missing_openings(accrual)), "partner", "left")
+        .join(materialize(_missing_openings(clean)), "partner", "left")
         .select("partner", "hr", "step", balance.alias("balance"))
     )
 
 
-def _missing_openings(accrual: Accrual) -> DataFrame:
-    """``partner, missing_opening``: what its addresses without an opening snapshot held, by the week before."""
-    inputs, token, first_day = accrual.inputs, accrual.terms.token, accrual.period.first_day
-    snapshots = flows.tracked(scan_balances(inputs.balances, token, first_day - WEEK, first_day), inputs.registry)
-    last_seen = (
-        supply.daily_holdings(deliveries.latest_snapshots(snapshots), ["partner", "address"])
-        .groupBy("partner", "address")
-        .agg(F.max("day").alias("day"), F.max_by("balance", "day").alias("balance"))
-        .where(F.col("day") < accrual.period.anchor_day)
-    )
-    transfers = scan_transfers(inputs.transfers, token, first_day - WEEK, first_day)
-    since = (
-        flows.signed_flows(transfers, ["transfer_id", "block_date", "ingested_at"])
-        .join(broadcasts.per_partner(last_seen, inputs.registry, 1), "address")
-        .where("block_date > day")
-    )
-    moved = deliveries.latest_delivery(since, ["transfer_id", "address"]).groupBy("partner").agg(exact_sum("delta"))
-    parts = last_seen.select("partner", "balance").union(moved)
-    return parts.groupBy("partner").agg(F.sum("balance").alias("missing_opening"))
+def _missing_openings(clean: Accrual) -> DataFrame:
+    """``partner, missing_opening``: what its addresses without an opening snapshot held, by their latest one."""
+    first_week = week_range(clean.period.first_day, clean.period.first_day)
+    carried = RunningAccrual(clean.inputs, first_week, clean.terms).opening.select("partner", "anchor_balance")
+    parts = carried.union(clean.opening.selectExpr("partner", "-anchor_balance"))
+    return parts.groupBy("partner").agg(F.sum("anchor_balance").alias("missing_opening"))
 
 
-def _split_gap(totals: DataFrame) -> DataFrame:
+def _split_gap(totals: DataFrame, paid_out: DataFrame, period: Period) -> DataFrame:
     """Turn the payout at each step, in columns named by its number, and ``paid`` into their differences."""
-    *figures, members_only = (or_zero(str(step)) for step in _STEPS)
+    steps = [str(step) for step in _STEPS]
+    # In a reported week, a name that the report lacks is owed nothing. Any other missing figure is unknown.
+    rows = totals.withColumn("unknown", F.coalesce(*steps).isNull()).join(paid_out, PAYOUT_KEY, "full")
+    unknown = F.coalesce("unknown", ~F.col("week_start").between(period.first_day, period.last_week))
+
+    *figures, members_only = map(or_zero, steps)
     paid = or_zero("paid")
     payer_checked_membership = F.abs(members_only - paid) < F.abs(figures[-1] - paid)
-    figures += [F.when(payer_checked_membership, members_only).otherwise(figures[-1]), paid]
-    causes = [*FLAWS, PAYER_ERROR]
-    parts = totals.select(
+    owed = F.when(payer_checked_membership, members_only).otherwise(figures[-1])
+    figures += [owed, F.when(unknown, paid).otherwise(owed), paid]
+    parts = rows.select(
         *PAYOUT_KEY,
         F.col("0").alias("computed"),
         "paid",
         cents_difference(figures[0], paid).alias("gap"),
-        *(cents_difference(*pair).alias(cause) for cause, pair in zip(causes, pairwise(figures))),
+        *(cents_difference(*pair).alias(cause) for cause, pair in zip(CAUSES, pairwise(figures))),
     )
-    toward_gap = (F.expr(f"struct({cause} * sign(gap) AS size, '{cause}' AS name)") for cause in causes)
+    toward_gap = (F.expr(f"struct({cause} * sign(gap) AS size, '{cause}' AS name)") for cause in CAUSES)
     return parts.withColumn("main_cause", F.when(F.col("gap") != 0, F.greatest(*toward_gap)["name"]))

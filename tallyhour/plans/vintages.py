@@ -18,18 +18,32 @@ from tallyhour.sources.scratch import materialize
 REPORTING_DELAY = 6 * HOUR
 
 
+def _tracked_only(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    return (
+        flows.blank_untracked(inputs.transfers, inputs.registry, "from_owner", "to_owner"),
+        flows.blank_untracked(inputs.balances, inputs.registry, "address"),
+    )
+
+
 def without_redeliveries(inputs: Inputs) -> Inputs:
     """Inputs for partner payouts that hold only the latest delivery of each transfer and snapshot.
 
-    A row is dated by its first delivery, so that a resend does not make it look late. Untracked
-    addresses are blank.
+    Untracked addresses are blank.
+    """
+    transfers, balances = _tracked_only(inputs)
+    latest = {"transfers": deliveries.latest_transfers(transfers), "balances": deliveries.latest_snapshots(balances)}
+    return inputs.replace(**latest)
+
+
+def with_redeliveries_reversed(inputs: Inputs) -> Inputs:
+    """Inputs that add up like ``without_redeliveries``, and also do so for the rows of any earlier time.
+
+    A correction thus takes effect when it arrives, while a mere resend changes nothing.
     """
-    transfers = flows.blank_untracked(inputs.transfers, inputs.registry, "from_owner", "to_owner")
-    balances = flows.blank_untracked(inputs.balances, inputs.registry, "address")
-    first_arrival = F.min("ingested_at")
+    transfers, balances = _tracked_only(inputs)
     return inputs.replace(
-        transfers=deliveries.latest_delivery(transfers, deliveries.TRANSFER_KEY, ingested_at=first_arrival),
-        balances=deliveries.latest_delivery(balances, deliveries.SNAPSHOT_KEY, ingested_at=first_arrival),
+        transfers=deliveries.as_adjustments(transfers, deliveries.TRANSFER_KEY, "amount"),
+        balances=deliveries.as_adjustments(balances, deliveries.SNAPSHOT_KEY, "balance"),
     )
 
 

@@ -9,7 +9,7 @@ from tallyhour.plans import diagnosis
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import LOW, at, call, on, payment, snapshot, transfer, write_tables
 
-CAUSES = [*diagnosis.FLAWS, diagnosis.PAYER_ERROR]
+CAUSES = [*diagnosis.FLAWS, "payer_error"]
 MILLION = 1_000_000
 MILLION_FOR_AN_HOUR = MILLION * ((LOW / 1e27) ** 31_536_000 - 1) / 8760
 
@@ -69,3 +69,35 @@ def test_causes_add_up_to_the_back_test_gap(spark, awkward):
     assert_same_rows([row[:4] for row in rows], [row[:4] for row in back_test])
     for _, _, computed, paid, gap, *parts, _ in rows:
         assert gap == round((computed or 0) - (paid or 0), 2) == round(sum(parts), 2)
+
+
+def test_old_snapshots_late_corrections_and_unreported_weeks_are_not_the_payers_fault(spark, tmp_path):
+    first = transfer("2026-04-05", "X", "corrected", MILLION, transfer_id=1)
+    resent = transfer("2026-04-05", "X", "resent", MILLION, transfer_id=2)
+    after_the_report = {"ingested_at": at("2026-04-07")}
+    paid = {"corrected": 24, "resent": 24, "dormant": 2 * 168, "stranger": 5}
+    folder = write_tables(
+        tmp_path,
+        traces=[call("2026-01-01", LOW)],
+        transfers=[
+            *(first, first | after_the_report | {"amount": 3 * MILLION}),
+            *(resent, resent | after_the_report),
+            transfer("2026-03-20", "X", "dormant", MILLION),
+        ],
+        balances=[snapshot("2026-02-01", "dormant", 5 * MILLION), snapshot("2026-03-19", "dormant", MILLION)],
+        registry=[(name, name) for name in ("corrected", "resent", "dormant")],
+        payments=[
+            *(payment("2026-03-30", name, round(hours * MILLION_FOR_AN_HOUR, 2)) for name, hours in paid.items()),
+            payment("2026-01-05", "resent", 150.0),
+        ],
+    )
+    rows = diagnosis.payout_gap_diagnosis(spark, folder, terms=Terms(weeks=1)).where("paid IS NOT NULL").collect()
+    assert {(str(row.week_start), row.partner): row.main_cause for row in rows} == {
+        ("2026-03-30", "corrected"): "late_rows",
+        ("2026-03-30", "resent"): "repeated_rows",
+        ("2026-03-30", "dormant"): "missing_snapshots",
+        ("2026-03-30", "stranger"): "payer_error",
+        ("2026-01-05", "resent"): "not_computed",
+    }
+    assert [row.partner for row in rows if row.payer_error] == ["stranger"]
+    assert [row.late_rows for row in rows if row.late_rows] == [pytest.approx(48 * MILLION_FOR_AN_HOUR, abs=0.011)]
