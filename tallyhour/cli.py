@@ -15,11 +15,15 @@ from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from tallyhour import catalog
 from tallyhour.periods import in_utc
 from tallyhour.session import build_session
+from tallyhour.sources.inputs import Inputs
+from tallyhour.sources.schemas import InputError
 from tallyhour.sources.scratch import scratch_scope
+from tallyhour.sources.store import Store
 from tallyhour.streaming.runner import Pace
 from tallyhour.terms import Terms
 
@@ -50,9 +54,26 @@ def terms_file(path: str) -> Terms:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def named_input(text: str) -> tuple[str, str]:
+    """An input's name, an equals sign, and where to find it."""
+    name, place = text.split("=", 1)
+    return name, place
+
+
+def _inputs(spark: SparkSession, folder: str | None, tables: list[tuple], stored: list[tuple]) -> Inputs:
+    given = {name: spark.table(table) for name, table in tables}
+    for name, path in stored:
+        root, _, table = path.rstrip("/").rpartition("/")
+        if table not in (store := Store(spark, root or ".")):
+            raise InputError(f"{name}: no job has published {path}")
+        given[name] = store.read(table)
+    return Inputs(spark, folder, **given)
+
+
 # How an option is parsed, by the annotation of the job's parameter.
 _OPTION_KINDS: dict[str, dict[str, Any]] = {
     "bool": {"action": "store_true"},
+    "str": {"metavar": "NAME"},
     "int": {"type": int, "metavar": "N"},
     "float": {"type": float, "metavar": "X"},
     "date": {"type": date.fromisoformat, "metavar": "DATE"},
@@ -79,7 +100,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     add = command.add_argument
-    add("--input", required=True, metavar="FOLDER", help="folder that holds the input tables")
+    add("--input", default=None, metavar="FOLDER", help="folder that holds the input tables")
+    named = {"action": "append", "default": [], "type": named_input}
+    add("--table", metavar="INPUT=TABLE", help="read one input from a catalog table instead", **named)
+    add("--stored", metavar="INPUT=FOLDER/TABLE", help="read one input from another job's output instead", **named)
     add("--save", default=None, metavar="PATH", help="write the result to this new path instead of showing it")
     add("--format", default="parquet", choices=["parquet", "csv", "json"], help="file format for --save")
     add("--show", default=200, type=int, metavar="N", help="rows to show (default: 200)")
@@ -101,7 +125,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
-    name, source, save, file_format, rows = (options.pop(key) for key in ("job", "input", "save", "format", "show"))
+    name, save, file_format, rows = (options.pop(key) for key in ("job", "save", "format", "show"))
+    places = [options.pop(key) for key in ("input", "table", "stored")]
     pace = {key: options.pop(key) for key in ("max_files_per_batch", "poll_every") if key in options}
     if pace:
         options["pace"] = Pace(**pace)
@@ -110,7 +135,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhour").setLevel(logging.INFO)
     try:
         with scratch_scope():
-            result = catalog.JOBS[name](build_session(), source, **options)
+            spark = build_session()
+            result = catalog.JOBS[name](spark, _inputs(spark, *places), **options)
             if save:
                 result.write.format(file_format).option("header", True).save(save)
             else:

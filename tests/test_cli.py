@@ -4,6 +4,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from tallyhour import Store, Terms, cli
+from tests.support.compare import assert_as_defined
 from tests.support.tables import at, on, write_tables
 from tests.support.worked_example import example_tables
 
@@ -61,3 +62,15 @@ def test_a_stream_keeps_its_tables_and_shows_its_result(spark, example, tmp_path
     assert cli.main(["stream_rate_history", "--input", example, "--output", output, "--max-files-per-batch", "1"]) == 0
     assert "2026-04-01" in capsys.readouterr().out
     assert Store(spark, output).read("rate_history").count() == 3
+
+
+def test_inputs_can_be_catalog_tables_or_another_jobs_output(spark, example, tmp_path, capsys):
+    spark.read.parquet(f"{example}/registry.parquet").createOrReplaceTempView("tracked_addresses")
+    assert cli.main(["load_transfers", "--input", example, "--output", f"{tmp_path}/clean"]) == 0
+    job = ["attribute_transfers", "--as-of", "2026-04-08", "--table", "registry=tracked_addresses"]
+    assert cli.main([*job, "--stored", f"transfers={tmp_path}/clean/ledger", "--save", f"{tmp_path}/flows"]) == 0
+    assert_as_defined(spark.read.parquet(f"{tmp_path}/flows"), "attribute_transfers", example)
+
+    for wrong in (["--stored", f"transfers={tmp_path}/none"], ["--table", "transfers=tracked_addresses"], []):
+        assert cli.main(job + wrong) == 1
+        assert "transfers: " in capsys.readouterr().err
