@@ -27,8 +27,9 @@ from tallyhour.plans import (
     quality,
     reports,
     stages,
+    warehouse,
 )
-from tallyhour.streaming import aggregates, balances, logs
+from tallyhour.streaming import aggregates, balances, editions, logs
 
 MODULES = (
     reports,
@@ -47,7 +48,9 @@ MODULES = (
     outlook,
     loading,
     books,
+    warehouse,
     aggregates,
+    editions,
     balances,
     logs,
     stages,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,13 +69,13 @@ def prorate_bonus(periods: DataFrame, bonuses: DataFrame) -> DataFrame:
     return _with_bonus(periods, bonuses, or_zero("weekly_bonus") * F.col("hours_counted") / HOURS_PER_WEEK)
 
 
-def pivot_periods(periods: DataFrame) -> DataFrame:
-    """One row per partner, last week beside this week. An absent window has null amounts and 0 hours."""
+def pivot_periods(periods: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """A row per ``keys`` and partner, last week beside this week. An absent window has null amounts and 0 hours."""
 
     def cell(window: str, measure: str) -> Column:
         return F.expr(f"max({measure}) FILTER (WHERE window_label = '{window}')")
 
-    return periods.groupBy("partner").agg(
+    return periods.groupBy(*keys, "partner").agg(
         *(cell(window, measure).alias(name) for name, (window, measure) in PIVOTED_AMOUNTS.items()),
         or_zero(cell(CURRENT_WEEK, "hours_counted")).alias("current_week_hours"),
     )

@@ -49,8 +49,14 @@ class Inputs:
         swapped._given, swapped._opened = self._given | swapped._given, self._opened
         return swapped
 
+    def reopened(self, *names: str) -> Inputs:
+        """The same inputs, except that the files of the named tables are listed afresh."""
+        fresh = self.replace()
+        fresh._opened = {name: table for name, table in self._opened.items() if name not in names}
+        return fresh
+
     def table(self, name: str) -> DataFrame:
-        """A table by name. Its files are listed once, so those that arrive later need a new ``Inputs``."""
+        """A table by name. Its files are listed once, so those that arrive later need ``reopened``."""
         if name in self._given:
             return self._given[name]
         if name not in self._opened:

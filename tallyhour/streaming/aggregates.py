@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import time
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhour.functions.money import exact_sum, with_cents, with_doubles
 from tallyhour.functions.utc import midnight, utc_date
 from tallyhour.operators import calendars, flows, ledger, merges, payouts, rates, supply
-from tallyhour.periods import start_of_week
+from tallyhour.periods import start_of_hour, start_of_week
 from tallyhour.plans.accrual import CurrentAccrual
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scans import scan_balances, scan_transfers
@@ -83,22 +84,29 @@ def stream_week_to_date(
 ) -> DataFrame:
     """Keep each partner's payout for the running week current as transfers arrive.
 
-    The figures are those of the current report at ``as_of``, which stands still during a run. The stream's
-    state is every partner's net flow per hour, so each later run may carry on with a later ``as_of``.
+    The figures are those of the current report at ``as_of``. In a polling run the clock moves on from there,
+    and the report is renewed every hour, with the rates and snapshots of that time, even if no transfer
+    comes. The stream's state is every partner's net flow per hour, so a later run may have any ``as_of``.
     """
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
     store.pin(stream="week_to_date", token=terms.token, registry=inputs.digest("registry"))
-    static = CurrentAccrual.at(spark, inputs, as_of, terms).keeping("opening", "rates")
     transfers = scan_transfers(inputs.stream("transfers", pace.max_files_per_batch), terms.token)
     # Sunday's last transfers share an hour start with Monday's first, but are already in Sunday's snapshot.
     moves = flows.attribute_transfers(transfers, inputs.registry, ["block_date", "block_time"])
     key = ["partner", "block_date", "hr"]
     hourly = ledger.hourly_flows(moves, ["partner", "block_date"]).select(*key, "delta")
+    started = time.monotonic()
+
+    def clock() -> datetime:
+        return start_of_hour(as_of + timedelta(seconds=time.monotonic() - started if pace.poll_every else 0))
 
     def write_report() -> None:
+        now = clock()
+        store.progress["as_of"] = now.isoformat()
+        static = CurrentAccrual.at(spark, inputs.reopened("traces", "balances"), now, terms)
         recent = store.read(NET_FLOWS).where(F.col("block_date") >= static.period.first_day)
         balances = ledger.hourly_balances(static.opening, recent, static.grid)
-        accruals = static.accrue(balances.where(F.col("hr") >= start_of_week(as_of)))
+        accruals = static.accrue(balances.where(F.col("hr") >= start_of_week(now)))
         owed = payouts.prorate_bonus(payouts.rollup(accruals, "partner"), inputs.bonuses)
         everyone = calendars.partner_names(inputs.registry).join(owed, "partner", "left")
         store.replace(WEEK_TO_DATE, with_cents(everyone.fillna(0, ["hours_counted"]), *payouts.AMOUNTS))
@@ -107,8 +115,13 @@ def stream_week_to_date(
         merges.upsert(store, NET_FLOWS, changed, key, F.col("block_date"))
         write_report()
 
+    def follow_clock() -> None:
+        if NET_FLOWS in store and store.progress.get("as_of") != clock().isoformat():
+            write_report()
+            store.publish()
+
     version = store.version
-    run_stream(hourly, store, apply_batch, pace, "update")
+    run_stream(hourly, store, apply_batch, pace, "update", follow_clock)
     if store.version == version:
         # No transfer has arrived, but the clock or the static tables may have moved on.
         write_report()

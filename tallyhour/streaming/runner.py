@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -35,13 +36,16 @@ def run_stream(
     apply_batch: Callable[[DataFrame], None],
     pace: Pace,
     output_mode: str = "append",
+    on_poll: Callable[[], None] | None = None,
 ) -> None:
     """Hand each micro-batch to ``apply_batch``, and publish its writes to ``store`` with the batch's number.
 
     Spark repeats the last batch if it stopped before recording that the batch was done. The number in
     the store tells whether its writes were published by then. The stream's checkpoint lies inside the
-    store, so that the two cannot be mismatched.
+    store, so that the two cannot be mismatched. While the stream polls, ``on_poll`` is called between
+    batches, whether or not anything arrives.
     """
+    one_writer = threading.Lock()
 
     @scratch_scope()
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -49,8 +53,9 @@ def run_stream(
         if output_mode != "append":
             batch = materialize(batch, into=store.spark)
         if batch_id != store.progress.get("batch_id"):
-            apply_batch(batch)
-            store.publish(batch_id=batch_id)
+            with one_writer:
+                apply_batch(batch)
+                store.publish(batch_id=batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_stream")
     if pace.poll_every is None:
@@ -59,6 +64,11 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{pace.poll_every.total_seconds()} seconds")
     query = writer.foreachBatch(handle).start()
     try:
+        while on_poll and pace.poll_every and not query.awaitTermination(pace.poll_every.total_seconds()):
+            # A batch that failed may have left writes behind, which must not be published.
+            with one_writer, scratch_scope():
+                if not store.has_unpublished_writes:
+                    on_poll()
         query.awaitTermination()
     finally:
         query.stop()

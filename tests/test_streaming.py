@@ -4,15 +4,20 @@ import os
 import time
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhour import InputError, Inputs, Store, Terms, catalog
-from tallyhour.streaming import aggregates, balances, logs
+from tallyhour.operators import layout
+from tallyhour.plans import reports
+from tallyhour.sources.scans import arrived_between
+from tallyhour.streaming import aggregates, balances, editions, logs
 from tallyhour.streaming.runner import Pace
-from tests.support.compare import assert_as_defined, rows_of
-from tests.support.tables import at, deliver, snapshot, transfer, write_tables
+from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
+from tests.support.failures import stopped_at_publish
+from tests.support.tables import HIGH, LOW, at, call, deliver, snapshot, transfer, write_tables
 
 FEEDS = dict.fromkeys([*aggregates.__all__, *balances.__all__, *logs.__all__], "transfers")
 FEEDS |= {"stream_rate_history": "traces", "stream_daily_supply": "balances"}
@@ -61,7 +66,7 @@ def test_a_partitioned_ledger_can_be_streamed(spark, awkward, tmp_path):
 
 
 def test_a_correction_undoes_a_transfer_completely(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(balances, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(layout, "MAX_LOG_FOLDERS", 1)
     mistaken = transfer("2026-02-02", "a", "typo", 30, transfer_id=1)
     rows = [transfer("2026-01-10", "a", "b", 5), mistaken]
     folder = write_tables(tmp_path / "raw", transfers=rows, balances=[snapshot("2026-01-04", "a", 100)])
@@ -124,3 +129,54 @@ def test_a_polling_stream_picks_up_new_files(spark, pool, tmp_path):
             query.processAllAvailable()
             query.stop()
     assert running.result().count() == 2
+
+
+def test_a_polling_report_follows_the_clock_and_takes_up_new_rates(spark, pool, tmp_path, monkeypatch):
+    session, output, elapsed = spark.newSession(), tmp_path / "store", [0]
+    monkeypatch.setattr(aggregates, "time", SimpleNamespace(monotonic=lambda: elapsed[0]))
+    rows = [transfer("2026-04-06 02:00", "x", "A", 1e6)]
+    folder = write_tables(tmp_path / "raw", transfers=rows, registry=[("A", "alpha")])
+    polling = Pace(poll_every=timedelta(seconds=0.5))
+    running = pool.submit(aggregates.stream_week_to_date, session, folder, output, at("2026-04-06 01:30"), pace=polling)
+
+    def report_at(hour):
+        deadline = time.monotonic() + 300
+        while (store := Store(spark, output)).progress.get("as_of") != at(hour).isoformat():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+        return rows_of(store.read("week_to_date"))
+
+    try:
+        assert report_at("2026-04-06 01:00") == [("alpha", 1, 0, None, 0, None)]
+        deliver(folder, "traces", [call("2026-04-06", LOW)])
+        elapsed[0] = 3 * 3600
+        assert report_at("2026-04-06 04:00") == [("alpha", 4, 5e5, 9.13, 0, 9.13)]
+    finally:
+        for query in session.streams.active:
+            query.stop()
+    assert running.result().count() == 1
+
+
+def test_editions_are_the_current_report_on_what_had_arrived_and_a_lagging_feed_revises_them(spark, pool, tmp_path):
+    output = tmp_path / "store"
+    folder = write_tables(
+        tmp_path / "raw",
+        traces=[call("2026-01-01", LOW)],
+        transfers=[transfer("2026-03-29 23:30", "x", "A", 1e6), transfer("2026-04-06 02:00", "A", "x", 5e5)],
+        registry=[("A", "alpha")],
+        bonuses=[("alpha", 168.0)],
+    )
+    with stopped_at_publish(after=True):
+        editions.stream_live_payouts(spark, folder, output)
+    deliver(folder, "traces", [call("2026-03-31", HIGH, arrived="2026-04-02 10:00")])
+    deliver(folder, "balances", [snapshot("2026-03-29", "A", 1e6), snapshot("2026-03-29", None, 3e6)])
+    with stopped_at_publish():
+        editions.stream_live_payouts(spark, folder, output)
+
+    def report(as_of):
+        raw = Inputs(spark, folder)
+        known = {name: arrived_between(raw.table(name), end=as_of) for name in ("traces", "transfers", "balances")}
+        return [(as_of, *row) for row in rows_of(reports.current_payouts(spark, raw.replace(**known), as_of))]
+
+    clocks = map(at, ["2026-03-30 00:00", "2026-03-30 02:00", "2026-04-02 11:00", "2026-04-06 03:00"])
+    assert_same_rows(rows_of(editions.stream_live_payouts(spark, folder, output)), sum(pool.map(report, clocks), []))
