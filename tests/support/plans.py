@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 # Operators whose cost does not shrink as a cluster grows.
 _UNSCALABLE = {
@@ -20,6 +21,16 @@ def final_plan(frame: DataFrame) -> str:
     return plan.partition("\n+- == Initial Plan ==")[0]
 
 
+def checking_plans(write: Callable) -> Callable:
+    """A writer's method that first makes sure that what it is about to write has a plan that can scale."""
+
+    def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable(final_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    return check_and_write
+
+
 def scans(plan: str, column: str) -> list[str]:
     """The file scans that read ``column``."""
     return re.findall(rf"FileScan parquet \[[^\]]*\b{column}#.*", plan)

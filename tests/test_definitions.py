@@ -1,17 +1,18 @@
 """Every job that has an SQL definition returns what that says, by a plan that can scale."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallyhour import Inputs, catalog
+from tallyhour import Inputs, Store, catalog
 from tests.support.compare import assert_as_defined
-from tests.support.plans import assert_scalable, final_plan
+from tests.support.plans import assert_scalable, checking_plans, final_plan
 
 DEFINED_JOBS = [name for name in catalog.JOBS if catalog.has_definition(name)]
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark, pool, awkward, sample):
-    """Starts the selected cases ahead of their tests."""
+    """Starts the selected cases ahead of their tests. Every table that they write has its plan checked too."""
     inputs = {"awkward": Inputs(spark, awkward), "sample": Inputs(spark, sample)}
 
     def run(job, data):
@@ -19,7 +20,9 @@ def runs(request, spark, pool, awkward, sample):
         return result.toArrow(), final_plan(result), inputs[data].folder
 
     cases = [item.callspec.params for item in request.session.items if item.function is test_job_matches_definition]
-    return {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checking_plans(DataFrameWriter.parquet))
+        yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
 
 
 @pytest.mark.parametrize("job", DEFINED_JOBS)
@@ -31,5 +34,10 @@ def test_job_matches_definition(runs, job, data):
     assert_scalable(plan)
 
 
+def test_the_plan_check_reaches_into_a_stored_table(spark, runs):
+    with pytest.raises(AssertionError, match="window without partitions"):
+        Store.open(spark, None).replace("ranks", spark.range(3).selectExpr("rank() OVER (ORDER BY id) AS rank"))
+
+
 def test_job_names_are_unique():
     assert len(catalog.JOBS) == sum(len(module.__all__) for module in catalog.MODULES)

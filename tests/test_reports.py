@@ -155,3 +155,15 @@ def test_other_terms_describe_another_programme(spark, frame, example):
     boost = round(5e6 * 85 * ((HIGH / 1e27) ** (360 * 86_400) - 1) / (360 * 24), 2)
     assert report[0][1:] == ("alpha", round(5e6 * 87 / 168, 2), boost, 0.0, boost)
     assert report[-1][1] == "others"
+
+
+def test_reports_over_several_weeks_come_in_their_stated_order(spark, awkward):
+    def by_week(row):
+        return -row.week_start.toordinal()
+
+    def by_total(row):
+        return row.total_boost is None, -(row.total_boost or 0)
+
+    weekly, ranked = (job(spark, awkward).collect() for job in (reports.weekly_payouts, stages.order_report))
+    assert weekly == sorted(weekly, key=lambda row: (by_week(row), by_total(row), row.partner))
+    assert ranked == sorted(weekly, key=lambda row: (by_total(row), by_week(row), row.partner)) != weekly
