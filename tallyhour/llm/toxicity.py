@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tallyhour.llm.batches import per_text
 from tallyhour.llm.examples import MAX_EXAMPLES, labelled_texts
-from tallyhour.llm.frames import with_derived
+from tallyhour.llm.frames import once, with_derived
 from tallyhour.llm.fuzzy import STEM_MARK, FuzzyMatcher
+from tallyhour.operators import broadcasts
 from tallyhour.sources.scratch import materialize, scratch_scope
 
 # English, French, German and Spanish words that address someone, and that report what someone said.
@@ -187,8 +188,10 @@ def train_toxicity_model(
     if toxic_share in (None, 0, 1):
         return ToxicityModel(Lexicon(known))
 
-    usage = materialize(_usage(examples))
-    terms = _abusive_terms(usage, max_terms) | known
+    never_terms = F.lit(["", _OPEN, _CLOSE, *ADDRESSING, *REPORTING])
+    texts = examples.withColumn("words", once(F.array_except(per_text(_words, "array<string>"), never_terms)))
+    usage = materialize(_usage(texts))
+    terms = _abusive_terms(texts, usage, max_terms) | known
     if not terms:
         return ToxicityModel(Lexicon(terms))
     lexicon = Lexicon(terms, _ordinary_words(usage, Lexicon(terms), 20 * max_terms))
@@ -201,33 +204,51 @@ def train_toxicity_model(
     return ToxicityModel(lexicon, curve.intercept, tuple(curve.coefficients.toArray().tolist()))
 
 
-def _usage(examples: DataFrame) -> DataFrame:
-    """``term, toxic, clean``: how many texts of each kind use a word, or a word with a stem."""
-    stems = [
-        f"transform(filter(words, w -> length(w) >= {n}), w -> left(w, {n}) || '{STEM_MARK}')" for n in _STEM_LETTERS
-    ]
+def _terms_for(word: Column) -> Column:
+    """The terms that could stand for a word: itself and its stems."""
+    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(STEM_MARK))) for n in _STEM_LETTERS)
+    return F.array_compact(F.array(word, *stems))
+
+
+def _usage(texts: DataFrame) -> DataFrame:
+    """``term, toxic, clean``: how many texts of each kind have a term among their ``words``."""
     return (
-        examples.select("label", F.array_distinct(per_text(_words, "array<string>")).alias("words"))
-        .selectExpr("label", f"explode(array_distinct(concat(words, {', '.join(stems)}))) AS term")
-        .where(~F.col("term").isin("", _OPEN, _CLOSE, *ADDRESSING, *REPORTING))
+        texts.select("label", F.explode(F.array_distinct(F.flatten(F.transform("words", _terms_for)))).alias("term"))
         .groupBy("term")
         .agg(F.expr("count_if(label = 1) AS toxic"), F.expr("count_if(label = 0) AS clean"))
     )
 
 
-def _abusive_terms(usage: DataFrame, max_terms: int) -> dict[str, float]:
-    """The terms that are likelier abusive than not, given the labels of the texts that use them."""
+def _abusive_terms(texts: DataFrame, usage: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms that are likelier abusive than not, given the labels of the texts that use them.
+
+    Every rare word of a much copied toxic text looks abusive at first. So the suspects are tried again, and
+    now the texts that the same two stronger words explain count as a single witness.
+    """
     by_chance = usage.selectExpr("(sum(toxic) + 1) / (sum(toxic + clean) + 2)").first()[0]
     if by_chance is None or by_chance >= _TOXIC_IF_USED:
         return {}
-    log_odds = (
-        math.log(_ABUSIVE_WORDS)
-        + F.col("toxic") * math.log(_TOXIC_IF_USED / by_chance)
-        + F.col("clean") * math.log((1 - _TOXIC_IF_USED) / (1 - by_chance))
+
+    def log_odds(toxic: str) -> Column:
+        against = F.col("clean") * math.log((1 - _TOXIC_IF_USED) / (1 - by_chance))
+        return math.log(_ABUSIVE_WORDS) + F.col(toxic) * math.log(_TOXIC_IF_USED / by_chance) + against
+
+    strongest_first = F.sort_array(F.collect_list(F.struct(log_odds("toxic"), "word", *usage.columns)), asc=False)
+    witness = F.expr("if(array_contains(strongest, word), xxhash64(doc_id), xxhash64(strongest))")
+    convicted = (
+        texts.where("label = 1")
+        .select("doc_id", F.explode("words").alias("word"))
+        .withColumn("term", F.explode(_terms_for(F.col("word"))))
+        .join(broadcasts.counted(usage.where(log_odds("toxic") > 0)), "term")
+        .groupBy("doc_id")
+        .agg(strongest_first.alias("suspects"))
+        .selectExpr("doc_id", "slice(array_distinct(suspects.word), 1, 2) AS strongest", "inline(suspects)")
+        .groupBy(usage.columns)
+        .agg(F.count_distinct(witness).alias("witnesses"))
+        .where(log_odds("witnesses") > 0)
     )
-    weight = F.expr("toxic / (toxic + clean)") / (1 + F.exp(-log_odds))
-    likeliest = usage.where(log_odds > 0).orderBy(log_odds.desc(), "term").limit(max_terms)
-    return dict(likeliest.select("term", weight).collect())
+    weight = F.expr("toxic / (toxic + clean)") / (1 + F.exp(-log_odds("witnesses")))
+    return dict(convicted.orderBy(log_odds("witnesses").desc(), "term").select("term", weight).take(max_terms))
 
 
 def _ordinary_words(usage: DataFrame, lexicon: Lexicon, max_words: int) -> frozenset[str]:
