@@ -24,6 +24,11 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
+def decodable(column: str = "text") -> Column:
+    """A text column with any bytes that are not UTF-8, which Spark tolerates and Arrow does not, replaced."""
+    return F.make_valid_utf8(column).alias(column)
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, column: str = "text") -> Column:
     """Apply a ``function`` that returns one value for each text of a chunk."""
 
@@ -31,4 +36,4 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, column:
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
 
-    return apply(column)
+    return apply(decodable(column))

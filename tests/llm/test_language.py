@@ -88,3 +88,9 @@ def test_a_tie_goes_to_the_first_name_and_no_examples_to_none(frame):
     for examples, expected in [(twins, ("a", 0.5)), (twins.limit(0), ("und", 0))]:
         row = language.identify_languages(twins, language.train_language_model(examples)).first()
         assert (row.lang_pred, row.score) == expected
+
+
+def test_bytes_that_are_not_utf8_count_as_a_gap(frame):
+    # The text is corrupted on purpose.
+    docs = frame("raw binary", [(b"kati \xff sulla",)]).selectExpr("string(raw) AS text", "'north' AS lang")
+    assert language.identify_languages(docs, language.train_language_model(docs)).first().lang_pred == "north"
