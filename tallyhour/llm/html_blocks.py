@@ -24,6 +24,11 @@ _ENDED_BY = {"li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}
 _ENDED_BY |= {"td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
 _NAME_PART = re.compile(r"[A-Za-z][a-z]+|[A-Z]{2,}")
+# Stems of the class names that sites give to what is not the article, unless as in "has-comments".
+_CLUTTER_NAME = re.compile(
+    r"comment|repl[yi]|discuss|respon[ds]e?s?$|sidebar|widget|related|recommend|^ads?$|advert|sponsor|promo|banner"
+    r"|cookie|consent|notice|popup|modal|newsletter|subscri|share|social|^nav|nav$|menu|crumb|foot|masthead"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Wording that is typical of notices, adverts, forms and comment threads.
 _STOCK_WORDING = re.compile(
@@ -48,9 +53,12 @@ class Element:
         if tag in _NOT_TEXT or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
             marks.add("unseen")
         if tag in _BLOCK and attributes:
-            names = _NAME_PART.findall(" ".join(attributes.get(key) or "" for key in ("class", "id", "role")))
-            marks.update(f"name:{name.lower()}" for name in names)
-            self.nearest_names = [f"near:{name.lower()}" for name in names] or self.nearest_names
+            called = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+            names = [name.lower() for name in _NAME_PART.findall(called)]
+            if any(map(_CLUTTER_NAME.search, names)) and {"has", "no", "with"}.isdisjoint(names):
+                names.append("(clutter)")
+            marks.update(f"name:{name}" for name in names)
+            self.nearest_names = [f"near:{name}" for name in names] or self.nearest_names
         if not marks <= self.marks:
             self.marks |= marks
 
