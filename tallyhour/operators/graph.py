@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhour.operators import broadcasts
 from tallyhour.operators.running import rows_before
 from tallyhour.operators.skew import SkewedRows, join_lookup
 from tallyhour.sources.scratch import keeps_only_result, materialize
@@ -32,10 +33,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in count():
         lowest = F.min(F.least(_ticket("node", seed), _ticket("neighbour", seed)))
         merged = materialize(links.groupBy("node").agg(lowest["holder"].alias("component")))
-        merges.append(merged)
+        n_nodes = merged.count()
+        merges.append((merged, n_nodes))
+        # Each link is listed both ways, so both of its ends have the same hubs.
+        by_node = SkewedRows(links, ["node"])
+        turned = by_node.join(merged, n_nodes).selectExpr("neighbour AS node", "component AS other")
         links = materialize(
-            links.join(merged, "node")
-            .join(merged.toDF("neighbour", "other"), "neighbour")
+            by_node.join(merged, n_nodes, rows=turned)
             .where("component != other")
             .selectExpr("component AS node", "other AS neighbour")
             .distinct()
@@ -43,10 +47,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
 
-    components = merges.pop()
-    for merged in reversed(merges):
-        onward = merged.join(components.toDF("component", "final"), "component", "left")
-        components = onward.selectExpr("node", "coalesce(final, component) AS component")
+    components, n_later = merges.pop()
+    for merged, n_nodes in reversed(merges):
+        # A lookup that is too large to broadcast is read twice.
+        later = components if n_later <= broadcasts.MAX_BROADCAST_ROWS else materialize(components)
+        onward = SkewedRows(merged, ["component"]).join(later.toDF("component", "final"), n_later, "left")
+        components, n_later = onward.selectExpr("node", "coalesce(final, component) AS component"), n_nodes
     return components
 
 
@@ -85,7 +91,8 @@ def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     routes = edges.selectExpr("node", "at AS departs", "next", "at AS arrives", "1 AS length")
-    routes = SkewedRows(routes.union(materialize(_relay_shortcuts(edges))), ["node"])
+    routes = routes.union(materialize(_relay_shortcuts(edges)))
+    by_node = SkewedRows(routes, ["node"])
     arrivals = new = origins.selectExpr("origin", "node", "0 AS hops", "reached_at")
     by_fewer_hops = F.min("at").over(rows_before(["start", "next"], "steps"))
     known_already = F.expr("origin = start AND node = next AND hops <= steps AND reached_at <= at")
@@ -94,7 +101,7 @@ def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
         if not n_new:
             break
         new = materialize(
-            routes.join(new, n_new, only=F.col("departs") >= F.timestamp_micros(F.lit(earliest)))
+            by_node.join(new, n_new, rows=routes.where(F.col("departs") >= F.timestamp_micros(F.lit(earliest))))
             .where("departs >= reached_at")
             .groupBy(F.col("origin").alias("start"), "next", F.expr("hops + length AS steps"))
             .agg(F.min("arrives").alias("at"))

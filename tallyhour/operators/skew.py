@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.operators import broadcasts
@@ -25,13 +25,14 @@ class SkewedRows:
         counts = self._rows.groupBy(self._key).count()
         return broadcasts.counted(counts.where(F.col("count") * HOT_ONE_IN > self._rows.count()))
 
-    def join(self, lookup: DataFrame, n_lookup: int, only: Column | None = None) -> DataFrame:
-        """Like ``join_lookup``, for the rows that meet the condition ``only``."""
-        rows, key = self._rows if only is None else self._rows.where(only), self._key
+    def join(self, lookup: DataFrame, n_lookup: int, how: str = "inner", rows: DataFrame | None = None) -> DataFrame:
+        """Like ``join_lookup``, as an inner or left join, and optionally of other ``rows`` with the same hot keys."""
+        rows, key = self._rows if rows is None else rows, self._key
         if n_lookup <= broadcasts.MAX_BROADCAST_ROWS:
-            return rows.join(broadcasts.if_few(lookup, n_lookup), key)
-        hot = rows.join(broadcasts.counted(lookup.join(self._hot_keys, key, "left_semi")), key)
-        return hot.union(rows.join(self._hot_keys, key, "left_anti").join(lookup, key))
+            return rows.join(broadcasts.if_few(lookup, n_lookup), key, how)
+        hot, others = (rows.join(self._hot_keys, key, part) for part in ("left_semi", "left_anti"))
+        for_hot = broadcasts.counted(lookup.join(self._hot_keys, key, "left_semi"))
+        return hot.join(for_hot, key, how).union(others.join(lookup, key, how))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], n_lookup: int | None = None) -> DataFrame:
