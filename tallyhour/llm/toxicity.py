@@ -55,7 +55,7 @@ _REWRITES = [
 
 # Before any label is seen: the chance that a word is abusive, and that a text with such a word is toxic.
 _ABUSIVE_WORDS, _TOXIC_IF_USED = 5e-4, 0.95
-_STEM_LETTERS = (5, 7)
+_STEM_LETTERS = (5, 6, 7)
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
@@ -211,9 +211,12 @@ def _terms_for(word: Column) -> Column:
 
 
 def _usage(texts: DataFrame) -> DataFrame:
-    """``term, toxic, clean``: how many texts of each kind have a term among their ``words``."""
+    """``term, toxic, clean``: how many texts of each kind have a term among their ``words``.
+
+    A stem counts once for each of its forms, so that forms too rare to be learned alone are learned together.
+    """
     return (
-        texts.select("label", F.explode(F.array_distinct(F.flatten(F.transform("words", _terms_for)))).alias("term"))
+        texts.select("label", F.explode(F.flatten(F.transform("words", _terms_for))).alias("term"))
         .groupBy("term")
         .agg(F.expr("count_if(label = 1) AS toxic"), F.expr("count_if(label = 0) AS clean"))
     )
@@ -223,7 +226,7 @@ def _abusive_terms(texts: DataFrame, usage: DataFrame, max_terms: int) -> dict[s
     """The terms that are likelier abusive than not, given the labels of the texts that use them.
 
     Every rare word of a much copied toxic text looks abusive at first. So the suspects are tried again, and
-    now the texts that the same two stronger words explain count as a single witness.
+    now the texts that the same two stronger words explain count as a single witness against a word.
     """
     by_chance = usage.selectExpr("(sum(toxic) + 1) / (sum(toxic + clean) + 2)").first()[0]
     if by_chance is None or by_chance >= _TOXIC_IF_USED:
@@ -234,7 +237,7 @@ def _abusive_terms(texts: DataFrame, usage: DataFrame, max_terms: int) -> dict[s
         return math.log(_ABUSIVE_WORDS) + F.col(toxic) * math.log(_TOXIC_IF_USED / by_chance) + against
 
     strongest_first = F.sort_array(F.collect_list(F.struct(log_odds("toxic"), "word", *usage.columns)), asc=False)
-    witness = F.expr("if(array_contains(strongest, word), xxhash64(doc_id), xxhash64(strongest))")
+    witness = F.expr("if(array_contains(strongest, word), xxhash64(doc_id, word), xxhash64(strongest, word))")
     convicted = (
         texts.where("label = 1")
         .select("doc_id", F.explode("words").alias("word"))

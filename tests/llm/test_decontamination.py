@@ -71,7 +71,8 @@ def test_clean_rows_stay_as_they_are_and_a_leak_at_the_very_end_is_found(frame,
     long_one = (99, "filler " * 300_000 + items[2][1])
     table = with_clashing_columns(frame(DOCS, [*docs, long_one]), "words", "start", "items", "shingle")
     kept = decontamination.drop_contaminated(table, with_clashing_columns(frame(ITEMS, items), "window"))
-    assert Counter(row[:2] for row in kept.collect()) == Counter(d for d in docs if not by_brute_force(d[1], items, 1)[1])
+    clean = [doc for doc in docs if not by_brute_force(doc[1], items, 1)[1]]
+    assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
     assert_passed_through(kept, "words", "start", "items", "shingle")
 
 

@@ -24,7 +24,7 @@ def edit_distance(word, term):
     return row[-1]
 
 
-@given(st.lists(st.text("abé", min_size=1, max_size=7), max_size=6), st.lists(st.text("abéx", max_size=8), max_size=20))
+@given(st.lists(st.text("abé", min_size=1, max_size=7), max_size=6), st.lists(st.text("abéx", max_size=8)))
 def test_the_automata_find_exactly_the_terms_within_their_edit_distance(terms, words):
     matcher = fuzzy.FuzzyMatcher([*terms, "ab*"], max_edits=lambda term: len(term) // 3)
     for word in words:
