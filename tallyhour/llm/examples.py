@@ -26,7 +26,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     disagree. Texts are whole.
     """
     known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label").distinct()
-    chosen = broadcasts.if_few(bounded_sample(known, "doc_id", max_examples), max_examples)
+    chosen = broadcasts.counted(bounded_sample(known, "doc_id", max_examples))
     return materialize(
         docs.select("doc_id", "text")
         .join(chosen, "doc_id")
