@@ -3,6 +3,11 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of input tables, in
 which it finds labels or the benchmark. The two classifiers learn from that folder's labelled documents,
 so that they judge a document alike whichever others came with it.
+
+The filters return their rows unchanged, whatever other columns they have, and an empty table stays empty.
+Texts are judged whole. A null text is an empty one, which only the quality stage rejects; nulls elsewhere
+make no difference, and a null source is mixed like any other. Repeated rows fare alike until the
+near-duplicate stage keeps one of them.
 """
 
 from __future__ import annotations
@@ -52,8 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read back."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keeps_only_result(stage)(spark, docs, sf_dir)
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to shared storage as Parquet and read back, and removed once the next one is written.
+    """
+
+    @keeps_only_result
+    def through(stages: list) -> DataFrame:
+        *earlier, (_, stage) = stages
+        return stage(spark, through(earlier) if earlier else jobs.read_table(spark, sf_dir, "documents"), sf_dir)
+
+    return through(STAGES)
