@@ -91,8 +91,13 @@ def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     routes = edges.selectExpr("node", "at AS departs", "next", "at AS arrives", "1 AS length")
-    routes = routes.union(materialize(_relay_shortcuts(edges)))
-    by_node = SkewedRows(routes, ["node"])
+    with SkewedRows(routes.union(materialize(_relay_shortcuts(edges))), ["node"]) as by_node:
+        reached = _follow(origins, by_node).where("hops > 0").groupBy("origin", "node")
+    return reached.agg(F.min("reached_at").alias("reached_at"), F.min("hops").alias("hops"))
+
+
+def _follow(origins: DataFrame, routes: SkewedRows) -> DataFrame:
+    """``origin, node, hops, reached_at`` for every arrival that was not beaten in both when it was found."""
     arrivals = new = origins.selectExpr("origin", "node", "0 AS hops", "reached_at")
     by_fewer_hops = F.min("at").over(rows_before(["start", "next"], "steps"))
     known_already = F.expr("origin = start AND node = next AND hops <= steps AND reached_at <= at")
@@ -101,8 +106,9 @@ def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
         if not n_new:
             break
         new = materialize(
-            by_node.join(new, n_new, rows=routes.where(F.col("departs") >= F.timestamp_micros(F.lit(earliest))))
-            .where("departs >= reached_at")
+            routes.join(new, n_new)
+            # The first bound follows from the second, but only the first reaches the scan.
+            .where(f"departs >= timestamp_micros({earliest}) AND departs >= reached_at")
             .groupBy(F.col("origin").alias("start"), "next", F.expr("hops + length AS steps"))
             .agg(F.min("arrives").alias("at"))
             .withColumn("to_beat", by_fewer_hops)
@@ -113,8 +119,7 @@ def earliest_arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
         arrivals = arrivals.union(new)
         if step % _STEPS_PER_PLAN == 0:
             arrivals = materialize(arrivals)
-    reached = arrivals.where("hops > 0").groupBy("origin", "node")
-    return reached.agg(F.min("reached_at").alias("reached_at"), F.min("hops").alias("hops"))
+    return arrivals
 
 
 def _relay_shortcuts(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +16,23 @@ HOT_ONE_IN = 1_000
 
 
 class SkewedRows:
-    """Stored rows that are to be joined with one lookup after another, and whose hot keys are found only once."""
+    """Stored rows that are to be joined with one lookup after another, and whose hot keys are found only once.
+
+    Inside a ``with`` block, the rows of the other keys are also shuffled only once, and then kept in place.
+    """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self._rows, self._key = rows, list(key)
+        self._keeps_rows = False
+        self._kept: DataFrame | None = None
+
+    def __enter__(self) -> SkewedRows:
+        self._keeps_rows = True
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        if self._kept is not None:
+            self._kept.unpersist()
 
     @cached_property
     def _hot_keys(self) -> DataFrame:
@@ -31,6 +45,10 @@ class SkewedRows:
         if n_lookup <= broadcasts.MAX_BROADCAST_ROWS:
             return rows.join(broadcasts.if_few(lookup, n_lookup), key, how)
         hot, others = (rows.join(self._hot_keys, key, part) for part in ("left_semi", "left_anti"))
+        if self._keeps_rows and rows is self._rows:
+            if self._kept is None:
+                self._kept = others.repartition(*key).sortWithinPartitions(*key).persist(StorageLevel.DISK_ONLY)
+            others = self._kept
         for_hot = broadcasts.counted(lookup.join(self._hot_keys, key, "left_semi"))
         return hot.join(for_hot, key, how).union(others.join(lookup, key, how))
 

@@ -107,12 +107,15 @@ def test_a_hot_key_of_a_large_lookup_is_not_shuffled(spark, settings, monkeypatc
     assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 1_500
 
 
-def test_hot_keys_are_found_once_for_any_number_of_lookups(spark, monkeypatch):
-    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_ROWS", 0)
+def test_hot_keys_are_found_and_the_other_rows_shuffled_once_for_all_lookups(spark, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_ROWS", 1)
     counted, stored = broadcasts.counted, []
     monkeypatch.setattr(broadcasts, "counted", lambda frame: stored.append(frame.columns) or counted(frame))
-    rows = skew.SkewedRows(spark.range(30).selectExpr("id % 3 AS key"), ["key"])
-    assert [rows.join(spark.range(n).toDF("key"), n).count() for n in (1, 2, 3)] == [10, 20, 30]
+    with skew.SkewedRows(spark.range(3_000).selectExpr("if(id % 3 = 0, 0, id) AS key"), ["key"]) as rows:
+        joins = [rows.join(spark.range(n).toDF("key"), n) for n in (2, 3, 5)]
+        assert [len(joined.collect()) for joined in joins] == [1_001, 1_002, 1_003]
+        assert "Exchange" not in final_plan(joins[-1]).partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
     assert stored.count(["key", "count"]) == 1
 
 
