@@ -7,10 +7,11 @@ partners and hours, and editions are computed from them alone.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import exact_sum, or_zero, with_cents
@@ -57,7 +58,7 @@ def stream_live_payouts(
             .withColumn("week", week_of_day(utc_date("as_of")))
         )
         weeks = partitions_of(due, "week")
-        rows = _editions(facts, due, weeks, inputs, terms).withColumn("week", week_of_day(utc_date("as_of")))
+        rows = _Editions(facts, due, weeks, inputs, terms).report().withColumn("week", week_of_day(utc_date("as_of")))
         if EDITIONS in store:
             rows = rows.unionByName(store.read(EDITIONS, weeks).where(~changed))
         store.replace_partitions(EDITIONS, layout.clustered_by(rows, "week"), "week", weeks)
@@ -82,70 +83,93 @@ def _fact_rows(inputs: Inputs, terms: Terms, pace: Pace) -> DataFrame:
         "rate": calls.selectExpr("ingested_at", "block_date AS day", "block_time AS t", "rate_per_second_ray AS ray"),
         "arrival": reduce(DataFrame.union, (feed.select("ingested_at") for feed in feeds)),
     }
-    rows = reduce(
-        lambda some, more: some.unionByName(more, allowMissingColumns=True),
-        (facts.withColumn("kind", F.lit(kind)) for kind, facts in kinds.items()),
-    )
+    rows = _stacked(*(facts.withColumn("kind", F.lit(kind)) for kind, facts in kinds.items()))
     return rows.withColumn("known_at", shifted(hour_floor("ingested_at"), HOUR)).drop("ingested_at")
 
 
-def _editions(facts: DataFrame, due: DataFrame, weeks: list[date], inputs: Inputs, terms: Terms) -> DataFrame:
+def _stacked(*frames: DataFrame) -> DataFrame:
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), frames)
+
+
+def _opens_at() -> Column:
+    """The start of the past week of an edition that is in ``week``."""
+    return midnight(F.date_sub("week", 7))
+
+
+def _with_hours(editions: DataFrame) -> DataFrame:
+    """A row for each hour that an edition covers, as both ``hr`` and ``t``."""
+    seconds = F.sequence(F.unix_seconds(_opens_at()), F.unix_seconds("as_of") - 1, F.lit(HOUR.seconds))
+    hours = editions.withColumn("t", F.explode(seconds))
+    return hours.withColumns(dict.fromkeys(["t", "hr"], F.timestamp_seconds("t")))
+
+
+def _up_to_the_hour(*keys: str) -> WindowSpec:
+    """The default frame takes in the current row's ties, so what happens on the hour counts for that hour."""
+    return Window.partitionBy("as_of", *keys).orderBy("t")
+
+
+@dataclass(frozen=True)
+class _Editions:
     """The current report for each ``as_of`` that is ``due``, and whose ``week`` is among ``weeks``."""
 
-    def seen(kind: str, last_week: Column) -> DataFrame:
+    facts: DataFrame
+    due: DataFrame
+    weeks: list[date]
+    inputs: Inputs
+    terms: Terms
+
+    def report(self) -> DataFrame:
+        accruals = (
+            supply.all_balances(self._balances(), self._supply(), self.terms.residual_label, ["as_of", "hr"])
+            .join(self._rates(), ["as_of", "hr"])
+            .withColumn("boost_hour", F.col("balance") * F.col("ssr_apy") / self.terms.hours_per_year)
+        )
+        owed = payouts.prorate_bonus(payouts.rollup(accruals, "as_of", "partner", "window_label"), self.inputs.bonuses)
+        return with_cents(payouts.pivot_periods(owed, ["as_of"]), *payouts.PIVOTED_AMOUNTS)
+
+    def _seen(self, kind: str, last_week: Column) -> DataFrame:
         """Each fact of a kind, for every edition that knows it, from its own week through ``last_week``."""
-        rows = facts.where(F.col("kind") == kind).withColumn("week", each_week(week_of_day("day"), last_week))
-        return rows.join(due, "week").where("known_at <= as_of")
-
-    def with_all(*frames: DataFrame) -> DataFrame:
-        return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), frames)
-
-    start = midnight(F.date_sub("week", 7))
-    every_hour = F.explode(F.sequence(F.unix_seconds(start), F.unix_seconds("as_of") - 1, F.lit(HOUR.seconds)))
-
-    def hours_of(editions: DataFrame) -> DataFrame:
-        hours = editions.withColumn("t", every_hour).withColumn("t", F.timestamp_seconds("t"))
-        return hours.withColumn("hr", F.col("t"))
-
-    # The default frame takes in the current row's ties, so what happens on the hour counts for that hour.
-    snapshots = seen("snapshot", week_of_day(F.date_add("day", 8))).where(F.col("day") <= utc_date("as_of"))
-    anchors = snapshots.where("partner IS NOT NULL AND day = week - 8").withColumn("t", start)
-    moves = seen("flow", week_of_day(F.date_add("day", 7))).where("t < as_of")
-    partners = calendars.partner_names(inputs.registry).withColumn("week", F.explode(F.lit(weeks).cast("array<date>")))
-    probes = hours_of(partners.join(due, "week").repartition("as_of", "partner"))
-    held = (
-        with_all(probes, anchors.union(moves).select("as_of", "partner", "t", "amount"))
-        .repartition("as_of")
-        .withColumn("balance", or_zero(F.sum("amount").over(Window.partitionBy("as_of", "partner").orderBy("t"))))
-        .where("hr IS NOT NULL")
-        .select("partner", "as_of", "hr", "balance")
-    )
-
-    daily = materialize(snapshots.groupBy("as_of", "day").agg(F.sum("amount").alias("own")))
-    newest = daily.groupBy("as_of").agg(F.max_by("own", "day").alias("newest"))
-    hourly_supply = (
-        hours_of(due.join(newest, "as_of"))
-        .withColumn("day", utc_date("hr"))
-        .join(daily, ["as_of", "day"], "left")
-        .selectExpr("as_of", "hr", "coalesce(own, newest) AS total_supply")
-    )
-
-    calls = seen("rate", F.lit(max(weeks, default=terms.ledger_start))).selectExpr(
-        "as_of", "day AS block_date", "t AS block_time", "ray AS rate_per_second_ray"
-    )
-    steps = rates.rate_steps(rates.last_change_per_day(calls, keys=["as_of"]), terms, ["as_of"])
-    label = F.when(F.col("hr") < midnight("week"), calendars.PAST_WEEK).otherwise(calendars.CURRENT_WEEK)
-    hourly_rates = (
-        with_all(hours_of(due), steps.selectExpr("as_of", "effective_time AS t", "struct(ssr_apy) AS step"))
-        .withColumn("step", F.last("step", ignorenulls=True).over(Window.partitionBy("as_of").orderBy("t")))
-        .where("hr IS NOT NULL")
-        .select("as_of", "hr", "step.ssr_apy", label.alias("window_label"))
-    )
-
-    accruals = (
-        supply.all_balances(held, hourly_supply, terms.residual_label, ["as_of", "hr"])
-        .join(hourly_rates, ["as_of", "hr"])
-        .withColumn("boost_hour", F.col("balance") * F.col("ssr_apy") / terms.hours_per_year)
-    )
-    owed = payouts.prorate_bonus(payouts.rollup(accruals, "as_of", "partner", "window_label"), inputs.bonuses)
-    return with_cents(payouts.pivot_periods(owed, ["as_of"]), *payouts.PIVOTED_AMOUNTS)
+        rows = self.facts.where(F.col("kind") == kind).withColumn("week", each_week(week_of_day("day"), last_week))
+        return rows.join(self.due, "week").where("known_at <= as_of")
+
+    def _snapshots(self) -> DataFrame:
+        return self._seen("snapshot", week_of_day(F.date_add("day", 8))).where(F.col("day") <= utc_date("as_of"))
+
+    def _balances(self) -> DataFrame:
+        anchors = self._snapshots().where("partner IS NOT NULL AND day = week - 8").withColumn("t", _opens_at())
+        moves = self._seen("flow", week_of_day(F.date_add("day", 7))).where("t < as_of")
+        weeks = F.explode(F.lit(self.weeks).cast("array<date>"))
+        partners = calendars.partner_names(self.inputs.registry).withColumn("week", weeks).join(self.due, "week")
+        # These few rows are about to become hundreds each, which adaptive execution cannot know.
+        n_tasks = int(self.inputs.spark.conf.get("spark.sql.shuffle.partitions"))
+        probes = _with_hours(partners.repartition(n_tasks, "as_of"))
+        return (
+            _stacked(probes, anchors.union(moves).select("as_of", "partner", "t", "amount"))
+            .repartition("as_of")
+            .withColumn("balance", or_zero(F.sum("amount").over(_up_to_the_hour("partner"))))
+            .where("hr IS NOT NULL")
+            .select("partner", "as_of", "hr", "balance")
+        )
+
+    def _supply(self) -> DataFrame:
+        daily = materialize(self._snapshots().groupBy("as_of", "day").agg(F.sum("amount").alias("own")))
+        newest = daily.groupBy("as_of").agg(F.max_by("own", "day").alias("newest"))
+        return (
+            _with_hours(self.due.join(newest, "as_of"))
+            .withColumn("day", utc_date("hr"))
+            .join(daily, ["as_of", "day"], "left")
+            .selectExpr("as_of", "hr", "coalesce(own, newest) AS total_supply")
+        )
+
+    def _rates(self) -> DataFrame:
+        calls = self._seen("rate", F.lit(max(self.weeks, default=self.terms.ledger_start))).selectExpr(
+            "as_of", "day AS block_date", "t AS block_time", "ray AS rate_per_second_ray"
+        )
+        steps = rates.rate_steps(rates.last_change_per_day(calls, keys=["as_of"]), self.terms, ["as_of"])
+        label = F.when(F.col("hr") < midnight("week"), calendars.PAST_WEEK).otherwise(calendars.CURRENT_WEEK)
+        return (
+            _stacked(_with_hours(self.due), steps.selectExpr("as_of", "effective_time AS t", "struct(ssr_apy) AS step"))
+            .withColumn("step", F.last("step", ignorenulls=True).over(_up_to_the_hour()))
+            .where("hr IS NOT NULL")
+            .select("as_of", "hr", "step.ssr_apy", label.alias("window_label"))
+        )
