@@ -25,7 +25,7 @@ __all__ = ["stream_rate_history", "stream_hourly_flows", "stream_week_to_date",
 
 RATE_HISTORY = "rate_history"
 HOURLY_FLOWS = "hourly_flows"
-NET_FLOWS = "net_flows"
+NET_FLOWS, OPENING, RATES = "net_flows", "opening", "rates"
 WEEK_TO_DATE = "week_to_date"
 ALERTS = "alerts"
 
@@ -95,15 +95,20 @@ def stream_week_to_date(
     moves = flows.attribute_transfers(transfers, inputs.registry, ["block_date", "block_time"])
     key = ["partner", "block_date", "hr"]
     hourly = ledger.hourly_flows(moves, ["partner", "block_date"]).select(*key, "delta")
-    started = time.monotonic()
+    started, reported_at = time.monotonic(), None
 
     def clock() -> datetime:
         return start_of_hour(as_of + timedelta(seconds=time.monotonic() - started if pace.poll_every else 0))
 
     def write_report() -> None:
-        now = clock()
-        store.progress["as_of"] = now.isoformat()
-        static = CurrentAccrual.at(spark, inputs.reopened("traces", "balances"), now, terms)
+        nonlocal reported_at
+        # The other two large tables are read once an hour, not once a batch.
+        if reported_at != (now := clock()):
+            sources = CurrentAccrual.at(spark, inputs.reopened("traces", "balances"), now, terms)
+            store.replace(OPENING, sources.opening)
+            store.replace(RATES, sources.rates)
+            reported_at, store.progress["as_of"] = now, now.isoformat()
+        static = CurrentAccrual.at(spark, inputs, now, terms, opening=store.read(OPENING), rates=store.read(RATES))
         recent = store.read(NET_FLOWS).where(F.col("block_date") >= static.period.first_day)
         balances = ledger.hourly_balances(static.opening, recent, static.grid)
         accruals = static.accrue(balances.where(F.col("hr") >= start_of_week(now)))
@@ -116,16 +121,14 @@ def stream_week_to_date(
         write_report()
 
     def follow_clock() -> None:
-        if NET_FLOWS in store and store.progress.get("as_of") != clock().isoformat():
+        """No transfer has arrived, but the clock or the other tables may have moved on."""
+        if NET_FLOWS in store and reported_at != clock():
             write_report()
             store.publish()
 
-    version = store.version
     run_stream(hourly, store, apply_batch, pace, "update", follow_clock)
-    if store.version == version:
-        # No transfer has arrived, but the clock or the static tables may have moved on.
-        write_report()
-        store.publish()
+    if pace.poll_every is None:
+        follow_clock()
     return store.read(WEEK_TO_DATE)
 
 
