@@ -22,7 +22,6 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from tallyhour.sources.folders import Folder
@@ -81,7 +80,8 @@ class Store:
         columns = list(schema.names)
         folders = entry["folders"] if partitions is None else _holding(entry["folders"], partitions)
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            # The limit lets the optimizer see that there are no rows.
+            return self.spark.createDataFrame([], schema).limit(0)
         base = f"{self.root}/{table}"
         reader = self.spark.read.schema(schema.add(_WRITE_COLUMN, StringType())).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(columns)
