@@ -11,17 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhour import catalog
-from tallyhour.sources.schemas import SCHEMAS
 
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in ``folder``. Decimals come back as doubles."""
     with duckdb.connect(config={"threads": 2}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "**/*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "**/*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = pa.table(connection.sql(sql))
     for n, field in enumerate(result.schema):
         if pa.types.is_decimal(field.type):
