@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from itertools import combinations
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -67,10 +66,3 @@ def write_corpus(folder: Path, like: str, **tables: list[dict]) -> str:
         schema = pq.read_schema(Path(like, f"{name}.parquet"))
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
-
-
-def run_corpus_sql(folder: str, sql: str) -> pa.Table:
-    with duckdb.connect(config={"threads": 2}) as connection:
-        for name in ("documents", "benchmark", "embeddings"):
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return pa.table(connection.sql(sql))

@@ -6,8 +6,8 @@ import pytest
 
 from tallyhour.llm import __main__ as command_line
 from tallyhour.llm import definitions, jobs
-from tests.llm.support import column_by_id, fold_of, run_corpus_sql, write_corpus
-from tests.support.compare import assert_same_table
+from tests.llm.support import column_by_id, fold_of, write_corpus
+from tests.support.compare import assert_same_table, run_sql
 from tests.support.tables import read_rows
 
 CLASSIFIERS = ["document_languages", "document_quality", "document_toxicity"]
@@ -71,7 +71,7 @@ def test_empty_tables_give_empty_results(runs, job):
 def test_benchmark_overlap_matches_its_definition(runs, corpus):
     found = runs["benchmark_overlap", "sample"].result()
     assert any(found["contaminated"].to_pylist())
-    assert_same_table(found, run_corpus_sql(corpus, definitions.BENCHMARK_OVERLAP))
+    assert_same_table(found, run_sql(corpus, definitions.BENCHMARK_OVERLAP))
 
 
 def test_embedding_groups_match_their_definition(spark, corpus, tmp_path):
@@ -83,7 +83,7 @@ def test_embedding_groups_match_their_definition(spark, corpus, tmp_path):
         for n in (10, 20)
     ]
     folder = write_corpus(tmp_path, corpus, embeddings=rows)
-    expected = run_corpus_sql(folder, definitions.NEAR_DUPLICATE_EMBEDDINGS)
+    expected = run_sql(folder, definitions.NEAR_DUPLICATE_EMBEDDINGS)
     assert set(expected["n_links"].to_pylist()) == {0, 1, 2}
     assert_same_table(jobs.near_duplicate_embeddings(spark, folder), expected)
 
