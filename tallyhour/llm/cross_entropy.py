@@ -16,6 +16,7 @@ one token in ``common_words``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -65,7 +66,8 @@ def _loss(model: str, own: Column, scale: float, n_tokens: int, n_ids: int, prio
     """A token's loss under ``model``, to whose counts it has added ``own``."""
     unigram = (F.col(f"{model}_word") * scale + 1) / (n_tokens + n_ids)
     pair, context = ((F.col(f"{model}_{part}") - own) * scale for part in ("pair", "context"))
-    return F.rint(-F.log2((pair + prior * unigram) / (context + prior)) * _PER_BIT).cast("long")
+    # Spark's log2 takes two logarithms for every row.
+    return F.rint(F.log((pair + prior * unigram) / (context + prior)) * (-_PER_BIT / math.log(2))).cast("long")
 
 
 @keeps_only_result
