@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhour.llm.groups import with_component_ids
+from tallyhour.llm.groups import join_groups, with_component_ids
 from tallyhour.operators.skew import join_lookup
 from tallyhour.sources.scratch import keeps_only_result, materialize
 
@@ -174,9 +174,9 @@ def embedding_groups(
 
     links = materialize(_links(nodes, threshold, tile_rows))
     counted = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left").selectExpr(
-        "node", "first_id", "digest", "coalesce(n_links, 0) + copies - 1 AS n_links"
+        "node", "first_id", "digest", "copies", "coalesce(n_links, 0) + copies - 1 AS n_links"
     )
     groups = with_component_ids(counted, links.where("node != neighbour").select("node", "neighbour").distinct())
-    linked = join_lookup(rows, groups.select("digest", "n_links", "component_id"), ["digest"]).drop("digest")
+    linked = join_groups(rows, groups, "digest", "copies").select("vec_id", "n_links", "component_id")
     alone = rows.where("digest IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.unionByName(alone).selectExpr("*", "coalesce(vec_id = component_id, false) AS kept")

@@ -6,10 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.operators.graph import connected_components
-from tallyhour.operators.skew import join_lookup
+from tallyhour.operators.skew import HOT_ONE_IN
 from tallyhour.sources.scratch import keeps_only_result, materialize
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join stored ``rows`` with their stored ``groups``, which have one row per ``key`` and know their ``size``.
+
+    There can only be a few groups that hold a large part of the rows. Those are broadcast, so that their rows
+    stay where they lie, and all others are joined by a shuffle.
+    """
+    n_rows = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.broadcast(groups.where(F.col(size) * HOT_ONE_IN > n_rows))
+    return rows.join(large, key).union(rows.join(large, key, "left_anti").join(groups, key))
+
+
 @keeps_only_result
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component``, one of the nodes that links lead to, and ``component_id``, their smallest ``first_id``.
@@ -19,5 +30,5 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
     placed = nodes.join(connected_components(both_ways), "node", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
-    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return join_lookup(placed, materialize(names), ["component"])
+    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_nodes"))
+    return join_groups(placed, materialize(names), "component", "n_nodes").drop("n_nodes")

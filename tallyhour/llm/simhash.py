@@ -17,8 +17,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhour.llm.batches import per_text
 from tallyhour.llm.frames import document_key, packed, unpack
-from tallyhour.llm.groups import with_component_ids
-from tallyhour.operators.skew import join_lookup
+from tallyhour.llm.groups import join_groups, with_component_ids
 from tallyhour.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -82,9 +81,9 @@ def close_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, *carried: Column) -> DataFrame:
     rows = materialize(docs.select("doc_id", fingerprint(shingle_words).alias("node"), *carried))
-    nodes = materialize(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
+    nodes = materialize(rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     groups = with_component_ids(nodes, close_fingerprints(nodes, max_distance))
-    return join_lookup(rows, groups.drop("first_id"), ["node"])
+    return join_groups(rows, groups, "node", "copies")
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
