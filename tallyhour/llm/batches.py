@@ -8,11 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about ``CHUNK_BYTES``, with nulls as empty texts."""
@@ -24,8 +26,16 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
-def decodable(column: str = "text") -> Column:
-    """A text column with any bytes that are not UTF-8, which Spark tolerates and Arrow does not, replaced."""
+def for_python(column: str = "text") -> Column:
+    """A text column as a Python task should get it.
+
+    Bytes that are not UTF-8, which Spark tolerates and Arrow does not, are replaced. Unless the session limits
+    Arrow batches already, it is given a limit of two chunks, since every task holds several copies of a batch
+    outside the JVM's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
     return F.make_valid_utf8(column).alias(column)
 
 
@@ -36,4 +46,4 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, column:
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
 
-    return apply(decodable(column))
+    return apply(for_python(column))

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhour.llm.batches import chunks, decodable, per_text
+from tallyhour.llm.batches import chunks, for_python, per_text
 from tallyhour.operators import broadcasts
 from tallyhour.sources.scratch import keeps_only_result, materialize
 
@@ -57,7 +57,7 @@ def _encode(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
 
 def _vocabulary(target: DataFrame, max_words: int) -> pa.Array:
     """The commonest words that the target uses more than once."""
-    counts = target.select(decodable()).mapInArrow(_count_words, "word string, n long")
+    counts = target.select(for_python()).mapInArrow(_count_words, "word string, n long")
     repeated = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
     return repeated.orderBy(F.desc("n"), "word").limit(max_words).toArrow()["word"].combine_chunks()
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhour.llm.batches import CHUNK_BYTES, chunks, decodable, per_text
+from tallyhour.llm.batches import CHUNK_BYTES, chunks, for_python, per_text
 from tallyhour.llm.frames import with_derived
 from tallyhour.operators import broadcasts
 from tallyhour.sources.scratch import materialize, scratch_scope
@@ -143,7 +143,7 @@ def train_language_model(docs: DataFrame, order: int = 3, max_nodes: int = 4_000
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     longest = materialize(
         docs.where(F.col("lang").isNotNull() & _has_letter())
-        .select("lang", decodable())
+        .select("lang", for_python())
         .mapInArrow(partial(_count_grams, order=order), "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
