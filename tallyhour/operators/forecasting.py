@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import or_zero
+from tallyhour.functions.utc import hours_between
 from tallyhour.operators.running import rows_so_far
 from tallyhour.periods import HOURS_PER_WEEK
 
 # The distance from the median to the 90th percentile of a normal distribution, in standard deviations.
 _SIGMAS_TO_90TH = 1.2816
 
+# Calm and restless times come in spells, so a past forecast counts half as much for every eight weeks of age.
+_HALF_LIFE = 8 * HOURS_PER_WEEK
+
 
 def forecast_drift(
     series: DataFrame, keys: Sequence[str], value: str, horizons: Mapping[date, range], confidence: float
@@ -37,6 +41,7 @@ def forecast_drift(
     def mean_over(hours: range) -> Column:
         return (F.lead("total", hours.stop).over(by_hour) - F.lead("total", hours.start).over(by_hour)) / len(hours)
 
+    tried = "FILTER (WHERE surprise IS NOT NULL)"
     moments = (
         series.select(*keys, "hr", F.col(value).cast("double"), F.explode(F.lit(list(horizons))).alias("week_start"))
         .withColumns({"latest": F.last(value, ignorenulls=True).over(so_far), "total": F.sum(value).over(so_far)})
@@ -44,15 +49,16 @@ def forecast_drift(
             {
                 "pull": F.avg("latest").over(by_hour.rowsBetween(1 - HOURS_PER_WEEK, 0)) - F.col("latest"),
                 "surprise": for_own_week(mean_over) - F.col("latest"),
+                "weight": F.pow(0.5, hours_between("hr", F.max("hr").over(Window.partitionBy(group))) / _HALF_LIFE),
             }
         )
         .groupBy(group)
         .agg(
             F.expr("max_by(pull, hr) AS pull"),
-            F.expr("avg(pull * pull) FILTER (WHERE surprise IS NOT NULL) AS xx"),
-            F.expr("avg(pull * surprise) AS xy"),
-            F.expr("avg(surprise * surprise) AS yy"),
-            F.count("surprise").alias("trials"),
+            F.expr(f"sum(weight * pull * pull) {tried} / sum(weight) {tried} AS xx"),
+            F.expr(f"sum(weight * pull * surprise) / sum(weight) {tried} AS xy"),
+            F.expr(f"sum(weight * surprise * surprise) / sum(weight) {tried} AS yy"),
+            F.expr(f"pow(sum(weight) {tried}, 2) / sum(weight * weight) {tried} AS trials"),
         )
     )
     strength = F.least(F.greatest(F.try_divide("xy", "xx"), F.lit(0.0)), F.lit(1.0))

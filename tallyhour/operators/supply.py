@@ -46,6 +46,14 @@ def hourly_supply_with_fallback(calendar: DataFrame, daily: DataFrame) -> DataFr
     )
 
 
+def hourly_supply_to_date(calendar: DataFrame, daily: DataFrame) -> DataFrame:
+    """Like ``hourly_supply``, but the days after the newest one, which are yet to land, take its supply."""
+    newest = latest_supply(daily).select(F.struct("day", "supply")).scalar()
+    pending = F.when(utc_date("hr") > F.col("newest.day"), F.col("newest.supply"))
+    hours = hourly_supply(calendar.withColumn("newest", newest), daily)
+    return hours.withColumn("total_supply", F.coalesce("total_supply", pending)).drop("newest")
+
+
 def tracked_total(partner_hourly: DataFrame) -> DataFrame:
     """``hr, tracked_total``: all partners' balances added up."""
     return partner_hourly.groupBy("hr").agg(F.sum("balance").alias("tracked_total"))

@@ -180,7 +180,7 @@ class WeekByWeekAccrual(Accrual):
 
 
 class RunningAccrual(WeekByWeekAccrual):
-    """For weeks whose snapshots may still be on their way: each opens from the latest ones that there are."""
+    """For weeks whose snapshots may still be on their way: the latest ones that there are stand in."""
 
     @cached_property
     def opening(self) -> DataFrame:
@@ -188,6 +188,10 @@ class RunningAccrual(WeekByWeekAccrual):
         history = scan_balances(inputs.balances, token, end=end), scan_transfers(inputs.transfers, token, end=end)
         return ledger.carried_openings(inputs.registry, *history, self.period.week_starts)
 
+    @cached_property
+    def hourly_supply(self) -> DataFrame:
+        return supply.hourly_supply_to_date(self.calendar, self.daily_supply)
+
 
 class MembershipAccrual(Accrual):
     """A partner earns only while it is a member. At other hours its funds fall to the residual."""
