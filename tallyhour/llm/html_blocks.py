@@ -108,6 +108,8 @@ class Page(HTMLParser):
             self.looks[self._current.parent, self._current.look] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in ("p", "br") and not self._open[tag]:
+            self._end_block()
         while self._open[tag] and self._leave().tag != tag:
             pass
 

@@ -33,11 +33,12 @@ def test_viterbi_and_expectations_match_trying_every_labelling():
         ("<title>t</title><style>p{}</style><script>x='</p>'</script><!-- <p>no --><p>yes", ["yes"]),
         ("<div>before<p>inside</p>after<br>next</div></div></span>", ["before", "inside", "after", "next"]),
         ("<p>a<span hidden>b</span>c<div style='display: none'><p>d</div>e", ["ac", "e"]),
+        ("<p>a<div>b</div>c</p>d", ["a", "b", "c", "d"]),
         ("<p>a <noscript><div>b</div></noscript>c", ["a c"]),
         ("1 < 2 <![odd]><a href='x>y'>z</a><unfinished", ["1 < 2 z"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=["references", "not text", "mixed content", "hidden", "hidden block", "broken", "deep"],
+    ids=["references", "not text", "mixed content", "hidden", "stray end", "hidden block", "broken", "deep"],
 )
 def test_pages_are_cut_into_blocks(html, blocks):
     page = Page(html)
