@@ -9,9 +9,10 @@ as if it had been sampled down. With ``c`` for scaled counts, each model is::
 
 A token is left out of the two counts of its own context, or every rare pair would predict itself.
 
-No bigram is pruned. Those of two common words, which are few but hot, are counted with a partial
-aggregation and broadcast. All others meet their counts in one shuffle, in which no key can have more than
-one token in ``common_words``.
+Neither the vocabulary nor the bigrams are pruned. The target's commonest words are *listed*: they get small
+ids, and their counts are broadcast. Any other word goes by a negative hash, and is looked up in a join.
+Bigrams of two common words, which are few but hot, are counted with a partial aggregation and broadcast.
+All others meet their counts in one shuffle, in which no key can have more than one token in ``common_words``.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ import math
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhour.llm.batches import chunks, for_python, per_text
+from tallyhour.llm.groups import join_groups
 from tallyhour.operators import broadcasts
 from tallyhour.sources.scratch import keeps_only_result, materialize
 
@@ -33,6 +36,12 @@ from tallyhour.sources.scratch import keeps_only_result, materialize
 _UNKNOWN, _BOUNDARY = 0, 1
 _FIRST_WORD = 2
 
+# The vocabulary is the words that the target uses this often. The rarer ones teach it the unknown word.
+_MIN_USES = 2
+
+_ROLES = ["context", "word"]
+_BOTH_LISTED = "(context >= 0 AND word >= 0)"
+
 # Losses are added as whole millionths of a bit, so that totals do not depend on the order of the rows.
 _PER_BIT = 1e6
 
@@ -49,17 +58,76 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "n"])
 
 
-def _encode(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
+def _listed_words(target: DataFrame, max_words: int) -> pa.Array:
+    """The commonest words of the vocabulary."""
+    counts = target.select(for_python()).mapInArrow(_count_words, "word string, n long")
+    repeated = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= _MIN_USES)
+    return repeated.orderBy(F.desc("n"), "word").limit(max_words).toArrow()["word"].combine_chunks()
+
+
+def _encode(texts: pa.Array, listed: pa.Array) -> pa.Array:
+    """Each text's ``ids``, of which a negative one counts from the end of the text's ``unlisted`` words."""
     words = _words(texts)
-    ids = pc.add(pc.index_in(words.values, vocabulary), pa.scalar(_FIRST_WORD, pa.int32())).fill_null(_UNKNOWN)
-    return pa.ListArray.from_arrays(words.offsets, ids)
+    offsets, ranks = words.offsets.to_numpy(), pc.index_in(words.values, listed).fill_null(-1).to_numpy()
+    missing = np.flatnonzero(ranks < 0)
+    bounds = np.searchsorted(missing, offsets)
+    ids = ranks + _FIRST_WORD
+    ids[missing] = np.arange(len(missing)) - np.repeat(bounds[1:], np.diff(bounds))
+    columns = pa.ListArray.from_arrays(offsets, ids), pa.ListArray.from_arrays(bounds, words.values.take(missing))
+    return pa.StructArray.from_arrays(columns, ["ids", "unlisted"])
+
+
+def _tokens(rows: DataFrame, listed: pa.Array) -> DataFrame:
+    """``doc_id, in_target, context, word`` for every token, with the ``unlisted`` words of its text."""
+    encoded = per_text(partial(_encode, listed=listed), "ids array<int>, unlisted array<string>")
+    ids = f"concat(array({_BOUNDARY}), encoded.ids, array({_BOUNDARY})) AS ids"
+    return (
+        materialize(rows.withColumn("encoded", encoded).selectExpr("doc_id", "in_target", ids, "encoded.unlisted"))
+        .withColumn("position", F.expr("explode(sequence(1, size(ids) - 1))"))
+        .selectExpr("doc_id", "in_target", "ids[position - 1] AS context", "ids[position] AS word", "unlisted")
+    )
 
 
-def _vocabulary(target: DataFrame, max_words: int) -> pa.Array:
-    """The commonest words that the target uses more than once."""
-    counts = target.select(for_python()).mapInArrow(_count_words, "word string, n long")
-    repeated = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return repeated.orderBy(F.desc("n"), "word").limit(max_words).toArrow()["word"].combine_chunks()
+def _counts(of: str) -> dict[str, Column]:
+    return {f"target_{of}": F.count_if("in_target"), f"background_{of}": F.count("*")}
+
+
+def _counted(tokens: DataFrame, key: list[str], of: str) -> DataFrame:
+    return materialize(tokens.groupBy(key).agg(*(count.alias(name) for name, count in _counts(of).items())))
+
+
+@keeps_only_result
+def _look_up_unlisted(tokens: DataFrame) -> DataFrame:
+    """The tokens with an unlisted word, which gets its counts and its hash, or the id of the unknown word."""
+    hashed = "if({0} < 0, xxhash64(element_at(unlisted, {0})) | shiftleft(1L, 63), {0})"
+    hashes = {role: F.expr(hashed.format(role)) for role in _ROLES}
+    rows = materialize(tokens.where(f"NOT {_BOTH_LISTED}").withColumns(hashes).drop("unlisted"))
+    words = _counted(rows.where("word < 0"), ["word"], "word")
+
+    def look_up(stored: DataFrame, role: str) -> DataFrame:
+        target, background = _counts(f"unlisted_{role}")
+        found = join_groups(stored.where(f"{role} < 0"), words.toDF(role, target, background), role, background)
+        known = found.withColumn(role, F.expr(f"if({target} >= {_MIN_USES}, {role}, {_UNKNOWN})"))
+        return known.unionByName(stored.where(f"{role} >= 0"), allowMissingColumns=True)
+
+    return look_up(materialize(look_up(rows, "context")), "word")
+
+
+def _with_pair_counts(tokens: DataFrame, key: list[str], max_common: int) -> DataFrame:
+    """Add the counts of each token's pair ``key``, of which at most ``max_common`` are marked ``common``."""
+    head, tail = (tokens.where(part).drop("common") for part in ("common", "NOT common"))
+    head = head.join(broadcasts.if_few(_counted(head, key, "pair"), max_common), key)
+    tail = tail.withColumns({name: count.over(Window.partitionBy(key)) for name, count in _counts("pair").items()})
+    return head.unionByName(tail)
+
+
+def _with_word_counts(tokens: DataFrame, listed: DataFrame, n_listed: int) -> DataFrame:
+    """Add the counts of each token's context and word: from ``listed``, or else those that it has looked up."""
+    for role in _ROLES:
+        either = {name: F.coalesce(name, own) for name, own in zip(_counts(role), _counts(f"unlisted_{role}"))}
+        counts = broadcasts.if_few(listed.toDF(role, *_counts(role)), n_listed)
+        tokens = tokens.join(counts, role, "left").withColumns(either)
+    return tokens
 
 
 def _loss(model: str, own: Column, scale: float, n_tokens: int, n_ids: int, prior: float) -> Column:
@@ -74,57 +142,50 @@ def _loss(model: str, own: Column, scale: float, n_tokens: int, n_ids: int, prio
 def cross_entropy_difference(
     docs: DataFrame,
     in_target: Column,
-    vocabulary_size: int = 65_000,
     prior: float = 100.0,
+    listed_words: int = 200_000,
     common_words: int = 700,
 ) -> DataFrame:
     """``doc_id, n_tokens, target_bits, background_bits, score`` for each document, and no other columns.
 
     The target is the rows for which ``in_target`` is true. The bits are mean losses per token over the whole
-    ``text``, and ``score`` is their difference. The vocabulary is the target's ``vocabulary_size`` commonest
-    repeated words; all others are scored as one unknown word. A text's end is a token too, so a null or empty
-    text has one. Rows that share a ``doc_id``, null included, all count and are reported together. Without a
-    target, the two models are the same and every score is 0.
+    ``text``, and ``score`` is their difference. The vocabulary is every word that the target repeats; all others
+    are scored as one unknown word. ``listed_words`` and ``common_words`` bound what is broadcast, and change no
+    result. A text's end is a token too, so a null or empty text has one. Rows that share a ``doc_id``, null
+    included, all count and are reported together. Without a target, the two models are the same and every
+    score is 0.
     """
     if prior <= 0:
         raise ValueError("the prior must be positive")
     rows = docs.select("doc_id", "text", F.coalesce(in_target, F.lit(False)).alias("in_target"))
-    vocabulary = _vocabulary(rows.where("in_target"), vocabulary_size)
-    n_ids = len(vocabulary) + _FIRST_WORD
-    boundary = F.array(F.lit(_BOUNDARY))
-    ids = F.concat(boundary, per_text(partial(_encode, vocabulary=vocabulary), "array<int>"), boundary)
-    tokens = (
-        materialize(rows.select("doc_id", "in_target", ids.alias("ids")))
-        .withColumn("position", F.expr("explode(sequence(1, size(ids) - 1))"))
-        .selectExpr("doc_id", "in_target", "ids[position - 1] AS context", "ids[position] AS word")
-        .selectExpr("*", f"context * {n_ids}L + word AS pair")
-    )
-
-    def counts(of: str) -> dict[str, Column]:
-        return {f"target_{of}": F.count_if("in_target"), f"background_{of}": F.count("*")}
-
-    def counted(some: DataFrame, by: str) -> DataFrame:
-        return materialize(some.groupBy(by).agg(*(count.alias(name) for name, count in counts(by).items())))
-
-    words = counted(tokens, "word")
-    n_target, n_all = (n or 0 for n in words.agg(F.sum("target_word"), F.sum("background_word")).first())
+    listed = _listed_words(rows.where("in_target"), listed_words)
+    n_listed = len(listed) + _FIRST_WORD
+    tokens = _tokens(rows, listed)
+    looked_up = _look_up_unlisted(tokens)
+    columns = ["doc_id", "in_target", *_ROLES]
+    usual = tokens.select(columns).union(looked_up.select(columns)).where(_BOTH_LISTED)
+    rare = looked_up.where(f"NOT {_BOTH_LISTED}")
+
+    words = _counted(usual.union(rare.select(columns)), ["word"], "word")
+    totals = words.selectExpr("sum(target_word)", "sum(background_word)", "count_if(word < 0)").first()
+    n_target, n_all, n_unlisted = (n or 0 for n in totals)
     common = [row.word for row in words.orderBy(F.desc("background_word"), "word").take(common_words)]
-    is_common = F.col("context").isin(common) & F.col("word").isin(common)
-
-    head, tail = (tokens.where(part).select("doc_id", "in_target", "pair") for part in (is_common, ~is_common))
-    head = head.join(broadcasts.if_few(counted(head, "pair"), common_words**2), "pair")
-    tail = tail.withColumns({name: count.over(Window.partitionBy("pair")) for name, count in counts("pair").items()})
-
-    loss = partial(_loss, n_tokens=n_target, n_ids=n_ids, prior=prior)
+    is_common = (F.col("context").isin(common) & F.col("word").isin(common)).alias("common")
+
+    # Two listed ids fit one number, which keeps nearly all shuffled rows narrow and quick to sort.
+    narrow = usual.select("doc_id", "in_target", F.expr(f"context * {n_listed} + word AS pair"), is_common)
+    paired = (
+        _with_pair_counts(narrow, ["pair"], common_words**2)
+        .selectExpr("*", f"pair div {n_listed} AS context", f"pair % {n_listed} AS word")
+        .unionByName(_with_pair_counts(rare.select("*", is_common), _ROLES, common_words**2), allowMissingColumns=True)
+    )
+    loss = partial(_loss, n_tokens=n_target, n_ids=n_listed + n_unlisted, prior=prior)
     losses = {
         "target_bits": loss("target", F.col("in_target").cast("int"), 1.0),
         "background_bits": loss("background", F.lit(1), n_target / max(n_all, 1)),
     }
     return (
-        head.unionByName(tail)
-        .selectExpr("*", f"int(pair div {n_ids}) AS context", f"int(pair % {n_ids}) AS word")
-        .join(broadcasts.if_few(words, n_ids), "word")
-        .join(broadcasts.if_few(words.toDF("context", *counts("context")), n_ids), "context")
+        _with_word_counts(paired, words.where("word >= 0"), n_listed)
         .groupBy("doc_id")
         .agg(
             F.count("*").alias("n_tokens"),

@@ -13,10 +13,10 @@ from tests.llm.support import prose, with_clashing_columns
 SCHEMA = "doc_id long, text string, wanted boolean"
 
 
-def losses_by_the_book(rows, vocabulary_size, prior):
+def losses_by_the_book(rows, prior):
     texts = [re.findall(r"[^\W_]+", (text or "").lower()) for _, text, _ in rows]
     in_target = Counter(word for words, row in zip(texts, rows) if row[2] for word in words)
-    known = sorted((word for word, n in in_target.items() if n > 1), key=lambda w: (-in_target[w], w))[:vocabulary_size]
+    known = {word for word, n in in_target.items() if n > 1}
     tokens = [
         (row[0], bool(row[2]), pair)
         for row, words in zip(rows, texts)
@@ -35,15 +35,15 @@ def losses_by_the_book(rows, vocabulary_size, prior):
     return losses
 
 
-@pytest.mark.parametrize("common_words", [0, 6, 700])
-def test_losses_match_brute_force_wherever_common_pairs_end(frame, common_words):
+@pytest.mark.parametrize(("listed_words", "common_words"), [(30, 0), (30, 6), (0, 700), (200_000, 700)])
+def test_losses_match_brute_force_whatever_is_broadcast(frame, listed_words, common_words):
     rng = random.Random(1)
     rows = [(n, prose(rng, rng.randint(1, 80)), rng.choice([True, False, None])) for n in range(40)]
     rows += [(40, None, True), (41, "", False), (42, "?!", True), (43, "ka lo " * 20_000, False)]
     rows += [rows[0], (1, "the same id", True), (None, "ka lo", False), (None, "mi", True)]
     docs = with_clashing_columns(frame(SCHEMA, rows), "word", "pair", "in_target", "score").repartition(3)
-    found = cross_entropy_difference(docs, F.col("wanted"), 30, prior=5.0, common_words=common_words).collect()
-    expected = losses_by_the_book(rows, 30, 5.0)
+    found = cross_entropy_difference(docs, F.col("wanted"), 5.0, listed_words, common_words).collect()
+    expected = losses_by_the_book(rows, 5.0)
     assert len(found) == len(expected)
     for doc_id, *figures in found:
         n_tokens, (target, background) = len(expected[doc_id][0]), map(sum, expected[doc_id])
