@@ -10,9 +10,10 @@ as if it had been sampled down. With ``c`` for scaled counts, each model is::
 A token is left out of the two counts of its own context, or every rare pair would predict itself.
 
 Neither the vocabulary nor the bigrams are pruned. The target's commonest words are *listed*: they get small
-ids, and their counts are broadcast. Any other word goes by a negative hash, and is looked up in a join.
-Bigrams of two common words, which are few but hot, are counted with a partial aggregation and broadcast.
-All others meet their counts in one shuffle, in which no key can have more than one token in ``common_words``.
+ids by rank, and their counts are broadcast. Any other word that a Bloom filter cannot rule out goes by a
+negative hash, and is looked up in a join. Common bigrams, which are few but hot, are counted with a partial
+aggregation and broadcast. All others meet their counts in one shuffle, in which no key can have more than
+one token in ``common_words``.
 """
 
 from __future__ import annotations
@@ -20,12 +21,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyhour.llm.batches import chunks, for_python, per_text
 from tallyhour.llm.groups import join_groups
@@ -39,6 +43,10 @@ _FIRST_WORD = 2
 # The vocabulary is the words that the target uses this often. The rarer ones teach it the unknown word.
 _MIN_USES = 2
 
+# The Bloom filter has this many slots of 64 bits, and one hash: XXH64 with the seed that Spark gives it.
+_FILTER_SLOTS, _SEED = 2**19, 42
+
+_ENCODED = "ids array<int>, places array<int>, hashes array<long>"
 _ROLES = ["context", "word"]
 _BOTH_LISTED = "(context >= 0 AND word >= 0)"
 
@@ -58,33 +66,52 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "n"])
 
 
-def _listed_words(target: DataFrame, max_words: int) -> pa.Array:
-    """The commonest words of the vocabulary."""
+class _Vocabulary(NamedTuple):
+    """What a task knows of the vocabulary: the ``listed`` words, and the ``slots`` of a Bloom filter of all."""
+
+    listed: pa.Array
+    slots: np.ndarray
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``ids``. Those at the ``places`` of unlisted words count from the end of their ``hashes``."""
+        words = _words(texts)
+        offsets, ranks = words.offsets.to_numpy(), pc.index_in(words.values, self.listed).fill_null(-1).to_numpy()
+        missing = np.flatnonzero(ranks < 0)
+        spelled = words.values.take(missing).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh64_intdigest, spelled, repeat(_SEED)), np.uint64).view(np.int64)
+        possible = ((self.slots[hashes // 64 % len(self.slots)] >> (hashes % 64)) & 1).astype(bool)
+        unlisted, hashes = missing[possible], hashes[possible] | np.iinfo(np.int64).min
+
+        bounds = np.searchsorted(unlisted, offsets)
+        ids = np.where(ranks < 0, _UNKNOWN, ranks + _FIRST_WORD)
+        ids[unlisted] = np.arange(len(unlisted)) - np.repeat(bounds[1:], np.diff(bounds))
+        places = (unlisted - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
+        columns = map(pa.ListArray.from_arrays, (offsets, bounds, bounds), (ids, places, hashes))
+        return pa.StructArray.from_arrays(list(columns), ["ids", "places", "hashes"])
+
+
+def _vocabulary(target: DataFrame, max_listed: int) -> _Vocabulary:
     counts = target.select(for_python()).mapInArrow(_count_words, "word string, n long")
-    repeated = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= _MIN_USES)
-    return repeated.orderBy(F.desc("n"), "word").limit(max_words).toArrow()["word"].combine_chunks()
-
-
-def _encode(texts: pa.Array, listed: pa.Array) -> pa.Array:
-    """Each text's ``ids``, of which a negative one counts from the end of the text's ``unlisted`` words."""
-    words = _words(texts)
-    offsets, ranks = words.offsets.to_numpy(), pc.index_in(words.values, listed).fill_null(-1).to_numpy()
-    missing = np.flatnonzero(ranks < 0)
-    bounds = np.searchsorted(missing, offsets)
-    ids = ranks + _FIRST_WORD
-    ids[missing] = np.arange(len(missing)) - np.repeat(bounds[1:], np.diff(bounds))
-    columns = pa.ListArray.from_arrays(offsets, ids), pa.ListArray.from_arrays(bounds, words.values.take(missing))
-    return pa.StructArray.from_arrays(columns, ["ids", "unlisted"])
-
-
-def _tokens(rows: DataFrame, listed: pa.Array) -> DataFrame:
-    """``doc_id, in_target, context, word`` for every token, with the ``unlisted`` words of its text."""
-    encoded = per_text(partial(_encode, listed=listed), "ids array<int>, unlisted array<string>")
-    ids = f"concat(array({_BOUNDARY}), encoded.ids, array({_BOUNDARY})) AS ids"
-    return (
-        materialize(rows.withColumn("encoded", encoded).selectExpr("doc_id", "in_target", ids, "encoded.unlisted"))
-        .withColumn("position", F.expr("explode(sequence(1, size(ids) - 1))"))
-        .selectExpr("doc_id", "in_target", "ids[position - 1] AS context", "ids[position] AS word", "unlisted")
+    words = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= _MIN_USES))
+    listed = words.orderBy(F.desc("n"), "word").limit(max_listed).toArrow()["word"].combine_chunks()
+    by_slot = words.groupBy(F.expr(f"pmod(shiftright(xxhash64(word), 6), {_FILTER_SLOTS}) AS slot"))
+    used = by_slot.agg(F.expr("bit_or(shiftleft(1L, int(pmod(xxhash64(word), 64)))) AS bits")).toArrow()
+    slots = np.zeros(_FILTER_SLOTS, np.int64)
+    slots[used["slot"].to_numpy()] = used["bits"].to_numpy()
+    return _Vocabulary(listed, slots)
+
+
+def _encoded(rows: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """``doc_id, in_target, ids, places, hashes``, stored, with a boundary after each text."""
+    ids = f"concat(text.ids, array({_BOUNDARY})) AS ids"
+    coded = rows.withColumn("text", per_text(vocabulary.encode, _ENCODED))
+    return materialize(coded.selectExpr("doc_id", "in_target", ids, "text.places", "text.hashes"))
+
+
+def _tokens(encoded: DataFrame, positions: str) -> DataFrame:
+    """A row with the ``context`` and the ``word`` at each of a text's ``positions``."""
+    return encoded.withColumn("position", F.explode(F.expr(positions))).selectExpr(
+        "*", f"coalesce(get(ids, position - 1), {_BOUNDARY}) AS context", "ids[position] AS word"
     )
 
 
@@ -97,11 +124,11 @@ def _counted(tokens: DataFrame, key: list[str], of: str) -> DataFrame:
 
 
 @keeps_only_result
-def _look_up_unlisted(tokens: DataFrame) -> DataFrame:
+def _look_up_unlisted(encoded: DataFrame) -> DataFrame:
     """The tokens with an unlisted word, which gets its counts and its hash, or the id of the unknown word."""
-    hashed = "if({0} < 0, xxhash64(element_at(unlisted, {0})) | shiftleft(1L, 63), {0})"
-    hashes = {role: F.expr(hashed.format(role)) for role in _ROLES}
-    rows = materialize(tokens.where(f"NOT {_BOTH_LISTED}").withColumns(hashes).drop("unlisted"))
+    tokens = _tokens(encoded, "array_union(places, transform(places, place -> place + 1))")
+    hashed = (f"if({role} < 0, element_at(hashes, {role}), {role}) AS {role}" for role in _ROLES)
+    rows = materialize(tokens.selectExpr("doc_id", "in_target", *hashed))
     words = _counted(rows.where("word < 0"), ["word"], "word")
 
     def look_up(stored: DataFrame, role: str) -> DataFrame:
@@ -113,6 +140,25 @@ def _look_up_unlisted(tokens: DataFrame) -> DataFrame:
     return look_up(materialize(look_up(rows, "context")), "word")
 
 
+def _count_ids(batches: Iterator[pa.RecordBatch], n_listed: int) -> Iterator[pa.RecordBatch]:
+    target, background = np.zeros((2, n_listed), np.int64)
+    for batch in batches:
+        for counts, texts in ((target, batch["ids"].filter(batch["in_target"])), (background, batch["ids"])):
+            ids = texts.flatten().to_numpy()
+            counts += np.bincount(ids[ids >= 0], minlength=n_listed)
+    seen = np.flatnonzero(background)
+    yield pa.record_batch({"word": seen, "target_word": target[seen], "background_word": background[seen]})
+
+
+def _word_counts(encoded: DataFrame, looked_up: DataFrame, n_listed: int) -> DataFrame:
+    """``word, target_word, background_word`` for the whole vocabulary."""
+    listed = encoded.select("in_target", "ids").mapInArrow(
+        partial(_count_ids, n_listed=n_listed), "word long, target_word long, background_word long"
+    )
+    others = looked_up.where("background_unlisted_word > 0").selectExpr("word", "bigint(in_target)", "1L")
+    return materialize(listed.union(others).groupBy("word").agg(*(F.sum(name).alias(name) for name in _counts("word"))))
+
+
 def _with_pair_counts(tokens: DataFrame, key: list[str], max_common: int) -> DataFrame:
     """Add the counts of each token's pair ``key``, of which at most ``max_common`` are marked ``common``."""
     head, tail = (tokens.where(part).drop("common") for part in ("common", "NOT common"))
@@ -121,6 +167,29 @@ def _with_pair_counts(tokens: DataFrame, key: list[str], max_common: int) -> Dat
     return head.unionByName(tail)
 
 
+def _paired_tokens(
+    encoded: DataFrame, looked_up: DataFrame, n_listed: int, hot: list[int], max_common: int
+) -> DataFrame:
+    """Every token with its pair's counts. A pair is common if both words are ``hot``, or rank high together."""
+    both_hot = F.col("context").isin(hot) & F.col("word").isin(hot)
+    # At most reach * (1 + ln reach) pairs of ranks have a product up to reach.
+    room = max_common - len(hot) ** 2
+    rank_high = F.expr(f"(context + 1L) * (word + 1L) <= {int(room / (1 + math.log1p(room)))}")
+
+    # Two listed ids fit one number, which keeps nearly all shuffled rows narrow and quick to sort.
+    pair = F.expr(f"context * {n_listed}L + word AS pair")
+    direct, resolved = (
+        tokens.where(_BOTH_LISTED).select("doc_id", "in_target", pair, (rank_high | both_hot).alias("common"))
+        for tokens in (_tokens(encoded, "sequence(0, size(ids) - 1)"), looked_up)
+    )
+    rare = looked_up.where(f"NOT {_BOTH_LISTED}").withColumn("common", both_hot)
+    return (
+        _with_pair_counts(direct.union(resolved), ["pair"], max_common)
+        .selectExpr("*", f"pair div {n_listed} AS context", f"pair % {n_listed} AS word")
+        .unionByName(_with_pair_counts(rare, _ROLES, max_common), allowMissingColumns=True)
+    )
+
+
 def _with_word_counts(tokens: DataFrame, listed: DataFrame, n_listed: int) -> DataFrame:
     """Add the counts of each token's context and word: from ``listed``, or else those that it has looked up."""
     for role in _ROLES:
@@ -158,27 +227,16 @@ def cross_entropy_difference(
     if prior <= 0:
         raise ValueError("the prior must be positive")
     rows = docs.select("doc_id", "text", F.coalesce(in_target, F.lit(False)).alias("in_target"))
-    listed = _listed_words(rows.where("in_target"), listed_words)
-    n_listed = len(listed) + _FIRST_WORD
-    tokens = _tokens(rows, listed)
-    looked_up = _look_up_unlisted(tokens)
-    columns = ["doc_id", "in_target", *_ROLES]
-    usual = tokens.select(columns).union(looked_up.select(columns)).where(_BOTH_LISTED)
-    rare = looked_up.where(f"NOT {_BOTH_LISTED}")
-
-    words = _counted(usual.union(rare.select(columns)), ["word"], "word")
+    vocabulary = _vocabulary(rows.where("in_target"), listed_words)
+    n_listed = len(vocabulary.listed) + _FIRST_WORD
+    encoded = _encoded(rows, vocabulary)
+    looked_up = _look_up_unlisted(encoded)
+    words = _word_counts(encoded, looked_up, n_listed)
     totals = words.selectExpr("sum(target_word)", "sum(background_word)", "count_if(word < 0)").first()
     n_target, n_all, n_unlisted = (n or 0 for n in totals)
-    common = [row.word for row in words.orderBy(F.desc("background_word"), "word").take(common_words)]
-    is_common = (F.col("context").isin(common) & F.col("word").isin(common)).alias("common")
+    hot = [row.word for row in words.where(F.col("background_word") * common_words > n_all).collect()]
+    paired = _paired_tokens(encoded, looked_up, n_listed, hot, common_words**2)
 
-    # Two listed ids fit one number, which keeps nearly all shuffled rows narrow and quick to sort.
-    narrow = usual.select("doc_id", "in_target", F.expr(f"context * {n_listed} + word AS pair"), is_common)
-    paired = (
-        _with_pair_counts(narrow, ["pair"], common_words**2)
-        .selectExpr("*", f"pair div {n_listed} AS context", f"pair % {n_listed} AS word")
-        .unionByName(_with_pair_counts(rare.select("*", is_common), _ROLES, common_words**2), allowMissingColumns=True)
-    )
     loss = partial(_loss, n_tokens=n_target, n_ids=n_listed + n_unlisted, prior=prior)
     losses = {
         "target_bits": loss("target", F.col("in_target").cast("int"), 1.0),

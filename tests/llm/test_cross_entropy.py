@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhour.llm import cross_entropy
 from tallyhour.llm.cross_entropy import cross_entropy_difference
 from tests.llm.support import prose, with_clashing_columns
 
@@ -35,8 +36,11 @@ def losses_by_the_book(rows, prior):
     return losses
 
 
-@pytest.mark.parametrize(("listed_words", "common_words"), [(30, 0), (30, 6), (0, 700), (200_000, 700)])
-def test_losses_match_brute_force_whatever_is_broadcast(frame, listed_words, common_words):
+@pytest.mark.parametrize(
+    ("listed_words", "common_words", "filter_slots"), [(30, 0, 1), (30, 6, 4), (0, 700, 4), (200_000, 700, 2**19)]
+)
+def test_losses_match_brute_force_whatever_is_broadcast(frame, monkeypatch, listed_words, common_words, filter_slots):
+    monkeypatch.setattr(cross_entropy, "_FILTER_SLOTS", filter_slots)
     rng = random.Random(1)
     rows = [(n, prose(rng, rng.randint(1, 80)), rng.choice([True, False, None])) for n in range(40)]
     rows += [(40, None, True), (41, "", False), (42, "?!", True), (43, "ka lo " * 20_000, False)]
