@@ -4,11 +4,14 @@ The Levenshtein automata of all terms (Schulz and Mihov, 2002) are intersected w
 terms with a common beginning share their states. A state says which trie nodes the letters read so far
 can stand for, and with how few edits. Transitions are worked out on first use and then remembered, after
 which a letter costs one dictionary lookup whatever the size of the lexicon.
+
+An edit adds, drops or replaces a letter, or swaps two neighbours that are not edited otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 # A term that ends in this mark is a stem: it stands for every word that begins with exactly its letters.
 STEM_MARK = "*"
@@ -32,14 +35,22 @@ class _Node:
         self.stem: str | None = None
 
 
+class _Swap(NamedTuple):
+    """Half of a swap: if the ``skipped`` letter comes next, ``node`` is reached with so many ``edits``."""
+
+    skipped: str
+    node: _Node
+    edits: int
+
+
 class _State:
-    def __init__(self, edits: dict[_Node, int], matches: dict[str, int]):
-        self.edits, self.matches = edits, matches
+    def __init__(self, edits: dict[_Node, int], swaps: Sequence[_Swap], matches: dict[str, int]):
+        self.edits, self.swaps, self.matches = edits, swaps, matches
         self.next: dict[str, _State] = {}
 
 
 class FuzzyMatcher:
-    """Matches words against ``terms``, each of which may be ``max_edits(term)`` single-letter edits away."""
+    """Matches words against ``terms``, each of which may be ``max_edits(term)`` edits away."""
 
     def __init__(self, terms: Iterable[str], max_edits: Callable[[str], int] = allowed_edits):
         self._root, self._max_edits = _Node(), max_edits
@@ -74,18 +85,21 @@ class FuzzyMatcher:
         self._start = self._state([(self._root, 0)])
 
     def _step(self, state: _State, letter: str) -> _State:
-        reached = []
+        reached, swaps = [(swap.node, swap.edits) for swap in state.swaps if swap.skipped == letter], []
         for node, edits in state.edits.items():
             if letter in node.children:
                 reached.append((node.children[letter], edits))
             if edits < node.budget:
                 # The letter is one too many, or stands in for another.
                 reached += [(other, edits + 1) for other in (node, *node.children.values())]
+                for skipped, child in node.children.items():
+                    if letter in child.children:
+                        swaps.append(_Swap(skipped, child.children[letter], edits + 1))
         stems = [term for term in state.matches if term.endswith(STEM_MARK)]
-        state.next[letter] = self._state(reached, stems)
+        state.next[letter] = self._state(reached, swaps, stems)
         return state.next[letter]
 
-    def _state(self, reached: list[tuple[_Node, int]], stems: Iterable[str] = ()) -> _State:
+    def _state(self, reached: list[tuple[_Node, int]], swaps: Sequence[_Swap] = (), stems: Iterable[str] = ()) -> _State:
         fewest: dict[_Node, int] = {}
         while reached:
             node, edits = reached.pop()
@@ -100,4 +114,4 @@ class FuzzyMatcher:
                 matches[node.term] = edits
             if node.stem and not edits:
                 matches[node.stem] = 0
-        return self._states.setdefault(frozenset([*fewest.items(), *matches]), _State(fewest, matches))
+        return self._states.setdefault(frozenset([*fewest.items(), *swaps, *matches]), _State(fewest, swaps, matches))

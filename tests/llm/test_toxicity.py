@@ -16,12 +16,16 @@ LEXICON = Lexicon(dict.fromkeys(INSULTS, 1.0))
 
 
 def edit_distance(word, term):
-    row = list(range(len(term) + 1))
-    for letter in word:
-        above, row = row, [row[0] + 1]
+    rows = [list(range(len(term) + 1))]
+    for m, letter in enumerate(word):
+        row = [m + 1]
         for n, other in enumerate(term):
-            row.append(min(above[n] + (letter != other), above[n + 1] + 1, row[n] + 1))
-    return row[-1]
+            ways = [rows[m][n] + (letter != other), rows[m][n + 1] + 1, row[n] + 1]
+            if m and n and (word[m - 1], letter) == (other, term[n - 1]):
+                ways.append(rows[m - 1][n - 1] + 1)
+            row.append(min(ways))
+        rows.append(row)
+    return rows[-1][-1]
 
 
 @given(st.lists(st.text("abé", min_size=1, max_size=7), max_size=6), st.lists(st.text("abéx", max_size=8)))
@@ -48,6 +52,7 @@ def test_forgetting_states_changes_no_match(monkeypatch):
         ("What a BLOCKHEAD!!", 1),
         ("such a n1tw!t, honestly", 1),
         ("such a blokhead", 0.8),
+        ("such a nitiwt", 0.8),
         ("blockhead,nitwit", 2),
         ("you are a nitwit", 1.5),
         ("he called him a nitwit", 0.4),
