@@ -31,6 +31,9 @@ from tallyhour.terms import Terms
 # Stands in for the logarithm of a growth factor of zero: even one microsecond of it leaves nothing.
 _LOG_OF_ZERO = -1e12
 
+# The instants of one hour, however busy, are spread over this many tasks.
+_HOUR_SALTS = 32
+
 
 def continuous_hourly_interest(
     flows: DataFrame, grid: DataFrame, calls: DataFrame, period: Period, terms: Terms
@@ -44,11 +47,14 @@ def continuous_hourly_interest(
         flows.groupBy("partner", F.col("block_time").alias("t"))
         .agg(exact_sum("delta").alias("delta"))
         .union(grid.select("partner", "hr", F.lit(0)))
+        .withColumn("salt", F.expr(f"pmod(xxhash64(partner, t), {_HOUR_SALTS})"))
     )
-    timeline = money.unionByName(_rates_by_instant(calls, period, terms), allowMissingColumns=True)
+    # What a token earns in the rest of an hour depends on the rates alone, so every salt gets a copy of them.
+    rates = _rates_by_instant(calls, period, terms).selectExpr("*", f"explode(sequence(0, {_HOUR_SALTS - 1})) AS salt")
+    timeline = money.unionByName(rates, allowMissingColumns=True)
 
-    forward = Window.partitionBy("hr").orderBy("t", "partner")
-    backward = Window.partitionBy("hr").orderBy(F.desc("t"))
+    forward = Window.partitionBy("hr", "salt").orderBy("t", "partner")
+    backward = Window.partitionBy("hr", "salt").orderBy(F.desc("t"))
     until_next = seconds_between("t", F.coalesce(F.lead("t").over(forward), shifted("hr", HOUR)))
     hours = (
         timeline.withColumn("hr", hour_floor("t"))
