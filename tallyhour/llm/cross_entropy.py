@@ -10,10 +10,9 @@ as if it had been sampled down. With ``c`` for scaled counts, each model is::
 A token is left out of the two counts of its own context, or every rare pair would predict itself.
 
 Neither the vocabulary nor the bigrams are pruned. The target's commonest words are *listed*: they get small
-ids by rank, and their counts are broadcast. Any other word that a Bloom filter cannot rule out goes by a
-negative hash, and is looked up in a join. Common bigrams, which are few but hot, are counted with a partial
-aggregation and broadcast. All others meet their counts in one shuffle, in which no key can have more than
-one token in ``common_words``.
+ids by rank, and their counts are broadcast. Any other word goes by a negative hash, and is looked up in a join.
+Common bigrams, which are few but hot, are counted with a partial aggregation and broadcast. All others meet
+their counts in one shuffle, in which no key can have more than one token in ``common_words``.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +40,6 @@ _FIRST_WORD = 2
 # The vocabulary is the words that the target uses this often. The rarer ones teach it the unknown word.
 _MIN_USES = 2
 
-# The Bloom filter has this many slots of 64 bits, and one hash: XXH64 with the seed that Spark gives it.
-_FILTER_SLOTS, _SEED = 2**19, 42
-
 _ENCODED = "ids array<int>, places array<int>, hashes array<long>"
 _ROLES = ["context", "word"]
 _BOTH_LISTED = "(context >= 0 AND word >= 0)"
@@ -66,45 +60,33 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "n"])
 
 
-class _Vocabulary(NamedTuple):
-    """What a task knows of the vocabulary: the ``listed`` words, and the ``slots`` of a Bloom filter of all."""
-
-    listed: pa.Array
-    slots: np.ndarray
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's ``ids``. Those at the ``places`` of unlisted words count from the end of their ``hashes``."""
-        words = _words(texts)
-        offsets, ranks = words.offsets.to_numpy(), pc.index_in(words.values, self.listed).fill_null(-1).to_numpy()
-        missing = np.flatnonzero(ranks < 0)
-        spelled = words.values.take(missing).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh64_intdigest, spelled, repeat(_SEED)), np.uint64).view(np.int64)
-        possible = ((self.slots[hashes // 64 % len(self.slots)] >> (hashes % 64)) & 1).astype(bool)
-        unlisted, hashes = missing[possible], hashes[possible] | np.iinfo(np.int64).min
+def _listed_words(target: DataFrame, max_words: int) -> pa.Array:
+    """The commonest words of the vocabulary."""
+    counts = target.select(for_python()).mapInArrow(_count_words, "word string, n long")
+    repeated = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= _MIN_USES)
+    return repeated.orderBy(F.desc("n"), "word").limit(max_words).toArrow()["word"].combine_chunks()
 
-        bounds = np.searchsorted(unlisted, offsets)
-        ids = np.where(ranks < 0, _UNKNOWN, ranks + _FIRST_WORD)
-        ids[unlisted] = np.arange(len(unlisted)) - np.repeat(bounds[1:], np.diff(bounds))
-        places = (unlisted - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
-        columns = map(pa.ListArray.from_arrays, (offsets, bounds, bounds), (ids, places, hashes))
-        return pa.StructArray.from_arrays(list(columns), ["ids", "places", "hashes"])
 
+def _encode(texts: pa.Array, listed: pa.Array) -> pa.Array:
+    """Each text's ``ids``. Those at the ``places`` of unlisted words count from the end of their ``hashes``."""
+    words = _words(texts)
+    offsets, ranks = words.offsets.to_numpy(), pc.index_in(words.values, listed).fill_null(-1).to_numpy()
+    unlisted = np.flatnonzero(ranks < 0)
+    spelled = words.values.take(unlisted).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh64_intdigest, spelled), np.uint64).view(np.int64) | np.iinfo(np.int64).min
 
-def _vocabulary(target: DataFrame, max_listed: int) -> _Vocabulary:
-    counts = target.select(for_python()).mapInArrow(_count_words, "word string, n long")
-    words = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= _MIN_USES))
-    listed = words.orderBy(F.desc("n"), "word").limit(max_listed).toArrow()["word"].combine_chunks()
-    by_slot = words.groupBy(F.expr(f"pmod(shiftright(xxhash64(word), 6), {_FILTER_SLOTS}) AS slot"))
-    used = by_slot.agg(F.expr("bit_or(shiftleft(1L, int(pmod(xxhash64(word), 64)))) AS bits")).toArrow()
-    slots = np.zeros(_FILTER_SLOTS, np.int64)
-    slots[used["slot"].to_numpy()] = used["bits"].to_numpy()
-    return _Vocabulary(listed, slots)
+    bounds = np.searchsorted(unlisted, offsets)
+    ids = ranks + _FIRST_WORD
+    ids[unlisted] = np.arange(len(unlisted)) - np.repeat(bounds[1:], np.diff(bounds))
+    places = (unlisted - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
+    columns = map(pa.ListArray.from_arrays, (offsets, bounds, bounds), (ids, places, hashes))
+    return pa.StructArray.from_arrays(list(columns), ["ids", "places", "hashes"])
 
 
-def _encoded(rows: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+def _encoded(rows: DataFrame, listed: pa.Array) -> DataFrame:
     """``doc_id, in_target, ids, places, hashes``, stored, with a boundary after each text."""
     ids = f"concat(text.ids, array({_BOUNDARY})) AS ids"
-    coded = rows.withColumn("text", per_text(vocabulary.encode, _ENCODED))
+    coded = rows.withColumn("text", per_text(partial(_encode, listed=listed), _ENCODED))
     return materialize(coded.selectExpr("doc_id", "in_target", ids, "text.places", "text.hashes"))
 
 
@@ -227,9 +209,9 @@ def cross_entropy_difference(
     if prior <= 0:
         raise ValueError("the prior must be positive")
     rows = docs.select("doc_id", "text", F.coalesce(in_target, F.lit(False)).alias("in_target"))
-    vocabulary = _vocabulary(rows.where("in_target"), listed_words)
-    n_listed = len(vocabulary.listed) + _FIRST_WORD
-    encoded = _encoded(rows, vocabulary)
+    listed = _listed_words(rows.where("in_target"), listed_words)
+    n_listed = len(listed) + _FIRST_WORD
+    encoded = _encoded(rows, listed)
     looked_up = _look_up_unlisted(encoded)
     words = _word_counts(encoded, looked_up, n_listed)
     totals = words.selectExpr("sum(target_word)", "sum(background_word)", "count_if(word < 0)").first()
