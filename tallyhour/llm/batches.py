@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about ``CHUNK_BYTES``, with nulls as empty texts."""
@@ -26,24 +26,67 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
-def for_python(column: str = "text") -> Column:
-    """A text column as a Python task should get it.
+def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int, row_bytes: int = 256) -> Iterator[pa.Table]:
+    """A task's rows in runs of about ``block_bytes`` of ``text``, in which a row counts as ``row_bytes`` at least.
 
-    Bytes that are not UTF-8, which Spark tolerates and Arrow does not, are replaced. Unless the session limits
-    Arrow batches already, it is given a limit of two chunks, since every task holds several copies of a batch
-    outside the JVM's heap.
+    Where a run ends depends on the rows alone, and not on the batches in which they came.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
+    held, current, so_far = [], 0, 0
+    for batch in filter(len, batches):
+        sizes = np.maximum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), row_bytes)
+        numbers, firsts = np.unique((so_far + np.cumsum(sizes) - sizes) // block_bytes, return_index=True)
+        so_far += int(sizes.sum())
+        for number, (start, stop) in zip(numbers, pairwise([*firsts, len(batch)])):
+            if number != current:
+                yield pa.Table.from_batches(held)
+                held, current = [], number
+            held.append(batch[start:stop])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts that are not null, and the offsets at which each starts and the last one ends."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of some consecutive runs starts, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each of ``starts``, end to end."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def for_python(column: str = "text") -> Column:
+    """A text column with its bytes that are not UTF-8 replaced, since Spark tolerates those and Arrow does not."""
     return F.make_valid_utf8(column).alias(column)
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, column: str = "text") -> Column:
+def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, column: str | Column = "text") -> Column:
     """Apply a ``function`` that returns one value for each text of a chunk."""
 
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
 
-    return apply(for_python(column))
+    return apply(for_python(column) if isinstance(column, str) else column)
+
+
+class _WithItsCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def shipped(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value of bounded size to each Python worker once, together with the classes that it is made of."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))

@@ -31,9 +31,9 @@ def with_derived(frame: DataFrame, costly: Column, derive: Callable[[Column], Ma
     return frame.withColumn(name, once(costly)).withColumns(dict(derive(F.col(name)))).drop(name)
 
 
-def packed() -> Column:
-    """All of a table's columns as the one column ``row``, which leaves every other name free."""
-    return F.struct("*").alias("row")
+def packed(*columns: str) -> Column:
+    """Some of a table's columns, by default all, as the one column ``row``, which leaves every other name free."""
+    return F.struct(*columns or "*").alias("row")
 
 
 def unpack(frame: DataFrame, *added: str) -> DataFrame:
