@@ -42,3 +42,63 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id)
     min(reaches) AS component_id, vec_id = min(reaches) AS kept
 FROM reached GROUP BY vec_id
 """
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+        concat(if(len(words) < 200, 'A', ''),
+               if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 2 * length(whole), 'C', ''),
+               if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS failed
+    FROM texts
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT concat(a.x, b.x, c.x, d.x, e.x) AS filter_order, step::INTEGER AS step
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) AS numbers(step)
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), replayed AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+        translate(failed, left(filter_order, step - 1), '') != failed AS gone
+    FROM judged, steps
+)
+SELECT part, filter_order, step,
+    count(*) FILTER (NOT fails AND NOT gone) AS kept,
+    count(*) FILTER (fails AND NOT gone) AS removed,
+    count(*) FILTER (fails AND gone) AS redundant,
+    count(*) FILTER (fails AND length(failed) = 1) AS unique_fails,
+    count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+    count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM replayed GROUP BY part, filter_order, step
+"""
+
+BENCHMARK_SEARCH = r"""
+WITH terms AS MATERIALIZED (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark)
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(count(*)) OVER (PARTITION BY id) AS n
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT id) AS n_docs, count(*) AS n_terms FROM terms WHERE NOT is_item
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * (25 + (75 * n * n_docs) // n_terms))))::BIGINT AS score
+    FROM terms JOIN postings USING (term), corpus WHERE is_item GROUP BY id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

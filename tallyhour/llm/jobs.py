@@ -12,8 +12,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhour.llm import cross_entropy, decontamination, embeddings, language, mixing, quality, simhash, toxicity
+from tallyhour.llm import (
+    bpe,
+    cross_entropy,
+    decontamination,
+    embeddings,
+    filter_audit,
+    language,
+    mixing,
+    quality,
+    search,
+    simhash,
+    toxicity,
+)
+from tallyhour.llm.batches import CHUNK_BYTES
 from tallyhour.llm.rules import RuleEnsemble
+from tallyhour.llm.vocabulary import DEFAULT_RANKS, read_vocabulary
 from tallyhour.operators import broadcasts
 from tallyhour.sources.scratch import materialize
 
@@ -26,10 +40,15 @@ __all__ = [
     "near_duplicate_embeddings",
     "benchmark_overlap",
     "source_mix",
+    "filter_interactions",
+    "benchmark_search",
+    "token_round_trip",
 ]
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Holdout(NamedTuple):
     """The documents whose id, as text, has a CRC-32 that leaves ``fold`` when divided by ``n_folds``."""
@@ -53,6 +72,12 @@ TOXICITY_HOLDOUT = Holdout(0, 5)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open a job's input, and limit the session's Arrow batches to two chunks unless it has a limit of its own.
+
+    Every task holds several copies of a batch outside the JVM's heap. The operators never change a setting.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -136,3 +161,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus's own size, with sources weighted 1, 2 and 3."""
     sized = read_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
     return mix_by_rotating_weights(sized).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in every order, and how many good and toxic documents go with it."""
+    judged = filter_audit.failed_filters(read_table(spark, folder, "documents"), ["source"])
+    marks = [F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")]
+    labelled = judged.join(read_table(spark, folder, "labels").groupBy("doc_id").agg(*marks), "doc_id", "left")
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return filter_audit.audit_orders(labelled, F.coalesce("source", F.lit("")), losses)
+
+
+def benchmark_search(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The documents that match each benchmark item best by BM25, to find leaks that were reworded."""
+    index = search.build_index(read_table(spark, folder, "documents"))
+    return search.search(index, read_table(spark, folder, "benchmark"), top)
+
+
+def token_round_trip(spark: SparkSession, folder: str, ranks_file: str = DEFAULT_RANKS) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of their ids and of the bytes that those decode to."""
+    vocabulary = read_vocabulary(ranks_file)
+    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.id_bytes(), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

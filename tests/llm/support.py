@@ -10,9 +10,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhour.llm.vocabulary import DEFAULT_RANKS, SPLIT_PATTERN, read_vocabulary
+
 SYLLABLES = "ka lo mi ner tas vu ol ri pen da su gé fo ät bri".split()
 
 # Texts that every operator has to cope with.
@@ -50,6 +53,12 @@ def smallest_id(ids: Sequence[int | None], group: set[int]) -> int | None:
     return min((ids[row] for row in group if ids[row] is not None), default=None)
 
 
+def whole_text_encoder(ranks_file: str = DEFAULT_RANKS) -> Callable[[str], list[int]]:
+    """tiktoken doing all of the work by itself, the split included."""
+    ranks = read_vocabulary(ranks_file).ranks
+    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def fold_of(doc_id: int, n_folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % n_folds
 

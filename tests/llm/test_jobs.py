@@ -1,13 +1,15 @@
 """The corpus jobs on the sample tables, on empty ones, and with the labels of held-out documents falsified."""
 
 from collections import Counter
+from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from tallyhour.llm import __main__ as command_line
 from tallyhour.llm import definitions, jobs
-from tests.llm.support import column_by_id, fold_of, write_corpus
-from tests.support.compare import assert_same_table, run_sql
+from tests.llm.support import column_by_id, fold_of, whole_text_encoder, write_corpus
+from tests.support.compare import assert_same_rows, assert_same_table, rows_of, run_sql
 from tests.support.tables import read_rows
 
 CLASSIFIERS = ["document_languages", "document_quality", "document_toxicity"]
@@ -74,6 +76,19 @@ def test_benchmark_overlap_matches_its_definition(runs, corpus):
     assert_same_table(found, run_sql(corpus, definitions.BENCHMARK_OVERLAP))
 
 
+@pytest.mark.parametrize("job", ["filter_interactions", "benchmark_search"])
+def test_reports_match_their_definitions(runs, corpus, job):
+    assert_same_table(runs[job, "sample"].result(), run_sql(corpus, getattr(definitions, job.upper())))
+
+
+def test_every_text_survives_the_round_trip_with_the_ids_of_tiktoken(runs, corpus):
+    encode, expected = whole_text_encoder(), []
+    for doc_id, text in column_by_id(corpus, "documents", "text").items():
+        ids = np.array(encode(text), "<u4")
+        expected.append((doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
+    assert_same_rows(rows_of(runs["token_round_trip", "sample"].result()), expected)
+
+
 def test_embedding_groups_match_their_definition(spark, corpus, tmp_path):
     rows = read_rows(corpus, "embeddings")
     # The sample has no near copies, so some are made by zeroing components.
