@@ -16,6 +16,10 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its file system spelled out, for readers that do not know the session's default one."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -34,6 +38,10 @@ class Folder:
         entries = self._files.listStatus(self._path)
         return [entry.getLen() for entry in entries if entry.getPath().getName().endswith(".parquet")]
 
+    def n_bytes(self) -> int:
+        """The size of everything in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_class(self._path, name))
         try:

@@ -49,10 +49,19 @@ def materialize(frame: DataFrame, into: SparkSession | None = None) -> DataFrame
     return _open_in_scope(spark, path, frame.schema)
 
 
-def _open_in_scope(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def scoped_folder(spark: SparkSession, label: str) -> str:
+    """A new scratch path, in full, that is removed together with the tables of the enclosing ``scratch_scope``."""
+    return _in_scope(spark, Folder(spark, scratch_folder(spark, label)).full_path())
+
+
+def _in_scope(spark: SparkSession, path: str) -> str:
     if (written := _written_in_scope.get()) is not None:
         written.append(Folder(spark, path))
-    return spark.read.schema(schema).parquet(path)
+    return path
+
+
+def _open_in_scope(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(_in_scope(spark, path))
 
 
 @contextmanager
