@@ -4,29 +4,34 @@ Each language has a tree of byte contexts. A byte is coded in the longest contex
 paying for an escape from every longer one (method C, with exclusion). The counts are frozen after
 training, and a text belongs to the language that codes it in the fewest bits.
 
-A *gram* is a context followed by one byte, packed into an integer with that byte lowest.
+A *gram* is a context followed by one byte, packed into an integer with that byte lowest. No gram is ever pruned.
+Instead, trees too large for one task are cut into *branches* by the last byte of their contexts. Coding a byte
+needs only the root and one branch, so the bits from different branches simply add up.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhour.llm.batches import CHUNK_BYTES, chunks, for_python, per_text
-from tallyhour.llm.frames import with_derived
-from tallyhour.operators import broadcasts
-from tallyhour.sources.scratch import materialize, scratch_scope
+from tallyhour.llm.batches import CHUNK_BYTES, chunks, for_python, per_text, shipped
+from tallyhour.llm.frames import once, packed, spare_name, unpack
+from tallyhour.llm.groups import join_groups
+from tallyhour.sources.scratch import keeps_only_result, materialize
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
+# About 100 MB in a task.
+PART_NODES = 3_000_000
 
 # Any run of non-letters, other than one that is a single space already.
 _GAP = r"[^\pL\pM]{2,}|[^ \pL\pM]"
@@ -42,20 +47,25 @@ class _Level(NamedTuple):
 
 
 class ContextTree:
-    """One language's frozen statistics, as a level for each context length."""
+    """One language's frozen statistics, from the ``depth, gram, n`` of its root and of any whole branches."""
 
-    def __init__(self) -> None:
+    def __init__(self, nodes: pa.Table):
         self.levels: list[_Level] = []
-
-    def deepen(self, grams: np.ndarray, probabilities: np.ndarray) -> None:
-        """Add the next longer contexts. Every gram's suffix must be in the tree already."""
-        by_gram = np.argsort(grams)
-        grams, probabilities = grams[by_gram], probabilities[by_gram]
-        contexts, context_of = np.unique(grams >> 8, return_inverse=True)
-        escape = 1 - np.bincount(context_of, probabilities)
-        # After an escape, the bytes that this context knows are ruled out, and the others share their part.
-        not_excluded = 1 - np.bincount(context_of, np.exp2(-self.bits(grams)))
-        self.levels.append(_Level(grams, -np.log2(probabilities), contexts, -np.log2(escape / not_excluded)))
+        nodes = nodes.sort_by("gram")
+        # Above the root, every byte is equally likely.
+        shorter, shorter_counts, shorter_totals = np.arange(256), np.ones(256), np.full(256, 256)
+        for depth in np.unique(nodes["depth"]).tolist():
+            level = nodes.filter(pc.equal(nodes["depth"], depth))
+            grams, counts = level["gram"].to_numpy(), level["n"].to_numpy()
+            contexts, firsts, context_of = np.unique(grams >> 8, return_index=True, return_inverse=True)
+            totals = np.bincount(context_of, counts + 1)
+            suffixes = np.searchsorted(shorter, grams % 256 ** max(depth, 1))
+            # After an escape, the bytes that this context knows are ruled out, and the others share their part.
+            whole = shorter_totals[suffixes[firsts]]
+            not_excluded = (whole - np.bincount(context_of, shorter_counts[suffixes])) / whole
+            escape_bits = -np.log2(np.bincount(context_of) / totals / not_excluded)
+            self.levels.append(_Level(grams, -np.log2(counts / totals[context_of]), contexts, escape_bits))
+            shorter, shorter_counts, shorter_totals = grams, counts, totals[context_of]
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each gram's last byte after its others."""
@@ -74,27 +84,65 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in the order of the languages' names."""
+    """The count ``n`` of every ``lang, depth, gram`` as the stored table ``nodes``, and the sorted ``languages``."""
 
     order: int
-    trees: dict[str, ContextTree]
-
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text (row) takes in each language (column)."""
-        lengths = np.zeros((len(texts), len(self.trees)))
-        for grams, rows in _grams(texts, self.order):
+    languages: list[str]
+    nodes: DataFrame
+
+    @classmethod
+    def of(cls, nodes: DataFrame) -> LanguageModel:
+        """The model of some ``nodes``, which may have been saved by an earlier run."""
+        order, languages = nodes.agg(F.max("depth"), F.collect_set("lang")).first()
+        return cls(order or 0, sorted(languages), nodes)
+
+    def parts(self, part_nodes: int) -> list[dict[str, range]]:
+        """The branches of each language in each part. Only a part of one branch can exceed ``part_nodes``."""
+        counted = self.nodes.where("depth > 0").groupBy("lang", _branch()).count().collect()
+        sizes = Counter({(language, branch): n for language, branch, n in counted})
+        parts, n_held = [{}], 0
+        for language in self.languages:
+            for branch in range(256):
+                size = sizes[language, branch]
+                if n_held and size and n_held + size > part_nodes:
+                    parts.append({})
+                    n_held = 0
+                parts[-1][language] = range(parts[-1].get(language, [branch])[0], branch + 1)
+                n_held += size
+        return parts
+
+
+def _branch() -> Column:
+    return F.expr("shiftright(gram, 8) & 255")
+
+
+class _Coder:
+    """One part of a model, in the form in which tasks use it."""
+
+    def __init__(self, model: LanguageModel, part: dict[str, range]):
+        self._order, self._n_languages = model.order, len(model.languages)
+        wanted = F.col("lang").isin(list(part))
+        for language, branches in part.items():
+            if len(branches) < 256:
+                inside = (F.col("depth") == 0) | _branch().between(branches[0], branches[-1])
+                wanted &= (F.col("lang") != language) | inside
+        nodes = model.nodes.where(wanted).toArrow()
+        self._trees = [
+            (model.languages.index(language), branches, ContextTree(nodes.filter(pc.equal(nodes["lang"], language))))
+            for language, branches in part.items()
+        ]
+
+    def code_lengths(self, texts: pa.Array) -> pa.Array:
+        """For each text, the bits that this part spends on it in each of the model's languages."""
+        lengths = np.zeros((len(texts), self._n_languages))
+        for grams, rows in _grams(texts, self._order):
             coded = pa.array(grams).dictionary_encode()
             distinct, positions = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-            for column, tree in enumerate(self.trees.values()):
-                lengths[:, column] += np.bincount(rows, tree.bits(distinct)[positions], len(texts))
-        return lengths
-
-    def best(self, texts: pa.Array) -> pa.Array:
-        """Each text's cheapest ``lang``, and its probability ``score`` if all are equally likely beforehand."""
-        lengths = self.code_lengths(texts)
-        odds = np.exp2(lengths.min(axis=1, keepdims=True) - lengths)
-        names = pa.array(list(self.trees)).take(lengths.argmin(axis=1))
-        return pa.StructArray.from_arrays([names, pa.array(1 / odds.sum(axis=1))], ["lang", "score"])
+            branch = distinct >> 8 & 255
+            for column, branches, tree in self._trees:
+                bits = np.where((branches.start <= branch) & (branch < branches.stop), tree.bits(distinct), 0)
+                lengths[:, column] += np.bincount(rows, bits[positions], len(texts))
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * self._n_languages, lengths.ravel())
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -131,55 +179,82 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-@scratch_scope()
-def train_language_model(docs: DataFrame, order: int = 3, max_nodes: int = 4_000_000) -> LanguageModel:
-    """Count contexts of up to ``order`` bytes in every whole ``text`` that has a ``lang`` and a letter.
+def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
+    """Count all contexts of up to ``order`` bytes in every whole ``text`` that has a ``lang`` and a letter.
 
-    The model travels with each task, so its trees have at most ``max_nodes`` nodes in all. Each level of each
-    tree gets an equal part ``k`` of them, and keeps the grams that make up at least one ``k``-th of the
-    language's bytes. Rarer grams add to their context's escape, and are coded in a shorter one.
+    Repeated rows count each time. An empty table gives a model that knows no language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
-    longest = materialize(
+    nodes = (
         docs.where(F.col("lang").isNotNull() & _has_letter())
         .select("lang", for_python())
         .mapInArrow(partial(_count_grams, order=order), "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-    )
-    totals = materialize(longest.groupBy("lang").agg(F.sum("n").alias("n_bytes")))
-    n_languages = totals.count()
-    # A context is followed by at most 256 different bytes.
-    context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
-    nodes = (
-        longest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
         .groupBy("lang", "depth", F.expr("gram & (shiftleft(256L, 8 * depth) - 1) AS gram"))
         .agg(F.sum("n").alias("n"))
-        .withColumn("probability", F.col("n") / F.sum(F.col("n") + 1).over(context))
-        .join(broadcasts.if_few(totals, n_languages), "lang")
-        .where(F.col("n_bytes") / F.col("n") <= max_nodes / (order + 1) / max(n_languages, 1))
-        .select("lang", "depth", "gram", "probability")
     )
-    trees: dict[str, ContextTree] = {}
-    for (language, _), level in nodes.toArrow().to_pandas().groupby(["lang", "depth"]):
-        trees.setdefault(language, ContextTree()).deepen(level["gram"].to_numpy(), level["probability"].to_numpy())
-    return LanguageModel(order, trees)
+    return LanguageModel.of(materialize(nodes))
+
+
+def _bits(model: LanguageModel, part: dict[str, range]) -> Column:
+    coder = shipped(model.nodes.sparkSession, _Coder(model, part))
+    return per_text(lambda texts: coder.value.code_lengths(texts), "array<double>")
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` for each whole ``text``, and its probability ``score``.
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+
+
+@keeps_only_result
+def _bits_in_passes(docs: DataFrame, model: LanguageModel, parts: list[dict[str, range]]) -> DataFrame:
+    """``digest, copies, bits`` for each distinct text, with one reading of the texts for each part."""
+    passes = (
+        docs.select(_digest(), _bits(model, part).alias("bits"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.struct(F.lit(n).alias("part"), F.min("bits").alias("bits")).alias("share"))
+        for n, part in enumerate(parts)
+    )
+    total = F.aggregate(
+        F.array_sort(F.collect_list("share"))["bits"],
+        F.array_repeat(F.lit(0.0), len(model.languages)),
+        lambda so_far, share: F.zip_with(so_far, share, lambda earlier, bits: earlier + bits),
+    )
+    shares = reduce(DataFrame.union, map(materialize, passes))
+    return shares.groupBy("digest").agg(F.max("copies").alias("copies"), total.alias("bits"))
+
+
+def with_code_lengths(
+    docs: DataFrame, model: LanguageModel, name: str = "bits", part_nodes: int = PART_NODES
+) -> DataFrame:
+    """Add the exact bits that each whole ``text`` takes in each of the model's languages; null counts as empty.
+
+    The trees are broadcast in parts of at most ``part_nodes`` nodes, and a task holds one part at a time. With a
+    single part nothing is shuffled. With more, the texts are read once for each, and the sums are joined back.
+    """
+    parts = model.parts(part_nodes)
+    if len(parts) == 1:
+        return docs.withColumn(name, once(_bits(model, parts[0])))
+    joined = join_groups(docs.select(packed(), _digest()), _bits_in_passes(docs, model, parts), "digest", "copies")
+    return unpack(joined.select("row", F.col("bits").alias(name)), name)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, part_nodes: int = PART_NODES) -> DataFrame:
+    """Add ``lang_pred`` for each whole ``text``, and its probability ``score`` if all are equally likely beforehand.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
-    language. Of languages that tie, the first by name wins.
+    language. Of languages that tie, the first by name wins. An empty table stays empty.
     """
-    if not model.trees:
+    if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    return with_derived(
-        docs,
-        F.when(_has_letter(), per_text(model.best, "lang string, score double")),
-        lambda best: {
-            "lang_pred": F.coalesce(best["lang"], F.lit(UNDETERMINED)),
-            "score": F.coalesce(best["score"], F.lit(0.0)),
-        },
-    )
+    name = spare_name(docs, "bits")
+    bits, fewest = F.col(name), F.array_min(name)
+    cheapest = F.element_at(F.lit(model.languages), F.array_position(bits, fewest).cast("int"))
+    odds = F.aggregate(bits, F.lit(0.0), lambda total, own: total + F.pow(2.0, fewest - own))
+    results = {
+        "lang_pred": F.when(_has_letter(), cheapest).otherwise(UNDETERMINED),
+        "score": F.when(_has_letter(), 1 / odds).otherwise(0.0),
+    }
+    return with_code_lengths(docs, model, name, part_nodes).withColumns(results).drop(name)

@@ -13,6 +13,7 @@ from tests.llm.support import ODD_TEXTS, assert_passed_through, prose, with_clas
 # Two made-up languages.
 SYLLABLES = {"north": "ka kö ti tä su lla".split(), "south": "el ña ra do ci ón".split()}
 ORDER = 3
+PROBES = ["Kati sulla, ñara!", "k", "never seen: 漢字 xyz", prose(random.Random(2), 50, SYLLABLES["south"])]
 
 
 @pytest.fixture(scope="module")
@@ -31,13 +32,17 @@ def as_coded(text):
     return (" " * ORDER + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " ").encode()
 
 
-def bits_by_the_book(training_texts, text):
-    """Method C with exclusion, one byte at a time."""
+def followers_in(training_texts):
     followers = defaultdict(Counter)
     for data in map(as_coded, training_texts):
-        for at in range(ORDER, len(data)):
+        for gram, n in Counter(data[at - ORDER : at + 1] for at in range(ORDER, len(data))).items():
             for length in range(ORDER + 1):
-                followers[data[at - length : at]][data[at]] += 1
+                followers[gram[ORDER - length : ORDER]][gram[ORDER]] += n
+    return followers
+
+
+def bits_by_the_book(followers, text):
+    """Method C with exclusion, one byte at a time."""
     data, bits = as_coded(text), 0.0
     for at in range(ORDER, len(data)):
         excluded = set()
@@ -52,20 +57,38 @@ def bits_by_the_book(training_texts, text):
     return bits
 
 
+def table_by_the_book(examples, texts):
+    trees = [followers_in(text for lang, text in examples if lang == name) for name in SYLLABLES]
+    return pytest.approx(np.array([[bits_by_the_book(tree, text or "") for tree in trees] for text in texts]), rel=1e-9)
+
+
+def code_lengths(frame, model, texts, **options):
+    found = language.with_code_lengths(frame("n long, text string", enumerate(texts)), model, **options)
+    return np.array([row.bits for row in sorted(found.collect())])
+
+
 def test_code_lengths_are_exact_however_a_text_is_cut(model, examples, monkeypatch):
     monkeypatch.setattr(language, "CHUNK_BYTES", 14)
-    texts = ["Kati sulla, ñara!", "k", "never seen: 漢字 xyz", prose(random.Random(2), 50, SYLLABLES["south"])]
-    expected = [[bits_by_the_book([t for lang, t in examples if lang == name], x) for name in SYLLABLES] for x in texts]
-    assert list(model.trees) == ["north", "south"]
-    assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected), rel=1e-9)
-
-
-def test_a_pruned_tree_is_bounded_and_still_a_code(frame, examples):
-    small = language.train_language_model(frame("lang string, text string", examples), max_nodes=400)
-    assert 0 < sum(len(level.grams) for tree in small.trees.values() for level in tree.levels) <= 400
-    for context in (b" ka", b"lla", b"zzz"):
-        grams = (int.from_bytes(context) << 8) + np.arange(256)
-        assert np.exp2(-small.trees["north"].bits(grams)).sum() == pytest.approx(1)
+    [whole] = model.parts(language.PART_NODES)
+    found = language._Coder(model, whole).code_lengths(pa.array(PROBES))
+    assert model.languages == ["north", "south"]
+    assert np.array(found.to_pylist()) == table_by_the_book(examples, PROBES)
+
+
+def test_grams_seen_once_in_over_a_megabyte_a_language_are_kept(frame):
+    rng = random.Random(3)
+    examples = [(name, prose(rng, 25_000, syllables)) for name, syllables in SYLLABLES.items() for _ in range(10)]
+    assert all(sum(len(text) for lang, text in examples if lang == name) > 2**20 for name in SYLLABLES)
+    examples += [("north", "quixotic 漢字"), ("south", "never xyz")]
+    model, texts = language.train_language_model(frame("lang string, text string", examples)), [*PROBES, "quixotic"]
+    assert code_lengths(frame, model, texts) == table_by_the_book(examples, texts)
+
+
+def test_a_model_shipped_in_parts_gives_the_same_lengths(frame, model, examples):
+    part_nodes, texts = model.nodes.count() // 3, [*PROBES, *PROBES, None, ""]
+    parts = model.parts(part_nodes)
+    assert len(parts) > len(model.languages) and any(len(part) > 1 for part in parts)
+    assert code_lengths(frame, model, texts, part_nodes=part_nodes) == table_by_the_book(examples, texts)
 
 
 def test_the_whole_of_a_long_text_counts(frame, model):
