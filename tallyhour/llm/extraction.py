@@ -10,18 +10,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import partial
-from itertools import compress, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhour.llm.batches import per_text
+from tallyhour.llm.batches import for_python, per_text
 from tallyhour.llm.crf import ChainModel, Chains, fit_chain_model, viterbi
 from tallyhour.llm.examples import bounded_sample
 from tallyhour.llm.frames import with_derived
-from tallyhour.llm.html_blocks import Page, block_features
+from tallyhour.llm.html_blocks import Page
+from tallyhour.llm.page_features import block_features
+from tallyhour.llm.page_maker import labelled_pages
+from tallyhour.sources.scratch import materialize, scratch_scope
+
+BUILT_IN_PAGES = 3_000
 
 _INTEGERS = pa.list_(pa.int32())
 _LABELLED = pa.schema(
@@ -36,12 +41,15 @@ def _kinds(page: Page) -> list[int]:
 
 
 def _labels(page: Page, main_text: str) -> list[int]:
-    """Mark the blocks that are lines of ``main_text``, in order, so that a teaser's copy of one is not."""
-    lines = [" ".join(line.split()) for line in main_text.split("\n")]
-    labels = [0] * len(page.blocks)
-    aligned = SequenceMatcher(None, [block.text for block in page.blocks], lines, autojunk=False)
-    for first, _, length in aligned.get_matching_blocks():
-        labels[first : first + length] = [1] * length
+    """Mark the blocks that make up the lines of ``main_text``, in order, so that a teaser's copy of one is not."""
+    wanted = [" ".join(line.split()) for line in main_text.split("\n")]
+    known, labels = set(wanted), [0] * len(page.blocks)
+    # A line is in the article either with its insets or without them.
+    kept = [line.blocks if line.text(line.blocks) in known else line.blocks[:1] for line in page.lines]
+    texts = [line.text(blocks) for line, blocks in zip(page.lines, kept)]
+    for first, _, length in SequenceMatcher(None, texts, wanted, autojunk=False).get_matching_blocks():
+        for blocks in kept[first : first + length]:
+            labels[blocks.start : blocks.stop] = [1] * len(blocks)
     return labels
 
 
@@ -53,14 +61,19 @@ def _label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([[value] for value in row], schema=_LABELLED)
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 5_000) -> ChainModel:
-    """Learn from at most ``max_pages`` pages, each with its ``html`` and its ``main_text``, a block to a line.
+@scratch_scope()
+def train_extractor(labelled: DataFrame, max_pages: int = 5_000, max_bytes: int = 128 * 2**20) -> ChainModel:
+    """Learn from pages with their ``html`` and their ``main_text``, a block to a line.
 
-    Rows with a null are skipped. A model that has seen no page extracts nothing.
+    A sample of at most ``max_pages`` whole pages with at most ``max_bytes`` of HTML is used. Rows with a null are
+    skipped. A model that has seen no page extracts nothing.
     """
+    usable = labelled.select(for_python("html"), for_python("main_text")).dropna()
+    sample = materialize(bounded_sample(usable, "html", max_pages).selectExpr("xxhash64(*) AS ticket", "*"))
+    sizes = sorted(sample.groupBy("ticket").agg(F.sum(F.octet_length("html"))).collect())
+    n_fitting = sum(total <= max_bytes for total in accumulate(size for _, size in sizes))
     pages = (
-        bounded_sample(labelled.select("html", "main_text").dropna(), "html", max_pages)
-        .select(F.xxhash64("html", "main_text").alias("ticket"), "html", "main_text")
+        sample.where(F.col("ticket") < sizes[n_fitting].ticket if n_fitting < len(sizes) else F.lit(True))
         .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(_label_blocks, "ticket long, features array<array<string>>, kinds array<int>, labels array<int>")
         .toArrow()
@@ -71,23 +84,32 @@ def train_extractor(labelled: DataFrame, max_pages: int = 5_000) -> ChainModel:
     return fit_chain_model(features.flatten(), labels.flatten().to_numpy(), chains)
 
 
+@scratch_scope()
+def built_in_extractor(spark: SparkSession) -> ChainModel:
+    """An extractor for those who have no labelled pages, trained on generated ones. It is the same every time."""
+    return train_extractor(materialize(labelled_pages(spark, range(BUILT_IN_PAGES))))
+
+
 def _main_texts(htmls: pa.Array, model: ChainModel) -> pa.Array:
-    texts, scores, kinds = [], [], []
+    lines, lengths, scores, kinds = [], [], [], []
     for html in htmls:
         page = Page(html.as_py())
-        texts.append([block.text for block in page.blocks])
+        lines.append(page.lines)
+        lengths.append(len(page.blocks))
         scores += map(model.score, block_features(page))
         kinds += _kinds(page)
-    chains = Chains(np.array([len(blocks) for blocks in texts], int), np.array(kinds, int))
-    labels = np.split(viterbi(np.array(scores), model.transitions, chains), np.cumsum(chains.lengths))
-    return pa.array(["\n".join(compress(blocks, main)) for blocks, main in zip(texts, labels)], pa.string())
+    labels = viterbi(np.array(scores), model.transitions, Chains(np.array(lengths, int), np.array(kinds, int)))
+    kept = (set(np.flatnonzero(main).tolist()) for main in np.split(labels, np.cumsum(lengths)))
+    texts = ["\n".join(filter(None, (line.text(main) for line in own))) for own, main in zip(lines, kept)]
+    return pa.array(texts, pa.string())
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """Add the ``text`` of the article in each whole ``html``, and its length ``n_chars`` in code points.
 
     Blocks come in page order, one to a line, with character references decoded and white space as single
-    spaces. A line break in the page ends a block. Null or empty HTML gives an empty text. Nothing is shuffled.
+    spaces. A line break in the page ends a block. Null or empty HTML gives an empty text, and an empty table
+    stays empty. Nothing is shuffled.
     """
     main_text = per_text(partial(_main_texts, model=model), "string", "html")
     return with_derived(pages, main_text, lambda text: {"text": text, "n_chars": F.length(text).cast("long")})

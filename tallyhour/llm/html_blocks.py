@@ -1,12 +1,16 @@
-"""Cuts a page into the runs of text at the leaves of its block structure, and describes each by features."""
+"""Cuts a page into the runs of text at the leaves of its block structure.
+
+Any element can be *marked* as likely clutter, by its tag or by its class names. A mark is only evidence, since
+``category-social`` may be an article, and ``page_features`` says how it lies. The text of a marked inline element
+is an *inset*: a block of its own, which can be dropped from the middle of its line.
+"""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Container
 from html.parser import HTMLParser
-from itertools import accumulate
 from typing import NamedTuple
 
 # HTML elements: those that start a new block, that have no content, and whose content is not page text.
@@ -23,72 +27,113 @@ _CELLS = {"p", "td", "th"}
 _ENDED_BY = {"li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "br": set(), "button": set()}
 _ENDED_BY |= {"td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
+# Tags and name parts that sites give to what is not the article.
+_CLUTTER_TAGS = set("aside button dialog footer form header menu nav".split())
+CLUTTER_WORDS = """ad advert advertisement advertising sponsor sponsored promo promotion banner
+    cookie consent gdpr notice disclaimer alert popup modal newsletter subscribe subscription signup login search
+    share sharing social comment reply replies discussion respond response feedback
+    sidebar aside widget related recommended popular teaser complementary
+    nav navigation menu breadcrumb crumb pagination pager masthead foot footer colophon contentinfo copyright""".split()
+# Name parts that say where or in what shape something is, and those that go with an article or describe one.
+LAYOUT_WORDS = "area bar block bottom box container inline left list main right side site slot top unit wrap".split()
+_ARTICLE_WORDS = set("article body content entry page post story text has no with".split())
+
 _NAME_PART = re.compile(r"[A-Za-z][a-z]+|[A-Z]{2,}")
-# Stems of the class names that sites give to what is not the article, unless as in "has-comments".
-_CLUTTER_NAME = re.compile(
-    r"comment|repl[yi]|discuss|respon[ds]e?s?$|sidebar|widget|related|recommend|^ads?$|advert|sponsor|promo|banner"
-    r"|cookie|consent|notice|popup|modal|newsletter|subscri|share|social|^nav|nav$|menu|crumb|foot|masthead"
-)
+_CLUTTER_PART = re.compile("({0})?({1})s?({0})?".format("|".join(LAYOUT_WORDS), "|".join(CLUTTER_WORDS)))
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Wording that is typical of notices, adverts, forms and comment threads.
-_STOCK_WORDING = re.compile(
-    r"©|copyright|rights reserved|cookie|privacy|newsletter|subscribe|sign (in|up)|log ?in|advert|sponsor"
-    r"|share (on|this)|read more|related|comments?\b|reply|posted|wrote:|says:"
-)
+
+
+def _read_names(called: str) -> tuple[tuple[str, ...], str | None]:
+    """The parts of an element's names, and its mark if a whole part is a word for clutter.
+
+    The mark is ``plain`` if some name says nothing else, ``mixed`` if all do, and ``contrary`` if they also speak
+    of an article.
+    """
+    names = [[part.lower() for part in _NAME_PART.findall(name)] for name in called.split()]
+    parts = tuple(dict.fromkeys(part for name in names for part in name))
+    if not (clutter := set(filter(_CLUTTER_PART.fullmatch, parts))):
+        return parts, None
+    if any(clutter.intersection(name) and clutter.union(LAYOUT_WORDS).issuperset(name) for name in names):
+        return parts, "plain"
+    return parts, "mixed" if _ARTICLE_WORDS.isdisjoint(parts) else "contrary"
 
 
 class Element:
-    """An element, with the ``marks`` that it and its ancestors bear, and the blocks from ``first`` to ``end``."""
-
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None, first: int):
-        self.tag, self.parent, self.first, self.end = tag, parent or self, first, first
-        self.look = tag, attributes.get("class")
-        self.block: Element = self if parent is None or tag in _BLOCK else parent.block
-        self.marks: frozenset[str] = parent.marks if parent else frozenset()
-        self.nearest_names: list[str] = parent.nearest_names if parent else []
-        # What the whole page is called, or that it starts out hidden, says nothing about a part of it.
-        if tag in ("html", "body"):
+    """An element that holds the blocks from ``first`` to ``end``, and the lines from ``first_line`` to ``end_line``.
+
+    ``within`` has the tags of its ancestors and its own. ``block``, ``marked`` and ``named`` are the nearest of these
+    elements that is a block, has a ``mark``, and has ``names``.
+    """
+
+    def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None, page: Page):
+        self.tag, self.parent, self.look = tag, parent or self, (tag, attributes.get("class"))
+        self.first = self.end = len(page.blocks)
+        self.first_line = self.end_line = len(page.lines)
+        self.names, self.mark = (), None
+        if parent is None:
+            self.depth, self.within, self.unseen = 0, frozenset(), False
+            self.block, self.marked, self.named = self, None, None
             return
-        marks = {f"in:{tag}"} if tag in _BLOCK or tag in ("a", "title") else set()
-        if tag in _NOT_TEXT or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
-            marks.add("unseen")
-        if tag in _BLOCK and attributes:
-            called = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-            names = [name.lower() for name in _NAME_PART.findall(called)]
-            if any(map(_CLUTTER_NAME.search, names)) and {"has", "no", "with"}.isdisjoint(names):
-                names.append("(clutter)")
-            marks.update(f"name:{name}" for name in names)
-            self.nearest_names = [f"near:{name}" for name in names] or self.nearest_names
-        if not marks <= self.marks:
-            self.marks |= marks
+
+        self.depth, self.within, self.unseen = parent.depth + 1, parent.within, parent.unseen or tag in _NOT_TEXT
+        # What the whole page is called, or that it starts out hidden, says nothing about a part of it.
+        if tag not in ("html", "body"):
+            if tag not in self.within and (tag in _BLOCK or tag in ("a", "code", "title")):
+                self.within |= {tag}
+            if attributes:
+                self.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+                if called := " ".join(filter(None, map(attributes.get, ("class", "id", "role")))):
+                    self.names, self.mark = _read_names(called)
+            if "-" in tag:
+                self.mark = self.mark or _read_names(tag)[1]
+            self.mark = tag if tag in _CLUTTER_TAGS else self.mark
+        self.block = self if tag in _BLOCK else parent.block
+        self.marked, self.named = self if self.mark else parent.marked, self if self.names else parent.named
+
+    def holds(self, other: Element) -> bool:
+        return self.depth <= other.depth and self.first <= other.first and other.end <= self.end
 
 
 class Block(NamedTuple):
+    """A run of text directly in the block ``element``. Its ``owner`` is that, or for an inset its marked element."""
+
     text: str
     link_share: float
     element: Element
+    owner: Element
+    shares_line: bool
 
     @property
     def container(self) -> Element:
-        """The nearest element that holds other blocks too."""
+        """The nearest element that holds other lines too."""
         element = self.element
-        while element.end - element.first < 2 and element.parent is not element:
+        while element.end_line - element.first_line < 2 and element.parent is not element:
             element = element.parent
         return element
 
 
+class Line(NamedTuple):
+    """The numbers of a line's ``blocks``, of which only the first may be no inset, and their ``pieces`` in order."""
+
+    blocks: range
+    pieces: list[tuple[int, str]]
+
+    def text(self, kept: Container[int]) -> str:
+        return " ".join("".join(piece for block, piece in self.pieces if block in kept).split())
+
+
 class Page(HTMLParser):
-    """A page's ``title`` and ``blocks``. Like a browser, it makes the best of unclosed and stray tags."""
+    """A page's ``title``, ``blocks`` and ``lines``. Like a browser, it makes the best of unclosed and stray tags."""
 
     def __init__(self, html: str):
         super().__init__()
         self.title = ""
         self.blocks: list[Block] = []
+        self.lines: list[Line] = []
         self.looks: Counter[tuple] = Counter()
-        self._current = Element("", {}, None, 0)
+        self._current = Element("", {}, None, self)
         self._open: Counter[str] = Counter()
-        self._run: list[str] = []
-        self._linked = 0
+        self._run: list[tuple[Element | None, str, bool]] = []
         # Some versions of the parser give up on a marked section that they do not know.
         self.feed(html.replace("<![", "<! ["))
         self.close()
@@ -97,13 +142,13 @@ class Page(HTMLParser):
             pass
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        hidden_inline = "unseen" in self._current.marks and "unseen" not in self._current.block.marks
+        hidden_inline = self._current.unseen and not self._current.block.unseen
         if tag in _BLOCK and not hidden_inline:
             self._end_block()
             while self._current.block.tag in _ENDED_BY.get(tag, {"p"}):
                 self.handle_endtag(self._current.block.tag)
         if tag not in _VOID:
-            self._current = Element(tag, dict(attrs), self._current, len(self.blocks))
+            self._current = Element(tag, dict(attrs), self._current, self)
             self._open[tag] += 1
             self.looks[self._current.parent, self._current.look] += 1
 
@@ -114,84 +159,34 @@ class Page(HTMLParser):
             pass
 
     def handle_data(self, data: str) -> None:
-        marks = self._current.marks
-        if "unseen" not in marks:
-            self._run.append(data)
-            self._linked += len(data.strip()) if "in:a" in marks else 0
-        elif "in:title" in marks and not self.title:
+        element = self._current
+        if not element.unseen:
+            inset = element.marked if element.marked and element.marked.depth > element.block.depth else None
+            self._run.append((inset, data, "a" in element.within))
+        elif "title" in element.within and not self.title:
             self.title = " ".join(data.split())
 
     def _leave(self) -> Element:
         left = self._current
-        if left.tag in _BLOCK and "unseen" not in left.marks:
+        if left.tag in _BLOCK and not left.unseen:
             self._end_block()
-        left.end, self._current = len(self.blocks), left.parent
+        left.end, left.end_line, self._current = len(self.blocks), len(self.lines), left.parent
         self._open[left.tag] -= 1
         return left
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._run).split()):
-            self.blocks.append(Block(text, min(self._linked / len(text), 1), self._current.block))
-        self._run, self._linked = [], 0
-
-
-def _headline(page: Page) -> int | None:
-    """The block that best passes for the article's heading: one that the title repeats, or an ``h1``."""
-
-    def claim(n: int) -> tuple:
-        text, link_share, element = page.blocks[n]
-        return link_share < 1, len(text) * (text in page.title), "in:article" in element.marks, len(text)
-
-    headings = (
-        n
-        for n, block in enumerate(page.blocks)
-        if block.element.tag == "h1" or (block.element.tag == "h2" and block.text in page.title)
-    )
-    return max(headings, key=claim, default=None)
-
-
-def block_features(page: Page) -> Iterator[list[str]]:
-    """Each block's features: its ancestors, its text, and where it lies from the headline and the bulk of prose."""
-    blocks = page.blocks
-    containers = [block.container for block in blocks]
-    prose = [len(block.text) * (1 - block.link_share) for block in blocks]
-    prose_before, text_before = [0, *accumulate(prose)], [0, *accumulate(len(block.text) for block in blocks)]
-
-    def prose_in(element: Element) -> float:
-        return prose_before[element.end] - prose_before[element.first]
-
-    held: Counter[Element] = Counter()
-    for container, amount in zip(containers, prose):
-        held[container] += amount
-    bulk = max(held, key=held.get, default=None)
-
-    headline = _headline(page)
-    story = None if headline is None else containers[headline]
-    # A box of its own for the heading and byline is not yet the story.
-    while story and story.parent is not story and story.tag != "article":
-        if story.tag != "header" and prose_before[story.end] - prose_before[headline + 1] > 60:
-            break
-        story = story.parent
-
-    for n, (block, container) in enumerate(zip(blocks, containers)):
-        element, text = block.element, block.text
-        length = min(text.count(" ") + 1, 128).bit_length()
-        side = "none" if headline is None else "before" if n < headline else "at" if n == headline else "after"
-        place = f"{side}:{story is not None and story.first <= n < story.end}:{bulk.first <= n < bulk.end}"
-        container_text = text_before[container.end] - text_before[container.first]
-        yield [
-            *sorted(element.marks),
-            *element.nearest_names,
-            f"tag:{element.tag}",
-            f"tags:{container.tag}:{element.tag}",
-            f"words:{length}",
-            f"links:{round(4 * block.link_share)}",
-            f"ending:{'word' if text[-1].isalpha() else 'stop' if text[-1] in '.!?' else 'other'}",
-            f"stock:{length <= 5 and bool(_STOCK_WORDING.search(text.lower()))}",
-            f"place:{place}",
-            f"place:{place}:{element.tag}",
-            f"directly_in:{container is story}:{container is bulk}",
-            f"container_share:{round(5 * prose_in(container) / max(prose_before[-1], 1))}",
-            f"container_prose:{round(4 * prose_in(container) / container_text)}",
-            f"container_repeats:{min(page.looks[container.parent, container.look], 3)}",
-        ]
+        run, self._run = self._run, []
+        if not (insets := dict.fromkeys(inset for inset, data, _ in run if data.strip())):
+            return
+        element, first = self._current.block, len(self.blocks)
+        numbers = {inset: n for n, inset in enumerate(sorted(insets, key=bool), start=first)}
+        pieces = [(numbers.get(inset, first), data) for inset, data, _ in run]
+        texts, linked = defaultdict(list), Counter()
+        for (number, data), (_, _, in_link) in zip(pieces, run):
+            texts[number].append(data)
+            linked[number] += len(data.strip()) * in_link
+        for inset, number in numbers.items():
+            text = " ".join("".join(texts[number]).split())
+            link_share = min(linked[number] / len(text), 1)
+            self.blocks.append(Block(text, link_share, element, inset or element, bool(inset) and None in numbers))
+        self.lines.append(Line(range(first, len(self.blocks)), pieces))

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from tallyhour.llm import crf, extraction
-from tallyhour.llm.html_blocks import Page, block_features
+from tallyhour.llm.html_blocks import Page
+from tallyhour.llm.page_features import block_features
 from tests.llm.support import ODD_TEXTS, assert_passed_through, prose, with_clashing_columns
 
 
@@ -48,13 +49,32 @@ def test_pages_are_cut_into_blocks(html, blocks):
 
 def test_unclosed_elements_end_where_a_browser_ends_them():
     page = Page("<nav><ul><li><a>one<li>two</ul></nav><article><p><b>three<p>four</article>five")
-    assert [sorted(block.element.marks) for block in page.blocks] == [
-        *[["in:li", "in:nav", "in:ul"]] * 2,
-        *[["in:article", "in:p"]] * 2,
+    assert [sorted(block.element.within) for block in page.blocks] == [
+        *[["li", "nav", "ul"]] * 2,
+        *[["article", "p"]] * 2,
         [],
     ]
 
 
+@pytest.mark.parametrize(
+    ("names", "mark"),
+    [
+        *((name, None) for name in ["football", "commentary", "shareholder", "naval adder"]),
+        *((name, "plain") for name in ["ads", "x cookieBar", "mainnav", "left-sidebar"]),
+        ("userComments", "mixed"),
+        ("post category-social", "contrary"),
+    ],
+)
+def test_only_whole_parts_of_names_mark_an_element(names, mark):
+    assert Page(f'<div class="{names}">text').blocks[0].element.mark == mark
+
+
+def test_an_inset_can_be_kept_in_its_place_or_left_out():
+    page = Page("<p><i class=ad>First</i> one <span class=ad>Buy <b>now</b></span> two</p>")
+    assert [block.text for block in page.blocks] == ["one two", "First", "Buy now"]
+    assert [page.lines[0].text(kept) for kept in ({0}, {0, 2})] == ["one two", "one Buy now two"]
+
+
 def made_up_page(rng):
     lines = [prose(rng, rng.choice([1, 8, 50])) for _ in range(rng.randint(2, 8))]
     tag, name = rng.choice([("article", ""), ("div", ' class="story"'), ("main", "")])
@@ -96,6 +116,7 @@ def test_odd_and_repeated_rows_keep_their_other_columns(frame, model):
     assert extraction.extract_main_text(pages.limit(0), model).count() == 0
 
 
-def test_a_model_that_saw_nothing_extracts_nothing(frame):
-    untrained = extraction.train_extractor(frame("html string, main_text string", []))
+@pytest.mark.parametrize("pages", [[], [("<p>beyond the bound", "beyond the bound")]])
+def test_a_model_that_saw_nothing_extracts_nothing(frame, pages):
+    untrained = extraction.train_extractor(frame("html string, main_text string", pages), max_bytes=10)
     assert extraction.extract_main_text(frame("html string", [("<p>a<p>b",)]), untrained).first().text == ""
