@@ -1,161 +1,142 @@
 """Near-duplicate vectors by cosine, exactly, with nearly all of the work done on 8-bit codes.
 
-Exact copies are merged, and the rest are dealt into tiles of bounded size and quantised. For unit vectors
-whose codes are off by ``e`` and ``f`` in length, the codes' product is within ``e + f + e * f`` of the
-cosine. So multiplying two tiles' codes rules out almost all of their pairs and never a true one. Only the
-vectors of the remaining pairs are fetched, and compared in double precision.
+Exact copies are merged. The rest are sorted by direction, cut into tiles of bounded size, quantised, and written
+to shared storage in *blocks* of many tiles. A task takes two blocks and first reads only the balls around their
+tiles. If any two of those are near, it reads the blocks and compares those tiles (see ``tiles``).
 
-No step lists pairs: two tiles give at most one row for each of their vectors, however many are linked.
-The products do grow with the square of the distinct vectors, which ``within`` can divide into clusters.
+So a vector is shuffled a fixed number of times, however many there are. No step lists pairs: two blocks give at
+most one row for each of their vectors. The products still grow with the square of the vectors that no ball separates.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhour.llm import tiles
+from tallyhour.llm.batches import locate, shipped
+from tallyhour.llm.examples import bounded_sample
 from tallyhour.llm.groups import join_groups, with_component_ids
 from tallyhour.operators.skew import join_lookup
-from tallyhour.sources.scratch import keeps_only_result, materialize
-
-_TILE_PAIR = ["space", "low", "high"]
-_TILE = """space string, tile long, n_tiles long, nodes array<long>, codes binary, scales array<double>,
-    errors array<double>"""
-# Numbers in the largest temporary array of a task.
-_WORKING_SET = 2**20
-# More than the rounding of the single-precision steps in the screen.
-_ROUNDING = 1e-6
-
-
-class Codes(NamedTuple):
-    """Unit vectors as ``codes`` times ``scales``, with the length of what each one is off by."""
-
-    codes: np.ndarray
-    scales: np.ndarray
-    errors: np.ndarray
-
-
-def quantise(vectors: np.ndarray) -> Codes:
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    scales = np.abs(unit).max(axis=1) / 127
-    codes = np.rint(unit / scales[:, None])
-    return Codes(codes.astype(np.int8), scales, np.linalg.norm(unit - codes * scales[:, None], axis=1))
-
-
-def possible_pairs(left: Codes, right: Codes, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs whose cosine may reach ``threshold``; each pair once if ``left`` is ``right``."""
-    # Integer products are exact in floating point, where they run fastest, as long as they fit the mantissa.
-    exact = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
-    columns, column_scales = right.codes.astype(exact).T, right.scales.astype(exact)
-    worst_error = left.errors + (1 + left.errors) * right.errors.max()
-    needed = ((threshold - _ROUNDING - worst_error) / left.scales).astype(exact)
-    step = max(1, _WORKING_SET // len(right.codes))
-    for start in range(0, len(left.codes), step):
-        products = left.codes[start : start + step].astype(exact) @ columns
-        products *= column_scales
-        rows, j = np.divmod(np.flatnonzero(products >= needed[start : start + step, None]), len(right.codes))
-        i = rows + start
-        at_most = products[rows, j] * left.scales[i] + left.errors[i] + (1 + left.errors[i]) * right.errors[j]
-        possible = (at_most >= threshold - _ROUNDING) & ((i < j) | (left is not right))
-        yield i[possible], j[possible]
-
-
-def _vectors(rows: pa.Table) -> np.ndarray:
-    """The vectors in double precision, scaled by powers of two so that no square overflows or vanishes."""
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _pack_tile(rows: pa.Table) -> pa.Table:
-    codes, scales, errors = quantise(_vectors(rows))
-    packed = {"nodes": [rows["node"].to_numpy()], "codes": [codes.tobytes()], "scales": [scales], "errors": [errors]}
-    return pa.table({name: rows[name][:1] for name in ("space", "tile", "n_tiles")} | packed)
-
-
-def _screen(tiles: pa.Table, threshold: float) -> pa.Table:
-    """The nodes of two tiles, or of one paired with itself, that are in any possible pair."""
-
-    def values(column: str, tile: int) -> np.ndarray:
-        return tiles[column][tile].values.to_numpy()
-
-    sides = range(len(tiles))
-    nodes = [values("nodes", side) for side in sides]
-    codes = [np.frombuffer(tiles["codes"][side].as_py(), np.int8).reshape(len(nodes[side]), -1) for side in sides]
-    coded = [Codes(codes[side], values("scales", side), values("errors", side)) for side in sides]
-    involved = [np.zeros(len(nodes[side]), bool) for side in sides]
-    for i, j in possible_pairs(coded[0], coded[-1], threshold):
-        involved[0][i] = involved[-1][j] = True
-    side_of = np.repeat(sides, [mask.sum() for mask in involved])
-    found = np.concatenate([nodes[side][involved[side]] for side in sides])
-    return tiles.select([*_TILE_PAIR, "tile"]).take(side_of).append_column("node", pa.array(found))
-
-
-def _verify(rows: pa.Table, threshold: float) -> pa.Table:
-    """For each node that two tiles link: to how many rows, and one ``neighbour`` common to its group in them."""
-    vectors, copies, tile = _vectors(rows), rows["copies"].to_numpy(), rows["tile"].to_numpy()
-    norms = np.linalg.norm(vectors, axis=1)
-    sides = [np.flatnonzero(tile == number) for number in np.unique(tile)]
-    coded = [quantise(vectors[side]) for side in sides]
-    n_links, leaders = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    step = max(1, _WORKING_SET // vectors.shape[1])
-    for left, right in possible_pairs(coded[0], coded[-1], threshold):
-        for start in range(0, len(left), step):
-            i, j = sides[0][left[start : start + step]], sides[-1][right[start : start + step]]
-            linked = np.einsum("ij,ij->i", vectors[i], vectors[j]) / (norms[i] * norms[j]) >= threshold
-            i, j = i[linked], j[linked]
-            np.add.at(n_links, i, copies[j])
-            np.add.at(n_links, j, copies[i])
-            leaders = _united(leaders, i, j)
-    found = {"node": rows["node"], "neighbour": rows["node"].take(leaders), "n_links": n_links}
-    return pa.table(found).filter(n_links > 0)
-
-
-def _united(leaders: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Each row's leader, the first row of its group, once the groups of every ``i`` and ``j`` are merged."""
-    while (leaders[i] != leaders[j]).any():
-        np.minimum.at(leaders, np.maximum(leaders[i], leaders[j]), np.minimum(leaders[i], leaders[j]))
-        while (leaders[leaders] != leaders).any():
-            leaders = leaders[leaders]
-    return leaders
-
-
-def _links(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """``node, neighbour, n_links``, with a row for each pair of tiles in which a node has links."""
-    spaces = nodes.groupBy("space").agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles"))
-    tiles = (
-        join_lookup(nodes, materialize(spaces), ["space"])
-        .selectExpr("space", "pmod(digest.first, n_tiles) AS tile", "n_tiles", "node", "vector")
-        .groupBy("space", "tile")
-        .applyInArrow(_pack_tile, _TILE)
-    )
-    involved = (
-        tiles.withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .groupBy(_TILE_PAIR)
-        .applyInArrow(lambda pair: _screen(pair, threshold), "space string, low long, high long, tile long, node long")
-    )
-    return (
-        involved.join(nodes.select("node", "vector", "copies"), "node")
-        .groupBy(_TILE_PAIR)
-        .applyInArrow(lambda rows: _verify(rows.sort_by("node"), threshold), "node long, neighbour long, n_links long")
+from tallyhour.sources.scratch import keeps_only_result, materialize, scoped_folder
+
+TILE_ROWS = 2048
+BLOCK_BYTES = 64 * 1024 * 1024
+
+# Directions only decide which vectors share a tile, and so what can be skipped. They never change a result.
+MAX_DIRECTIONS, SAMPLES_PER_DIRECTION = 256, 16
+
+_TASKS_PER_CORE = 64
+
+
+def _direction(nodes: DataFrame, n_directions: int) -> Column:
+    """The number of the nearest of the directions that a bounded sample of the vectors gathers around."""
+    sample = bounded_sample(nodes.select("digest", "vector"), "digest", SAMPLES_PER_DIRECTION * n_directions)
+    vectors = sample.toArrow()["vector"].combine_chunks()
+    lengths, directions = vectors.value_lengths().to_numpy(), {}
+    for length, n in zip(*np.unique(lengths, return_counts=True)):
+        same_length = tiles.as_matrix(vectors.filter(lengths == length).flatten(), n)
+        directions[int(length)] = tiles.main_directions(same_length, math.ceil(n / SAMPLES_PER_DIRECTION))
+    shared = shipped(nodes.sparkSession, directions)
+
+    @F.arrow_udf("long")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return tiles.nearest_directions(vectors, shared.value)
+
+    return nearest("vector")
+
+
+def _pack_block(batches: Iterator[pa.RecordBatch], tile_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut a block's sorted rows into tiles, none of which mixes spaces or directions."""
+    if not (held := list(filter(len, batches))):
+        return
+    rows = pa.Table.from_batches(held)
+    spaces = rows["space"].combine_chunks().dictionary_encode().indices.to_numpy()
+    changes = np.flatnonzero(np.diff(spaces) | np.diff(rows["direction"].to_numpy())) + 1
+    for first, end in pairwise([0, *changes, len(rows)]):
+        for start in range(first, end, tile_rows):
+            yield tiles.pack_tile(rows[start : min(start + tile_rows, end)])
+
+
+def _store_blocks(nodes: DataFrame, folder: str, tile_rows: int, block_bytes: int) -> DataFrame:
+    """Write the tiles to a subfolder for each ``block``, and return them. A space's blocks are consecutive."""
+    spark = nodes.sparkSession
+    sizes = F.ceil(F.count("*") / tile_rows).alias("n_tiles"), F.expr("sum(8L * size(vector) + 64) AS n_bytes")
+    spaces = materialize(nodes.groupBy("space").agg(*sizes))
+    totals = spaces.agg(F.count("*"), F.sum("n_tiles"), F.max("n_tiles"), F.sum("n_bytes")).first()
+    n_spaces, n_tiles, most_tiles, n_bytes = (total or 1 for total in totals)
+    # Few vectors still get enough pairs of blocks to keep the cluster busy.
+    fewest_blocks = min(n_tiles, math.isqrt(4 * spark.sparkContext.defaultParallelism))
+    n_blocks = max(math.ceil(n_bytes / block_bytes), fewest_blocks)
+
+    direction = _direction(nodes, min(most_tiles, MAX_DIRECTIONS)) % F.col("n_tiles")
+    schema = f"{tiles.BALL}, {tiles.CONTENT}, vectors {nodes.schema['vector'].dataType.simpleString()}"
+    packed = (
+        join_lookup(nodes, spaces, ["space"], n_spaces)
+        .select("space", direction.alias("direction"), "node", "copies", "vector")
+        .repartitionByRange(n_blocks, "space", "direction", "node")
+        .sortWithinPartitions("space", "direction")
+        .mapInArrow(partial(_pack_block, tile_rows=tile_rows), schema)
+        .withColumn("block", F.spark_partition_id())
     )
+    packed.write.parquet(folder, partitionBy="block")
+    return spark.read.schema(packed.schema).parquet(folder)
+
+
+def _schedule(stored: DataFrame) -> DataFrame:
+    """The pairs of blocks ``low, high`` that have a space in common, dealt out for their work and not their size."""
+    spans = stored.groupBy("space").agg(F.min("block").alias("first"), F.max("block").alias("last"))
+    lows = spans.selectExpr("explode(sequence(first, last)) AS low", "last")
+    lows = materialize(lows.groupBy("low").agg(F.max("last").alias("last")))
+    n_pairs = lows.selectExpr("sum(last - low + 1)").first()[0] or 1
+    n_tasks = min(n_pairs, _TASKS_PER_CORE * stored.sparkSession.sparkContext.defaultParallelism)
+    return lows.selectExpr("low", "explode(sequence(low, last)) AS high").repartition(n_tasks)
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch], folder: str, threshold: float) -> Iterator[pa.RecordBatch]:
+    files, root = locate(folder)
+
+    @lru_cache(maxsize=2)
+    def read(block: int, *columns: str) -> pa.Table:
+        return pq.read_table(f"{root}/block={block}", columns=list(columns) or None, filesystem=files)
+
+    for pair in (row.values() for batch in batches for row in batch.to_pylist()):
+        if near := tiles.near_tiles(*(read(block, "space", "centre", "radius") for block in pair), threshold):
+            yield tiles.linked_nodes(*map(read, pair), near, threshold)
+
+
+@keeps_only_result
+def _links(nodes: DataFrame, threshold: float, tile_rows: int, block_bytes: int) -> DataFrame:
+    """``node, neighbour, n_links``, with a row for each pair of blocks in which a node has links."""
+    folder = scoped_folder(nodes.sparkSession, "tiles")
+    pairs = _schedule(_store_blocks(nodes, folder, tile_rows, block_bytes))
+    compare = partial(_compare_blocks, folder=folder, threshold=threshold)
+    return pairs.mapInArrow(compare, "node long, neighbour long, n_links long")
 
 
 @keeps_only_result
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.9, within: Sequence[str] = (), tile_rows: int = 4096
+    vectors: DataFrame,
+    threshold: float = 0.9,
+    within: Sequence[str] = (),
+    tile_rows: int = TILE_ROWS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row, repeats included, and no other columns.
 
     Rows are linked if the cosine of their ``embedding`` is at least ``threshold``, and they agree in length
     and in the columns ``within``. ``n_links`` counts a row's direct links, ``component_id`` is the smallest
     ``vec_id`` that links lead to, and ``kept`` says that this is the row's own, which a null id never is.
-    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
+    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. An empty
+    table stays empty. Executors read the blocks from ``spark.checkpoint.dir`` through Arrow's file systems.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
@@ -172,7 +153,7 @@ def embedding_groups(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    links = materialize(_links(nodes, threshold, tile_rows))
+    links = _links(nodes, threshold, tile_rows, block_bytes)
     counted = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left").selectExpr(
         "node", "first_id", "digest", "copies", "coalesce(n_links, 0) + copies - 1 AS n_links"
     )

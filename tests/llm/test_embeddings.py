@@ -2,9 +2,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhour.llm import embeddings
+from tallyhour.llm import embeddings, tiles
 from tests.llm.support import groups_by_brute_force, smallest_id, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -25,11 +26,41 @@ def test_the_screen_keeps_every_true_pair_and_few_others(dimensions):
     right = np.array([at_cosine(rng, vector, 0.9 + 1e-12) for vector in left])
     cosines = (left / np.linalg.norm(left, axis=1, keepdims=True)) @ right.T
     possible = np.zeros(cosines.shape, bool)
-    for i, j in embeddings.possible_pairs(embeddings.quantise(left), embeddings.quantise(right), 0.9):
+    for i, j in tiles.possible_pairs(tiles.quantise(left), tiles.quantise(right), 0.9):
         possible[i, j] = True
     assert possible[cosines >= 0.9].all() and not possible[cosines < 0.7].any()
 
 
+def test_balls_never_separate_tiles_that_have_a_link():
+    rng = np.random.default_rng(2)
+    angles = np.sort(rng.uniform(0, 2 * math.pi, (40, 3)), axis=None).reshape(40, 3)
+    points = np.stack([np.cos(angles), np.sin(angles)], axis=2)
+    rows = [pa.table({"space": ["s"] * 3, "node": [0] * 3, "copies": [1] * 3, "vector": list(p)}) for p in points]
+    packed = pa.Table.from_batches(map(tiles.pack_tile, rows))
+    linked = {(a, b) for a in range(40) for b in range(a, 40) if (points[a] @ points[b].T).max() >= 0.9}
+    near = set(tiles.near_tiles(packed, packed, 0.9))
+    assert linked <= near and len(near) < 1.2 * len(linked)
+
+
+def test_clustered_vectors_skip_most_pairs_of_tiles_and_lose_no_link(frame, monkeypatch):
+    rng, store, stored = np.random.default_rng(3), embeddings._store_blocks, []
+    vectors = (rng.normal(size=(8, 32))[rng.integers(0, 8, 2_000)] + rng.normal(0, 0.33, (2_000, 32))).astype("f4")
+
+    def keeping_tiles(*arguments):
+        blocks = store(*arguments)
+        stored.append(blocks.toArrow())
+        return blocks
+
+    monkeypatch.setattr(embeddings, "_store_blocks", keeping_tiles)
+    table = frame("vec_id long, embedding array<float>", enumerate(vectors.tolist()))
+    found = embeddings.embedding_groups(table, threshold=0.95, tile_rows=100, block_bytes=80_000).collect()
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    assert [row.n_links for row in sorted(found)] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+    [packed] = stored
+    assert any(row.n_links for row in found) and len(packed["block"].unique()) >= 8
+    assert len(tiles.near_tiles(packed, packed, 0.95)) < 0.5 * math.comb(len(packed) + 1, 2)
+
+
 def test_groups_match_brute_force_across_tiles(frame):
     rng, vectors = np.random.default_rng(1), []
     for start in rng.normal(size=(12, 16)):
