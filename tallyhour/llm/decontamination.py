@@ -6,27 +6,29 @@ Ganti and Kaushik, 2006). So only that many of the window's rarest shingles, its
 documents: a single one when the whole window must occur. Candidates that leave no room for the window before
 or after the shingle are dropped, and the others are verified word by word.
 
-The benchmark is broadcast, in blocks of bounded size if it is large. No document or shingle is shuffled,
-so a passage that many documents share makes no hot key.
+The documents are searched twice however large the benchmark is: to count how rare its shingles are, and for the
+prefixes. Each time, only a sieve of hashes is broadcast, and only what passes that is shuffled.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhour.functions.text import ascii_lower
 from tallyhour.llm.frames import document_key, once, packed, unpack
+from tallyhour.llm.sieve import Sieve
 from tallyhour.operators import broadcasts
+from tallyhour.operators.skew import HOT_ONE_IN
 from tallyhour.sources.scratch import keeps_only_result, materialize
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
+_FEW_CANDIDATES = 100_000
+
 # All of ASCII but its letters and digits.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -63,49 +65,64 @@ def _document_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     return _with_shingles(sized, "words", "position").drop("width")
 
 
-def _prefixes(windows: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The windows, with a row for each ``shingle`` and ``offset`` of their prefix. Rarity is over all documents."""
+def _prefixes(windows: DataFrame, shingles: DataFrame, sieve_bytes: int) -> DataFrame:
+    """The windows, with a row for each ``shingle`` and ``offset`` of their prefix, and its ``count`` in the documents.
+
+    A shingle that no document has is the rarest of all, but leads to no candidate and is left out.
+    """
     own = _with_shingles(windows, "window", "offset")
-    counts = shingles.join(F.broadcast(own.select("shingle").distinct()), "shingle").groupBy("shingle").count()
+    possible, _ = Sieve(own, "shingle", sieve_bytes).split(shingles)
     rarest_first = F.array_sort(F.collect_list(F.expr("struct(coalesce(count, 0) AS count, offset, shingle)")))
-    return (
-        own.join(F.broadcast(materialize(counts)), "shingle", "left")
+    return materialize(
+        own.join(materialize(possible.groupBy("shingle").count()), "shingle", "left")
         .groupBy(windows.columns)
         .agg(rarest_first.alias("ranked"))
         .select(*windows.columns, F.expr("inline(slice(ranked, 1, n_shingles - needed + 1))"))
-        .drop("count")
+        .where("count > 0")
     )
 
 
-def _occurrences(shingles: DataFrame, windows: DataFrame) -> DataFrame:
-    """``key, start, stop, items`` wherever one of a bounded block of ``windows`` occurs."""
+def _joined(candidates: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Join on ``shingle``. One with a large share of the candidates, as in a much quoted item, is salted."""
+    counts = prefixes.select("shingle", "count").distinct()
+    n_salts = F.ceil(F.col("count") * HOT_ONE_IN / max(counts.agg(F.sum("count")).first()[0] or 0, _FEW_CANDIDATES))
+    # There are fewer such shingles than HOT_ONE_IN.
+    hot = F.broadcast(counts.select("shingle", n_salts.alias("n_salts")).where("n_salts > 1"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(hot, "shingle", "left").fillna(1, ["n_salts"]).withColumn("salt", F.expr(salt)).drop("n_salts")
+
+    copies = salted(prefixes, "explode(sequence(0, n_salts - 1))")
+    return salted(candidates, "pmod(xxhash64(key, position), n_salts)").join(copies, ["shingle", "salt"])
+
+
+def _occurrences(shingles: DataFrame, windows: DataFrame, window_words: int, sieve_bytes: int) -> DataFrame:
+    """``key, start, stop, items`` wherever one of the ``windows`` occurs."""
+    prefixes = _prefixes(windows, shingles, sieve_bytes)
+    possible, _ = Sieve(prefixes, "shingle", sieve_bytes).split(shingles)
+    # A candidate carries the few words that a window around it could cover, and not the whole document's.
+    around = F.expr(f"slice(words, position - n_before + 1, n_before + {window_words})")
+    candidates = possible.withColumn("n_before", F.least("position", F.lit(max(window_words - SHINGLE_WORDS, 0))))
     in_place = "size(filter(sequence(1, n_shingles), n -> slice(stretch, n, width) = slice(window, n, width)))"
     return (
-        shingles.join(F.broadcast(materialize(_prefixes(windows, shingles))), "shingle")
-        .withColumn("start", F.expr("position - offset"))
-        .withColumn("stop", F.expr("start + size(window)"))
-        .where("start >= 0 AND stop <= size(words)")
-        # From here on a candidate carries its own few words, and no longer the whole document's.
-        .withColumn("stretch", once(F.expr("slice(words, start + 1, size(window))")))
+        _joined(candidates.select("key", "shingle", "position", "n_before", once(around).alias("around")), prefixes)
+        .where("offset <= n_before AND n_before - offset + size(window) <= size(around)")
+        .withColumn("stretch", once(F.expr("slice(around, n_before - offset + 1, size(window))")))
         .where(f"stretch = window OR needed < n_shingles AND {in_place} >= needed")
-        .select("key", "start", "stop", "items")
+        .selectExpr("key", "position - offset AS start", "position - offset + size(window) AS stop", "items")
     )
 
 
 @keeps_only_result
 def _contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, min_containment: float, block_bytes: int
+    docs: DataFrame, benchmark: DataFrame, window_words: int, min_containment: float, sieve_bytes: int
 ) -> DataFrame:
     """``key, n_hit, spans, items`` for the documents in which any window occurs."""
     if window_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("a window has at least one word, and containment lies above 0 and at most at 1")
     windows = materialize(_windows(benchmark, window_words, min_containment))
-    row_bytes = F.expr("octet_length(to_json(struct(window, items))) + 16L * (size(window) + size(items) + 8)")
-    n_bytes, widths = windows.agg(F.sum(F.expr("n_shingles - needed + 1") * row_bytes), F.collect_set("width")).first()
-    n_blocks = math.ceil((n_bytes or 1) / block_bytes)
-    shingles = _document_shingles(docs, sorted(widths))
-    blocks = (windows.where(F.pmod(F.xxhash64("window"), F.lit(n_blocks)) == n) for n in range(n_blocks))
-    found = reduce(DataFrame.union, [materialize(_occurrences(shingles, block)) for block in blocks])
+    shingles = _document_shingles(docs, sorted(windows.agg(F.collect_set("width")).first()[0]))
+    found = _occurrences(shingles, windows, window_words, sieve_bytes)
     # Both sets are bounded for a document, however often it is repeated: by its length, and by the benchmark.
     gathered = found.groupBy("key").agg(
         F.expr("array_sort(array_distinct(flatten(collect_set(sequence(start, stop - 1))))) AS hit"),
@@ -122,7 +139,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     min_containment: float = 1.0,
-    block_bytes: int = broadcasts.MAX_BROADCAST_BYTES,
+    sieve_bytes: int = broadcasts.MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``n_words, n_hit, spans, items``: where each whole ``text`` repeats ``benchmark`` (``item_id, text``).
 
@@ -130,13 +147,13 @@ def find_contamination(
     ``window_words`` consecutive words of an item, or all of a shorter one. It occurs where at least
     ``min_containment`` of its shingles are in place; below 1, that forgives replaced words. ``spans`` are the
     runs of words inside occurrences, from ``start`` up to ``stop`` and counted from 0, and ``n_hit`` is their
-    length. ``items`` are the sorted ids of the items found. The documents are searched twice for each
-    ``block_bytes`` of windows.
+    length. ``items`` are the sorted ids of the items found. The documents are read three times, and
+    ``sieve_bytes`` bounds what is broadcast of the benchmark without changing the result.
 
     A null or empty text has no words, in either table. Items that share an id are listed once, and one with
-    a null id marks words without being listed.
+    a null id marks words without being listed. An empty benchmark hits nothing, and an empty table stays empty.
     """
-    found = _contaminated(docs, benchmark, window_words, min_containment, block_bytes)
+    found = _contaminated(docs, benchmark, window_words, min_containment, sieve_bytes)
     # Counting needs no lower case.
     n_words = F.coalesce(F.regexp_count("text", F.lit(r"[0-9A-Za-z\P{ASCII}]+")), F.lit(0)).cast("long")
     rows = docs.select(packed(), document_key().alias("key"), n_words.alias("n_words"))
@@ -151,9 +168,9 @@ def drop_contaminated(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     min_containment: float = 1.0,
-    block_bytes: int = broadcasts.MAX_BROADCAST_BYTES,
+    sieve_bytes: int = broadcasts.MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` hits no word."""
-    found = _contaminated(docs, benchmark, window_words, min_containment, block_bytes)
+    found = _contaminated(docs, benchmark, window_words, min_containment, sieve_bytes)
     keys = broadcasts.if_few(found.select("key"), found.count())
     return unpack(docs.select(packed(), document_key().alias("key")).join(keys, "key", "left_anti"))

@@ -5,8 +5,10 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhour.llm import decontamination
+from tallyhour.llm.sieve import Sieve
 from tests.llm.support import ODD_TEXTS, assert_passed_through, prose, with_clashing_columns
 
 DOCS, ITEMS = "doc_id long, text string", "item_id long, text string"
@@ -54,11 +56,11 @@ def tables():
     return [*enumerate(texts), (7, passage), (7, "the same id, but clean"), (None, other), (None, None)], items
 
 
-@pytest.mark.parametrize(("containment", "block_bytes"), [(1, 2**20), (1, 4_000), (Fraction(5, 8), 2**20)])
-def test_hits_match_brute_force(frame, tables, containment, block_bytes):
+@pytest.mark.parametrize(("containment", "sieve_bytes"), [(1, 2**20), (1, 8), (Fraction(5, 8), 2**20)])
+def test_hits_match_brute_force(frame, tables, containment, sieve_bytes):
     docs, items = tables
     found = decontamination.find_contamination(
-        frame(DOCS, docs), frame(ITEMS, items), min_containment=float(containment), block_bytes=block_bytes
+        frame(DOCS, docs), frame(ITEMS, items), min_containment=float(containment), sieve_bytes=sieve_bytes
     )
     assert Counter(
         (row.doc_id, row.n_words, row.n_hit, tuple(n for span in row.spans for n in range(*span)), tuple(row["items"]))
@@ -79,10 +81,36 @@ def test_clean_rows_stay_as_they_are_and_a_leak_at_the_very_end_is_found(frame,
 def test_a_window_is_looked_up_by_its_rarest_shingle(frame):
     docs = frame(DOCS, [(1, "a b c d x c d e x a b c"), (2, "c d e")])
     windows = decontamination._windows(frame(ITEMS, [(1, "a b c d e")]), 10, 1.0)
-    prefixes = decontamination._prefixes(windows, decontamination._document_shingles(docs, [3]))
+    prefixes = decontamination._prefixes(windows, decontamination._document_shingles(docs, [3]), 2**20)
     assert [row.offset for row in prefixes.collect()] == [1]
 
 
+def test_a_benchmark_far_larger_than_the_sieve_takes_three_scans_and_a_quoted_item_is_salted(spark, frame, monkeypatch):
+    monkeypatch.setattr(decontamination, "_FEW_CANDIDATES", 1)
+    rng, rows_read = random.Random(2), spark.sparkContext.accumulator(0)
+    items = [(n, prose(rng, 30)) for n in range(300)]
+    docs = [(n, f"{prose(rng, 3)} {items[n * (n % 3 == 0)][1][: 20 * (n % 7)]}") for n in range(30)]
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table = frame(DOCS, docs).mapInArrow(counting, DOCS)
+    found = decontamination.find_contamination(table, frame(ITEMS, items), sieve_bytes=4_096).collect()
+    assert rows_read.value == 3 * len(docs) and sum(row.n_hit > 0 for row in found) > 10
+    for row in found:
+        n_words, n_hit, _, item_ids = by_brute_force(row.text, items, 1)
+        assert (row.n_words, row.n_hit, tuple(row["items"])) == (n_words, n_hit, item_ids)
+
+
+def test_a_sieve_loses_no_hash_and_lets_few_others_through(spark):
+    hashes = spark.range(100_000).select("id", F.xxhash64("id").alias("hash"))
+    possible, ruled_out = Sieve(hashes.where("id < 5000"), "hash", max_bytes=10_000).split(hashes)
+    assert ruled_out.agg(F.min("id")).first()[0] >= 5_000
+    assert 100_000 - ruled_out.count() == possible.count() < 6_000
+
+
 def test_an_empty_benchmark_hits_nothing(frame):
     found = decontamination.find_contamination(frame(DOCS, [(1, "two words")]), frame(ITEMS, []))
     assert tuple(found.first()) == (1, "two words", 2, 0, [], [])
