@@ -5,7 +5,8 @@ terms with a common beginning share their states. A state says which trie nodes
 can stand for, and with how few edits. Transitions are worked out on first use and then remembered, after
 which a letter costs one dictionary lookup whatever the size of the lexicon.
 
-An edit adds, drops or replaces a letter, or swaps two neighbours that are not edited otherwise.
+An edit adds, drops or replaces a letter, or swaps two neighbours that are not edited otherwise. A stem has a prefix
+automaton: once any beginning of the word has come within its reach, every later state accepts it too.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-# A term that ends in this mark is a stem: it stands for every word that begins with exactly its letters.
+# A term that ends in this mark is a stem: it stands for every word that begins with its letters.
 STEM_MARK = "*"
 
 # Remembered states are forgotten beyond this many, and worked out again when needed.
@@ -22,7 +23,8 @@ _MAX_STATES = 50_000
 
 def allowed_edits(term: str) -> int:
     """Short terms lie too close to ordinary words to be misspelled recognisably."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+    n_letters = len(term.removesuffix(STEM_MARK))
+    return 0 if n_letters < 5 else 1 if n_letters < 9 else 2
 
 
 class _Node:
@@ -59,7 +61,7 @@ class FuzzyMatcher:
         self._forget()
 
     def matches(self, word: str) -> dict[str, int]:
-        """The terms within reach of ``word``, each with its edit distance."""
+        """The terms within reach of ``word``, each with its edit distance: for a stem, from the nearest beginning."""
         if len(self._states) > _MAX_STATES:
             self._forget()
         state = self._start
@@ -75,14 +77,14 @@ class FuzzyMatcher:
             path.append(path[-1].children.setdefault(letter, _Node()))
         if term.endswith(STEM_MARK):
             path[-1].stem = term
-            return
-        path[-1].term = term
+        else:
+            path[-1].term = term
         for node in path:
             node.budget = max(node.budget, self._max_edits(term))
 
     def _forget(self) -> None:
         self._states: dict[frozenset, _State] = {}
-        self._start = self._state([(self._root, 0)])
+        self._start = self._state([(self._root, 0)], [], {})
 
     def _step(self, state: _State, letter: str) -> _State:
         reached, swaps = [(swap.node, swap.edits) for swap in state.swaps if swap.skipped == letter], []
@@ -95,11 +97,11 @@ class FuzzyMatcher:
                 for skipped, child in node.children.items():
                     if letter in child.children:
                         swaps.append(_Swap(skipped, child.children[letter], edits + 1))
-        stems = [term for term in state.matches if term.endswith(STEM_MARK)]
+        stems = {term: edits for term, edits in state.matches.items() if term.endswith(STEM_MARK)}
         state.next[letter] = self._state(reached, swaps, stems)
         return state.next[letter]
 
-    def _state(self, reached: list[tuple[_Node, int]], swaps: Sequence[_Swap] = (), stems: Iterable[str] = ()) -> _State:
+    def _state(self, reached: list[tuple[_Node, int]], swaps: Sequence[_Swap], stems: dict[str, int]) -> _State:
         fewest: dict[_Node, int] = {}
         while reached:
             node, edits = reached.pop()
@@ -108,10 +110,11 @@ class FuzzyMatcher:
                 if edits < node.budget:
                     # The term's next letter may have been left out.
                     reached += [(child, edits + 1) for child in node.children.values()]
-        matches = dict.fromkeys(stems, 0)
+        matches = dict(stems)
         for node, edits in fewest.items():
             if node.term and edits <= self._max_edits(node.term):
                 matches[node.term] = edits
-            if node.stem and not edits:
-                matches[node.stem] = 0
-        return self._states.setdefault(frozenset([*fewest.items(), *swaps, *matches]), _State(fewest, swaps, matches))
+            if node.stem and edits <= matches.get(node.stem, self._max_edits(node.stem)):
+                matches[node.stem] = edits
+        identity = frozenset([*fewest.items(), *swaps, *matches.items()])
+        return self._states.setdefault(identity, _State(fewest, swaps, matches))

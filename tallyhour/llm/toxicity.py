@@ -1,17 +1,19 @@
 """Toxicity from a weighted lexicon that sees through misspellings, and tells quoting abuse from using it.
 
 Every word of a text is run through the lexicon's Levenshtein automata. A hit then counts for more or less
-by the words around it, and a logistic curve turns a text's hits into a probability. The lexicon and the
-curve are learned from labelled documents, so they work in any language that puts spaces between words.
+by the words around it, and a logistic curve turns the hits of a passage into a probability. A text is as toxic
+as its worst passage, so no amount of harmless text can dilute abuse. The lexicon and the curve are learned from
+labelled documents, so they work in any language that puts spaces between words.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,13 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhour.llm.batches import per_text
+from tallyhour.llm.batches import per_text, shipped
 from tallyhour.llm.examples import MAX_EXAMPLES, labelled_texts
 from tallyhour.llm.frames import once, with_derived
-from tallyhour.llm.fuzzy import STEM_MARK, FuzzyMatcher
+from tallyhour.llm.fuzzy import STEM_MARK, FuzzyMatcher, allowed_edits
 from tallyhour.operators import broadcasts
 from tallyhour.sources.scratch import materialize, scratch_scope
 
@@ -39,8 +41,8 @@ QUOTED, QUOTE_REACH = 0.2, 40
 REPORTED, ADDRESSED, CUE_REACH = 0.4, 1.5, 4
 PER_EDIT = 0.8
 
-# Hits are also added up over passages of this many words, so that abuse is not lost in a long text.
-PASSAGE_WORDS = 100
+# A passage is any run of this many words: about a page.
+PASSAGE_WORDS = 400
 
 # Digits and symbols that are written for letters.
 _DISGUISES = str.maketrans("013457@$!", "oieastasi")
@@ -75,32 +77,41 @@ class Lexicon:
 
     @cached_property
     def _matcher(self) -> FuzzyMatcher:
-        return FuzzyMatcher(self.terms)
+        return FuzzyMatcher(self.terms, {term: self._allowed_edits(term) for term in self.terms}.get)
 
-    @cached_property
-    def _lookalikes(self) -> Counter[str]:
-        return Counter(term for word in self.ordinary for term in self._matches(word))
+    def _allowed_edits(self, term: str) -> int:
+        """A term leaves its misspellings to a shorter stem, about whose lookalikes more is known."""
+        stems = (term[:n] + STEM_MARK for n in range(len(term) + 1))
+        covered = any(stem != term and stem in self.terms and allowed_edits(stem) for stem in stems)
+        return 0 if covered else allowed_edits(term)
 
-    def _matches(self, word: str) -> dict[str, int]:
-        if word.isalpha() or word.isdigit() or word in self.terms:
-            return self._matcher.matches(word)
-        return self._matcher.matches(word.translate(_DISGUISES))
+    @cached_property
+    def _lookalikes(self) -> Counter[tuple[str, str]]:
+        return Counter((term, spelling) for word in self.ordinary for term, spelling, _ in self._matches(word))
+
+    def _matches(self, word: str) -> Iterator[tuple[str, str, int]]:
+        """The terms that a word hits, each with the part of the word that spells it, and the edits between the two."""
+        if not (word.isalpha() or word.isdigit() or word in self.terms):
+            word = word.translate(_DISGUISES)
+        for term, edits in self._matcher.matches(word).items():
+            length = len(word)
+            if term.endswith(STEM_MARK):
+                length = next(n for n in count() if self._matcher.matches(word[:n]).get(term) == edits)
+            yield term, word[:length], edits
 
     def weight(self, word: str) -> float:
-        """How abusive a word is. The more ordinary words a term resembles, the less a near miss of it says."""
-        matches = self._matches(word)
-        if not matches or word in self.ordinary:
-            return 0.0
-        return max(
-            self.terms[term] * (PER_EDIT**edits / (1 + self._lookalikes[term]) if edits else 1)
-            for term, edits in matches.items()
-        )
+        """How abusive a word is. The more ordinary words begin with the same misspelling, the less that says."""
+        heaviest = 0.0
+        for term, spelling, edits in self._matches(word):
+            doubt = 1 + self._lookalikes[term, spelling] if edits else 1
+            heaviest = max(heaviest, self.terms[term] * PER_EDIT**edits / doubt)
+        return 0.0 if heaviest and word in self.ordinary else heaviest
 
     def weights(self, words: pa.Array) -> pa.Array:
         return pa.array(map(self.weight, words.to_numpy(zero_copy_only=False)), pa.float64())
 
-    def evidence(self, texts: pa.Array) -> pa.Array:
-        """Each text's weighted hits in its worst passage (``peak``) and in an average one (``mean``)."""
+    def worst_passages(self, texts: pa.Array) -> pa.Array:
+        """For each text, the largest sum of weighted hits in any of its passages."""
         words = _words(texts)
         coded = words.values.dictionary_encode()
         codes, starts = coded.indices.to_numpy(), words.offsets.to_numpy()
@@ -130,57 +141,49 @@ class Lexicon:
         passage_start = np.searchsorted(hits, np.maximum(hits - PASSAGE_WORDS + 1, starts[rows]))
         peak = np.zeros(len(texts))
         np.maximum.at(peak, rows, (so_far[1:] - so_far[passage_start]) / 1e6)
-        mean = np.bincount(rows, scores, len(texts)) / np.maximum(np.diff(starts) / PASSAGE_WORDS, 1)
-        return pa.StructArray.from_arrays([pa.array(peak), pa.array(mean)], ["peak", "mean"])
+        return pa.array(peak)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log odds of ``intercept`` plus ``slopes`` times the logs of one more than the peak and mean evidence.
+    """A passage's log odds are ``intercept`` plus ``slope`` times the log of one more than its weighted hits.
 
-    By default, one full hit in a short text is just enough.
+    By default, one full hit is just enough.
     """
 
     lexicon: Lexicon
     intercept: float = -4.0
-    slopes: tuple[float, ...] = (4.0, 2.0)
+    slope: float = 6.0
 
 
-def _evidence(lexicon: Lexicon) -> Column:
+def _evidence(spark: SparkSession, lexicon: Lexicon) -> Column:
     # A copy leaves behind the automaton states that the lexicon has remembered here.
-    return per_text(replace(lexicon).evidence, "peak double, mean double")
-
-
-def _features(evidence: Column) -> list[Column]:
-    return [F.log1p(evidence["peak"]), F.log1p(evidence["mean"])]
+    shared = shipped(spark, replace(lexicon))
+    return F.log1p(per_text(lambda texts: shared.value.worst_passages(texts), "double"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5) -> DataFrame:
-    """Add ``score``, the probability that a whole ``text`` is toxic, and ``predicted``: 1 from ``min_score`` up.
+    """Add ``score``, how likely a whole ``text``'s worst passage is toxic, and ``predicted``: 1 from ``min_score``.
 
-    A null or empty text scores like any other without a hit. Nothing is shuffled.
+    A null or empty text scores like any other without a hit, and an empty table stays empty. Nothing is shuffled.
     """
 
     def results(evidence: Column) -> dict[str, Column]:
-        log_odds = sum((slope * x for slope, x in zip(model.slopes, _features(evidence))), F.lit(model.intercept))
-        score = 1 / (1 + F.exp(-log_odds))
+        score = 1 / (1 + F.exp(-model.intercept - model.slope * evidence))
         return {"score": score, "predicted": (score >= min_score).cast("int")}
 
-    return with_derived(docs, _evidence(model.lexicon), results)
+    return with_derived(docs, _evidence(docs.sparkSession, model.lexicon), results)
 
 
 @scratch_scope()
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    known_terms: Iterable[str] = (),
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = 5_000,
+    docs: DataFrame, labels: DataFrame, known_terms: Iterable[str] = (), max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` (``doc_id, label``) marks toxic (1) or not (0).
 
-    The lexicon gets the ``known_terms``, at most ``max_terms`` learned ones, and at most twenty times as many
-    ordinary words. Unless both labels occur, the model has only the known terms and the default curve.
+    The lexicon gets the ``known_terms``, every term that the examples show to be abusive, and every word of theirs
+    that only resembles one. The curve is fitted on the worst passage of each example, which is the one that its
+    label speaks for. Unless both labels occur, the model has only the known terms and the default curve.
     """
     known = dict.fromkeys((term.lower() for term in known_terms), 1.0)
     examples = labelled_texts(docs, labels, max_examples)
@@ -191,17 +194,17 @@ def train_toxicity_model(
     never_terms = F.lit(["", _OPEN, _CLOSE, *ADDRESSING, *REPORTING])
     texts = examples.withColumn("words", once(F.array_except(per_text(_words, "array<string>"), never_terms)))
     usage = materialize(_usage(texts))
-    terms = _abusive_terms(texts, usage, max_terms) | known
+    terms = _abusive_terms(texts, usage) | known
     if not terms:
         return ToxicityModel(Lexicon(terms))
-    lexicon = Lexicon(terms, _ordinary_words(usage, Lexicon(terms), 20 * max_terms))
+    lexicon = Lexicon(terms, _ordinary_words(usage, Lexicon(terms)))
 
-    seen = materialize(examples.select("label", _evidence(lexicon).alias("evidence")).repartition(1))
-    # A hit never makes a text less toxic.
-    rising = Matrices.dense(1, 2, [0.0, 0.0])
+    seen = materialize(examples.select("label", _evidence(docs.sparkSession, lexicon).alias("evidence")).repartition(1))
+    # A hit never makes a passage less toxic.
+    rising = Matrices.dense(1, 1, [0.0])
     regression = LogisticRegression(regParam=0.1 / n_examples, standardization=False, lowerBoundsOnCoefficients=rising)
-    curve = regression.fit(seen.withColumn("features", array_to_vector(F.array(_features(F.col("evidence"))))))
-    return ToxicityModel(lexicon, curve.intercept, tuple(curve.coefficients.toArray().tolist()))
+    curve = regression.fit(seen.withColumn("features", array_to_vector(F.array("evidence"))))
+    return ToxicityModel(lexicon, curve.intercept, float(curve.coefficients[0]))
 
 
 def _terms_for(word: Column) -> Column:
@@ -222,7 +225,7 @@ def _usage(texts: DataFrame) -> DataFrame:
     )
 
 
-def _abusive_terms(texts: DataFrame, usage: DataFrame, max_terms: int) -> dict[str, float]:
+def _abusive_terms(texts: DataFrame, usage: DataFrame) -> dict[str, float]:
     """The terms that are likelier abusive than not, given the labels of the texts that use them.
 
     Every rare word of a much copied toxic text looks abusive at first. So the suspects are tried again, and
@@ -251,14 +254,11 @@ def _abusive_terms(texts: DataFrame, usage: DataFrame, max_terms: int) -> dict[s
         .where(log_odds("witnesses") > 0)
     )
     weight = F.expr("toxic / (toxic + clean)") / (1 + F.exp(-log_odds("witnesses")))
-    return dict(convicted.orderBy(log_odds("witnesses").desc(), "term").select("term", weight).take(max_terms))
+    return dict(sorted(convicted.select("term", weight).collect()))
 
 
-def _ordinary_words(usage: DataFrame, lexicon: Lexicon, max_words: int) -> frozenset[str]:
+def _ordinary_words(usage: DataFrame, lexicon: Lexicon) -> frozenset[str]:
     """The words that the lexicon would hit although mostly clean texts use them."""
-    hit = (
-        usage.where((F.col("clean") > F.col("toxic")) & ~F.col("term").endswith(STEM_MARK))
-        .where(per_text(lexicon.weights, "double", "term") > 0)
-        .orderBy(F.desc("clean"), "term")
-    )
-    return frozenset(row.term for row in hit.take(max_words)).difference(lexicon.terms)
+    words = usage.where((F.col("clean") > F.col("toxic")) & ~F.col("term").endswith(STEM_MARK))
+    hit = words.where(per_text(lexicon.weights, "double", "term") > 0)
+    return frozenset(row.term for row in hit.collect()).difference(lexicon.terms)

@@ -1,15 +1,18 @@
 """The insults here, and the sentences around them, are made up for the tests."""
 
+import math
 import random
+import re
+from itertools import islice, product
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhour.llm import fuzzy, toxicity
+from tallyhour.llm import fuzzy, jobs, toxicity
 from tallyhour.llm.toxicity import Lexicon, ToxicityModel
-from tests.llm.support import ODD_TEXTS, assert_passed_through, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, assert_passed_through, column_by_id, fold_of, prose, with_clashing_columns
 
 INSULTS = ["blockhead", "dunce", "nitwit"]
 LEXICON = Lexicon(dict.fromkeys(INSULTS, 1.0))
@@ -28,12 +31,25 @@ def edit_distance(word, term):
     return rows[-1][-1]
 
 
-@given(st.lists(st.text("abé", min_size=1, max_size=7), max_size=6), st.lists(st.text("abéx", max_size=8)))
-def test_the_automata_find_exactly_the_terms_within_their_edit_distance(terms, words):
-    matcher = fuzzy.FuzzyMatcher([*terms, "ab*"], max_edits=lambda term: len(term) // 3)
+def nearest_spelling(word, term):
+    """The fewest edits between a term and the word, or any beginning of it for a stem, and the shortest such part."""
+    parts = [word[:n] for n in range(min(len(word), 20) + 1)] if term.endswith("*") else [word[:20]]
+    return min((edit_distance(part, term.removesuffix("*")), part) for part in parts)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.from_regex(r"[abé]{1,7}\*?", fullmatch=True), max_size=6), st.lists(st.text("abéx", max_size=9)))
+def test_the_automata_find_exactly_the_terms_and_stems_within_their_edit_distance(terms, words):
+    matcher = fuzzy.FuzzyMatcher(terms, max_edits=lambda term: len(term) // 3)
     for word in words:
-        near = {term: edits for term in terms if (edits := edit_distance(word, term)) <= len(term) // 3}
-        assert matcher.matches(word) == near | ({"ab*": 0} if word.startswith("ab") else {})
+        near = {term: edits for term in terms if (edits := nearest_spelling(word, term)[0]) <= len(term) // 3}
+        assert matcher.matches(word) == near
+
+
+def test_misspelled_stems_are_hit_unless_ordinary_words_begin_like_that():
+    lexicon = Lexicon({"idiot*": 1.0, "moron*": 1.0}, frozenset(["idiom", "idioms", "idiomatic", "morning"]))
+    weights = dict.fromkeys(["idots", "idotic", "moorns"], 0.8) | {"idiots": 1, "idiom": 0, "idiomatically": 0.2}
+    assert {word: lexicon.weight(word) for word in weights} == pytest.approx(weights)
 
 
 def test_forgetting_states_changes_no_match(monkeypatch):
@@ -62,12 +78,48 @@ def test_forgetting_states_changes_no_match(monkeypatch):
         ('a "nice" nitwit with a "nice" hat', 1),
         ('an "unclosed nitwit', 1),
         ("it's the nitwit's hat, isn't it", 1),
-        ("nitwit " + "and " * 99 + "nitwit", 1),
+        pytest.param("nitwit " + "and " * (toxicity.PASSAGE_WORDS - 1) + "nitwit", 1, id="two passages"),
+        pytest.param("nitwit " + "and " * (toxicity.PASSAGE_WORDS - 2) + "nitwit", 2, id="one passage"),
     ],
 )
 def test_context_weighs_a_hit_and_never_reaches_into_the_next_text(text, peak):
-    found = LEXICON.evidence(pa.array(['nitwit said you "x', text, 'x" you nitwit']))
-    assert found[1]["peak"].as_py() == pytest.approx(peak)
+    found = LEXICON.worst_passages(pa.array(['nitwit said you "x', text, 'x" you nitwit']))
+    assert found[1].as_py() == pytest.approx(peak)
+
+
+def score_by_brute_force(model, words):
+    terms, ordinary = model.lexicon.terms, model.lexicon.ordinary
+
+    def weight(word, term):
+        edits, _ = spelling = nearest_spelling(word, term)
+        lookalikes = sum(nearest_spelling(other, term) == spelling for other in ordinary) if edits else 0
+        return terms[term] * 0.8**edits / (1 + lookalikes) * (edits <= fuzzy.allowed_edits(term))
+
+    def in_context(at):
+        marks = [n for n, word in enumerate(words) if word in "«»"]
+        before, after = max((n for n in marks if n < at), default=at), min((n for n in marks if n > at), default=at)
+        quoted = (words[before], words[after]) == ("«", "»") and max(at - before, after - at) <= 40
+        reported = any(word in toxicity.REPORTING for word in words[max((before if quoted else at) - 4, 0) : at])
+        addressed = not quoted and any(word in toxicity.ADDRESSING for word in words[max(at - 4, 0) : at + 5])
+        return 0.2**quoted * (1.5 if addressed else 0.4**reported)
+
+    weights = {word: max(weight(word, term) for term in terms) * (word not in ordinary) for word in set(words)}
+    hits = [weights[word] and weights[word] * in_context(at) for at, word in enumerate(words)]
+    worst = max((sum(hits[at : at + toxicity.PASSAGE_WORDS]) for at in range(len(hits))), default=0)
+    return 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(worst)))
+
+
+def test_scores_match_brute_force(frame):
+    lexicon = Lexicon({"blockhead": 1.0, "dunce": 0.7, "nitwit*": 0.9, "oaf*": 0.5}, frozenset(["dance", "nitwatch"]))
+    model, rng = ToxicityModel(lexicon, -2.0, 1.5), random.Random(3)
+    telling = "blockhead blokhed dunce dance dunse nitwits ntiwits nitwater nitwatch oafs of you said « » « »".split()
+    texts = [
+        [rng.choice(telling) if rng.random() < share else "and" for _ in range(rng.choice([0, 5, 60, 1_000]))]
+        for share in rng.choices([0.02, 0.3], k=150)
+    ]
+    scored = toxicity.score_toxicity(frame("text string", [(" ".join(words),) for words in texts]), model)
+    expected = [score_by_brute_force(model, words) for words in texts]
+    assert [row.score for row in scored.collect()] == pytest.approx(expected)
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +149,38 @@ def test_a_learned_model_catches_misspellings_and_spares_lookalikes_and_quotatio
     assert [row.predicted for row in scored.collect()] == list(cases.values())
 
 
+def test_held_out_abuse_is_found_in_long_texts_and_with_letters_missing(spark, frame, data_root):
+    folder, rng = str(data_root / "sf0.1"), random.Random(1)
+    model = jobs.toxicity_model(spark, folder)
+    texts, labels = column_by_id(folder, "documents", "text"), column_by_id(folder, "labels", "toxic")
+    clean, toxic = ([texts[n] for n in labels if fold_of(n, 5) == 0 and labels[n] == label] for label in (0, 1))
+
+    def without_a_letter(found):
+        word, at = found[0], rng.randrange(len(found[0]))
+        return word[:at] + word[at + 1 :] if model.lexicon.weight(word.lower()) else word
+
+    def padded(text):
+        return " ".join([text, *" ".join(rng.sample(clean, 40)).split()[:5_000]])
+
+    cases = {
+        "toxic": toxic,
+        "long": map(padded, toxic),
+        "misspelled": [re.sub(r"\w+", without_a_letter, text) for text in toxic],
+        "clean": clean,
+    }
+    docs = frame("kind string, text string", [(kind, text) for kind in cases for text in cases[kind]])
+    flagged = dict(toxicity.score_toxicity(docs, model).groupBy("kind").avg("predicted").collect())
+    assert flagged["long"] >= flagged["toxic"] >= 0.93 and flagged["misspelled"] >= 0.875 and flagged["clean"] < 0.01
+
+
+def test_every_abusive_term_is_learned_however_many_there_are(frame):
+    terms = ["".join(letters) for letters in islice(product("bcdfghjklmnpqrstvwxz", repeat=3), 5_100)]
+    rows = [(5 * n + copy, term, 1) for n, term in enumerate(terms) for copy in range(5)]
+    rows += [(-n, " ".join(map("".join, product("aeio", repeat=4))), 0) for n in range(1, 500)]
+    docs = frame("doc_id long, text string, label int", rows)
+    assert set(terms) <= set(toxicity.train_toxicity_model(docs, docs, max_examples=len(rows)).lexicon.terms)
+
+
 def test_odd_and_repeated_rows_keep_their_other_columns(frame, model):
     docs = with_clashing_columns(frame("text string", [(text,) for text in ODD_TEXTS * 2]), "peak", "predicted")
     result = toxicity.score_toxicity(docs, model)
