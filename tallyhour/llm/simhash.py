@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhour.llm.batches import per_text
-from tallyhour.llm.frames import document_key, packed, unpack
+from tallyhour.llm.frames import document_key, once, packed, unpack
 from tallyhour.llm.groups import join_groups, with_component_ids
+from tallyhour.llm.sieve import Sieve
 from tallyhour.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -69,9 +70,12 @@ def close_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     radius = (max_distance + 1) // 2
     flips = [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(_BITS), n)]
     literals = ", ".join(f"{flip}L" for flip in np.array(flips, np.uint64).view(np.int64))
+    # The fingerprints are tiny beside their variants, so their own size must not choose the tasks.
+    n_tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     closest_first = Window.partitionBy("variant").orderBy(F.expr("bit_count(node ^ variant)"), "node")
     return (
-        nodes.selectExpr("node", f"explode(array({literals})) AS flip")
+        nodes.repartition(n_tasks, "node")
+        .selectExpr("node", f"explode(array({literals})) AS flip")
         .selectExpr("node", "node ^ flip AS variant")
         .select("node", F.first("node").over(closest_first).alias("neighbour"))
         .where(F.expr("bit_count(node ^ neighbour)").between(1, max_distance))
@@ -90,7 +94,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
     """``doc_id, fingerprint, component_id`` for every row, repeats included, and no other columns.
 
     ``component_id`` is the smallest ``doc_id`` that a chain of close fingerprints leads to, and null only if
-    all of them are. Texts without words share the fingerprint 0, and so a group.
+    all of them are. Texts without words share the fingerprint 0, and so a group. An empty table stays empty.
     """
     return _grouped(docs, shingle_words, max_distance).selectExpr("doc_id", "node AS fingerprint", "component_id")
 
@@ -98,10 +102,16 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, unchanged: one with the smallest ``doc_id``, where null counts as largest."""
+    """Exactly one row of each group, unchanged: one with the smallest ``doc_id``, where null counts as largest.
+
+    The choice is made on ids. A sieve then lets nearly all rows that are alone in their group stay where they lie,
+    so that few texts but the duplicates are shuffled. An empty table stays empty.
+    """
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))["key"].alias("key")
-    grouped = _grouped(docs, shingle_words, max_distance, document_key().alias("key"))
+    grouped = materialize(_grouped(docs, shingle_words, max_distance, document_key().alias("key")))
     keepers = materialize(grouped.groupBy("component").agg(first).select("key"))
+    may_go = grouped.where("copies > 1 OR (doc_id = component_id) IS NOT TRUE").select(F.xxhash64("key").alias("hash"))
+    rows = docs.select(document_key().alias("key"), packed()).withColumn("hash", once(F.xxhash64("key")))
+    suspects, sure = Sieve(may_go, "hash").split(rows)
     # Repeats of a row collapse before the shuffle, whose partitioning the join then reuses.
-    rows = docs.select(document_key().alias("key"), packed()).dropDuplicates(["key"])
-    return unpack(rows.join(keepers, "key"))
+    return unpack(sure.unionByName(suspects.dropDuplicates(["key"]).join(keepers, "key")))
