@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from tallyhour.llm import jobs
@@ -14,13 +15,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyhour.llm", description="Prepare a corpus for training.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name in jobs.__all__:
-        summary = getattr(jobs, name).__doc__
-        command = commands.add_parser(name, help=summary, description=summary)
+        job = getattr(jobs, name)
+        command = commands.add_parser(name, help=job.__doc__.partition("\n")[0], description=job.__doc__)
         command.add_argument("--input", required=True, metavar="FOLDER", help="folder that holds the input tables")
         command.add_argument("--save", required=True, metavar="PATH", help="new path for the result, as Parquet")
-    options = parser.parse_args(argv)
+        for option in list(inspect.signature(job).parameters.values())[2:]:
+            kind = str if option.default is None else type(option.default)
+            flag = f"--{option.name.replace('_', '-')}"
+            command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+    options = vars(parser.parse_args(argv))
+    name, folder, target = (options.pop(key) for key in ("job", "input", "save"))
     with scratch_scope():
-        getattr(jobs, options.job)(build_session(), options.input).write.parquet(options.save)
+        getattr(jobs, name)(build_session(), folder, **options).write.parquet(target)
 
 
 if __name__ == "__main__":

@@ -204,7 +204,7 @@ def cross_entropy_difference(
     are scored as one unknown word. ``listed_words`` and ``common_words`` bound what is broadcast, and change no
     result. A text's end is a token too, so a null or empty text has one. Rows that share a ``doc_id``, null
     included, all count and are reported together. Without a target, the two models are the same and every
-    score is 0.
+    score is 0. An empty table gives an empty result.
     """
     if prior <= 0:
         raise ValueError("the prior must be positive")

@@ -17,21 +17,24 @@ from tallyhour.llm import (
     cross_entropy,
     decontamination,
     embeddings,
+    extraction,
     filter_audit,
     language,
     mixing,
     quality,
     search,
     simhash,
+    token_files,
     toxicity,
 )
 from tallyhour.llm.batches import CHUNK_BYTES
 from tallyhour.llm.rules import RuleEnsemble
-from tallyhour.llm.vocabulary import DEFAULT_RANKS, read_vocabulary
+from tallyhour.llm.vocabulary import DEFAULT_RANKS, MULTILINGUAL_RANKS, read_vocabulary
 from tallyhour.operators import broadcasts
-from tallyhour.sources.scratch import materialize
+from tallyhour.sources.scratch import materialize, scoped_folder
 
 __all__ = [
+    "page_main_text",
     "document_languages",
     "document_quality",
     "document_toxicity",
@@ -43,6 +46,7 @@ __all__ = [
     "filter_interactions",
     "benchmark_search",
     "token_round_trip",
+    "packed_token_counts",
 ]
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -104,6 +108,12 @@ def mix_by_rotating_weights(sized: DataFrame) -> DataFrame:
     return mixing.mix_sources(sized, dict(zip(sources, cycle(SOURCE_WEIGHTS))))
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page as plain text, by the built-in extractor."""
+    extracted = extraction.extract_main_text(read_table(spark, folder, "pages"), extraction.built_in_extractor(spark))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from those whose language is known."""
     docs = read_table(spark, folder, "documents")
@@ -187,3 +197,16 @@ def token_round_trip(spark: SparkSession, folder: str, ranks_file: str = DEFAULT
         F.sha2(bpe.id_bytes(), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def packed_token_counts(
+    spark: SparkSession, folder: str, output: str | None = None, ranks_file: str = MULTILINGUAL_RANKS
+) -> DataFrame:
+    """Pack the documents into flat token files for a trainer, and index and count their tokens as the files hold them.
+
+    The files go to the new folder ``output``, by default one in the session's scratch space.
+    """
+    vocabulary, docs = read_vocabulary(ranks_file), read_table(spark, folder, "documents")
+    placed = token_files.write_token_files(docs, vocabulary, output or scoped_folder(spark, "tokens"))
+    spans = token_files.document_spans(placed, vocabulary.size, token_files.id_type(vocabulary))
+    return placed.join(spans, ["path", "ordinal"]).select("doc_id", "n_tokens", "path", "start")

@@ -162,7 +162,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], recipe: Re
 
     A null source is a source like any other, and one without a weight gives nothing. A null or negative size
     is 0. Repeated rows are separate documents. The result does not depend on the order of the rows, except
-    that rows alike in id, source and size may swap their pieces.
+    that rows alike in id, source and size may swap their pieces. An empty table stays empty.
     """
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights cannot be negative")

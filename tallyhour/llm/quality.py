@@ -71,7 +71,7 @@ def train_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
 def score_quality(docs: DataFrame, rules: RuleEnsemble, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``score``, the probability that a whole ``text`` is good, and ``predicted``: 1 from ``min_score`` up.
 
-    A text that is null or has no words scores 0. Nothing is shuffled.
+    A text that is null or has no words scores 0, and an empty table stays empty. Nothing is shuffled.
     """
     name = spare_name(docs, "statistics")
     statistics = F.col(name)

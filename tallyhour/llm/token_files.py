@@ -7,20 +7,24 @@ ended before it and where the last of them did, which stitches those that span a
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhour.llm.batches import blocks, chunks, for_python, locate, shipped
+from tallyhour.llm.vocabulary import Vocabulary
 from tallyhour.operators.running import greatest_before, running_sums
+from tallyhour.sources.folders import Folder
 from tallyhour.sources.scratch import materialize
 
 BLOCK_TOKENS = 4 * 1024 * 1024
+TEXT_BYTES_PER_FILE = 64 * 1024 * 1024
 
 # The scan works through this many blocks of a file in one task, and then through the totals of such slices.
 _BLOCKS_PER_SLICE = 1024
@@ -32,9 +36,45 @@ def list_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "length")
 
 
-def locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and name for a path as Spark writes it, which is not escaped like a URI."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path.replace("s3a://", "s3://"), safe=":/@"))
+def id_type(vocabulary: Vocabulary) -> str:
+    """NumPy's name for the narrowest type that holds a vocabulary's ids and a separator after them."""
+    return "<u2" if vocabulary.size < 2**16 else "<u4"
+
+
+def _write_files(
+    batches: Iterator[pa.RecordBatch], folder: str, run: str, shared: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    vocabulary, (files, root) = shared.value, locate(folder)
+    for rows in blocks(batches, TEXT_BYTES_PER_FILE):
+        files.create_dir(root)
+        name = f"{run}-{uuid.uuid4().hex}.bin"
+        with files.open_output_stream(f"{root}/{name}") as file:
+            for ids in (vocabulary.encode_texts(texts) for batch in rows["text"].chunks for texts in chunks(batch)):
+                flat = ids.values.to_numpy().astype(id_type(vocabulary))
+                file.write(np.insert(flat, ids.offsets.to_numpy()[1:], vocabulary.size).tobytes())
+            where = {"path": pa.repeat(f"{folder}/{name}", len(rows)), "length": pa.repeat(file.tell(), len(rows))}
+        yield from pa.table({"doc_id": rows["doc_id"], **where, "ordinal": np.arange(len(rows))}).to_batches()
+
+
+def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> DataFrame:
+    """Encode each whole ``text`` into flat files in a new ``folder``, and return ``doc_id, path, length, ordinal``.
+
+    The separator is the vocabulary's first free id. Every row is written, repeats and null ids included. A null or
+    empty text is a separator alone, bytes that are not UTF-8 become U+FFFD, and an empty table gives no file.
+    Each attempt of a task writes files of its own, and those of attempts that failed are removed at the end.
+    """
+    spark, run = docs.sparkSession, uuid.uuid4().hex[:12]
+    target = Folder(spark, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    write = partial(_write_files, folder=target.full_path(), run=run, shared=shipped(spark, vocabulary))
+    texts = docs.select(F.col("doc_id").cast("long"), for_python())
+    placed = materialize(texts.mapInArrow(write, "doc_id long, path string, length long, ordinal long"))
+    finished = {row.path.rpartition("/")[2] for row in placed.where("ordinal = 0").select("path").collect()}
+    for name in target.names():
+        if name.startswith(run) and name not in finished:
+            Folder(spark, f"{folder}/{name}").remove()
+    return placed
 
 
 def _find_separators(batches: Iterator[pa.RecordBatch], separator: int, dtype: np.dtype) -> Iterator[pa.RecordBatch]:

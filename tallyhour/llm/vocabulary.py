@@ -14,7 +14,9 @@ import tiktoken
 
 from tallyhour.llm.batches import end_to_end
 
+# Public vocabularies: one for English, and one for many languages.
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The pattern whose matches are the pre-tokens, and the endings that it splits off after an apostrophe.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,6 +74,14 @@ class Vocabulary:
         """The ids of one pre-token, by merging the adjacent pair of lowest rank again and again."""
         return self._unsplit.encode_ordinary(word)
 
+    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of a few texts, for a job that cannot spare the shuffle with which ``bpe`` encodes a corpus."""
+        words = self.pre_tokens(texts)
+        coded = words.values.dictionary_encode()
+        ids = pa.array(map(self.encode_word, coded.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
+        in_order = ids.take(coded.indices)
+        return pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
+
     def pre_tokens(self, texts: pa.Array) -> pa.ListArray:
         """The matches of ``SPLIT_PATTERN`` in each text.
 

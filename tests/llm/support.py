@@ -71,7 +71,7 @@ def column_by_id(folder: str | Path, table: str, column: str) -> dict:
 def write_corpus(folder: Path, like: str, **tables: list[dict]) -> str:
     """Write a folder with the tables of the folder ``like``, which are empty unless given."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in ("documents", "labels", "benchmark", "embeddings"):
+    for name in ("documents", "labels", "benchmark", "embeddings", "pages"):
         schema = pq.read_schema(Path(like, f"{name}.parquet"))
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)

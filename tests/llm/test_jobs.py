@@ -134,3 +134,5 @@ def test_a_job_runs_from_the_command_line(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     command_line.main(["source_mix", "--input", sample, "--save", str(tmp_path / "mix")])
     assert spark.read.parquet(str(tmp_path / "mix")).count() == len(read_rows(sample, "documents"))
+    command_line.main(["benchmark_search", "--input", sample, "--save", str(tmp_path / "best"), "--top", "2"])
+    assert {row.rank for row in spark.read.parquet(str(tmp_path / "best")).collect()} == {1, 2}

@@ -75,6 +75,35 @@ def test_blocks_are_equal_and_every_shard_gets_its_quota(frame, rows):
         assert so_far == sainte_lague(totals, len(blocks) * (shard + 1) // 5)
 
 
+def test_pieces_match_laying_out_every_token_and_dealing_the_blocks_one_by_one(frame):
+    rng = random.Random(2)
+    sizes = {"hot": (120, 90), "mid": (40, 90), "tiny": (3, 20), None: (40, 60)}
+    rows = [(source, rng.randrange(longest)) for source, (n_docs, longest) in sizes.items() for _ in range(n_docs)]
+    docs = frame(SCHEMA, [(n, *row) for n, row in enumerate(rows)])
+    plans, block_size = mixing._plan(mixing.source_totals(docs), WEIGHTS, RECIPE)
+    hashed = docs.selectExpr("*", "xxhash64(0, doc_id) AS ticket", "xxhash64(ticket, size) AS lot").collect()
+
+    expected = Counter()
+    for plan in plans.to_pylist():
+        own = [doc for doc in hashed if doc.source == plan["source"]]
+        own.sort(key=lambda doc: (doc.lot % plan["n_slices"], doc.ticket))
+        line = [(doc.doc_id, token) for doc in own for token in range(doc.size)] * RECIPE.max_epochs
+        in_turn = [
+            block
+            for blocks in (range(plan["sure"]), range(plan["sure"], plan["sure"] + plan["pool"]))
+            for block in sorted(blocks, key=lambda n: (n * plan["stride"] + plan["shift"]) % len(blocks))
+        ]
+        for turn, block in enumerate(in_turn[: plan["shard_ends"][-1]]):
+            shard = sum(end <= turn for end in plan["shard_ends"])
+            expected.update((*token, turn, shard) for token in line[block * block_size : (block + 1) * block_size])
+    assert block_size > 1 and expected == Counter(
+        (row.doc_id, token, piece.block, piece.shard)
+        for row in mixing.mix_sources(docs, WEIGHTS, RECIPE).collect()
+        for piece in row.pieces
+        for token in range(piece.start, piece.stop)
+    )
+
+
 def test_only_the_seed_changes_the_selection(frame, rows, mixed):
     def selection(result):
         return Counter((row.doc_id, row.source, *row.pieces) for row in result)

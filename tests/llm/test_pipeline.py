@@ -1,5 +1,6 @@
 """The pipeline, stage by stage, on the sample corpus with cases planted in it."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -21,11 +22,14 @@ def test_each_stage_removes_what_was_planted_for_it_and_little_else(spark, corpu
     texts = sorted({doc["text"] for doc in docs if doc["doc_id"] in fine and doc["lang"] == "en"}, key=len)
     # Reversing its words makes a new, clean text of a known one. The spoilt and rude versions are made up.
     clean, rude, leaky = (" ".join(text.split(" ")[::-1]) for text in texts[len(texts) // 2 :][:3])
+    # A very long text, made of the sentences of clean ones.
+    sentences = [sentence for text in texts for sentence in text.split(". ")]
+    very_long = ". ".join(random.Random(1).sample(sentences, min(len(sentences), 1_500)))
     planted = {
         "quality": [None, "", clean.replace(" ", "### ")],
         "toxicity": [rude.replace(". ", ", stupid idiot. ")],
         "near_duplicates": [clean, clean.replace(" ", "  ", 3)],
-        "decontamination": [f"{leaky} {items[0]['text']}"],
+        "decontamination": [f"{leaky} {items[0]['text']}", f"{very_long} {items[1]['text']}"],
     }
     original = docs[0] | {"doc_id": 10_000, "text": clean, "source": None}
     docs += [original, original]

@@ -1,5 +1,6 @@
 import math
 import random
+import unicodedata
 
 import pytest
 
@@ -42,6 +43,33 @@ def test_statistics_cover_the_whole_text(frame):
     )
 
 
+def statistics_by_brute_force(text):
+    words, lines = text.encode().split(), list(filter(None, text.split("\n")))
+    kinds = [unicodedata.category(character) for character in text if character not in " \t\n\v\f\r.,"]
+    ratios = {
+        "characters_per_word": (len(text), len(words)),
+        "words_per_line": (len(words), len(lines)),
+        "word_variety": (math.log2(len(set(words)) + 1), math.log2(len(words) + 1)),
+        "repeated_line_share": (len(lines) - len(set(lines)), len(lines)),
+        "capital_share": (kinds.count("Lu"), len(text)),
+        "digit_share": (sum(kind[0] == "N" for kind in kinds), len(text)),
+        "stops_per_word": (text.count(".") + text.count(","), len(words)),
+        "symbols_per_word": (sum(kind[0] not in "LMN" for kind in kinds), len(words)),
+    }
+    return {"words": len(words)} | {name: part / max(whole, 1) for name, (part, whole) in ratios.items()}
+
+
+def test_scores_match_brute_force_from_the_raw_texts(frame, ensemble):
+    texts = [*ODD_TEXTS, "Same line\nSame line\n\n½ 42", *(text for _, text, _ in made_up_documents(3, 100))]
+    for row in quality.score_quality(frame("text string", [(text,) for text in texts]), ensemble).collect():
+        statistics = statistics_by_brute_force(row.text or "")
+        log_odds = ensemble.intercept + sum(
+            weight * all((statistics[name] > threshold) == (sign == ">") for name, sign, threshold in rule)
+            for rule, weight in ensemble.weights.items()
+        )
+        assert row.score == pytest.approx(bool(statistics["words"]) / (1 + math.exp(-log_odds)))
+
+
 def test_every_path_of_a_tree_is_a_rule():
     printed = """  Tree 0 (weight 1.0):
     If (feature 0 <= 5.0)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import accumulate
 from pathlib import PurePosixPath
 from urllib.parse import unquote
@@ -6,8 +7,9 @@ from urllib.parse import unquote
 import numpy as np
 import pytest
 
-from tallyhour.llm import token_files
-from tests.llm.support import with_clashing_columns
+from tallyhour.llm import jobs, token_files
+from tallyhour.llm.vocabulary import MULTILINGUAL_RANKS
+from tests.llm.support import ODD_TEXTS, prose, whole_text_encoder, with_clashing_columns
 
 
 @pytest.mark.parametrize(("dtype", "separator", "block_tokens"), [("<u2", 257, 1), (">u4", 70_000, 7), ("<u2", 0, 999)])
@@ -37,6 +39,24 @@ def test_lengths_survive_a_round_trip_wherever_blocks_end(spark, tmp_path, monke
     assert sorted((PurePosixPath(unquote(row.path)).name, *row[1:]) for row in spans.collect()) == sorted(expected)
 
 
+def test_packed_documents_are_found_where_the_index_says_with_the_ids_of_tiktoken(spark, frame, tmp_path):
+    # The last text is corrupted on purpose.
+    raws = [text and text.encode() for text in [*ODD_TEXTS, prose(random.Random(1), 400_000)]] + [b"ka \xff lo"]
+    docs = [*enumerate(raws), (4, raws[4]), (None, b"no id")]
+    table = frame("doc_id long, raw binary", docs).selectExpr("doc_id", "string(raw) AS text")
+    with_clashing_columns(table, "path", "ordinal").write.parquet(str(tmp_path / "documents.parquet"))
+    index = jobs.packed_token_counts(spark, str(tmp_path), str(tmp_path / "tokens"))
+    encode = whole_text_encoder(MULTILINGUAL_RANKS)
+
+    def ids_at(row):
+        return tuple(np.fromfile(row.path.removeprefix("file:"), "<u2", row.n_tokens, offset=2 * row.start).tolist())
+
+    expected = [(doc_id, tuple(encode((raw or b"").decode(errors="replace")))) for doc_id, raw in docs]
+    assert Counter((row.doc_id, ids_at(row)) for row in index.collect()) == Counter(expected)
+    with pytest.raises(FileExistsError):
+        jobs.packed_token_counts(spark, str(tmp_path), str(tmp_path / "tokens"))
+
+
 def test_no_files_hold_no_documents(frame):
     assert token_files.document_spans(frame("path string, length long", []), 0).collect() == []
 
