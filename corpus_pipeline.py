@@ -13,6 +13,7 @@ near-duplicate stage keeps one of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhour.llm import decontamination, jobs, mixing, quality, simhash, toxicity
 from tallyhour.llm.frames import packed, unpack
@@ -42,9 +43,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: a row for each piece of text that it takes, with its shard and block."""
-    mixed = jobs.mix_by_rotating_weights(docs.withColumn("size", mixing.word_count()))
-    return mixing.cut_pieces(mixed).select("doc_id", "text", "lang", "source", "shard", "block", "start", "stop")
+    """The training mix: a row for each piece of ``text`` that it takes, with its ``shard, block, start, stop``.
+
+    It needs ``doc_id, text, source``. Other columns pass through and still describe the whole document, except
+    ``n_chars``, which is the piece's length, and any that the new ones replace.
+    """
+    rows = docs.select(packed().dropFields("text").alias("row"), "doc_id", "source", "text")
+    pieces = mixing.cut_pieces(jobs.mix_by_rotating_weights(rows.withColumn("size", mixing.word_count())))
+    measured = pieces.withColumn("n_chars", F.length("text").cast("long"))
+    return unpack(measured, "text", "n_chars", "shard", "block", "start", "stop")
 
 
 STAGES = [
