@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +18,8 @@ from tallyhour.sources.store import BUCKET, Store
 ID_BUCKETS, IDS_PER_RUN = 256, 2**20
 ADDRESS_BUCKETS = 32
 
-# A log's partition is rewritten as one folder when appends have given it more than this many.
-MAX_LOG_FOLDERS = 16
+# A log's newest writes are merged into one once there are this many of like size.
+MERGE_WIDTH = 4
 
 _MAX_ID_RANGES = 32
 
@@ -53,12 +53,29 @@ def clustered_by(rows: DataFrame, *partition_columns: str) -> DataFrame:
     return rows.hint("rebalance", *partition_columns)
 
 
-def append_to_log(store: Store, log: str, rows: DataFrame, *partition_by: str) -> None:
-    """Append ``rows``, and merge the folders of any partition that has collected too many."""
+def n_to_merge(sizes: Sequence[int]) -> int:
+    """How many of the newest of some writes to merge: as many as add up to several times the largest of them.
+
+    A row is thus rewritten only into a write several times as large. Both how often that happens and how many
+    writes there are grow with the logarithm of the log's size.
+    """
+    tails = (sizes[first:] for first in range(len(sizes) - MERGE_WIDTH + 1))
+    return next((len(tail) for tail in tails if sum(tail) >= (MERGE_WIDTH - 1) * max(tail)), 0)
+
+
+def append_to_log(
+    store: Store, log: str, rows: DataFrame, *partition_by: str, fold: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Append ``rows``, and merge the newest writes if they are of like size.
+
+    ``fold`` may shorten the rows of consecutive writes to fewer that say the same.
+    """
     store.append(log, clustered_by(rows, *partition_by), partition_by)
-    if crowded := [part for part, folders in store.partitions(log).items() if len(folders) > MAX_LOG_FOLDERS]:
-        merged = clustered_by(store.read(log, crowded, BUCKET in partition_by), *partition_by)
-        store.replace_partitions(log, merged, partition_by, crowded)
+    sizes = store.write_sizes(log)
+    if n := n_to_merge(list(sizes.values())):
+        newest = list(sizes)[-n:]
+        merged = store.read_writes(log, newest, BUCKET in partition_by)
+        store.replace_writes(log, clustered_by(fold(merged) if fold else merged, *partition_by), partition_by, newest)
 
 
 def file_sizes(store: Store, table: str) -> dict[tuple, list[int]]:
@@ -69,25 +86,34 @@ def file_sizes(store: Store, table: str) -> dict[tuple, list[int]]:
     }
 
 
-def merge_small_files(store: Store, table: str, partition_by: Sequence[str], target_bytes: int) -> bool:
-    """Rewrite each partition in which two files add up to less than half of ``target_bytes``, until none is left.
+def compact(store: Store, table: str, partition_by: Sequence[str], target_bytes: int) -> None:
+    """Merge a published table's small files, so that its ``location`` can come to hold each row once and nothing else.
 
-    Returns whether there was any. Publishing is left to the caller, and the rows have been verified by then.
+    A partition is rewritten until no two of its files add up to less than half of ``target_bytes``. Files of earlier
+    runs are never removed, so if any such would be left over, the whole table is written to a new location instead.
+    Publishing is left to the caller, and the rows have been verified by then.
     """
-    rewritten = False
-    while True:
-        wanted = {
+
+    def fewer_files() -> dict[tuple, int]:
+        return {
             partition: min(math.ceil(sum(sizes) / target_bytes), len(sizes) - 1)
             for partition, sizes in file_sizes(store, table).items()
             if len(sizes) > 1 and sizes[0] + sizes[1] < target_bytes / 2
         }
-        if not wanted:
-            return rewritten
+
+    store.remove_own_replaced()
+    wanted, folders = fewer_files(), store.partitions(table)
+    littered = any(folder.startswith(f"{store.location(table)}/") for folder in store.unused_folders())
+    if folders and (littered or not store.wrote(path for partition in wanted for path in folders[partition])):
+        as_they_are = {partition: len(sizes) for partition, sizes in file_sizes(store, table).items()}
+        _rewrite(store, table, partition_by, as_they_are | wanted, elsewhere=True)
+    while wanted := fewer_files():
         _rewrite(store, table, partition_by, wanted)
-        rewritten = True
 
 
-def _rewrite(store: Store, table: str, partition_by: Sequence[str], n_files: Mapping[tuple, int]) -> None:
+def _rewrite(
+    store: Store, table: str, partition_by: Sequence[str], n_files: Mapping[tuple, int], elsewhere: bool = False
+) -> None:
     def checksum() -> tuple:
         return store.read(table, n_files).selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()
 
@@ -96,6 +122,10 @@ def _rewrite(store: Store, table: str, partition_by: Sequence[str], n_files: Map
     file_number = F.pmod(F.xxhash64("*"), files_by_name[F.concat_ws("/", *partition_by)])
     rows = store.read(table, n_files, BUCKET in partition_by).withColumn("file_number", file_number)
     dealt = rows.repartition(sum(n_files.values()), *partition_by, "file_number").drop("file_number")
-    store.replace_partitions(table, dealt.sortWithinPartitions(*partition_by, dealt.columns[0]), partition_by, n_files)
+    dealt = dealt.sortWithinPartitions(*partition_by, dealt.columns[0])
+    if elsewhere:
+        store.relocate(table, dealt, partition_by)
+    else:
+        store.replace_partitions(table, dealt, partition_by, n_files)
     if checksum() != before:
         raise RuntimeError(f"the rewritten files of {store.root}/{table} do not hold the same rows")

@@ -15,41 +15,71 @@ from pyspark.sql import functions as F
 from tallyhour.operators import broadcasts, layout
 from tallyhour.operators.deliveries import SNAPSHOT_KEY, latest_delivery, latest_transfers
 from tallyhour.operators.layout import clustered_by
+from tallyhour.operators.ranking import top_per_group
 from tallyhour.sources.scratch import materialize
 from tallyhour.sources.store import BUCKET, Store, partitions_of
 
-LEDGER, SNAPSHOTS = "ledger", "snapshots"
+LEDGER, DELIVERIES, SNAPSHOTS = "ledger", "deliveries", "snapshots"
 LEDGER_PARTS, SNAPSHOT_PARTS = ("block_month", BUCKET), ("day", BUCKET)
 _MONTH = "month"
 
 
-def merge_transfers(store: Store, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge deliveries into the stored ledger, which keeps the latest of each transfer.
+def _bucketed(transfers: DataFrame) -> DataFrame:
+    return layout.with_id_bucket(transfers, "transfer_id")
 
-    Returns the rows that entered the ledger and those that they replaced. Only the buckets of the batch's
-    ids are read, and a month's bucket is rewritten only if it holds a row that the batch supersedes.
-    """
 
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return layout.with_id_bucket(rows, "transfer_id")
+def _against_stored(store: Store, table: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batch's latest deliveries, and the stored ones of the same transfers with when the batch's ``arrived``."""
+    fresh = materialize(latest_transfers(batch))
+    # A correction may move a transfer to another month, but never to another bucket.
+    stored = store.read(table, partitions_of(_bucketed(fresh), BUCKET)).where(layout.near_ids(fresh, "transfer_id"))
+    arrivals = broadcasts.if_few(fresh.selectExpr("transfer_id", "ingested_at AS arrived"), fresh.count())
+    return fresh, stored.join(arrivals, "transfer_id")
+
 
+def _added_and_replaced(fresh: DataFrame, in_effect: DataFrame) -> tuple[DataFrame, DataFrame]:
+    in_effect = materialize(in_effect)
+    added = fresh.join(in_effect.where("ingested_at >= arrived"), "transfer_id", "left_anti")
+    return added, in_effect.where("ingested_at < arrived").drop("arrived")
+
+
+def merge_transfers(store: Store, batch: DataFrame) -> None:
+    """Merge deliveries into the stored ledger, which keeps the latest of each transfer.
+
+    Only the buckets of the batch's ids are read, and a month's bucket is rewritten only if it holds a row that the
+    batch supersedes.
+    """
     store.pin(ledger="latest deliveries")
     layout.pin_layout(store)
     if LEDGER not in store:
-        store.replace(LEDGER, clustered_by(bucketed(latest_transfers(batch)), *LEDGER_PARTS), LEDGER_PARTS)
-        return store.read(LEDGER), store.read(LEDGER, [])
+        store.replace(LEDGER, clustered_by(_bucketed(latest_transfers(batch)), *LEDGER_PARTS), LEDGER_PARTS)
+        return
 
-    fresh = materialize(latest_transfers(batch))
-    # A correction may move a transfer to another month, but never to another bucket.
-    stored = store.read(LEDGER, partitions_of(bucketed(fresh), BUCKET)).where(layout.near_ids(fresh, "transfer_id"))
-    arrivals = broadcasts.if_few(fresh.selectExpr("transfer_id", "ingested_at AS arrived"), fresh.count())
-    earlier = materialize(stored.join(arrivals, "transfer_id"))
-    replaced = earlier.where("ingested_at < arrived").drop("arrived")
-    added = fresh.join(earlier.where("ingested_at >= arrived"), "transfer_id", "left_anti")
-    parts = partitions_of(bucketed(replaced), *LEDGER_PARTS)
+    added, replaced = _added_and_replaced(*_against_stored(store, LEDGER, batch))
+    parts = partitions_of(_bucketed(replaced), *LEDGER_PARTS)
     kept = store.read(LEDGER, parts).join(replaced, "transfer_id", "left_anti")
-    rows = clustered_by(bucketed(kept.unionByName(added)), *LEDGER_PARTS)
+    rows = clustered_by(_bucketed(kept.unionByName(added)), *LEDGER_PARTS)
     store.replace_partitions(LEDGER, rows, LEDGER_PARTS, parts)
+
+
+def log_transfers(store: Store, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log the deliveries that are the latest of their transfer, and return them and those that they supersede.
+
+    Unlike in the ledger, a correction rewrites nothing. What it supersedes is dropped when the log merges.
+    """
+
+    def latest(logged: DataFrame) -> DataFrame:
+        # A write holds a transfer at most once, so these groups are small.
+        return top_per_group(logged, ["transfer_id"], [F.desc("ingested_at")], 1, "rank").drop("rank")
+
+    layout.pin_layout(store)
+    if DELIVERIES in store:
+        fresh, earlier = _against_stored(store, DELIVERIES, batch)
+        added, replaced = _added_and_replaced(fresh, latest(earlier))
+    else:
+        added = materialize(latest_transfers(batch))
+        replaced = added.limit(0)
+    layout.append_to_log(store, DELIVERIES, _bucketed(added), BUCKET, fold=latest)
     return added, replaced
 
 

@@ -84,6 +84,7 @@ def upsert_transfers(
 def _merge_and_publish(store: Store, batch: DataFrame) -> None:
     merges.merge_transfers(store, batch)
     store.publish()
+    store.remove_own_replaced()
 
 
 def compact_ledger(
@@ -98,9 +99,10 @@ def compact_ledger(
     """Bring the merged ``ledger`` up to date, merge its small files, and return its rows and amount by day.
 
     The newest batch is merged twice, as overlapping scheduled runs do; ``maintain_only`` merges none.
-    Partitions without two files that add up to under half of ``target_mb`` are left alone. Files that this
-    run wrote and replaced are removed, so that any Parquet reader sees each transfer of a new ledger once.
-    What earlier runs have left is only logged, for the folder's owner to remove.
+    Afterwards any Parquet reader sees each transfer once at ``Store.location("ledger")``, and the result comes
+    from such a plain reading. Partitions without two files that add up to under half of ``target_mb`` are left
+    alone. This run removes only what it wrote itself: where files of earlier runs would be left over, it writes a
+    complete ledger to a new location, and logs the old one for the folder's owner to remove.
     """
     store = Store.open(spark, output)
     if not maintain_only:
@@ -116,16 +118,15 @@ def compact_ledger(
         return f"{len(sizes)} files of {sum(sizes)} bytes"
 
     before = extent()
-    if layout.merge_small_files(store, LEDGER, LEDGER_PARTS, round(target_mb * 2**20)):
+    layout.compact(store, LEDGER, LEDGER_PARTS, round(target_mb * 2**20))
+    if store.has_unpublished_writes:
         store.publish()
     store.remove_own_replaced()
-    log.info("the ledger had %s, and has %s", before, extent())
-
-    ledger = store.read(LEDGER)
+    log.info("the ledger had %s, and has %s at %s", before, extent(), store.location(LEDGER))
     if leftovers := store.unused_folders():
-        log.warning("read the ledger through Store until these folders are removed: %s", " ".join(leftovers))
-    elif store.partitions(LEDGER):
-        ledger = spark.read.parquet(f"{store.root}/{LEDGER}")
+        log.warning("the ledger is at %s; no longer kept up to date: %s", store.location(LEDGER), " ".join(leftovers))
+
+    ledger = spark.read.parquet(store.location(LEDGER)) if store.partitions(LEDGER) else store.read(LEDGER)
     return ledger.groupBy("block_date").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("transfer_id").alias("n_transfers"),

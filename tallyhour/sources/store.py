@@ -8,7 +8,8 @@ says which folders make up each table and how far the job has got::
     <root>/_manifests/0000000003.json
 
 A store has one writer at a time, which deletes nothing but replaced writes of its own, and only on request.
-``unused_folders`` lists what earlier runs have left.
+``unused_folders`` lists what earlier runs have left. To get clear of that, a table can be written anew to a folder
+of its own, which ``location`` then names.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import json
 import logging
 import os
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from datetime import date
 from typing import Any
 
@@ -31,6 +32,7 @@ from tallyhour.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 _WRITE_COLUMN = "write_id"
+_COPY_MARK = "-copy-"
 # A partition column of this name only divides the files, and is not part of the table.
 BUCKET = "bucket"
 
@@ -53,7 +55,7 @@ class Store:
         self._pinned: dict[str, str] = manifest.get("pinned", {})
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
         self.has_unpublished_writes = False
-        self._own_writes: dict[tuple[str, str], list[str]] = {}
+        self._own_writes: dict[str, set[str]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | os.PathLike | None) -> Store:
@@ -73,30 +75,53 @@ class Store:
         """A table, or only the given partitions of it."""
         if table not in self:
             raise KeyError(f"{self.root} has no table {table!r}, only {sorted(self._tables)}")
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
+        folders = self._folders(table)
+        return self._read(table, folders if partitions is None else _holding(folders, partitions), with_bucket)
+
+    def read_writes(self, table: str, writes: Container[str], with_bucket: bool = False) -> DataFrame:
+        """What a table still holds of some of its writes."""
+        return self._read(table, [f for f in self._folders(table) if _write_of(f) in writes], with_bucket)
+
+    def _read(self, table: str, folders: list[str], with_bucket: bool) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table]["schema"])
         if with_bucket:
             schema.add(BUCKET, IntegerType())
         columns = list(schema.names)
-        folders = entry["folders"] if partitions is None else _holding(entry["folders"], partitions)
         if not folders:
             # The limit lets the optimizer see that there are no rows.
             return self.spark.createDataFrame([], schema).limit(0)
-        base = f"{self.root}/{table}"
+        base = self.location(table)
         reader = self.spark.read.schema(schema.add(_WRITE_COLUMN, StringType())).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(columns)
 
+    def location(self, table: str) -> str:
+        """The folder under which all of a table's files lie."""
+        return f"{self.root}/{self._home(table)}"
+
+    def write_sizes(self, table: str) -> dict[str, int]:
+        """The bytes of each write that a table is made of, oldest first."""
+        known = self._tables[table].get("bytes", {})
+        self._tables[table]["bytes"] = {
+            write: known.get(write) or Folder(self.spark, f"{self.location(table)}/{write}").n_bytes()
+            for write in dict.fromkeys(map(_write_of, self._folders(table)))
+        }
+        return self._tables[table]["bytes"]
+
     def partitions(self, table: str) -> dict[tuple, list[str]]:
         """The folders that make up each partition of a table."""
         found: dict[tuple, list[str]] = {}
         for folder in self._folders(table):
-            found.setdefault(_values(folder), []).append(f"{self.root}/{table}/{folder}")
+            found.setdefault(_values(folder), []).append(f"{self.location(table)}/{folder}")
         return found
 
     def replace(self, table: str, rows: DataFrame, partition_by: PartitionColumns = ()) -> None:
         """Make ``rows`` the whole table, optionally partitioned by a date, a ``BUCKET`` or both."""
         self._write(table, rows, partition_by, keep=[])
 
+    def relocate(self, table: str, rows: DataFrame, partition_by: PartitionColumns = ()) -> None:
+        """Make ``rows`` the whole table, in a new ``location`` that holds nothing else."""
+        self._write(table, rows, partition_by, keep=[], home=f"{table}{_COPY_MARK}{self._new_name()}")
+
     def append(self, table: str, rows: DataFrame, partition_by: PartitionColumns = ()) -> None:
         """Add ``rows`` to a table, which need not exist yet."""
         self._write(table, rows, partition_by, keep=self._folders(table))
@@ -108,6 +133,12 @@ class Store:
         replaced = set(_holding(self._folders(table), partitions))
         self._write(table, rows, partition_by, keep=[f for f in self._folders(table) if f not in replaced])
 
+    def replace_writes(
+        self, table: str, rows: DataFrame, partition_by: PartitionColumns, writes: Container[str]
+    ) -> None:
+        """Take some writes out of a table and append ``rows``."""
+        self._write(table, rows, partition_by, keep=[f for f in self._folders(table) if _write_of(f) not in writes])
+
     def publish(self, **progress: Any) -> None:
         """Make all writes so far visible to other readers, together with notes on the job's progress."""
         version, progress = self.version + 1, self.progress | progress
@@ -118,26 +149,44 @@ class Store:
 
     def remove_own_replaced(self) -> None:
         """Delete the folders that this object wrote and that neither it nor the published version uses."""
-        published = Store(self.spark, self.root)
-        for (table, write), folders in self._own_writes.items():
-            unused = set(folders).difference(self._folders(table), published._folders(table))
-            for folder in [write] if unused == set(folders) else unused:
-                Folder(self.spark, f"{self.root}/{table}/{folder}").remove()
+        used = self._used_paths()
+        if all(paths and paths <= used for paths in self._own_writes.values()):
+            return
+        used |= Store(self.spark, self.root)._used_paths()
+        for write, paths in self._own_writes.items():
+            for path in [write] if used.isdisjoint(paths) else paths - used:
+                Folder(self.spark, path).remove()
+        self._own_writes = {write: paths & used for write, paths in self._own_writes.items() if paths & used}
+
+    def wrote(self, paths: Iterable[str]) -> bool:
+        """Whether this object wrote all of some folders of ``partitions``, and so may remove them once replaced."""
+        return set().union(*self._own_writes.values()).issuperset(paths)
 
     def unused_folders(self) -> list[str]:
-        """Writes, or partitions of them, that have been replaced or were never published.
+        """Locations, writes, or partitions of them, that have been replaced or were never published.
 
         They can be removed once no job is writing to the store or reading an older version of it.
         """
-        unused = []
+        unused, homes = [], Folder(self.spark, self.root).names()
         for table in self._tables:
-            base, used = f"{self.root}/{table}", set(self._folders(table))
-            levels = {folder.partition("/")[0]: folder.count("/") for folder in used}
+            base, used = self.location(table), set(self._folders(table))
+            own_homes = (f"{self.root}/{home}" for home in homes if home.partition(_COPY_MARK)[0] == table)
+            unused += [home for home in own_homes if home != base]
+            levels = {_write_of(folder): folder.count("/") for folder in used}
             for write in self._subfolders(base, "", 1):
                 folders = self._subfolders(base, write, levels.get(write, 0))
                 unused += [f"{base}/{f}" for f in folders if f not in used and f.startswith(_WRITE_COLUMN)]
         return unused
 
+    def _used_paths(self) -> set[str]:
+        return {f"{self.location(table)}/{folder}" for table in self._tables for folder in self._folders(table)}
+
+    def _home(self, table: str) -> str:
+        return self._tables.get(table, {}).get("home", table)
+
+    def _new_name(self) -> str:
+        return f"{self.version + 1}-{uuid.uuid4().hex}"
+
     def _folders(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
 
@@ -148,12 +197,17 @@ class Store:
             folders = [f"{f}/{name}".lstrip("/") for f, name in below]
         return folders
 
-    def _write(self, table: str, rows: DataFrame, partition_by: PartitionColumns, keep: list[str]) -> None:
+    def _write(
+        self, table: str, rows: DataFrame, partition_by: PartitionColumns, keep: list[str], home: str | None = None
+    ) -> None:
         columns = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        base, write = f"{self.root}/{table}", f"{_WRITE_COLUMN}={self.version + 1}-{uuid.uuid4().hex}"
+        home = home or self._home(table)
+        base, write = f"{self.root}/{home}", f"{_WRITE_COLUMN}={self._new_name()}"
         rows.write.parquet(f"{base}/{write}", partitionBy=columns or None)
-        written = self._own_writes[table, write] = self._subfolders(base, write, len(columns))
-        self._tables[table] = {"schema": rows.drop(BUCKET).schema.jsonValue(), "folders": keep + written}
+        written = self._subfolders(base, write, len(columns))
+        self._own_writes[f"{base}/{write}"] = {f"{base}/{folder}" for folder in written}
+        entry = {"home": home, "schema": rows.drop(BUCKET).schema.jsonValue(), "folders": keep + written}
+        self._tables[table] = self._tables.get(table, {}) | entry
         self.has_unpublished_writes = True
 
 
@@ -162,6 +216,10 @@ def partitions_of(rows: DataFrame, *columns: str) -> list[Partition]:
     return sorted(tuple(row) if len(row) > 1 else row[0] for row in rows.select(*columns).distinct().collect())
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _values(folder: str) -> tuple[str, ...]:
     return tuple(level.partition("=")[2] for level in folder.split("/")[1:])
 

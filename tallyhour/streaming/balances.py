@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhour.functions.money import exact_sum, or_zero, with_doubles
@@ -18,7 +18,7 @@ from tallyhour.terms import DEFAULT_TERMS, Terms
 __all__ = ["stream_holder_balances", "stream_daily_supply"]
 
 ACTIVITY = "activity"
-HOLDER_BALANCES = "holder_balances"
+BALANCE_CHANGES = "balance_changes"
 DAILY_SUPPLY = "daily_supply"
 
 
@@ -31,47 +31,77 @@ def stream_holder_balances(
 ) -> DataFrame:
     """Keep every address's current balance and last transfer, from the ledger's first snapshot and the feed.
 
-    Only the latest delivery of a transfer counts, in whatever order they are read. Those in effect are kept
-    in a ledger, so that a correction can undo one. A batch reads only the buckets of its ids and addresses.
+    Only the latest delivery of a transfer counts, in whatever order they are read. Those in effect are logged, so
+    that a correction can undo one. A batch upserts an address by appending what changed about it, so it writes no
+    more than its own rows however large the table is. ``read_holder_balances`` adds the changes up.
     """
     inputs, store = Inputs.of(spark, source), Store.open(spark, output)
-    store.pin(stream="holder_balances", token=terms.token, ledger_start=terms.ledger_start)
+    store.pin(stream=BALANCE_CHANGES, token=terms.token, ledger_start=terms.ledger_start)
     layout.pin_layout(store)
-    if HOLDER_BALANCES not in store:
+    if BALANCE_CHANGES not in store:
         with scratch_scope():
-            store.replace(HOLDER_BALANCES, _by_address(_opening_balances(inputs, terms)), BUCKET)
+            _append_changes(store, _opening_balances(inputs, terms))
         store.publish()
 
     def apply_batch(batch: DataFrame) -> None:
-        applied, undone = (_counted_flows(rows, terms) for rows in merges.merge_transfers(store, batch))
-        changes = applied.withColumn("n", F.lit(1)).union(undone.selectExpr("address", "block_time", "-delta", "-1"))
-        layout.append_to_log(store, ACTIVITY, layout.with_address_bucket(changes.drop("delta")), BUCKET)
-        _update_balances(store, changes)
+        applied, undone = (_counted_flows(rows, terms) for rows in merges.log_transfers(store, batch))
+        net = materialize(
+            applied.withColumn("n", F.lit(1))
+            .union(undone.selectExpr("address", "block_time", "-delta", "-1"))
+            .groupBy("address", "block_time")
+            .agg(exact_sum("delta").alias("delta"), F.sum("n").alias("n"))
+        )
+        activity = layout.with_address_bucket(net.where("n != 0").drop("delta"))
+        layout.append_to_log(store, ACTIVITY, activity, BUCKET, fold=_net_activity)
+        _append_changes(store, _changes_by_address(store, net))
 
     run_stream(inputs.stream("transfers", pace.max_files_per_batch), store, apply_batch, pace)
-    return with_doubles(store.read(HOLDER_BALANCES).drop("n_rows"))
+    return read_holder_balances(store)
+
+
+def read_holder_balances(store: Store) -> DataFrame:
+    """``address, balance, last_transfer`` as ``stream_holder_balances`` last published them in ``store``."""
+    current = _added_up(store.read(BALANCE_CHANGES)).where("n_rows > 0")
+    return with_doubles(current.select("address", or_zero("balance").alias("balance"), "last_transfer"))
+
 
+def _append_changes(store: Store, changes: DataFrame) -> None:
+    """Store what to add to each ``address``'s ``balance`` and to ``n_rows``, the count of the rows that name it.
 
-def _by_address(rows: DataFrame) -> DataFrame:
-    return layout.clustered_by(layout.with_address_bucket(rows), BUCKET)
+    ``last_transfer`` can only move the address's forward, unless it is ``restated``.
+    """
+    rows = changes.select("address", "balance", "n_rows", "last_transfer", "restated")
+    layout.append_to_log(store, BALANCE_CHANGES, rows.withColumn("version", F.lit(store.version + 1)), fold=_added_up)
+
+
+def _added_up(changes: DataFrame) -> DataFrame:
+    """The changes of consecutive writes as one for each address. A write has at most one, so the groups are small."""
+    last_restated = F.max(F.expr("if(restated, version, 0)")).over(Window.partitionBy("address"))
+    return (
+        changes.withColumn("last_restated", last_restated)
+        .groupBy("address")
+        .agg(
+            F.sum("balance").alias("balance"),
+            F.sum("n_rows").alias("n_rows"),
+            F.expr("max(last_transfer) FILTER (WHERE version >= last_restated) AS last_transfer"),
+            F.bool_or("restated").alias("restated"),
+            F.max("version").alias("version"),
+        )
+    )
 
 
-def _buckets_of(addresses: DataFrame) -> list[int]:
-    return partitions_of(layout.with_address_bucket(addresses), BUCKET)
+def _net_activity(activity: DataFrame) -> DataFrame:
+    return activity.groupBy("address", "block_time", BUCKET).agg(F.sum("n").alias("n")).where("n != 0")
 
 
 def _opening_balances(inputs: Inputs, terms: Terms) -> DataFrame:
-    """``address, balance, last_transfer, n_rows``, where ``n_rows`` counts the rows that name the address."""
     first_day = scan_balances(inputs.balances, None, terms.ledger_start - DAY, terms.ledger_start)
     return (
         scan_balances(deliveries.latest_snapshots(first_day), terms.token)
         .where("address IS NOT NULL")
         .groupBy("address")
-        .agg(
-            or_zero(exact_sum("balance")).alias("balance"),
-            F.lit(None).cast("timestamp").alias("last_transfer"),
-            F.count("*").alias("n_rows"),
-        )
+        .agg(exact_sum("balance").alias("balance"), F.count("*").alias("n_rows"))
+        .withColumns({"last_transfer": F.lit(None).cast("timestamp"), "restated": F.lit(False)})
     )
 
 
@@ -79,37 +109,24 @@ def _counted_flows(transfers: DataFrame, terms: Terms) -> DataFrame:
     return flows.signed_flows(scan_transfers(transfers, terms.token, terms.ledger_start))
 
 
-def _update_balances(store: Store, changes: DataFrame) -> None:
-    """Apply flows to the stored balances. ``n`` is 1 for a flow that now counts, and -1 for one that is undone."""
-    net = materialize(
-        changes.groupBy("address").agg(
-            exact_sum("delta").alias("delta"),
-            F.sum("n").alias("n"),
-            F.expr("max(block_time) FILTER (WHERE n > 0) AS added_at"),
-            F.expr("max(block_time) FILTER (WHERE n < 0) AS undone_at"),
-        )
-    )
-    buckets = _buckets_of(net)
-    updated = materialize(
-        net.join(store.read(HOLDER_BALANCES, buckets), "address", "full")
-        .selectExpr(
-            "address",
-            "coalesce(balance, 0) + coalesce(delta, 0) AS balance",
-            "greatest(last_transfer, added_at) AS last_transfer",
-            "coalesce(n_rows, 0) + coalesce(n, 0) AS n_rows",
-            "(undone_at = last_transfer AND (added_at IS NULL OR added_at < undone_at)) IS TRUE AS lost_last",
+def _changes_by_address(store: Store, net: DataFrame) -> DataFrame:
+    """Add up a batch's ``address, block_time, delta, n``, where ``n`` counts new flows less undone ones."""
+    changes = materialize(
+        net.groupBy("address").agg(
+            F.sum("delta").alias("balance"),
+            F.sum("n").alias("n_rows"),
+            F.expr("max(block_time) FILTER (WHERE n > 0) AS last_transfer"),
+            F.expr("(max_by(n, block_time) FILTER (WHERE n != 0) < 0) IS TRUE AS restated"),
         )
-        .where("n_rows > 0")
     )
-    # A maximum cannot be undone like a sum, so an address that lost its last transfer looks up the one before.
-    lost = updated.where("lost_last").select("address")
-    if searched := _buckets_of(lost):
-        own = store.read(ACTIVITY, searched).join(broadcasts.counted(lost), "address")
-        in_effect = own.groupBy("address", "block_time").agg(F.sum("n").alias("n")).where("n > 0")
-        found = updated.join(in_effect.groupBy("address").agg(F.max("block_time").alias("in_log")), "address", "left")
-        updated = found.withColumn("last_transfer", F.expr("if(lost_last, in_log, last_transfer)"))
-    rows = _by_address(updated.select("address", "balance", "last_transfer", "n_rows"))
-    store.replace_partitions(HOLDER_BALANCES, rows, BUCKET, buckets)
+    # A maximum cannot be undone like a sum, so an address that may have lost its last transfer looks it up.
+    in_doubt = changes.where("restated").select("address")
+    if not (buckets := partitions_of(layout.with_address_bucket(in_doubt), BUCKET)):
+        return changes
+    own = store.read(ACTIVITY, buckets, with_bucket=True).join(broadcasts.counted(in_doubt), "address")
+    logged = _net_activity(own).groupBy("address").agg(F.max("block_time").alias("logged"))
+    found = changes.join(logged, "address", "left")
+    return found.withColumn("last_transfer", F.expr("if(restated, logged, last_transfer)"))
 
 
 def stream_daily_supply(

@@ -43,7 +43,8 @@ def run_stream(
     Spark repeats the last batch if it stopped before recording that the batch was done. The number in
     the store tells whether its writes were published by then. The stream's checkpoint lies inside the
     store, so that the two cannot be mismatched. While the stream polls, ``on_poll`` is called between
-    batches, whether or not anything arrives.
+    batches, whether or not anything arrives. Files that this run wrote and replaced are removed when the next
+    batch begins or the stream ends, which gives their readers time to finish.
     """
     one_writer = threading.Lock()
 
@@ -54,6 +55,7 @@ def run_stream(
             batch = materialize(batch, into=store.spark)
         if batch_id != store.progress.get("batch_id"):
             with one_writer:
+                store.remove_own_replaced()
                 apply_batch(batch)
                 store.publish(batch_id=batch_id)
 
@@ -70,5 +72,7 @@ def run_stream(
                 if not store.has_unpublished_writes:
                     on_poll()
         query.awaitTermination()
+        with one_writer:
+            store.remove_own_replaced()
     finally:
         query.stop()

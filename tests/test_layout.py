@@ -1,14 +1,19 @@
 """A small batch touches a small part of a stored table, and maintenance keeps the parts few and the rows whole."""
 
+import math
+import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tallyhour import Store, catalog
 from tallyhour.operators import layout
 from tallyhour.plans import loading
-from tallyhour.streaming import logs
+from tallyhour.streaming import balances, logs
 from tallyhour.streaming.runner import Pace
 from tests.support.compare import assert_as_defined
 from tests.support.failures import stopped_at_publish
@@ -23,7 +28,7 @@ SNAPSHOTS = [snapshot(day, f"a{n}", 1, account_id=n) for day in ("2026-02-01", "
     ("job", "feed", "most_parts"),
     [
         ("upsert_transfers", "transfers", {"ledger": 1}),
-        ("stream_holder_balances", "transfers", {"ledger": 1, "holder_balances": 2, "activity": 2}),
+        ("stream_holder_balances", "transfers", {"deliveries": 1, "activity": 2}),
         ("stream_unique_transfers", "transfers", {"transfer_log": 1}),
         ("upsert_snapshots", "balances", {"snapshots": 1}),
         ("stream_daily_supply", "balances", {"snapshots": 1}),
@@ -52,6 +57,9 @@ def test_one_correction_reads_and_writes_few_partitions(spark, tmp_path, monkeyp
         old, new = before.partitions(table), Store(spark, output).partitions(table)
         assert len(old) >= 20 and 1 <= sum(old.get(part) != new[part] for part in new) <= most
         assert sum(any(f"{path}/" in file for path in paths for file in files_read) for paths in old.values()) <= most
+    if balances.BALANCE_CHANGES in before:
+        n_before, n_after = (read(store, balances.BALANCE_CHANGES).count() for store in (before, Store(spark, output)))
+        assert n_after == n_before + 2 and not any(balances.BALANCE_CHANGES in file for file in files_read)
 
 
 def test_an_old_id_does_not_widen_the_range_around_the_recent_ones(spark, frame):
@@ -59,14 +67,64 @@ def test_an_old_id_does_not_widen_the_range_around_the_recent_ones(spark, frame)
     assert [row.id for row in spark.range(10_000).where(near).collect()] == [3, 9_990, 9_991, 9_992]
 
 
-def test_a_log_merges_its_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_LOG_FOLDERS", 2)
-    folder, output = write_tables(tmp_path / "raw"), tmp_path / "store"
-    for n in range(4):
-        deliver(folder, "transfers", TRANSFERS[: n + 1])
+@given(st.lists(st.integers(1, 10) | st.integers(1, 10**6), min_size=1, max_size=300))
+def test_merging_by_size_keeps_both_writes_and_rewrites_logarithmic(appended):
+    sizes, n_rewritten = [], 0
+    for size in appended:
+        sizes.append(size)
+        if n := layout.n_to_merge(sizes):
+            sizes[-n:] = [sum(sizes[-n:])]
+            n_rewritten += sizes[-1]
+        assert len(sizes) <= layout.MERGE_WIDTH * (1 + math.log2(sum(sizes)))
+    assert n_rewritten <= sum(appended) * math.log(sum(appended), layout.MERGE_WIDTH - 1)
+
+
+def test_a_log_merges_its_small_writes_and_leaves_the_large_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MERGE_WIDTH", 3)
+    folder, output = write_tables(tmp_path / "raw", transfers=TRANSFERS[3:]), tmp_path / "store"
+    logs.stream_unique_transfers(spark, folder, output)
+    [large] = Store(spark, output).write_sizes("transfer_log")
+    for n in range(3):
+        deliver(folder, "transfers", [TRANSFERS[n], TRANSFERS[-1]])
     result = logs.stream_unique_transfers(spark, folder, output, Pace(max_files_per_batch=1))
     assert_as_defined(result, "stream_unique_transfers", folder)
-    assert [len(folders) for folders in Store(spark, output).partitions("transfer_log").values()] == [2]
+    oldest, _ = Store(spark, output).write_sizes("transfer_log")
+    assert oldest == large and Store(spark, output).unused_folders() == []
+
+
+def test_fifty_batches_of_balances_write_and_keep_about_what_they_bring(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ADDRESS_BUCKETS", 2)
+    rng, output = random.Random(1), tmp_path / "store"
+    addresses = [rng.randbytes(20).hex() for _ in range(20_000)]
+
+    def batch(number):
+        """150 new transfers, and corrections of five earlier ones that change their time and both owners."""
+        ids = [*range(150 * number, 150 * (number + 1)), *rng.sample(range(150 * number), min(number, 5))]
+        times = (at("2026-01-20") + timedelta(seconds=rng.randrange(10**6)) for _ in ids)
+        arrived = LATER + timedelta(hours=number)
+        return [transfer(t, *rng.sample(addresses, 2), 1, transfer_id=n, arrived=arrived) for n, t in zip(ids, times)]
+
+    opening = [snapshot("2026-01-04", address, 5) for address in addresses[:10_000]]
+    folder = write_tables(tmp_path / "raw", transfers=batch(0), balances=opening)
+    for number in range(1, 50):
+        deliver(folder, "transfers", batch(number))
+
+    publish, ever_written, written, kept = Store.publish, {}, [], []
+
+    def measure_and_publish(store, **progress):
+        on_disk = {file: file.stat().st_size for file in output.rglob("*.parquet")}
+        ever_written.update(on_disk)
+        written.append(sum(ever_written.values()))
+        kept.append(sum(on_disk.values()))
+        publish(store, **progress)
+
+    monkeypatch.setattr(Store, "publish", measure_and_publish)
+    result = balances.stream_holder_balances(spark, folder, output, pace=Pace(max_files_per_batch=1))
+    assert_as_defined(result, "stream_holder_balances", folder)
+    one_batch = written[1] - written[0]
+    assert len(written) == 51 and Store(spark, output).unused_folders() == []
+    for n in range(1, 51):
+        assert written[n] - written[0] <= 4 * n * one_batch and kept[n] <= 2 * (kept[0] + n * one_batch) + one_batch
 
 
 def test_any_reader_sees_each_transfer_of_a_compacted_ledger_once(spark, awkward, tmp_path):
@@ -79,14 +137,33 @@ def test_any_reader_sees_each_transfer_of_a_compacted_ledger_once(spark, awkward
     assert set(tmp_path.rglob("*.parquet")) == files
 
 
-def test_maintenance_survives_a_stop_and_only_reports_what_earlier_runs_left(spark, awkward, tmp_path):
+def test_lone_maintenance_survives_a_stop_doubles_no_row_and_removes_nothing_of_earlier_runs(spark, awkward, tmp_path):
+    def assert_reads_plainly(folder):
+        assert_as_defined(spark.read.parquet(folder).select(list(TRANSFERS[0])), "upsert_transfers", awkward)
+
     loading.upsert_transfers(spark, awkward, tmp_path)
+    first_location = Store(spark, tmp_path).location("ledger")
     with stopped_at_publish():
         loading.compact_ledger(spark, None, tmp_path, maintain_only=True)
     earlier = set(tmp_path.rglob("*.parquet"))
     assert_as_defined(loading.compact_ledger(spark, None, tmp_path, maintain_only=True), "compact_ledger", awkward)
 
     store, files = Store(spark, tmp_path), set(tmp_path.rglob("*.parquet"))
+    assert_reads_plainly(first_location)
+    assert_reads_plainly(store.location("ledger"))
     reported = {file for folder in store.unused_folders() for file in Path(folder).rglob("*.parquet")}
-    assert earlier < files
-    assert {file.name for file in files - reported} == {Path(file).name for file in store.read("ledger").inputFiles()}
+    assert reported == earlier < files and len(files - earlier) == len(store.partitions("ledger"))
+
+    loading.compact_ledger(spark, None, tmp_path, maintain_only=True)
+    assert set(tmp_path.rglob("*.parquet")) == files
+    assert_as_defined(loading.upsert_transfers(spark, awkward, tmp_path, cuts=[]), "upsert_transfers", awkward)
+
+
+def test_maintenance_gets_clear_of_rows_that_an_earlier_run_replaced(spark, tmp_path):
+    folder, output = write_tables(tmp_path / "raw", transfers=TRANSFERS[:5]), tmp_path / "store"
+    loading.upsert_transfers(spark, folder, output, cuts=[])
+    deliver(folder, "transfers", [TRANSFERS[0] | {"amount": 9.0, "ingested_at": LATER}])
+    loading.upsert_transfers(spark, folder, output, since=LATER)
+    assert pq.read_table(output / "ledger").num_rows == 10
+    assert_as_defined(loading.compact_ledger(spark, None, output, maintain_only=True), "compact_ledger", folder)
+    assert pq.read_table(Store(spark, output).location("ledger")).num_rows == 5

@@ -66,7 +66,7 @@ def test_a_partitioned_ledger_can_be_streamed(spark, awkward, tmp_path):
 
 
 def test_a_correction_undoes_a_transfer_completely(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_LOG_FOLDERS", 1)
+    monkeypatch.setattr(layout, "MERGE_WIDTH", 2)
     mistaken = transfer("2026-02-02", "a", "typo", 30, transfer_id=1)
     rows = [transfer("2026-01-10", "a", "b", 5), mistaken]
     folder = write_tables(tmp_path / "raw", transfers=rows, balances=[snapshot("2026-01-04", "a", 100)])
