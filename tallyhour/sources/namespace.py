@@ -40,13 +40,23 @@ class Namespace:
         for name, rows in tables.items():
             rows.write.parquet(paths[name], partitionBy=partition_by.get(name))
         for name, rows in tables.items():
-            table, column = f"{self.name}.{name}", partition_by.get(name)
-            columns = rows.schema.toNullable().toDDL()
-            layout = f"PARTITIONED BY ({column})" if column else ""
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {_quoted(paths[name])}")
-            if column:
-                catalog.recoverPartitions(table)
+            self._point(f"{self.name}.{name}", paths[name], rows, partition_by.get(name))
+
+    def _point(self, table: str, path: str, rows: DataFrame, partition_column: str | None) -> None:
+        """Switch a name in one step if its shape stays the same. Otherwise it is missing for a moment."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(table) and not partition_column:
+            shape = [(column.name, column.dataType) for column in catalog.listColumns(table) if not column.isPartition]
+            if shape == rows.dtypes == self.spark.table(table).dtypes:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(path)}")
+                catalog.refreshTable(table)
+                return
+        columns = rows.schema.toNullable().toDDL()
+        layout = f"PARTITIONED BY ({partition_column})" if partition_column else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {_quoted(path)}")
+        if partition_column:
+            catalog.recoverPartitions(table)
 
 
 def _quoted(text: str) -> str:

@@ -26,6 +26,27 @@ def test_a_second_run_from_the_named_tables_replaces_the_views(spark, awkward):
     assert_as_defined(catalog_payout_run(spark, named, "payouts", reports_only=True), "catalog_payout_run", awkward)
 
 
+def test_a_stop_between_drop_and_create_costs_only_a_partitioned_name_until_the_rerun(spark, monkeypatch):
+    tables, sql = Namespace(spark, "stopped"), spark.sql
+
+    def publish(n_rows):
+        rows = spark.range(n_rows).selectExpr("id", "id % 2 AS half")
+        tables.publish({"plain": rows, "divided": rows}, divided="half")
+
+    def stop_at_create(statement):
+        if statement.startswith("CREATE TABLE"):
+            raise RuntimeError("stopped by the test")
+        return sql(statement)
+
+    publish(2)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(spark, "sql", stop_at_create)
+        publish(3)
+    assert tables.table("plain").count() == 3 and not spark.catalog.tableExists("stopped.divided")
+    publish(4)
+    assert tables.table("plain").count() == tables.table("divided").count() == 4
+
+
 def test_a_managed_table_is_not_replaced(spark):
     tables = Namespace(spark, "occupied")
     spark.range(3).write.saveAsTable("occupied.theirs")
