@@ -26,6 +26,7 @@ from tallyhour.plans import (
     partners,
     quality,
     reports,
+    settlement,
     stages,
     warehouse,
 )
@@ -48,6 +49,7 @@ MODULES = (
     outlook,
     loading,
     books,
+    settlement,
     warehouse,
     aggregates,
     editions,

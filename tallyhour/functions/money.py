@@ -46,6 +46,11 @@ def _cents(amount: ColumnOrName) -> Column:
     return F.rint(as_column(amount) * 100)
 
 
+def whole_cents(amount: ColumnOrName) -> Column:
+    """A double that is whole cents, as their number."""
+    return _cents(amount).cast("long")
+
+
 def cents_sum(amount: ColumnOrName) -> Column:
     """Aggregate doubles that are whole cents into a total that is exact to the cent."""
     return F.sum(_cents(amount)) / 100

@@ -18,7 +18,7 @@ from tallyhour.sources.scratch import materialize
 PAYOUT_KEY = ["week_start", "partner"]
 
 
-def _instalments(payments: DataFrame, *columns: str) -> DataFrame:
+def instalments(payments: DataFrame, *columns: str) -> DataFrame:
     """Each payment once. Rows that share a ``payment_id`` are copies, so only the needed columns move."""
     return payments.select("payment_id", *PAYOUT_KEY, "paid", *columns).distinct()
 
@@ -26,7 +26,7 @@ def _instalments(payments: DataFrame, *columns: str) -> DataFrame:
 def weekly_paid(payments: DataFrame) -> DataFrame:
     """``week_start, partner, n_payments, paid``: the instalments for each payout, net of refunds."""
     totals = F.count("*").alias("n_payments"), cents_sum("paid").alias("paid")
-    return _instalments(payments).groupBy(PAYOUT_KEY).agg(*totals)
+    return instalments(payments).groupBy(PAYOUT_KEY).agg(*totals)
 
 
 def _with_delta(rows: DataFrame, computed: str, paid: str) -> DataFrame:
@@ -78,7 +78,7 @@ def running_arrears(report: DataFrame, payments: DataFrame, period: Period, grac
     """
     first_seen = F.greatest("week_start", week_of_time(shifted("paid_at", -grace)))
     paid = (
-        _instalments(payments.where(F.col("week_start").between(period.first_day, period.last_week)), "paid_at")
+        instalments(payments.where(F.col("week_start").between(period.first_day, period.last_week)), "paid_at")
         .groupBy("partner", first_seen.alias("booked"))
         .agg(cents_sum("paid").alias("paid"))
     )

@@ -34,6 +34,18 @@ __all__ = [
 HOLDING_LIMITS = {"under_1h": HOUR, "under_1d": DAY, "under_7d": WEEK}
 
 
+def depositor_weights(accrual: Accrual) -> DataFrame:
+    """``week_start, partner, depositor, weight``: a depositor's positive positions, summed over the hour starts."""
+    registry, period = accrual.inputs.registry, accrual.period
+    history = scan_transfers(accrual.inputs.transfers, accrual.terms.token, end=period.end_day)
+    stretches = positions.balance_stretches(flows.counterparty_flows(history, registry), ["partner", "address"], period)
+    return materialize(
+        stretches.where("balance > 0")
+        .groupBy(*PAYOUT_KEY, F.col("address").alias("depositor"))
+        .agg(F.expr("sum(balance * hours) AS weight"))
+    )
+
+
 def depositor_pass_through(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, terms: Terms = DEFAULT_TERMS
 ) -> DataFrame:
@@ -43,14 +55,7 @@ def depositor_pass_through(
     while it is positive. The bonus is not passed on.
     """
     accrual = Accrual.at(spark, source, as_of, terms)
-    registry, period = accrual.inputs.registry, accrual.period
-    history = scan_transfers(accrual.inputs.transfers, terms.token, end=period.end_day)
-    stretches = positions.balance_stretches(flows.counterparty_flows(history, registry), ["partner", "address"], period)
-    weights = materialize(
-        stretches.where("balance > 0")
-        .groupBy(*PAYOUT_KEY, F.col("address").alias("depositor"))
-        .agg(F.expr("sum(balance * hours) AS weight"))
-    )
+    registry, weights = accrual.inputs.registry, depositor_weights(accrual)
     boosts = payouts.weekly_rollup(accrual.accrue(accrual.partner_hourly))
     pools = (
         weights.groupBy(PAYOUT_KEY)

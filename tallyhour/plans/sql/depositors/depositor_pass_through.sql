@@ -1,16 +1,3 @@
-WITH steps AS (
-    SELECT partner, outsider, block_time,
-           sum(sum(delta)) OVER (PARTITION BY partner, outsider ORDER BY block_time) AS held
-    FROM ${outside_moves}
-    GROUP BY partner, outsider, block_time
-),
-weights AS (
-    SELECT date_trunc('week', hr)::DATE AS week_start, grid.partner, grid.outsider AS depositor, sum(held) AS weight
-    FROM (FROM (SELECT DISTINCT partner, outsider FROM steps) JOIN ${partner_hours} USING (partner)) grid
-    ASOF JOIN steps ON steps.partner = grid.partner AND steps.outsider = grid.outsider AND hr >= block_time
-    WHERE held > 0
-    GROUP BY ALL
-)
 SELECT week_start, partner, depositor, weight / sum(weight) OVER (PARTITION BY week_start, partner) AS share,
        share * boost AS allocated
-FROM weights JOIN ${weekly_payouts} USING (week_start, partner)
+FROM ${depositor_weights} JOIN ${weekly_payouts} USING (week_start, partner)
