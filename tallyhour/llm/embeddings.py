@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,19 @@ MAX_DIRECTIONS, SAMPLES_PER_DIRECTION = 256, 16
 _TASKS_PER_CORE = 64
 
 
+class _Blocks(NamedTuple):
+    """Stored tiles, in a subfolder for each ``piece`` that a task packed. A block is so many consecutive pieces."""
+
+    folder: str
+    n_pieces: int
+    pieces_each: int
+
+    def read(self, block: int, columns: list[str] | None = None) -> pa.Table:
+        files, root = locate(self.folder)
+        pieces = range(self.n_pieces)[block * self.pieces_each :][: self.pieces_each]
+        return pa.concat_tables(pq.read_table(f"{root}/piece={n}", columns=columns, filesystem=files) for n in pieces)
+
+
 def _direction(nodes: DataFrame, n_directions: int) -> Column:
     """The number of the nearest of the directions that a bounded sample of the vectors gathers around."""
     sample = bounded_sample(nodes.select("digest", "vector"), "digest", SAMPLES_PER_DIRECTION * n_directions)
@@ -54,8 +68,8 @@ def _direction(nodes: DataFrame, n_directions: int) -> Column:
     return nearest("vector")
 
 
-def _pack_block(batches: Iterator[pa.RecordBatch], tile_rows: int) -> Iterator[pa.RecordBatch]:
-    """Cut a block's sorted rows into tiles, none of which mixes spaces or directions."""
+def _pack_piece(batches: Iterator[pa.RecordBatch], tile_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut a piece's sorted rows into tiles, none of which mixes spaces or directions."""
     if not (held := list(filter(len, batches))):
         return
     rows = pa.Table.from_batches(held)
@@ -66,29 +80,32 @@ def _pack_block(batches: Iterator[pa.RecordBatch], tile_rows: int) -> Iterator[p
             yield tiles.pack_tile(rows[start : min(start + tile_rows, end)])
 
 
-def _store_blocks(nodes: DataFrame, folder: str, tile_rows: int, block_bytes: int) -> DataFrame:
-    """Write the tiles to a subfolder for each ``block``, and return them. A space's blocks are consecutive."""
+def _store_blocks(nodes: DataFrame, tile_rows: int, block_bytes: int) -> tuple[_Blocks, DataFrame]:
+    """Write the tiles, and return them with their ``block`` too. A space's blocks are consecutive."""
     spark = nodes.sparkSession
+    folder, n_cores = scoped_folder(spark, "tiles"), spark.sparkContext.defaultParallelism
     sizes = F.ceil(F.count("*") / tile_rows).alias("n_tiles"), F.expr("sum(8L * size(vector) + 64) AS n_bytes")
     spaces = materialize(nodes.groupBy("space").agg(*sizes))
     totals = spaces.agg(F.count("*"), F.sum("n_tiles"), F.max("n_tiles"), F.sum("n_bytes")).first()
     n_spaces, n_tiles, most_tiles, n_bytes = (total or 1 for total in totals)
     # Few vectors still get enough pairs of blocks to keep the cluster busy.
-    fewest_blocks = min(n_tiles, math.isqrt(4 * spark.sparkContext.defaultParallelism))
-    n_blocks = max(math.ceil(n_bytes / block_bytes), fewest_blocks)
+    n_blocks = max(math.ceil(n_bytes / block_bytes), min(n_tiles, math.isqrt(4 * n_cores)))
 
     direction = _direction(nodes, min(most_tiles, MAX_DIRECTIONS)) % F.col("n_tiles")
     schema = f"{tiles.BALL}, {tiles.CONTENT}, vectors {nodes.schema['vector'].dataType.simpleString()}"
     packed = (
         join_lookup(nodes, spaces, ["space"], n_spaces)
         .select("space", direction.alias("direction"), "node", "copies", "vector")
-        .repartitionByRange(n_blocks, "space", "direction", "node")
+        .repartitionByRange(n_blocks * math.ceil(n_cores / n_blocks), "space", "direction", "node")
         .sortWithinPartitions("space", "direction")
-        .mapInArrow(partial(_pack_block, tile_rows=tile_rows), schema)
-        .withColumn("block", F.spark_partition_id())
+        .mapInArrow(partial(_pack_piece, tile_rows=tile_rows), schema)
+        .withColumn("piece", F.spark_partition_id())
     )
-    packed.write.parquet(folder, partitionBy="block")
-    return spark.read.schema(packed.schema).parquet(folder)
+    packed.write.parquet(folder, partitionBy="piece")
+    stored = spark.read.schema(packed.schema).parquet(folder)
+    n_pieces = (stored.agg(F.max("piece")).first()[0] or 0) + 1
+    blocks = _Blocks(folder, n_pieces, math.ceil(n_pieces / n_blocks))
+    return blocks, stored.withColumn("block", F.expr(f"piece div {blocks.pieces_each}"))
 
 
 def _schedule(stored: DataFrame) -> DataFrame:
@@ -101,25 +118,22 @@ def _schedule(stored: DataFrame) -> DataFrame:
     return lows.selectExpr("low", "explode(sequence(low, last)) AS high").repartition(n_tasks)
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch], folder: str, threshold: float) -> Iterator[pa.RecordBatch]:
-    files, root = locate(folder)
-
-    @lru_cache(maxsize=2)
-    def read(block: int, *columns: str) -> pa.Table:
-        return pq.read_table(f"{root}/block={block}", columns=list(columns) or None, filesystem=files)
+def _compare_blocks(batches: Iterator[pa.RecordBatch], blocks: _Blocks, threshold: float) -> Iterator[pa.RecordBatch]:
+    def read(low: int, high: int, columns: list[str] | None = None) -> tuple[pa.Table, pa.Table]:
+        left = blocks.read(low, columns)
+        return left, left if high == low else blocks.read(high, columns)
 
-    for pair in (row.values() for batch in batches for row in batch.to_pylist()):
-        if near := tiles.near_tiles(*(read(block, "space", "centre", "radius") for block in pair), threshold):
-            yield tiles.linked_nodes(*map(read, pair), near, threshold)
+    for pair in (row for batch in batches for row in batch.to_pylist()):
+        if near := tiles.near_tiles(*read(**pair, columns=["space", "centre", "radius"]), threshold):
+            yield tiles.linked_nodes(*read(**pair), near, threshold)
 
 
 @keeps_only_result
 def _links(nodes: DataFrame, threshold: float, tile_rows: int, block_bytes: int) -> DataFrame:
     """``node, neighbour, n_links``, with a row for each pair of blocks in which a node has links."""
-    folder = scoped_folder(nodes.sparkSession, "tiles")
-    pairs = _schedule(_store_blocks(nodes, folder, tile_rows, block_bytes))
-    compare = partial(_compare_blocks, folder=folder, threshold=threshold)
-    return pairs.mapInArrow(compare, "node long, neighbour long, n_links long")
+    blocks, stored = _store_blocks(nodes, tile_rows, block_bytes)
+    compare = partial(_compare_blocks, blocks=blocks, threshold=threshold)
+    return _schedule(stored).mapInArrow(compare, "node long, neighbour long, n_links long")
 
 
 @keeps_only_result

@@ -47,9 +47,9 @@ def test_clustered_vectors_skip_most_pairs_of_tiles_and_lose_no_link(frame, monk
     vectors = (rng.normal(size=(8, 32))[rng.integers(0, 8, 2_000)] + rng.normal(0, 0.33, (2_000, 32))).astype("f4")
 
     def keeping_tiles(*arguments):
-        blocks = store(*arguments)
-        stored.append(blocks.toArrow())
-        return blocks
+        blocks, rows = store(*arguments)
+        stored.append(rows.toArrow())
+        return blocks, rows
 
     monkeypatch.setattr(embeddings, "_store_blocks", keeping_tiles)
     table = frame("vec_id long, embedding array<float>", enumerate(vectors.tolist()))
