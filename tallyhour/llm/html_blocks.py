@@ -8,7 +8,7 @@ is an *inset*: a block of its own, which can be dropped from the middle of its l
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Container
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -133,7 +133,7 @@ class Page(HTMLParser):
         self.looks: Counter[tuple] = Counter()
         self._current = Element("", {}, None, self)
         self._open: Counter[str] = Counter()
-        self._run: list[tuple[Element | None, str, bool]] = []
+        self._run: list[tuple[Element | None, str, int]] = []
         # Some versions of the parser give up on a marked section that they do not know.
         self.feed(html.replace("<![", "<! ["))
         self.close()
@@ -162,7 +162,7 @@ class Page(HTMLParser):
         element = self._current
         if not element.unseen:
             inset = element.marked if element.marked and element.marked.depth > element.block.depth else None
-            self._run.append((inset, data, "a" in element.within))
+            self._run.append((inset, data, len(data.strip()) if "a" in element.within else 0))
         elif "title" in element.within and not self.title:
             self.title = " ".join(data.split())
 
@@ -175,18 +175,21 @@ class Page(HTMLParser):
         return left
 
     def _end_block(self) -> None:
+        if not self._run:
+            return
         run, self._run = self._run, []
-        if not (insets := dict.fromkeys(inset for inset, data, _ in run if data.strip())):
+        by_inset = {inset: [] for inset, data, _ in run if data.strip()}
+        if not by_inset:
             return
         element, first = self._current.block, len(self.blocks)
-        numbers = {inset: n for n, inset in enumerate(sorted(insets, key=bool), start=first)}
-        pieces = [(numbers.get(inset, first), data) for inset, data, _ in run]
-        texts, linked = defaultdict(list), Counter()
-        for (number, data), (_, _, in_link) in zip(pieces, run):
-            texts[number].append(data)
-            linked[number] += len(data.strip()) * in_link
-        for inset, number in numbers.items():
-            text = " ".join("".join(texts[number]).split())
-            link_share = min(linked[number] / len(text), 1)
+        numbers = {inset: n for n, inset in enumerate(sorted(by_inset, key=bool), start=first)}
+        for inset, *piece in run:
+            # An inset of nothing but white space is no block, and goes with the line's first one.
+            by_inset[inset if inset in numbers else next(iter(numbers))].append(piece)
+        for inset in numbers:
+            pieces, n_linked = zip(*by_inset[inset])
+            text = " ".join("".join(pieces).split())
+            link_share = min(sum(n_linked) / len(text), 1)
             self.blocks.append(Block(text, link_share, element, inset or element, bool(inset) and None in numbers))
-        self.lines.append(Line(range(first, len(self.blocks)), pieces))
+        in_order = [(numbers.get(inset, first), data) for inset, data, _ in run]
+        self.lines.append(Line(range(first, len(self.blocks)), in_order))
