@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Iterable
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -43,11 +44,12 @@ _CLUTTER_PART = re.compile("({0})?({1})s?({0})?".format("|".join(LAYOUT_WORDS),
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@lru_cache(4096)
 def _read_names(called: str) -> tuple[tuple[str, ...], str | None]:
     """The parts of an element's names, and its mark if a whole part is a word for clutter.
 
     The mark is ``plain`` if some name says nothing else, ``mixed`` if all do, and ``contrary`` if they also speak
-    of an article.
+    of an article. A site uses the same few names on all its pages, so the latest answers are kept.
     """
     names = [[part.lower() for part in _NAME_PART.findall(name)] for name in called.split()]
     parts = tuple(dict.fromkeys(part for name in names for part in name))
@@ -178,18 +180,30 @@ class Page(HTMLParser):
         if not self._run:
             return
         run, self._run = self._run, []
-        by_inset = {inset: [] for inset, data, _ in run if data.strip()}
-        if not by_inset:
+        insets, pieces, n_linked = zip(*run)
+        if not any(map(str.strip, pieces)):
             return
-        element, first = self._current.block, len(self.blocks)
+        first = len(self.blocks)
+        if any(insets):
+            in_order = self._add_with_insets(run)
+        else:
+            self._add_block(pieces, n_linked)
+            in_order = [(first, piece) for piece in pieces]
+        self.lines.append(Line(range(first, len(self.blocks)), in_order))
+
+    def _add_block(
+        self, pieces: Iterable[str], n_linked: Iterable[int], inset: Element | None = None, shares_line: bool = False
+    ) -> None:
+        text, element = " ".join("".join(pieces).split()), self._current.block
+        self.blocks.append(Block(text, min(sum(n_linked) / len(text), 1), element, inset or element, shares_line))
+
+    def _add_with_insets(self, run: list[tuple[Element | None, str, int]]) -> list[tuple[int, str]]:
+        """Add a block for a line's own text and one for each inset, and number the pieces by their blocks."""
+        by_inset, first = {inset: [] for inset, data, _ in run if data.strip()}, len(self.blocks)
         numbers = {inset: n for n, inset in enumerate(sorted(by_inset, key=bool), start=first)}
         for inset, *piece in run:
             # An inset of nothing but white space is no block, and goes with the line's first one.
             by_inset[inset if inset in numbers else next(iter(numbers))].append(piece)
         for inset in numbers:
-            pieces, n_linked = zip(*by_inset[inset])
-            text = " ".join("".join(pieces).split())
-            link_share = min(sum(n_linked) / len(text), 1)
-            self.blocks.append(Block(text, link_share, element, inset or element, bool(inset) and None in numbers))
-        in_order = [(numbers.get(inset, first), data) for inset, data, _ in run]
-        self.lines.append(Line(range(first, len(self.blocks)), in_order))
+            self._add_block(*zip(*by_inset[inset]), inset, bool(inset) and None in numbers)
+        return [(numbers.get(inset, first), data) for inset, data, _ in run]

@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate, islice
 
-from tallyhour.llm.html_blocks import Element, Page
+from tallyhour.llm.html_blocks import Block, Element, Page
 
 # Wording that is typical of notices, adverts, forms and comment threads.
 _STOCK_WORDING = re.compile(
@@ -46,6 +46,9 @@ class _Layout:
         self._bulk = max(held, key=held.get, default=None)
         self._headline = self._find_headline()
         self._story = None if self._headline is None else self._find_story()
+        # Siblings share their ancestors and their container, so each of these is described once.
+        self._by_ancestry: dict[tuple, tuple[str, ...]] = {}
+        self._by_container = {container: self._of_container(container) for container in held}
 
     def _find_headline(self) -> int | None:
         """The block that best passes for the article's heading: one that the title repeats, or an ``h1``."""
@@ -86,8 +89,23 @@ class _Layout:
             return "apart"
         return "leading" if ancestor.first == self._headline + 1 else "inside"
 
-    def _of_ancestors(self, n: int) -> Iterator[str]:
-        block = self._page.blocks[n]
+    def _of_container(self, container: Element) -> list[str]:
+        prose, text = self._prose_in(container), self._text_before[container.end] - self._text_before[container.first]
+        return [
+            f"directly_in:{container is self._story}:{container is self._bulk}",
+            f"container_share:{round(5 * prose / max(self._prose_before[-1], 1))}",
+            f"container_prose:{round(4 * prose / text)}",
+            f"container_repeats:{min(self._page.looks[container.parent, container.look], 3)}",
+        ]
+
+    def _of_ancestors(self, block: Block) -> tuple[str, ...]:
+        owner = block.owner
+        ancestry = owner.within, owner.marked, owner.named, owner.depth, block.shares_line
+        if ancestry not in self._by_ancestry:
+            self._by_ancestry[ancestry] = tuple(dict.fromkeys(self._describe_ancestors(block)))
+        return self._by_ancestry[ancestry]
+
+    def _describe_ancestors(self, block: Block) -> Iterator[str]:
         yield from (f"in:{tag}" for tag in sorted(block.owner.within) if tag not in ("form", "header"))
         for ancestor in islice(_upward(block.owner, "marked"), _ANCESTORS):
             relation = self._relation(ancestor)
@@ -110,10 +128,8 @@ class _Layout:
         length, links = min(text.count(" ") + 1, 128).bit_length(), round(4 * block.link_share)
         side = "none" if headline is None else "before" if n < headline else "at" if n == headline else "after"
         place = f"{side}:{story is not None and story.first <= n < story.end}:{bulk.first <= n < bulk.end}"
-        container_text = self._text_before[container.end] - self._text_before[container.first]
-        container_prose = round(4 * self._prose_in(container) / container_text)
         return [
-            *dict.fromkeys(self._of_ancestors(n)),
+            *self._of_ancestors(block),
             f"tag:{element.tag}",
             f"tags:{container.tag}:{element.tag}",
             f"words:{length}",
@@ -123,10 +139,7 @@ class _Layout:
             f"stock:{length <= 5 and bool(_STOCK_WORDING.search(text.lower()))}",
             f"place:{place}",
             f"place:{place}:{element.tag}",
-            f"directly_in:{container is story}:{container is bulk}",
-            f"container_share:{round(5 * self._prose_in(container) / max(self._prose_before[-1], 1))}",
-            f"container_prose:{container_prose}",
-            f"container_repeats:{min(self._page.looks[container.parent, container.look], 3)}",
+            *self._by_container[container],
         ]
 
 
