@@ -9,6 +9,7 @@ from tallyhour.functions.utc import week_of_day
 from tallyhour.operators import flows
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scans import scan_transfers
+from tallyhour.sources.schemas import InputError
 from tallyhour.sources.scratch import materialize
 from tallyhour.terms import DEFAULT_TERMS, Terms
 
@@ -19,6 +20,9 @@ __all__ = [
     "approx_depositor_overlap",
 ]
 
+# The names of the partners that are paired reach every task as one list.
+MAX_PAIRED_PARTNERS = 100_000
+
 # Distinct-count sketches of 2^15 entries have a standard error of about 0.6%.
 _LOG_SKETCH_SIZE = 15
 # Ranks are off by at most one part in this many.
@@ -90,7 +94,7 @@ def approx_depositor_overlap(spark: SparkSession, source: Source, terms: Terms =
     """About how many addresses have deposited with either, and with both, of each two partners.
 
     Only the partners' sketches are paired, never their depositors, so that work is set by the
-    registry and does not grow with the ledger.
+    registry and does not grow with the ledger. More than ``MAX_PAIRED_PARTNERS`` with deposits are refused.
     """
     inputs = Inputs.of(spark, source)
     moves = flows.depositor_flows(scan_transfers(inputs.transfers, terms.token), inputs.registry, keep=[])
@@ -99,7 +103,9 @@ def approx_depositor_overlap(spark: SparkSession, source: Source, terms: Terms =
         .groupBy("partner")
         .agg(F.theta_sketch_agg(F.xxhash64("address"), _LOG_SKETCH_SIZE).alias("sketch"))
     )
-    names = inputs.registry.select(F.collect_set("partner")).scalar()
+    if sketches.count() > MAX_PAIRED_PARTNERS:
+        raise InputError(f"registry: more than {MAX_PAIRED_PARTNERS} partners have deposits, too many to pair")
+    names = sketches.select(F.collect_list("partner")).scalar()
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _LOG_SKETCH_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     # The sketches are few enough to be read by one task, but their pairs are not.

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tallyhour.plans import estimates
+from tallyhour.sources.schemas import InputError
 from tests.support.compare import rows_of
 from tests.support.ledger import deposits_and_withdrawals, partners_by_address, token_transfers
 from tests.support.tables import at, transfer, write_tables
@@ -84,3 +85,9 @@ def test_depositor_overlap(spark, crowd, moves):
         exact = len(depositors[a] | depositors[b]), len(depositors[a] & depositors[b])
         assert (either, both) == pytest.approx(exact, abs=max(2, 0.05 * exact[0]))
         assert 0 <= both <= either
+
+
+def test_too_many_partners_to_pair_are_refused(spark, sample, monkeypatch):
+    monkeypatch.setattr(estimates, "MAX_PAIRED_PARTNERS", 2)
+    with pytest.raises(InputError, match="more than 2 partners"):
+        estimates.approx_depositor_overlap(spark, sample)
