@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -31,8 +31,10 @@ from tallyhour.llm.vocabulary import Vocabulary
 
 BLOCK_BYTES = 16 * 1024 * 1024
 
-# A task that meets more distinct words than this forgets the least recent, and encodes them again if they return.
-_REMEMBERED_WORDS = 1_000_000
+# What a bucket may remember: over a million ordinary words, but fewer in scripts where a word is a whole clause.
+_MEMORY_BYTES = 192 * 1024 * 1024
+# Python's own cost of a dictionary entry with two byte strings.
+_ENTRY_BYTES = 130
 _ROWS_AT_ONCE = 500
 
 _PARCEL = "block string, bucket int, lengths binary, content binary"
@@ -86,19 +88,30 @@ class _Block:
         yield pa.record_batch({"block": [self.name], "doc_ids": doc_ids} | packed)
 
 
-def _encode_bucket(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Answer each parcel of words with a parcel of their ids."""
+class _EncodedWords(dict):
+    """The packed ids of each word, encoded when first asked for. All are forgotten once they exceed ``max_bytes``."""
+
+    def __init__(self, vocabulary: Vocabulary, max_bytes: int):
+        self._vocabulary, self._max_bytes, self._n_bytes = vocabulary, max_bytes, 0
 
-    @lru_cache(_REMEMBERED_WORDS)
-    def ids_of(word: bytes) -> bytes:
-        ids = vocabulary.value.encode_word(word.decode())
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def __missing__(self, word: bytes) -> bytes:
+        if self._n_bytes > self._max_bytes:
+            self.clear()
+            self._n_bytes = 0
+        ids = self._vocabulary.encode_word(word.decode())
+        packed = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self._n_bytes += len(word) + len(packed) + _ENTRY_BYTES
+        return packed
 
+
+def _encode_bucket(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Answer each parcel of words with a parcel of their ids."""
+    ids_of = _EncodedWords(vocabulary.value, _MEMORY_BYTES)
     for batch in batches:
         lengths, contents = [], []
         for parcel in batch.to_pylist():
             words, offsets = zstandard.decompress(parcel["content"]), offsets_of(_unpack(parcel["lengths"])).tolist()
-            encoded = [ids_of(words[start:stop]) for start, stop in pairwise(offsets)]
+            encoded = [ids_of[words[start:stop]] for start, stop in pairwise(offsets)]
             lengths.append(_pack([len(ids) // 4 for ids in encoded]))
             contents.append(zstandard.compress(b"".join(encoded)))
         yield pa.record_batch([batch["block"], batch["bucket"], lengths, contents], schema=batch.schema)
@@ -131,7 +144,8 @@ def encode(
 
     The ids are those that tiktoken gives for the whole ``text`` without special tokens. A null or empty text has
     none, bytes that are not UTF-8 are encoded as U+FFFD, and an empty table gives an empty result. There are
-    ``n_buckets`` tasks that encode, by default as many as shuffle partitions.
+    ``n_buckets`` tasks that encode, by default as many as shuffle partitions. One whose distinct words outgrow
+    its bounded memory encodes some of them again, with the same result.
 
     The texts are read twice, for their words and for their layouts, so that the layouts are shuffled only once.
     It is an error if the two readings differ.

@@ -46,6 +46,7 @@ def test_blocks_do_not_depend_on_batches():
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(frame, vocabulary, block_bytes, n_buckets):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, "<|endoftext|> it's  they'll\n\n 'tis 1234 ", prose(rng, 400_000), " " * 5_000 + "x"]
+    texts.append("".join(rng.choices("acgt", k=300_000)))
     docs = [*enumerate(texts + [prose(rng, 50) for _ in range(40)]), (7, texts[7]), (7, "the same id"), (None, "no id")]
     table = with_clashing_columns(frame(DOCS, docs), "block", "bucket", "ids").repartition(3)
     found = bpe.decode(bpe.encode(table, vocabulary, block_bytes, n_buckets), vocabulary).toArrow().to_pylist()
@@ -64,6 +65,16 @@ def test_a_word_of_many_blocks_is_encoded_once(vocabulary, monkeypatch):
     assert sorted(encoded) == [" b", " c", " d", "a"]
 
 
+def test_long_words_do_not_outgrow_a_bucket_and_keep_their_ids_when_forgotten(vocabulary):
+    rng, encode, max_bytes = random.Random(2), whole_text_encoder(), 50_000
+    clauses = ["".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(100)) for _ in range(200)]
+    ids_of = bpe._EncodedWords(vocabulary, max_bytes)
+    for clause in clauses * 2:
+        word = clause.encode()
+        assert ids_of[word] == b"".join(token.to_bytes(4, "little") for token in encode(clause))
+        assert sum(len(other) + len(ids) for other, ids in ids_of.items() if other != word) <= max_bytes
+
+
 def test_texts_that_change_between_the_readings_are_refused(spark, vocabulary):
     # The clock makes each reading differ.
     unsteady = spark.range(1).selectExpr("id AS doc_id", "reflect('java.lang.System', 'nanoTime') AS text")
