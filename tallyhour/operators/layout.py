@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhour.operators.ranking import top_per_group
 from tallyhour.sources.folders import Folder
 from tallyhour.sources.store import BUCKET, Store
 
@@ -21,6 +22,9 @@ ADDRESS_BUCKETS = 32
 # A log's newest writes are merged into one once there are this many of like size.
 MERGE_WIDTH = 4
 
+# So many addresses of a bucket are looked up by name. A longer filter would be slower than reading the bucket.
+MAX_PROBES = 64
+
 _MAX_ID_RANGES = 32
 
 
@@ -48,6 +52,28 @@ def near_ids(batch: DataFrame, id_column: str) -> Column:
     return reduce(operator.or_, (ids.between(low, high) for _, low, high in ranges))
 
 
+def near_addresses(store: Store, log: str, addresses: DataFrame) -> list[DataFrame]:
+    """Scans of a log in address buckets that together hold each row of some ``addresses`` once, and maybe others.
+
+    A bucket with few of the addresses is probed for them by name. If its writes are sorted by address, such a scan
+    reads about one Parquet page for each address and write, however long the log. Other buckets are read whole.
+    """
+    first_few = top_per_group(with_address_bucket(addresses), [BUCKET], [F.asc("address")], MAX_PROBES + 1, "rank")
+    # Bytes that are not UTF-8 would not survive the way into a filter.
+    can_probe = (F.count("*") <= MAX_PROBES) & F.bool_and(F.expr("is_valid_utf8(address) IS TRUE"))
+    wanted = dict(first_few.groupBy(BUCKET).agg(F.when(can_probe, F.collect_list("address"))).collect())
+
+    def probe(bucket: int) -> DataFrame:
+        # Parquet tests a page against each side of an OR, but only against the two ends of a long IN list.
+        named = reduce(operator.or_, (F.col("address") == address for address in wanted[bucket]))
+        return store.read(log, [bucket], with_bucket=True).where(named)
+
+    scans = [probe(bucket) for bucket, names in wanted.items() if names]
+    if crowded := [bucket for bucket, names in wanted.items() if not names]:
+        scans.append(store.read(log, crowded, with_bucket=True))
+    return scans
+
+
 def clustered_by(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Arrange rows for a partitioned write: few files for a small partition, several tasks for a large one."""
     return rows.hint("rebalance", *partition_columns)
@@ -64,18 +90,29 @@ def n_to_merge(sizes: Sequence[int]) -> int:
 
 
 def append_to_log(
-    store: Store, log: str, rows: DataFrame, *partition_by: str, fold: Callable[[DataFrame], DataFrame] | None = None
+    store: Store,
+    log: str,
+    rows: DataFrame,
+    *partition_by: str,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+    sort_by: str | None = None,
 ) -> None:
     """Append ``rows``, and merge the newest writes if they are of like size.
 
-    ``fold`` may shorten the rows of consecutive writes to fewer that say the same.
+    ``fold`` may shorten the rows of consecutive writes to fewer that say the same. ``sort_by`` names the column by
+    which the log is searched. Each file is sorted by it, so that a search can skip most of a merged write.
     """
-    store.append(log, clustered_by(rows, *partition_by), partition_by)
+
+    def arranged(write: DataFrame) -> DataFrame:
+        clustered = clustered_by(write, *partition_by)
+        return clustered.sortWithinPartitions(*partition_by, sort_by) if sort_by else clustered
+
+    store.append(log, arranged(rows), partition_by)
     sizes = store.write_sizes(log)
     if n := n_to_merge(list(sizes.values())):
         newest = list(sizes)[-n:]
         merged = store.read_writes(log, newest, BUCKET in partition_by)
-        store.replace_writes(log, clustered_by(fold(merged) if fold else merged, *partition_by), partition_by, newest)
+        store.replace_writes(log, arranged(fold(merged) if fold else merged), partition_by, newest)
 
 
 def file_sizes(store: Store, table: str) -> dict[tuple, list[int]]:

@@ -79,7 +79,7 @@ def log_transfers(store: Store, batch: DataFrame) -> tuple[DataFrame, DataFrame]
     else:
         added = materialize(latest_transfers(batch))
         replaced = added.limit(0)
-    layout.append_to_log(store, DELIVERIES, _bucketed(added), BUCKET, fold=latest)
+    layout.append_to_log(store, DELIVERIES, _bucketed(added), BUCKET, fold=latest, sort_by="transfer_id")
     return added, replaced
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tallyhour.periods import DAY
 from tallyhour.sources.inputs import Inputs, Source
 from tallyhour.sources.scans import scan_balances, scan_transfers
 from tallyhour.sources.scratch import materialize, scratch_scope
-from tallyhour.sources.store import BUCKET, Store, partitions_of
+from tallyhour.sources.store import BUCKET, Store
 from tallyhour.streaming.runner import CATCH_UP, Pace, run_stream
 from tallyhour.terms import DEFAULT_TERMS, Terms
 
@@ -52,7 +54,7 @@ def stream_holder_balances(
             .agg(exact_sum("delta").alias("delta"), F.sum("n").alias("n"))
         )
         activity = layout.with_address_bucket(net.where("n != 0").drop("delta"))
-        layout.append_to_log(store, ACTIVITY, activity, BUCKET, fold=_net_activity)
+        layout.append_to_log(store, ACTIVITY, activity, BUCKET, fold=_net_activity, sort_by="address")
         _append_changes(store, _changes_by_address(store, net))
 
     run_stream(inputs.stream("transfers", pace.max_files_per_batch), store, apply_batch, pace)
@@ -121,9 +123,9 @@ def _changes_by_address(store: Store, net: DataFrame) -> DataFrame:
     )
     # A maximum cannot be undone like a sum, so an address that may have lost its last transfer looks it up.
     in_doubt = changes.where("restated").select("address")
-    if not (buckets := partitions_of(layout.with_address_bucket(in_doubt), BUCKET)):
+    if not (scans := layout.near_addresses(store, ACTIVITY, in_doubt)):
         return changes
-    own = store.read(ACTIVITY, buckets, with_bucket=True).join(broadcasts.counted(in_doubt), "address")
+    own = reduce(DataFrame.union, scans).join(broadcasts.if_few(in_doubt, in_doubt.count()), "address")
     logged = _net_activity(own).groupBy("address").agg(F.max("block_time").alias("logged"))
     found = changes.join(logged, "address", "left")
     return found.withColumn("last_transfer", F.expr("if(restated, logged, last_transfer)"))

@@ -45,7 +45,8 @@ def stream_unique_transfers(
     versions = Inputs.of(spark, source).stream("transfers", pace.max_files_per_batch)
 
     def apply_batch(batch: DataFrame) -> None:
-        layout.append_to_log(store, TRANSFER_LOG, _not_yet_logged(store, TRANSFER_LOG, batch), *_LOG_PARTS)
+        new = _not_yet_logged(store, TRANSFER_LOG, batch)
+        layout.append_to_log(store, TRANSFER_LOG, new, *_LOG_PARTS, sort_by="transfer_id")
 
     run_stream(versions.select(VERSION_COLUMNS), store, apply_batch, pace)
     return store.read(TRANSFER_LOG).select(VERSION_COLUMNS)
@@ -73,7 +74,7 @@ def stream_quick_returns(
         old = materialize(_logged_near(store, new)) if MOVE_LOG in store else new.limit(0)
         pairs = _quick_returns(new.withColumn("is_new", F.lit(True)).unionByName(old, allowMissingColumns=True))
         layout.append_to_log(store, QUICK_RETURNS, pairs.withColumn("week", week_of_time("deposited_at")), "week")
-        layout.append_to_log(store, MOVE_LOG, new, *_LOG_PARTS)
+        layout.append_to_log(store, MOVE_LOG, new, *_LOG_PARTS, sort_by="transfer_id")
 
     run_stream(moves.withColumn("hour", F.unix_seconds(hour_floor("block_time"))), store, apply_batch, pace)
     return store.read(QUICK_RETURNS).drop("week")

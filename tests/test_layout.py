@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tallyhour import Store, catalog
 from tallyhour.operators import layout
 from tallyhour.plans import loading
+from tallyhour.sources.store import BUCKET
 from tallyhour.streaming import balances, logs
 from tallyhour.streaming.runner import Pace
 from tests.support.compare import assert_as_defined
@@ -67,6 +68,41 @@ def test_an_old_id_does_not_widen_the_range_around_the_recent_ones(spark, frame)
     assert [row.id for row in spark.range(10_000).where(near).collect()] == [3, 9_990, 9_991, 9_992]
 
 
+def rows_and_rows_scanned(scans):
+    """What some scans return, and how many rows they take from their files before filtering them."""
+    rows = [row for scan in scans for row in scan.collect()]
+    leaves = (scan._jdf.queryExecution().executedPlan().collectLeaves().head() for scan in scans)
+    return rows, sum(leaf.metrics().apply("numOutputRows").value() for leaf in leaves)
+
+
+def test_looking_up_a_few_addresses_reads_a_few_pages_of_a_merged_log(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ADDRESS_BUCKETS", 2)
+    store, n_rows, page_rows = Store(spark, tmp_path), 1_000_000, 20_000
+    for first in range(layout.MERGE_WIDTH):
+        rows = spark.range(first, n_rows, layout.MERGE_WIDTH).selectExpr("id", "string(id * 7919 % 500000) AS address")
+        layout.append_to_log(store, "log", layout.with_address_bucket(rows), BUCKET, sort_by="address")
+    assert len(store.write_sizes("log")) == 1
+
+    wanted = frame("address string", [(str(n * 7919 % 500_000),) for n in (2, 7, 12)])
+    found, n_scanned = rows_and_rows_scanned(layout.near_addresses(store, "log", wanted))
+    assert sorted(row.id for row in found) == [2, 7, 12, 500_002, 500_007, 500_012]
+    assert n_scanned <= 3 * 2 * page_rows
+
+
+@pytest.mark.parametrize(
+    "wanted", ["false", "id = 1", "id < 9", "true", "address IS NULL", "NOT is_valid_utf8(address)"]
+)
+def test_any_addresses_are_found_once_whether_probed_for_or_not(spark, tmp_path, monkeypatch, wanted):
+    monkeypatch.setattr(layout, "ADDRESS_BUCKETS", 4)
+    monkeypatch.setattr(layout, "MAX_PROBES", 2)
+    # The address that is not UTF-8 is made up for the test.
+    address = "CASE id WHEN 38 THEN NULL WHEN 39 THEN string(X'61FF') ELSE concat('a', id) END AS address"
+    store, rows = Store(spark, tmp_path), spark.range(40).selectExpr("id", address)
+    layout.append_to_log(store, "log", layout.with_address_bucket(rows), BUCKET, sort_by="address")
+    found = [row.id for scan in layout.near_addresses(store, "log", rows.where(wanted)) for row in scan.collect()]
+    assert len(found) == len(set(found)) and set(found) >= {row.id for row in rows.where(wanted).collect()}
+
+
 @given(st.lists(st.integers(1, 10) | st.integers(1, 10**6), min_size=1, max_size=300))
 def test_merging_by_size_keeps_both_writes_and_rewrites_logarithmic(appended):
     sizes, n_rewritten = [], 0
