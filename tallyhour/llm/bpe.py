@@ -24,6 +24,7 @@ import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from xxhash import xxh3_64_intdigest, xxh3_128
 
 from tallyhour.llm.batches import blocks, chunks, end_to_end, for_python, offsets_of, shipped
@@ -137,19 +138,10 @@ def _reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.Table.from_batches(pa.table(texts).to_batches(_ROWS_AT_ONCE))
 
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, n_buckets: int | None = None
-) -> DataFrame:
-    """``doc_id, ids`` for every row, repeats and null ids included, and no other columns.
-
-    The ids are those that tiktoken gives for the whole ``text`` without special tokens. A null or empty text has
-    none, bytes that are not UTF-8 are encoded as U+FFFD, and an empty table gives an empty result. There are
-    ``n_buckets`` tasks that encode, by default as many as shuffle partitions. One whose distinct words outgrow
-    its bounded memory encodes some of them again, with the same result.
-
-    The texts are read twice, for their words and for their layouts, so that the layouts are shuffled only once.
-    It is an error if the two readings differ.
-    """
+def _layouts_with_answers(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int, n_buckets: int | None
+) -> PandasCogroupedOps:
+    """Each block's layout, grouped with the ids that the buckets gave its words."""
     spark = docs.sparkSession
     n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = shipped(spark, vocabulary)
@@ -165,7 +157,35 @@ def encode(
 
     words = from_each_block(_Block.parcels, _PARCEL).repartitionById(n_buckets, "bucket")
     answers = words.mapInArrow(partial(_encode_bucket, vocabulary=shared), _PARCEL)
-    joined = from_each_block(_Block.layout, _LAYOUT).groupBy("block").cogroup(answers.groupBy("block"))
+    return from_each_block(_Block.layout, _LAYOUT).groupBy("block").cogroup(answers.groupBy("block"))
+
+
+def _decoded(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids, unknown = lists.flatten(), len(token_bytes) - 1
+    tokens = token_bytes.take(pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, unknown)), ids, unknown))
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+
+
+def _id_bytes(lists: pa.Array) -> pa.Array:
+    ids, offsets = lists.flatten().to_numpy().astype("<u4"), offsets_of(lists.value_lengths().to_numpy())
+    return pa.array([ids[start:stop].tobytes() for start, stop in pairwise(offsets)], pa.binary())
+
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, n_buckets: int | None = None
+) -> DataFrame:
+    """``doc_id, ids`` for every row, repeats and null ids included, and no other columns.
+
+    The ids are those that tiktoken gives for the whole ``text`` without special tokens. A null or empty text has
+    none, bytes that are not UTF-8 are encoded as U+FFFD, and an empty table gives an empty result. There are
+    ``n_buckets`` tasks that encode, by default as many as shuffle partitions. One whose distinct words outgrow
+    its bounded memory encodes some of them again, with the same result.
+
+    The texts are read twice, for their words and for their layouts, so that the layouts are shuffled only once.
+    It is an error if the two readings differ.
+    """
+    joined = _layouts_with_answers(docs, vocabulary, block_bytes, n_buckets)
     return joined.applyInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
@@ -180,21 +200,26 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        ids, unknown = lists.flatten(), len(table.value) - 1
-        tokens = table.value.take(pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, unknown)), ids, unknown))
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+        return _decoded(lists, table.value)
 
     return encoded.withColumn("decoded", decoded("ids"))
 
 
-def id_bytes(dtype: str = "<u4", column: str = "ids") -> Column:
-    """Lists of ids as flat bytes, each id of NumPy's type ``dtype``. A null list is empty; an id must fit the type."""
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, n_buckets: int | None = None
+) -> DataFrame:
+    """``doc_id, id_bytes, decoded``: the rows of ``encode`` and then ``decode``, odd ones included.
 
-    @F.arrow_udf("binary")
-    def flat(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().cast(pa.from_numpy_dtype(np.dtype(dtype))).to_numpy().astype(dtype)
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pa.array([ids[start:stop].tobytes() for start, stop in pairwise(offsets)], pa.binary())
+    ``id_bytes`` has the ids as little-endian unsigned 32-bit numbers. They are decoded where they are reassembled,
+    so a task needs one Python worker instead of two in a row, and the ids pass through the JVM only once.
+    """
+    table = shipped(docs.sparkSession, vocabulary.token_bytes)
+
+    def there_and_back(layouts: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(
+            pa.record_batch({"doc_id": doc_ids, "id_bytes": _id_bytes(ids), "decoded": _decoded(ids, table.value)})
+            for doc_ids, ids in (batch.columns for batch in _reassemble(layouts, answers).to_batches())
+        )
 
-    return flat(column)
+    joined = _layouts_with_answers(docs, vocabulary, block_bytes, n_buckets)
+    return joined.applyInArrow(there_and_back, "doc_id long, id_bytes binary, decoded binary")

@@ -190,12 +190,11 @@ def benchmark_search(spark: SparkSession, folder: str, top: int = 10) -> DataFra
 
 def token_round_trip(spark: SparkSession, folder: str, ranks_file: str = DEFAULT_RANKS) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the bytes that those decode to."""
-    vocabulary = read_vocabulary(ranks_file)
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), read_vocabulary(ranks_file)).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.id_bytes(), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(id_bytes) div 4 AS n_tokens",
+        "sha2(id_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

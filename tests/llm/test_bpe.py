@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -54,6 +55,10 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(frame, vocabulary, b
     assert Counter((row["doc_id"], tuple(row["ids"]), row["decoded"]) for row in found) == Counter(
         (doc_id, tuple(encode(text or "")), (text or "").encode()) for doc_id, text in docs
     )
+    in_one_step = bpe.round_trip(table, vocabulary, block_bytes, n_buckets).toArrow().to_pylist()
+    assert Counter(tuple(row.values()) for row in in_one_step) == Counter(
+        (row["doc_id"], np.array(row["ids"], "<u4").tobytes(), row["decoded"]) for row in found
+    )
 
 
 def test_a_word_of_many_blocks_is_encoded_once(vocabulary, monkeypatch):
@@ -87,6 +92,7 @@ def test_bad_bytes_are_replaced_and_an_empty_table_stays_empty(frame, vocabulary
     docs = frame("raw binary", [(b"ka \xff lo",)]).select(F.lit(1).alias("doc_id"), F.expr("string(raw) AS text"))
     assert bpe.encode(docs, vocabulary).first().ids == whole_text_encoder()("ka � lo")
     assert bpe.decode(bpe.encode(docs.limit(0), vocabulary), vocabulary).collect() == []
+    assert bpe.round_trip(docs.limit(0), vocabulary).collect() == []
 
 
 def test_unknown_ids_decode_to_null_and_cut_characters_to_their_bytes(frame, vocabulary):
