@@ -54,13 +54,16 @@ def merge_transfers(store: Store, batch: DataFrame) -> None:
     store.pin(ledger="latest deliveries")
     layout.pin_layout(store)
     if LEDGER not in store:
-        store.replace(LEDGER, clustered_by(_bucketed(latest_transfers(batch)), *LEDGER_PARTS), LEDGER_PARTS)
+        rows = _bucketed(latest_transfers(batch, to_write=True))
+        store.replace(LEDGER, layout.placed(rows, *LEDGER_PARTS), LEDGER_PARTS)
         return
 
-    added, replaced = _added_and_replaced(*_against_stored(store, LEDGER, batch))
+    fresh, in_effect = _against_stored(store, LEDGER, batch)
+    compared = in_effect.select("transfer_id", "block_month", "ingested_at", "arrived")
+    added, replaced = _added_and_replaced(fresh, compared)
     parts = partitions_of(_bucketed(replaced), *LEDGER_PARTS)
-    kept = store.read(LEDGER, parts).join(replaced, "transfer_id", "left_anti")
-    rows = clustered_by(_bucketed(kept.unionByName(added)), *LEDGER_PARTS)
+    kept, _ = split_by_keys(store.read(LEDGER, parts), replaced, TRANSFER_KEY)
+    rows = layout.placed(_bucketed(kept.unionByName(added)), *LEDGER_PARTS)
     store.replace_partitions(LEDGER, rows, LEDGER_PARTS, parts)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallyhour import Store
 from tallyhour.operators import broadcasts, layout
 from tallyhour.operators.matching import split_by_keys
+from tallyhour.plans import loading
 from tallyhour.sources.store import BUCKET
 from tallyhour.streaming import balances
 from tallyhour.streaming.runner import Pace
@@ -85,3 +86,8 @@ def test_a_backlog_of_balances_is_logged_without_a_shuffle(spark, backlog, write
     assert_as_defined(result, "stream_holder_balances", backlog)
     assert_written_in_place(writes, "deliveries", 2)
     assert_written_in_place(writes, "activity", 2)
+
+
+def test_large_merges_into_the_ledger_are_written_without_a_shuffle(spark, backlog, writes, tmp_path):
+    assert_as_defined(loading.upsert_transfers(spark, backlog, tmp_path), "upsert_transfers", backlog)
+    assert_written_in_place(writes, "ledger", 2)
