@@ -23,6 +23,9 @@ ADDRESS_BUCKETS = 32
 # A log's newest writes are merged into one once there are this many of like size.
 MERGE_WIDTH = 4
 
+# Compaction scans each partition on its own, and puts this many scans in one plan.
+PARTITIONS_PER_WRITE = 64
+
 # So many addresses of a bucket are looked up by name. A longer filter would be slower than reading the bucket.
 MAX_PROBES = 64
 
@@ -182,14 +185,21 @@ def _rewrite(
         return store.read(table, n_files).selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()
 
     before = checksum()
-    files_by_name = F.create_map(*(F.lit(value) for part, n in n_files.items() for value in ("/".join(part), n)))
-    file_number = F.pmod(F.xxhash64("*"), files_by_name[F.concat_ws("/", *partition_by)])
-    rows = store.read(table, n_files, BUCKET in partition_by).withColumn("file_number", file_number)
-    dealt = rows.repartition(sum(n_files.values()), *partition_by, "file_number").drop("file_number")
-    dealt = dealt.sortWithinPartitions(*partition_by, dealt.columns[0])
-    if elsewhere:
-        store.relocate(table, dealt, partition_by)
-    else:
-        store.replace_partitions(table, dealt, partition_by, n_files)
+    scans = [(part, store.read(table, [part], BUCKET in partition_by).coalesce(n)) for part, n in n_files.items()]
+    for first in range(0, len(scans), PARTITIONS_PER_WRITE):
+        some = dict(scans[first : first + PARTITIONS_PER_WRITE])
+        rows = _side_by_side(list(some.values()))
+        rows = rows.sortWithinPartitions(*partition_by, rows.columns[0])
+        if elsewhere and first == 0:
+            store.relocate(table, rows, partition_by)
+        else:
+            store.replace_partitions(table, rows, partition_by, some)
     if checksum() != before:
         raise RuntimeError(f"the rewritten files of {store.root}/{table} do not hold the same rows")
+
+
+def _side_by_side(frames: Sequence[DataFrame]) -> DataFrame:
+    """The union of ``frames``, in which each keeps its own tasks."""
+    # Spark runs a union in a single task if every side has a single one. An empty range has none, which prevents that.
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in frames[0].schema]
+    return reduce(DataFrame.union, [*frames, frames[0].sparkSession.range(0).select(nulls)])

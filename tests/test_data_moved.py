@@ -91,3 +91,17 @@ def test_a_backlog_of_balances_is_logged_without_a_shuffle(spark, backlog, write
 def test_large_merges_into_the_ledger_are_written_without_a_shuffle(spark, backlog, writes, tmp_path):
     assert_as_defined(loading.upsert_transfers(spark, backlog, tmp_path), "upsert_transfers", backlog)
     assert_written_in_place(writes, "ledger", 2)
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+def test_compaction_shuffles_nothing_and_gives_each_partition_a_task(spark, writes, tmp_path, monkeypatch, same_run):
+    monkeypatch.setattr(layout, "PARTITIONS_PER_WRITE", 3)
+    store, rows = Store(spark, tmp_path), spark.range(0, 500, 1, 4).selectExpr("id", f"int(id % 5) AS {BUCKET}")
+    store.replace("table", rows, BUCKET)
+    store.publish()
+    store = store if same_run else Store(spark, tmp_path)
+    layout.compact(store, "table", [BUCKET], 2**20)
+    assert not any("Exchange" in final_plan(rewritten) for _, rewritten in writes[1:])
+    assert [rewritten.rdd.getNumPartitions() for _, rewritten in writes[1:]] == [3, 2]
+    assert [len(sizes) for sizes in layout.file_sizes(store, "table").values()] == [1] * 5
+    assert_same_rows(rows_of(store.read("table", with_bucket=True)), rows_of(rows))
