@@ -69,10 +69,12 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     """
     done = parents.where("parent IS NULL").selectExpr("node", "node AS root", "0 AS depth", "true AS done")
     climbing = parents.where("parent IS NOT NULL").selectExpr("node", "parent AS root", "1 AS depth", "false AS done")
-    n_nodes, n_climbing = parents.count(), None
+    n_climbing = climbing.count()
     while True:
-        above = done.union(climbing).toDF("root", "further", "more", "finished")
-        jumped = join_lookup(climbing, above, ["root"], n_nodes)
+        # The lookup may be broadcast in every step, so it holds only the ancestors that this step asks for.
+        asked = climbing.select("root").distinct().hint("merge")
+        above = done.union(climbing).toDF("root", "further", "more", "finished").join(asked, "root", "left_semi")
+        jumped = join_lookup(climbing, above, ["root"], n_climbing)
         # Only the nodes that moved are written again.
         moved = materialize(jumped.selectExpr("node", "further AS root", "depth + more AS depth", "finished AS done"))
         done, climbing = done.union(moved.where("done")), moved.where("NOT done")
