@@ -57,6 +57,13 @@ def latest_snapshots(balances: DataFrame) -> DataFrame:
     return _latest(balances, SNAPSHOT_KEY)
 
 
+def distinct_transfers(transfers: DataFrame) -> DataFrame:
+    """Like ``distinct``, but the rows whose ``transfer_id`` came only once stay where they lie."""
+    single, repeated = _split_repeats(transfers.where("transfer_id IS NOT NULL"), TRANSFER_KEY)
+    others = repeated.union(transfers.where("transfer_id IS NULL"))
+    return single.union(_stored_in_ranges(others.distinct(), TRANSFER_KEY))
+
+
 def as_adjustments(rows: DataFrame, key: Sequence[str], amount: str) -> DataFrame:
     """Each distinct delivery, and its reversal, with ``amount`` negated, at the arrival of the next one.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhour.functions.utc import SECONDS_PER_HOUR, hour_ceiling, hour_floor, shifted, week_of_time, within
 from tallyhour.operators import broadcasts, flows, layout
+from tallyhour.operators.deliveries import TRANSFER_KEY, distinct_transfers
+from tallyhour.operators.matching import split_by_keys
 from tallyhour.operators.skew import join_pairs
 from tallyhour.periods import HOUR
 from tallyhour.sources.inputs import Inputs, Source
@@ -83,14 +85,16 @@ def stream_quick_returns(
 def _not_yet_logged(store: Store, log: str, batch: DataFrame) -> DataFrame:
     """The batch's distinct rows that the log does not hold, where nulls equal nulls."""
     layout.pin_layout(store)
-    rows = layout.with_id_bucket(batch.distinct().withColumn("week_start", week_of_time("block_time")), "transfer_id")
+    versions = distinct_transfers(batch).withColumn("week_start", week_of_time("block_time"))
+    rows = layout.with_id_bucket(versions, "transfer_id")
     if log not in store:
         return rows
-    rows = materialize(rows)
-    near = store.read(log, partitions_of(rows, *_LOG_PARTS), with_bucket=True)
-    ids = broadcasts.if_few(rows.select("transfer_id"), rows.count())
-    seen = near.where(layout.near_ids(rows, "transfer_id")).join(ids, "transfer_id", "left_semi")
-    return rows.subtract(seen.select(rows.columns))
+    ids = materialize(rows.select("transfer_id", *_LOG_PARTS))
+    near = store.read(log, partitions_of(ids, *_LOG_PARTS), with_bucket=True)
+    _, seen = split_by_keys(near.where(layout.near_ids(ids, "transfer_id")), ids, TRANSFER_KEY)
+    seen = materialize(seen.select(rows.columns))
+    unseen, resent = split_by_keys(rows, seen, TRANSFER_KEY)
+    return unseen.union(materialize(resent.subtract(seen)))
 
 
 def _logged_near(store: Store, moves: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhour.operators import broadcasts, layout
 from tallyhour.operators.matching import split_by_keys
 from tallyhour.plans import loading
 from tallyhour.sources.store import BUCKET
-from tallyhour.streaming import balances
+from tallyhour.streaming import balances, logs
 from tallyhour.streaming.runner import Pace
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.plans import final_plan
@@ -105,3 +105,9 @@ def test_compaction_shuffles_nothing_and_gives_each_partition_a_task(spark, writ
     assert [rewritten.rdd.getNumPartitions() for _, rewritten in writes[1:]] == [3, 2]
     assert [len(sizes) for sizes in layout.file_sizes(store, "table").values()] == [1] * 5
     assert_same_rows(rows_of(store.read("table", with_bucket=True)), rows_of(rows))
+
+
+def test_a_backlog_of_versions_is_logged_without_a_shuffle(spark, backlog, writes, tmp_path):
+    result = logs.stream_unique_transfers(spark, backlog, tmp_path, Pace(max_files_per_batch=2))
+    assert_as_defined(result, "stream_unique_transfers", backlog)
+    assert_written_in_place(writes, "transfer_log", 2)
