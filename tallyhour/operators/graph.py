@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from tallyhour.sources.scratch import keeps_only_result, materialize
 # How many steps may pile up in one plan before it is cut.
 _STEPS_PER_PLAN = 6
 
+# PageRank extrapolates from the scores at the ends of this many plans.
+_PLANS_REMEMBERED = 5
+
 
 @keeps_only_result
 def connected_components(links: DataFrame) -> DataFrame:
@@ -158,6 +162,9 @@ def page_rank(
     scores are proportional to the solution of ``x = 1 + damping * inflow(x)``, whose iteration needs
     no global sum. If a step changes every value by between ``low`` and ``high``, each was between
     ``1 - high`` and ``1 - low`` times its limit, which proves when all are within ``tolerance``.
+
+    Every few steps, the scores jump to the blend of the latest ones that changes least (Anderson acceleration).
+    That removes the slow drift of the hubs, which takes the more steps the larger they are.
     """
     nodes, shares = _numbered_shares(materialize(edges), edges_per_shard)
     n_nodes, has_hubs = nodes.selectExpr("count(*)", "bool_or(shards > 1)").first()
@@ -168,7 +175,7 @@ def page_rank(
         F.expr("max(shards) FILTER (WHERE source = target) AS shards"),
     ]
     # In a merge join, all steps of a plan share one shuffle of the edges, and the scores are already in place.
-    shares = shares.hint("merge")
+    shares, history = shares.hint("merge"), None
     # The changes shrink by ``damping`` a step, so this many suffice even if rounding noise on a hub hides it.
     enough = math.ceil(math.log(tolerance * (1 - damping) / (4 * max(n_nodes, 1)), damping))
     for _ in range(0, enough, _STEPS_PER_PLAN):
@@ -178,18 +185,61 @@ def page_rank(
                 passed = shares.join(copies, ["source", "shard"])
             else:
                 passed = shares.join(scores, "source")
+            passed = passed.selectExpr("source", "shards", "score", "inline(edges)")
             scores = passed.groupBy("target").agg(*step).withColumnRenamed("target", "source")
-        scores = materialize(scores)
-        low, high, total = scores.selectExpr("min(score - previous)", "max(score - previous)", "sum(score)").first()
+        history = _with_history(scores, history)
+        scores, low, high, total = _steadiest_blend(history)
         if total is None or high - low < tolerance * (1 - high):
             break
     named = scores.join(nodes, F.col("source") == F.col("id"))
     return named.select("node", (F.col("score") / total).alias("score"))
 
 
+def _with_history(scores: DataFrame, history: DataFrame | None) -> DataFrame:
+    """``source, shards, scores, changes``: the remembered scores, newest first, and what the step to each changed."""
+    newest = scores.selectExpr("source", "shards", "array(score) AS scores", "array(score - previous) AS changes")
+    if history is None:
+        return materialize(newest)
+    older = history.selectExpr("source", "scores AS older_scores", "changes AS older_changes").hint("merge")
+    lists = (F.slice(F.concat(name, f"older_{name}"), 1, _PLANS_REMEMBERED).alias(name) for name in newest.columns[2:])
+    return materialize(newest.join(older, "source").select("source", "shards", *lists))
+
+
+def _steadiest_blend(history: DataFrame) -> tuple[DataFrame, float | None, float | None, float | None]:
+    """The ``source, shards, score`` to go on from, with its lowest change, highest change and total score.
+
+    A step is affine, so with weights that add up to 1, a blend of scores changed by the same blend of their changes.
+    The newest scores are kept unless the blend changes less in total, so that no jump delays the guaranteed end.
+    """
+    slots = range(_PLANS_REMEMBERED)
+    # Slot 0 is the newest change, and the others are how each older one differs from it.
+    terms = ["changes[0]", *(f"coalesce(get(changes, {n}) - changes[0], 0)" for n in slots[1:])]
+    sums = history.selectExpr(*(f"coalesce(sum({one} * {other}), 0)" for one in terms for other in terms)).first()
+    products = np.reshape(sums, (len(slots), len(slots)))
+    lengths = np.sqrt(products.diagonal()[1:])
+    lengths[lengths == 0] = 1
+    angles = products[1:, 1:] / np.outer(lengths, lengths)
+    weights = np.linalg.lstsq(angles, -products[1:, 0] / lengths, rcond=1e-12)[0] / lengths
+
+    def newest(name: str) -> Column:
+        return F.col(name)[0]
+
+    def blend(name: str) -> Column:
+        shifts = (F.coalesce(F.get(name, n) - newest(name), F.lit(0)) * float(w) for n, w in enumerate(weights, 1))
+        return sum(shifts, newest(name))
+
+    def summary(change: Column, score: Column) -> Column:
+        return F.array(F.sum(F.abs(change)), F.min(change), F.max(change), F.sum(score))
+
+    plain, blended = history.select(*(summary(pick("changes"), pick("scores")) for pick in (newest, blend))).first()
+    pick, (_, low, high, total) = (blend, blended) if plain[0] and blended[0] < plain[0] else (newest, plain)
+    return history.select("source", "shards", pick("scores").alias("score")), low, high, total
+
+
 def _numbered_shares(edges: DataFrame, edges_per_shard: int) -> tuple[DataFrame, DataFrame]:
-    """The nodes as ``node, id, shards``, and the edges between their ids as ``source, shard, target, share``.
+    """The nodes as ``node, id, shards``, and the edges between their ids as ``source, shard, edges``.
 
+    ``edges`` lists ``target, share``, so that a step sorts and joins a row per node rather than per edge.
     ``share`` is an edge's part of its source's outgoing weight. A hub's edges are dealt among several
     shards, so that no task gets them all. Every node also has an empty edge to itself, which carries it
     through a step even if nothing flows into it.
@@ -206,4 +256,5 @@ def _numbered_shares(edges: DataFrame, edges_per_shard: int) -> tuple[DataFrame,
         .selectExpr("source_id", "pmod(xxhash64(id), shards)", "id", "weight / sent")
         .toDF("source", "shard", "target", "share")
     )
-    return nodes, materialize(shares.union(nodes.selectExpr("id", "0", "id", "0D")))
+    by_source = shares.union(nodes.selectExpr("id", "0", "id", "0D")).groupBy("source", "shard")
+    return nodes, materialize(by_source.agg(F.collect_list(F.struct("target", "share")).alias("edges")))
