negative_balance_spells: sort only the days that can hold a spell

Symptom: Every flow was shuffled three times, stored and sorted, so tasks held a lot and the job went over its disk budget.
Evidence: On 4 million transfers the window stage sorted 6.4 million rows to find 3,496 spells, with 185 MB in one task.
Fix: Daily totals rule out the days whose opening balance covers all outflows. Only the other days' flows are sliced and sorted, after a second scan that is filtered by a broadcast of at most 500,000 hashes.
Effect: at 1 GB of input CPU 1706 -> 508 s, shuffle 7.11 -> 2.00 GB, spill 1.34 -> 0.00 GB, read 2.42 -> 1.98 GB, longest task 59 -> 14 s, peak JVM execution memory of a task 705 -> 187 MB; at 6 GB of input CPU 7079 -> 2144 s, shuffle 45.63 -> 13.91 GB, spill 7.45 -> 0.00 GB, read 13.85 -> 12.69 GB, longest task 102 -> 27 s, peak JVM execution memory of a task 973 -> 780 MB; with hot keys, at 1 GB of input CPU 1056 -> 647 s, shuffle 6.63 -> 2.52 GB, spill 1.37 -> 0.00 GB, read 2.34 -> 2.14 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 1141 -> 504 MB.

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhour.functions.money import exact_sum, or_zero
-from tallyhour.operators.running import rows_so_far, running_sums, sliced_evenly
-from tallyhour.sources.scratch import keeps_only_result
+from tallyhour.functions.money import as_money, exact_sum, or_zero
+from tallyhour.functions.utc import midnight, utc_date
+from tallyhour.operators.matching import split_by_keys
+from tallyhour.operators.running import rows_before, rows_so_far, running_sums, sliced_evenly
+from tallyhour.sources.scratch import keeps_only_result, materialize
 
 
 def between_snapshots(snapshots: DataFrame, moves: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
@@ -42,15 +44,48 @@ def between_snapshots(snapshots: DataFrame, moves: DataFrame, key: str, amounts:
     )
 
 
+def _days_at_risk(flows: DataFrame) -> DataFrame:
+    """``address, day, carried``: the days on which a balance would be below zero if all outflows came first.
+
+    On any other day it never is. ``carried`` is the net flow of such days since the address's last day at risk.
+    """
+    daily = (
+        flows.withColumn("delta", as_money("delta"))
+        .groupBy("address", "day")
+        .agg(or_zero(F.sum("delta")).alias("net"), F.sum(F.least("delta", F.lit(0))).alias("outflow"))
+    )
+    last_closing = F.lag(F.expr("opening + net")).over(Window.partitionBy("address").orderBy("day"))
+    return (
+        daily.withColumn("opening", or_zero(F.sum("net").over(rows_before(["address"], "day"))))
+        .where("opening + outflow < 0")
+        .select("address", "day", (F.col("opening") - or_zero(last_closing)).alias("carried"))
+    )
+
+
+def _flows_at_risk(flows: DataFrame) -> DataFrame:
+    """Fewer flows with the same spells: those of the days at risk, each day led by one for the days left out."""
+    dated = flows.withColumn("day", utc_date("block_time"))
+    days = materialize(_days_at_risk(dated))
+    # A hash is narrow enough to rule out most flows before any shuffle. The join on the real key then decides.
+    hashed = {"key_hash": F.xxhash64("address", "day")}
+    _, candidates = split_by_keys(dated.withColumns(hashed), days.withColumns(hashed), ["key_hash"])
+    same_day = F.expr("flow.address <=> risk.address AND flow.day <=> risk.day")
+    kept = candidates.alias("flow").join(days.alias("risk"), same_day, "left_semi")
+    carried = days.where("carried != 0").select("address", midnight("day"), "carried")
+    return kept.select("address", "block_time", as_money("delta").alias("delta")).union(carried)
+
+
 @keeps_only_result
 def negative_spells(flows: DataFrame) -> DataFrame:
     """``address, started_at, ended_at, lowest_balance``: each unbroken period with a balance below zero.
 
     ``flows`` has ``address, block_time, delta``, and those at one instant apply together. ``ended_at``
-    is null for a spell that is still open. A busy address's spells are cut at the edges of its slices, and
-    only the pieces that touch an edge, at most two a slice, are brought together by address.
+    is null for a spell that is still open. ``flows`` is read twice: daily totals first rule out the days without
+    a spell, and only the other days' flows are put in order. A busy address's spells are cut at the edges of its
+    slices, and only the pieces that touch an edge, at most two a slice, are brought together by address.
     """
-    steps = flows.groupBy("address", "block_time").agg(exact_sum("delta").alias("delta")).where("delta != 0")
+    at_risk = _flows_at_risk(flows)
+    steps = at_risk.groupBy("address", "block_time").agg(exact_sum("delta").alias("delta")).where("delta != 0")
     sliced = sliced_evenly(steps, ["address"], ["block_time"])
     balances = running_sums(sliced, ["address"], ["block_time"], {"balance": "delta"})
 
