@@ -35,6 +35,8 @@ MIN_ROWS_PER_FILE = 20_000
 ROWS_PER_SORT, MAX_PASSES = 2_000_000, 8
 
 _MAX_ID_RANGES = 32
+# A span of a run then has about as many ids as a Parquet page has rows.
+_SPANS_PER_RUN = 64
 
 
 def pin_layout(store: Store) -> None:
@@ -50,14 +52,34 @@ def with_address_bucket(rows: DataFrame) -> DataFrame:
     return rows.withColumn(BUCKET, F.expr(f"int(pmod(xxhash64(address), {ADDRESS_BUCKETS}))"))
 
 
-def near_ids(batch: DataFrame, id_column: str) -> Column:
-    """A few tight ranges that cover the batch's ids, with which a scan can skip whole files and row groups."""
+def id_spans(batch: DataFrame, id_column: str, *partition_columns: str) -> DataFrame:
+    """``task, *partition_columns, n_rows, lowest, highest``: where a batch's rows lie, and which ids they have.
+
+    Ids are grouped by their place within a run, so a task has few spans in a partition however far they are spread.
+    """
+    place = F.expr(f"pmod({id_column}, {IDS_PER_RUN}) * {_SPANS_PER_RUN} div {IDS_PER_RUN} AS place")
+    return (
+        by_task(batch, *partition_columns, id_column)
+        .groupBy("task", *partition_columns, place)
+        .agg(F.count("*").alias("n_rows"), F.min(id_column).alias("lowest"), F.max(id_column).alias("highest"))
+        .drop("place")
+    )
+
+
+def near_ids(batch: DataFrame, id_column: str, spans: DataFrame | None = None) -> Column:
+    """A few tight ranges that cover the batch's ids, with which a scan can skip whole files and row groups.
+
+    Given its ``id_spans``, the batch itself is read only if one of them is too wide, with ids of several runs.
+    """
     ids = F.col(id_column)
-    lowest, highest = batch.agg(F.min(ids), F.max(ids)).first()
+    each_id = batch.select(ids.alias("lowest"), ids.alias("highest"))
+    spans = each_id if spans is None else spans
+    several_runs = F.expr(f"lowest div {IDS_PER_RUN} != highest div {IDS_PER_RUN}")
+    lowest, highest, too_wide = spans.agg(F.min("lowest"), F.max("highest"), F.bool_or(several_runs)).first()
     if lowest is None:
         return F.lit(False)
-    stretch = F.expr(f"{id_column} div {(highest - lowest) // _MAX_ID_RANGES + 1}")
-    ranges = batch.groupBy(stretch).agg(F.min(ids), F.max(ids)).collect()
+    stretch = F.expr(f"lowest div {(highest - lowest) // _MAX_ID_RANGES + 1}")
+    ranges = (each_id if too_wide else spans).groupBy(stretch).agg(F.min("lowest"), F.max("highest")).collect()
     return reduce(operator.or_, (ids.between(low, high) for _, low, high in ranges))
 
 
@@ -88,16 +110,28 @@ def clustered_by(rows: DataFrame, *partition_columns: str) -> DataFrame:
     return rows.hint("rebalance", *partition_columns)
 
 
-def placed(rows: DataFrame, *partition_columns: str) -> DataFrame:
+def by_task(rows: DataFrame, *columns: str) -> DataFrame:
+    """``task, *columns, n_rows``: each row as a count of one, beside the task that holds it."""
+    return rows.select(F.spark_partition_id().alias("task"), *columns, F.lit(1).alias("n_rows"))
+
+
+def task_loads(counts: DataFrame, *partition_columns: str) -> DataFrame:
+    """``task, n_files, n_rows``: what each task would write, from counts in ``task, *partition_columns, n_rows``."""
+    files = counts.groupBy("task", *partition_columns).agg(F.sum("n_rows").alias("n_rows"))
+    return files.groupBy("task").agg(F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows"))
+
+
+def placed(rows: DataFrame, *partition_columns: str, loads: DataFrame | None = None) -> DataFrame:
     """Like ``clustered_by``, but rows for a table with buckets stay in their tasks if they lie together already.
 
-    Whether they do is counted first, so ``rows`` is read several times. The counts decide only how the rows travel.
+    Whether they do is counted in a pass over ``rows``, unless the caller has their ``task_loads`` or upper bounds of
+    those. The counts decide only how the rows travel.
     """
     if BUCKET not in partition_columns or broadcasts.estimated_bytes(rows) < 8 * MIN_ROWS_PER_FILE:
         return clustered_by(rows, *partition_columns)
-    files = rows.groupBy(F.spark_partition_id().alias("task"), *partition_columns).count()
-    tasks = files.groupBy("task").agg(F.count("*").alias("n_files"), F.sum("count").alias("n_rows"))
-    n_files, n_rows, fullest = tasks.agg(F.sum("n_files"), F.sum("n_rows"), F.max("n_rows")).first()
+    if loads is None:
+        loads = task_loads(by_task(rows, *partition_columns), *partition_columns)
+    n_files, n_rows, fullest = loads.agg(F.sum("n_files"), F.sum("n_rows"), F.max("n_rows")).first()
     if not n_rows or n_rows < n_files * MIN_ROWS_PER_FILE or fullest > MAX_PASSES * ROWS_PER_SORT:
         return clustered_by(rows, *partition_columns)
     n_passes = math.ceil(fullest / ROWS_PER_SORT)
@@ -122,11 +156,13 @@ def append_to_log(
     *partition_by: str,
     fold: Callable[[DataFrame], DataFrame] | None = None,
     sort_by: str | None = None,
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """Append ``rows``, and merge the newest writes if they are of like size.
 
     ``fold`` may shorten the rows of consecutive writes to fewer that say the same. ``sort_by`` names the column by
     which the log is searched. Each file is sorted by it, so that a search can skip most of a merged write.
+    ``loads`` is as in ``placed``.
     Returns the appended rows from their files, which last until the store is asked to remove what it replaced.
     """
 
@@ -134,7 +170,7 @@ def append_to_log(
         return write.sortWithinPartitions(*partition_by, sort_by) if sort_by else write
 
     earlier = set(store.write_sizes(log) if log in store else ())
-    store.append(log, in_order(placed(rows, *partition_by)), partition_by)
+    store.append(log, in_order(placed(rows, *partition_by, loads=loads)), partition_by)
     sizes = store.write_sizes(log)
     appended = store.read_writes(log, sizes.keys() - earlier)
     if n := n_to_merge(list(sizes.values())):

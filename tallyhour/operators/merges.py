@@ -7,6 +7,7 @@ and snapshots may be merged in any order and any number of times.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -29,20 +30,39 @@ def _bucketed(transfers: DataFrame) -> DataFrame:
     return layout.with_id_bucket(transfers, "transfer_id")
 
 
-def _against_stored(store: Store, table: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The batch's latest deliveries, and the stored ones of the same transfers with when the batch's ``arrived``."""
-    fresh = latest_transfers(batch, to_write=True)
-    arrivals = materialize(fresh.selectExpr("transfer_id", "ingested_at AS arrived"))
+@dataclass(frozen=True)
+class _Fresh:
+    """A batch's latest deliveries, with the one count of them from which both the lookup and the write are planned."""
+
+    rows: DataFrame
+    spans: DataFrame
+    n_rows: int
+
+    @classmethod
+    def of(cls, batch: DataFrame, *partition_columns: str) -> _Fresh:
+        rows = latest_transfers(batch, to_write=True)
+        spans = materialize(layout.id_spans(_bucketed(rows), "transfer_id", *partition_columns))
+        return cls(rows, spans, spans.agg(F.sum("n_rows")).first()[0] or 0)
+
+
+def _against_stored(store: Store, table: str, fresh: _Fresh) -> DataFrame:
+    """The stored deliveries of a batch's transfers, with when the batch's ``arrived``."""
     # A correction may move a transfer to another month, but never to another bucket.
-    buckets = partitions_of(_bucketed(arrivals), BUCKET)
-    stored = store.read(table, buckets).where(layout.near_ids(arrivals, "transfer_id"))
-    return fresh, stored.join(broadcasts.if_few(arrivals, arrivals.count()), "transfer_id")
+    buckets = partitions_of(fresh.spans, BUCKET)
+    stored = store.read(table, buckets).where(layout.near_ids(fresh.rows, "transfer_id", fresh.spans))
+    arrivals = fresh.rows.selectExpr("transfer_id", "ingested_at AS arrived")
+    return stored.join(broadcasts.if_few(arrivals, fresh.n_rows), "transfer_id")
 
 
-def _added_and_replaced(fresh: DataFrame, in_effect: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _added_and_replaced(fresh: _Fresh, in_effect: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The deliveries that are newer than the one ``in_effect`` for their transfer, if any, and those they replace."""
     in_effect = materialize(in_effect)
-    added, _ = split_by_keys(fresh, in_effect.where("ingested_at >= arrived"), TRANSFER_KEY)
-    return added, in_effect.where("ingested_at < arrived").drop("arrived")
+    standing = in_effect.where("ingested_at >= arrived")
+    replaced = in_effect.where("ingested_at < arrived").drop("arrived")
+    if (n_standing := standing.count()) == fresh.n_rows:
+        return fresh.rows.limit(0), replaced.limit(0)
+    added = split_by_keys(fresh.rows, standing, TRANSFER_KEY)[0] if n_standing else fresh.rows
+    return added, replaced
 
 
 def merge_transfers(store: Store, batch: DataFrame) -> None:
@@ -58,12 +78,15 @@ def merge_transfers(store: Store, batch: DataFrame) -> None:
         store.replace(LEDGER, layout.placed(rows, *LEDGER_PARTS), LEDGER_PARTS)
         return
 
-    fresh, in_effect = _against_stored(store, LEDGER, batch)
-    compared = in_effect.select("transfer_id", "block_month", "ingested_at", "arrived")
+    fresh = _Fresh.of(batch, *LEDGER_PARTS)
+    compared = _against_stored(store, LEDGER, fresh).select("transfer_id", "block_month", "ingested_at", "arrived")
     added, replaced = _added_and_replaced(fresh, compared)
     parts = partitions_of(_bucketed(replaced), *LEDGER_PARTS)
     kept, _ = split_by_keys(store.read(LEDGER, parts), replaced, TRANSFER_KEY)
-    rows = layout.placed(_bucketed(kept.unionByName(added)), *LEDGER_PARTS)
+    # The batch's tasks get negative numbers, to tell them from those that read the ledger.
+    batch_counts = fresh.spans.selectExpr("-1 - task", *LEDGER_PARTS, "n_rows")
+    loads = layout.task_loads(layout.by_task(_bucketed(kept), *LEDGER_PARTS).union(batch_counts), *LEDGER_PARTS)
+    rows = layout.placed(_bucketed(kept.unionByName(added)), *LEDGER_PARTS, loads=loads)
     store.replace_partitions(LEDGER, rows, LEDGER_PARTS, parts)
 
 
@@ -79,12 +102,14 @@ def log_transfers(store: Store, batch: DataFrame) -> tuple[DataFrame, DataFrame]
 
     layout.pin_layout(store)
     if DELIVERIES in store:
-        fresh, earlier = _against_stored(store, DELIVERIES, batch)
-        added, replaced = _added_and_replaced(fresh, latest(earlier))
+        fresh = _Fresh.of(batch, BUCKET)
+        added, replaced = _added_and_replaced(fresh, latest(_against_stored(store, DELIVERIES, fresh)))
+        loads = layout.task_loads(fresh.spans, BUCKET)
     else:
         added = latest_transfers(batch, to_write=True)
-        replaced = added.limit(0)
-    logged = layout.append_to_log(store, DELIVERIES, _bucketed(added), BUCKET, fold=latest, sort_by="transfer_id")
+        replaced, loads = added.limit(0), None
+    rows = _bucketed(added)
+    logged = layout.append_to_log(store, DELIVERIES, rows, BUCKET, fold=latest, sort_by="transfer_id", loads=loads)
     return logged, replaced
 
 
