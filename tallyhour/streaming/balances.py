@@ -49,9 +49,10 @@ def stream_holder_balances(
     def apply_batch(batch: DataFrame) -> None:
         applied, undone = (_counted_flows(rows, terms) for rows in merges.log_transfers(store, batch))
         net = _net_flows(applied, undone)
+        by_address, loads = _totals(net)
         activity = layout.with_address_bucket(net.where("n != 0").drop("delta"))
-        layout.append_to_log(store, ACTIVITY, activity, BUCKET, fold=_net_activity, sort_by="address")
-        _append_changes(store, _changes_by_address(store, net))
+        layout.append_to_log(store, ACTIVITY, activity, BUCKET, fold=_net_activity, sort_by="address", loads=loads)
+        _append_changes(store, _changes_by_address(store, by_address))
 
     run_stream(inputs.stream("transfers", pace.max_files_per_batch), store, apply_batch, pace)
     return read_holder_balances(store)
@@ -120,16 +121,31 @@ def _net_flows(applied: DataFrame, undone: DataFrame) -> DataFrame:
     return plain.withColumn("delta", as_money("delta")).union(netted)
 
 
-def _changes_by_address(store: Store, net: DataFrame) -> DataFrame:
-    """Add up a batch's ``address, block_time, delta, n``, where ``n`` counts new flows less undone ones."""
-    changes = materialize(
-        net.groupBy("address").agg(
+def _totals(net: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch's net flows added up by ``address``, and from the same pass the ``task_loads`` of logging them.
+
+    Each flow counts once for its address and once for its task. Addresses are hashed, so a task is taken to write
+    to as many buckets as it can.
+    """
+    for_address, for_task = "address, NULL, block_time, delta, n", "NULL, task, NULL, NULL, if(n != 0, 1L, 0L)"
+    last_added, last_undone = (F.expr(f"max(block_time) FILTER (WHERE {which})") for which in ("n > 0", "n < 0"))
+    totals = materialize(
+        layout.by_task(net, *net.columns)
+        .selectExpr(f"stack(2, {for_address}, {for_task}) AS (address, task, block_time, delta, n)")
+        .groupBy("address", "task")
+        .agg(
             F.sum("delta").alias("balance"),
             F.sum("n").alias("n_rows"),
-            F.expr("max(block_time) FILTER (WHERE n > 0) AS last_transfer"),
-            F.expr("(max_by(n, block_time) FILTER (WHERE n != 0) < 0) IS TRUE AS restated"),
+            last_added.alias("last_transfer"),
+            F.coalesce(last_undone > last_added, last_undone.isNotNull()).alias("restated"),
         )
     )
+    n_files = F.least("n_rows", F.lit(layout.ADDRESS_BUCKETS)).alias("n_files")
+    return totals.where("task IS NULL").drop("task"), totals.where("task IS NOT NULL").select("task", n_files, "n_rows")
+
+
+def _changes_by_address(store: Store, changes: DataFrame) -> DataFrame:
+    """A batch's totals by address, with the true ``last_transfer`` of those ``restated``. Log its activity first."""
     # A maximum cannot be undone like a sum, so an address that may have lost its last transfer looks it up.
     in_doubt = changes.where("restated").select("address")
     if not (scans := layout.near_addresses(store, ACTIVITY, in_doubt)):

@@ -8,8 +8,10 @@ import pytest
 from tallyhour import Inputs, Store
 from tallyhour.operators import layout, merges
 from tallyhour.sources.store import BUCKET
+from tallyhour.streaming import balances
+from tallyhour.streaming.runner import Pace
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
-from tests.support.tables import transfer, write_tables
+from tests.support.tables import at, deliver, transfer, write_tables
 
 N_ROWS = 100_000
 
@@ -84,3 +86,28 @@ def test_empty_repeated_late_and_null_deliveries_are_merged(spark, frame, tmp_pa
         merges.merge_transfers(store, frame("transfers", rows))
     ledger = store.read(merges.LEDGER).select("transfer_id", "amount")
     assert_same_rows(rows_of(ledger), [(1, 1.0), (2, None), (None, 3.0), (5, 5.0)])
+
+
+def test_a_backlog_of_flows_is_counted_in_the_pass_that_adds_it_up(spark, tmp_path):
+    folder = write_tables(tmp_path / "raw")
+    deliver_many(spark, folder, 0)
+    with rows_read(spark) as read:
+        result = balances.stream_holder_balances(spark, folder, tmp_path / "store")
+    assert_as_defined(result, "stream_holder_balances", folder)
+    # Finding repeats, counting and logging the deliveries, then adding up and logging their flows.
+    assert N_ROWS <= read.n_rows < 5.1 * N_ROWS
+
+
+def test_balances_hold_through_empty_repeated_null_and_undoing_batches(spark, tmp_path):
+    first = [
+        transfer("2026-01-10", None, "a", 9, transfer_id=1),
+        transfer("2026-01-11", "a", "b", None, transfer_id=2),
+        transfer("2026-01-12", "a", "c", 2, transfer_id=3),
+        transfer("2026-01-13", None, None, 4, transfer_id=4),
+    ]
+    undoing = transfer("2026-01-12", "a", "c", 2, None, transfer_id=3, arrived="2026-02-01")
+    folder = write_tables(tmp_path / "raw", transfers=[*first, *first])
+    for rows in ([], first, [undoing]):
+        deliver(folder, "transfers", rows)
+    result = balances.stream_holder_balances(spark, folder, tmp_path / "store", pace=Pace(max_files_per_batch=1))
+    assert sorted(rows_of(result)) == [("a", 9, at("2026-01-11")), ("b", 0, at("2026-01-11"))]
